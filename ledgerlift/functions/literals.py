@@ -1,5 +1,6 @@
 """Python values and column names as Spark SQL text."""
 
+import math
 from collections.abc import Iterable
 
 
@@ -10,7 +11,9 @@ def quoted(name: str) -> str:
 
 def double(value: float | None) -> str:
     """A double that keeps every bit of ``value``; None gives a typed null."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def literal(value: str | bool | int | float | None) -> str:

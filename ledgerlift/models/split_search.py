@@ -31,6 +31,12 @@ _MERGE_AT_CELLS = 4_000_000
 # Odd 64-bit multipliers of the SplitMix64 generator.
 _GOLDEN_GAMMA, _MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
+# Turns a uniform 16-bit number into a Poisson count with mean 1.
+_POISSON_COUNTS = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]),
+    (np.arange(2**16) + 0.5) / 2**16,
+).astype(np.uint8)
+
 
 class Frontier(NamedTuple):
     """One tree as grown so far, and its nodes that may still be split."""
@@ -42,6 +48,20 @@ class Frontier(NamedTuple):
     bootstrap_no: int | None
 
 
+class _Block(NamedTuple):
+    """One Arrow batch of binned rows, which is small enough to stay in the processor's cache."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    draws: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Block":
+        bins = np.frombuffer(b"".join(batch["bins"].to_numpy(zero_copy_only=False)), np.uint8)
+        draws = batch["draw"].to_numpy().view(np.uint64)
+        return cls(bins.reshape(len(batch), -1), batch["target"].to_numpy(), draws)
+
+
 def find_splits(
     binned: DataFrame,
     frontiers: Sequence[Frontier],
@@ -60,15 +80,9 @@ def find_splits(
     open_nodes = int(first_nodes[-1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
-            return
-        rows = pa.Table.from_batches(parts)
-        bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
-        labels, draws = rows["target"].to_numpy(), rows["draw"].to_numpy().view(np.uint64)
-        copies_by_hash = _poisson_table()
+        blocks = [_Block.of(batch) for batch in batches]
         for frontier, first_node in zip(frontiers, first_nodes):
-            copies = _copies(draws, frontier.bootstrap_no, copies_by_hash)
-            yield _histograms(bins, labels, copies, frontier, depth, first_node)
+            yield _histograms(blocks, frontier, depth, first_node)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, node_rows = _add_up(batches, open_nodes)
@@ -88,56 +102,47 @@ def find_splits(
     return [{name: column[a:b] for name, column in found.items()} for a, b in pairwise(ends)]
 
 
-def _poisson_table() -> np.ndarray:
-    """Turns a uniform 16-bit number into a Poisson count with mean 1."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
-    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-
-
-def _copies(draws: np.ndarray, bootstrap_no: int | None, table: np.ndarray) -> np.ndarray:
+def _copies(draws: np.ndarray, bootstrap_no: int | None) -> np.ndarray:
     """How often each row is in a tree's sample: derived from its draw, so nothing is stored."""
     if bootstrap_no is None:
         return np.ones(len(draws), np.uint8)
     mixed = draws + np.uint64(bootstrap_no * _GOLDEN_GAMMA % 2**64)
     for _ in range(2):
         mixed = (mixed ^ (mixed >> 31)) * np.uint64(_MIXER)
-    return table.take((mixed >> 48).view(np.int64))
+    return _POISSON_COUNTS.take((mixed >> 48).view(np.int64))
 
 
 def _histograms(
-    bins: np.ndarray,
-    labels: np.ndarray,
-    copies: np.ndarray,
-    frontier: Frontier,
-    depth: int,
-    first_node: int,
+    blocks: Sequence[_Block], frontier: Frontier, depth: int, first_node: int
 ) -> pa.RecordBatch:
-    """One row per open node; a cell is ``candidate * BIN_LIMIT + bin``, and empty ones are left out."""
+    """One row per open node, listing its filled cells; a cell is ``candidate * BIN_LIMIT + bin``."""
     nodes, width = frontier.candidates.shape
+    node_cells = width * BIN_LIMIT
     slot_of_node = np.full(2 ** (depth + 1), -1)
     slot_of_node[frontier.open_nodes] = np.arange(nodes)
-    rows = np.flatnonzero(copies)
-    slots = slot_of_node.take(
-        descend(bins.take(rows, axis=0), frontier.feature, frontier.last_left_bin, depth)
-    )
-    rows, slots = rows[slots >= 0], slots[slots >= 0]
-
-    row_starts, weights = rows * bins.shape[1], copies.take(rows).astype(float)
-    first_cell = (labels.take(rows) * nodes + slots) * BIN_LIMIT
-    counts = np.empty((2, nodes, width, BIN_LIMIT), np.int32)
-    for candidate, feature_of_slot in enumerate(frontier.candidates.T):
-        cells = first_cell + bins.take(row_starts + feature_of_slot.take(slots))
-        tally = np.bincount(cells, weights, 2 * nodes * BIN_LIMIT)
-        counts[:, :, candidate] = tally.reshape(2, nodes, BIN_LIMIT)
+    feature, candidates = frontier.feature.astype(np.intp), frontier.candidates.T.astype(np.intp, "C")
+    node_rows, counts = np.zeros(nodes, np.int64), np.zeros(2 * nodes * node_cells, np.int32)
+    for bins, labels, draws in blocks:
+        copies = _copies(draws, frontier.bootstrap_no)
+        rows = np.flatnonzero(copies > 0)
+        slots = slot_of_node.take(descend(bins, rows, feature, frontier.last_left_bin, depth))
+        in_open_node = np.flatnonzero(slots >= 0)
+        rows, slots = rows.take(in_open_node), slots.take(in_open_node)
+        node_rows += np.bincount(slots, minlength=nodes)
+        row_starts, copies = rows * bins.shape[1], copies.take(rows).astype(np.int32)
+        first_cell = (labels.take(rows) * nodes + slots) * node_cells
+        for candidate, feature_of_slot in enumerate(candidates):
+            cells = first_cell + bins.take(row_starts + feature_of_slot.take(slots))
+            np.add.at(counts[candidate * BIN_LIMIT :], cells, copies)
 
     repaid, defaults = counts.reshape(2, -1)
-    filled = np.flatnonzero((repaid | defaults) > 0).astype(np.int32)
-    offsets = pa.array(np.searchsorted(filled, np.arange(nodes + 1) * width * BIN_LIMIT), pa.int32())
+    filled = np.flatnonzero((repaid | defaults) > 0)
+    offsets = np.searchsorted(filled, np.arange(nodes + 1) * node_cells).astype(np.int32)
     return pa.record_batch(
         {
             "node": np.arange(first_node, first_node + nodes, dtype=np.int32),
-            "rows": np.bincount(slots, minlength=nodes),
-            "cells": pa.ListArray.from_arrays(offsets, filled % (width * BIN_LIMIT)),
+            "rows": node_rows,
+            "cells": pa.ListArray.from_arrays(offsets, (filled % node_cells).astype(np.int32)),
             "repaid": pa.ListArray.from_arrays(offsets, repaid.take(filled)),
             "defaults": pa.ListArray.from_arrays(offsets, defaults.take(filled)),
         }

@@ -116,13 +116,16 @@ def _partition_count(rows: DataFrame, row_count: int) -> int:
 
 
 def _bin_edges(inputs: DataFrame, width: int, row_count: int) -> np.ndarray:
-    """Per feature, the midpoints between its distinct quantiles, padded with infinity."""
+    """Per feature, the midpoints between its distinct quantiles, padded with infinity.
+
+    The sketch is larger than the sample, so it is exact and the edges are repeatable.
+    """
     sample = inputs.where(f"pmod(draw, {row_count}L) < {_EDGE_SAMPLE_ROWS}")
     fractions = array(double(step / (BIN_LIMIT - 1)) for step in range(BIN_LIMIT))
     quantiles = (
         sample.selectExpr("posexplode(features) AS (slot, value)")
         .groupBy("slot")
-        .agg(F.expr(f"percentile(value, {fractions})"))
+        .agg(F.expr(f"percentile_approx(value, {fractions}, {10 * _EDGE_SAMPLE_ROWS})"))
     )
     edges = np.full((width, BIN_LIMIT), np.inf)
     for slot, values in quantiles.collect():

@@ -13,18 +13,17 @@ from ledgerlift.sources.tables import small_table
 
 
 def descend(
-    values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, steps: int
+    values: np.ndarray, rows: np.ndarray, feature: np.ndarray, threshold: np.ndarray, steps: int
 ) -> np.ndarray:
-    """The node that each row of ``values`` reaches from the root in ``steps`` steps.
+    """The node that each of the ``rows`` of ``values`` reaches from the root in ``steps`` steps.
 
     ``feature`` and ``threshold`` are indexed by node. A leaf has the largest possible threshold,
     so its rows pass on to its leftmost descendant and need no special case.
     """
-    cells = values.ravel()
-    row_starts = np.arange(len(values)) * values.shape[1]
-    node = np.ones(len(values), np.intp)
+    row_starts = rows * values.shape[1]
+    node = np.ones(len(rows), np.intp)
     for _ in range(steps):
-        goes_right = cells.take(row_starts + feature.take(node)) > threshold.take(node)
+        goes_right = values.take(row_starts + feature.take(node)) > threshold.take(node)
         node += node + goes_right
     return node
 
@@ -60,11 +59,10 @@ class TreeEnsemble:
         scores[tree[leaf], node[leaf] << (steps - depth[leaf])] = self._column("score")[leaf]
 
         @F.arrow_udf("double")
-        def mean_leaf_score(rows: pa.Array) -> pa.Array:
-            values = as_matrix(rows)
-            total = np.zeros(len(values))
-            for rules in zip(feature, threshold, scores):
-                total += rules[2].take(descend(values, rules[0], rules[1], steps))
+        def mean_leaf_score(batch: pa.Array) -> pa.Array:
+            values, rows, total = as_matrix(batch), np.arange(len(batch)), np.zeros(len(batch))
+            for *rules, leaf_scores in zip(feature, threshold, scores):
+                total += leaf_scores.take(descend(values, rows, *rules, steps))
             return pa.array(total / len(scores))
 
         return mean_leaf_score(F.expr(feature_array(self.features)))

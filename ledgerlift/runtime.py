@@ -51,6 +51,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def on_all_cores(scan: DataFrame, *row_id: str) -> DataFrame:
+    """Spread a file scan that has fewer splits than there are cores, ahead of costly row work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *row_id)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, in the caller's job group; results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
