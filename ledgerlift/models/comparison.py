@@ -9,9 +9,9 @@ from ledgerlift.models.base import Classifier, score_with_each
 from ledgerlift.models.logistic import LogisticSpec, fit_logistic
 from ledgerlift.models.tree_training import decision_tree, fit_trees, random_forest
 from ledgerlift.operators.metrics import auc_lift, evaluate
-from ledgerlift.operators.reshape import with_all_groups
+from ledgerlift.operators.reshape import melt, with_all_groups
 from ledgerlift.operators.splitting import CUSTOMER_ID, IS_TEST, IS_TRAIN
-from ledgerlift.runtime import concurrently, materialize
+from ledgerlift.runtime import concurrently
 from ledgerlift.schema import (
     BASELINE_FEATURES,
     ENHANCED_FEATURES,
@@ -70,8 +70,7 @@ def held_out_metrics(
     table: DataFrame, fitted: Mapping[tuple, Classifier], key: Sequence[str] = FIT_KEY
 ) -> DataFrame:
     """Everything that ``evaluate`` gives, for each fitted model on the same test rows."""
-    scored = score_with_each(table.where(IS_TEST), fitted, key, ["target"])
-    return evaluate(materialize(scored), key)
+    return evaluate(score_with_each(table.where(IS_TEST), fitted, key, ["target"]), key)
 
 
 def ablation(table: DataFrame, variants: FeatureSets = ABLATION_VARIANTS) -> DataFrame:
@@ -103,10 +102,15 @@ def cross_validation(table: DataFrame, folds: int) -> DataFrame:
         for name, features in FEATURE_SETS.items()
         for fold in numbers
     }
-    scored = score_with_each(
-        table, fit_logistic(table, specs), ["feature_set", "held_out"], ["fold", "target"]
-    )
-    metrics = evaluate(materialize(scored.where("fold = held_out")), ["fold", "feature_set"])
+    fitted = fit_logistic(table, specs)
+    held_out_scores = {
+        name: "CASE fold {} END".format(
+            " ".join(f"WHEN {fold} THEN {fitted[name, fold].score_sql()}" for fold in numbers)
+        )
+        for name in FEATURE_SETS
+    }
+    scored = melt(table, ["fold", "target"], held_out_scores, "feature_set", "score")
+    metrics = evaluate(scored, ["fold", "feature_set"])
     all_folds = small_table(table.sparkSession, ((fold,) for fold in numbers), "fold int")
     lift = with_all_groups(auc_lift(metrics, ["fold"]), all_folds, ["sample_size", "positives"])
     return lift.selectExpr(

@@ -22,8 +22,9 @@ from ledgerlift.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
-# Z-scores are held within this range when scoring, so that no sum of terms can overflow to NaN.
-_MAX_Z_SCORE = 1e150
+# Terms are summed in this unit, so that extreme inputs cannot give infinity minus infinity. Being
+# a power of two, it changes no digit of the result.
+_TERM_UNIT = 2.0**256
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,16 @@ class LogisticModel:
 
     def score(self) -> Column:
         """The modelled probability of default, as a built-in expression."""
-        terms = [double(self.intercept)]
-        for name, center, scale, weight in self._terms():
-            if center is not None:
-                z = f"({name} - {double(center)}) / {double(scale)}"
-                bounded = f"greatest(least(coalesce({z}, 0), {_MAX_Z_SCORE}D), -{_MAX_Z_SCORE}D)"
-                terms.append(f"{double(weight)} * {bounded}")
-        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+        return F.expr(self.score_sql())
+
+    def score_sql(self) -> str:
+        """The score as SQL text. A feature that had no values in training is left out."""
+        terms = [double(self.intercept / _TERM_UNIT)] + [
+            f"{double(coefficient / scale / _TERM_UNIT)} * ({name} - {double(center)})"
+            for name, center, scale, coefficient in self._terms()
+            if center is not None
+        ]
+        return f"1 / (1 + exp({double(-_TERM_UNIT)} * ({' + '.join(terms)})))"
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term, in model order; the intercept is term 0."""

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlift.models.trees import descend
+from ledgerlift.models.trees import descend, pick
 
 # Bin numbers are stored in one byte.
 BIN_LIMIT = 256
@@ -109,7 +109,7 @@ def _copies(draws: np.ndarray, bootstrap_no: int | None) -> np.ndarray:
     mixed = draws + np.uint64(bootstrap_no * _GOLDEN_GAMMA % 2**64)
     for _ in range(2):
         mixed = (mixed ^ (mixed >> 31)) * np.uint64(_MIXER)
-    return _POISSON_COUNTS.take((mixed >> 48).view(np.int64))
+    return pick(_POISSON_COUNTS, (mixed >> 48).view(np.int64))
 
 
 def _histograms(
@@ -125,14 +125,14 @@ def _histograms(
     for bins, labels, draws in blocks:
         copies = _copies(draws, frontier.bootstrap_no)
         rows = np.flatnonzero(copies > 0)
-        slots = slot_of_node.take(descend(bins, rows, feature, frontier.last_left_bin, depth))
+        slots = pick(slot_of_node, descend(bins, rows, feature, frontier.last_left_bin, depth))
         in_open_node = np.flatnonzero(slots >= 0)
-        rows, slots = rows.take(in_open_node), slots.take(in_open_node)
+        rows, slots = pick(rows, in_open_node), pick(slots, in_open_node)
         node_rows += np.bincount(slots, minlength=nodes)
-        row_starts, copies = rows * bins.shape[1], copies.take(rows).astype(np.int32)
-        first_cell = (labels.take(rows) * nodes + slots) * node_cells
+        row_starts, copies = rows * bins.shape[1], pick(copies, rows).astype(np.int32)
+        first_cell = (pick(labels, rows) * nodes + slots) * node_cells
         for candidate, feature_of_slot in enumerate(candidates):
-            cells = first_cell + bins.take(row_starts + feature_of_slot.take(slots))
+            cells = first_cell + pick(bins, row_starts + pick(feature_of_slot, slots))
             np.add.at(counts[candidate * BIN_LIMIT :], cells, copies)
 
     repaid, defaults = counts.reshape(2, -1)

@@ -1,4 +1,4 @@
-"""Default rates by group, and the ledger behaviour that comes before a default."""
+"""Default rates by group and by feature decile."""
 
 from collections.abc import Sequence
 
@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.numeric import percent
-from ledgerlift.functions.records import IS_LATE, LABELLED
-from ledgerlift.operators.joins import skew_safe_join
-from ledgerlift.operators.reshape import melt
-from ledgerlift.operators.running_totals import running_totals
+from ledgerlift.functions.records import LABELLED
+from ledgerlift.operators.deciles import divergence, tally_by_decile
+from ledgerlift.operators.metrics import CLASS_COUNTS
 
 # Groups with fewer applications are too noisy for the default curve.
 MIN_GROUP_SIZE = 100
 
-# Aggregates over ledger records.
-PAYMENT_QUALITY = {
-    "sk_dpd_mean": "coalesce(avg(sk_dpd), 0)",
-    "ontime_pct": f"100 * (1 - sum({IS_LATE}) / count(*))",
-}
-
 
 def default_rate_by(df: DataFrame, by: Sequence[str], *extra_aggregates: str) -> DataFrame:
     """Default rate and number of known outcomes per group; works on a stream too."""
@@ -44,49 +37,18 @@ def default_rate_by_loan_count(
 
 
 def default_rate_by_decile(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Default rate per exact decile of each feature.
+    """The default rate in each exact decile of each feature; see ``tally_by_decile``."""
+    measures = {"sample_size": "count(*)", "defaults": "sum(target)"}
+    deciles = tally_by_decile(df.where("target IS NOT NULL"), features, ["target"], measures)
+    rate = percent("defaults", "sample_size")
+    return deciles.selectExpr("* EXCEPT (defaults)", f"{rate} AS default_rate_pct")
 
-    A row's decile follows from the number of strictly smaller values, so equal values share one
-    and a heavily tied feature leaves some deciles empty.
-    """
-    values = {name: f"double({name})" for name in features}
-    long = melt(df.where("target IS NOT NULL"), ["target"], values, "feature", "value")
-    measures = {"rows": "count(*)", "defaults": "sum(target)"}
-    return (
-        running_totals(long.where("value IS NOT NULL"), ["feature"], "value", measures)
-        .selectExpr("*", "int(1 + 10 * (running_rows - rows) DIV total_rows) AS decile")
-        .groupBy("feature", "decile")
-        .agg(
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("sum(rows) AS sample_size"),
-            F.expr(f"{percent('sum(defaults)', 'sum(rows)')} AS default_rate_pct"),
-        )
-    )
 
+def information_value(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How differently defaults and repaid loans spread over each feature's deciles.
 
-def delinquency_by_month_and_outcome(ledger: DataFrame, applications: DataFrame) -> DataFrame:
-    """Each month's ledger behaviour of customers who later defaulted, repaid, or are unknown.
-
-    ``applications`` has one row per customer.
+    Unlike a correlation or an AUC it also finds a feature whose risk rises at both ends.
     """
-    records = ledger.dropna(subset=["sk_id_curr", "months_balance"])
-    outcomes = applications.where(LABELLED).select("sk_id_curr", "target")
-    return (
-        skew_safe_join(records, outcomes, ["sk_id_curr"], "left")
-        .groupBy("months_balance", "target")
-        .agg(
-            F.expr("count(*) AS record_count"),
-            F.expr("count(DISTINCT sk_id_curr) AS customer_count"),
-            F.expr("count(DISTINCT sk_id_prev) AS loan_count"),
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in PAYMENT_QUALITY.items()),
-        )
-        .selectExpr(
-            "months_balance",
-            "CASE target WHEN 1 THEN 'default' WHEN 0 THEN 'repaid' ELSE 'unknown' END AS outcome",
-            "record_count",
-            "customer_count",
-            "loan_count",
-            *PAYMENT_QUALITY,
-        )
-    )
+    measures = {"rows": "count(*)", **CLASS_COUNTS}
+    deciles = tally_by_decile(df.where(LABELLED), features, ["target"], measures)
+    return divergence(deciles, *CLASS_COUNTS, name="information_value")

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerlift.operators.deciles import divergence, tally_by_decile
 from ledgerlift.operators.order_statistics import exact_medians
+from ledgerlift.operators.reshape import union_tagged
 from ledgerlift.operators.scaling import Standardizer
 from ledgerlift.runtime import concurrently
 from ledgerlift.sources.tables import small_table
@@ -32,3 +34,15 @@ def feature_shift(past: DataFrame, new: DataFrame, features: Sequence[str]) -> D
             (name, before.mean, before.std, now.mean, shift, past_medians[name], new_medians[name])
         )
     return small_table(spark, rows, _SHIFT_COLUMNS)
+
+
+def population_stability(past: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, how differently new rows spread over the deciles of past rows.
+
+    It also sees changes of shape that leave mean and median alone. By convention an index under
+    0.1 is stable, and one over 0.25 calls for a refit.
+    """
+    both = union_tagged({"past": past.select(*features), "new": new.select(*features)}, "period")
+    measures = {"past_rows": "count_if(period = 'past')", "new_rows": "count_if(period = 'new')"}
+    deciles = tally_by_decile(both, features, ["period"], measures)
+    return divergence(deciles, *measures, name="stability_index")

@@ -88,7 +88,7 @@ def customer_features_as_of(
     """The features as they stood some months ago, seeing only strictly earlier records.
 
     Records are first combined per loan and span between two cutoffs; only those totals, not the
-    records, are repeated for each cutoff that sees them.
+    records, are repeated for each cutoff that sees them, and only once they are with their loan.
     """
     cutoffs = sorted(set(months_back))
     cutoffs_seeing = " + ".join(f"int(months_balance < {-cutoff})" for cutoff in cutoffs)
@@ -101,6 +101,7 @@ def customer_features_as_of(
     shifted = (
         records.groupBy("sk_id_curr", "sk_id_prev", "span")
         .agg(*combined_totals())
+        .repartition("sk_id_curr", "sk_id_prev")
         .selectExpr("*", f"explode(slice({array(map(str, cutoffs))}, 1, span)) AS months_back")
         .withColumns({m: F.expr(f"{m} + months_back") for m in ("first_month", "last_month")})
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.literals import literal
+from ledgerlift.functions.literals import double, literal
 from ledgerlift.functions.numeric import finite, percent, ratio_or_zero
 from ledgerlift.functions.records import DECISION_CUTOFF, LABELLED, predicts_default
 from ledgerlift.operators.reshape import melt
@@ -132,6 +132,22 @@ def auc_lift(
     )
 
 
+def calibration(scored: DataFrame, default_share: float, bands: int = 10) -> DataFrame:
+    """Predicted against observed default rates, in equally wide bands of a class-balanced score.
+
+    Balanced training multiplies the odds of default by a constant. Dividing it out again, using
+    the ``default_share`` of the train rows, turns the score into a probability.
+    """
+    share = double(default_share)
+    probability = f"score * {share} / (score * {share} + (1 - score) * (1 - {share}))"
+    return scored.groupBy(F.expr(f"least(1 + int({bands} * score), {bands}) AS score_band")).agg(
+        F.expr("count(*) AS sample_size"),
+        F.expr("avg(score) AS mean_score"),
+        F.expr(f"100 * avg({probability}) AS predicted_rate_pct"),
+        F.expr("100 * avg(target) AS default_rate_pct"),
+    )
+
+
 def challenger_lift(
     df: DataFrame, incumbent: str, challengers: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

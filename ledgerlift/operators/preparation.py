@@ -11,7 +11,7 @@ from ledgerlift.operators.ledger_features import attach_features
 from ledgerlift.operators.propensity import COMPONENTS, with_propensity
 from ledgerlift.operators.reshape import melt
 from ledgerlift.operators.scaling import MinMaxScaler, Standardizer
-from ledgerlift.runtime import concurrently, materialize
+from ledgerlift.runtime import concurrently, materialize, on_all_cores
 from ledgerlift.schema import BASELINE_FEATURES, FEATURE_SETS, REQUEST_COLUMNS
 from ledgerlift.sources.tables import small_table
 
@@ -59,12 +59,14 @@ def build_modelling_table(
     """Join, clean and score the applications; return them with the statistics that were used.
 
     The statistics come from the rows that meet the SQL condition ``fit_on``. The join is stored
-    once, so later passes never go back to the ledger; select the wanted columns beforehand.
-    The medians need no ledger, and are found while it is being rolled up.
+    once, so later passes never go back to the ledger. The medians need no ledger, and are found
+    while it is being rolled up: ``applications`` is read several times, and should be a stored
+    table cut down to the wanted columns.
     """
 
     def join_and_find_bounds() -> tuple[DataFrame, MinMaxScaler]:
-        stored = materialize(attach_features(applications, features, unique_customers))
+        spread = on_all_cores(applications)
+        stored = materialize(attach_features(spread, features, unique_customers))
         return stored, MinMaxScaler.fit(stored.where(fit_on), COMPONENTS)
 
     (joined, scaler), cleaner = concurrently(

@@ -7,15 +7,25 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.functions.literals import literal
 from ledgerlift.functions.numeric import finite, ratio_or_zero
 from ledgerlift.functions.records import LABELLED
+from ledgerlift.operators.joins import skew_safe_join
 from ledgerlift.operators.metrics import CLASS_COUNTS
 from ledgerlift.operators.reshape import melt
 from ledgerlift.operators.running_totals import bucket_splits, over, running_totals
+from ledgerlift.runtime import materialize
 
 # Standard errors on either side of an estimate for a 95% interval.
 Z_95 = 1.96
 
+# From running totals: the share of repaid loans that a default with this score outranks, and the
+# share of defaults that outrank a repaid loan with this score. Ties count half.
+_PLACEMENTS = (
+    "try_divide(running_negatives - negatives / 2, total_negatives) AS beats",
+    "1 - try_divide(running_positives - positives / 2, total_positives) AS beaten_by",
+)
+
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The errors made by declining at or above each distinct score, highest cutoff first."""
@@ -48,8 +58,7 @@ def auc_with_error(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *CLASS_COUNTS,
         "try_divide(positives, total_positives) AS p",
         "try_divide(negatives, total_negatives) AS q",
-        "try_divide(running_negatives - negatives / 2, total_negatives) AS beats",
-        "1 - try_divide(running_positives - positives / 2, total_positives) AS beaten_by",
+        *_PLACEMENTS,
     )
     moments = shares.groupBy(*by).agg(
         F.expr("sum(positives) AS positives"),
@@ -66,12 +75,53 @@ def auc_with_error(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         moments.withColumn("variance", F.expr(variance))
         .selectExpr(*by, *CLASS_COUNTS, "auc", "sqrt(IF(variance < 0, 0, variance)) AS std_error")
-        .selectExpr(
-            "*", f"auc - {Z_95}D * std_error AS ci_low", f"auc + {Z_95}D * std_error AS ci_high"
+        .selectExpr("*", *_interval("auc"))
+    )
+
+
+def paired_auc_gain(df: DataFrame, base: str, other: str) -> DataFrame:
+    """One row: the AUC gain of the score column ``other`` over ``base``, with a 95% interval.
+
+    Both scores are finite and judge the same labelled rows, so their errors largely cancel. The
+    test of DeLong et al. (1988) accounts for that. It needs only each row's *placement* under each
+    score: its mean outcome against the whole other class. ``significant`` tells whether the
+    interval excludes 0; it is null with fewer than two rows in a class.
+    """
+    pairs = materialize(df.groupBy("target", base, other).agg(F.expr("count(*) AS rows")))
+    scored = melt(pairs, ["target", "rows"], {base: base, other: other}, "role", "score")
+    counts = {"positives": "sum(rows * target)", "negatives": "sum(rows * (1 - target))"}
+    totals = running_totals(scored, ["role"], "score", counts)
+    placements = materialize(totals.selectExpr("role", "score", *_PLACEMENTS))
+    for name in (base, other):
+        lookup = placements.where(f"role = {literal(name)}").selectExpr(
+            f"score AS {name}", f"array(beaten_by, beats) AS {name}_placement"
         )
+        pairs = skew_safe_join(pairs, lookup, [name], "left")
+
+    gain = f"({other}_placement[target] - {base}_placement[target])"
+    per_class = pairs.groupBy("target").agg(
+        F.expr("sum(rows) AS rows"),
+        *(F.expr(f"sum(rows * {n}_placement[target]) / sum(rows) AS {n}") for n in (base, other)),
+        F.expr(f"sum(rows * {gain} * {gain}) / sum(rows) AS gain_square"),
+    )
+    variance = f"try_divide(greatest(gain_square - pow({other} - {base}, 2), 0), rows - 1)"
+    return (
+        per_class.selectExpr(
+            *(f"coalesce({count}, 0) AS {name}" for name, count in counts.items()),
+            *(f"max({name}) FILTER (WHERE target = 1) AS {name}_auc" for name in (base, other)),
+            f"max({other} - {base}) FILTER (WHERE target = 1) AS auc_gain",
+            f"IF(count_if(rows > 1) = 2, sqrt(sum({variance})), NULL) AS std_error",
+        )
+        .selectExpr("*", *_interval("auc_gain"))
+        .selectExpr("*", "ci_low > 0 OR ci_high < 0 AS significant")
     )
 
 
+def _interval(estimate: str) -> tuple[str, str]:
+    margin = f"{Z_95}D * std_error"
+    return f"{estimate} - {margin} AS ci_low", f"{estimate} + {margin} AS ci_high"
+
+
 def approximate_auc(df: DataFrame, scores: Sequence[str], max_error: float = 0.002) -> DataFrame:
     """The AUC of each score column within ``max_error``, shuffling only small histograms.
 

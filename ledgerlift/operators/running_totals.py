@@ -11,6 +11,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.runtime import materialize
+
 _BANDS_PER_PARTITION = 4
 _MAX_BANDS = 50_000
 
@@ -20,13 +22,15 @@ def tally_in_bands(
 ) -> DataFrame:
     """One row per group and distinct ``value``, with the aggregated ``measures`` and its ``band``.
 
-    ``value`` is a finite double. Ties collapse before the shuffle. The band limits come from a
-    quantile sketch, which affects only the balance of the work, never a total.
+    ``value`` is a finite double. ``rows`` is read once, and ties collapse before the shuffle. The
+    band limits come from a quantile sketch, which affects the balance of the work, never a total.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bands = min(_BANDS_PER_PARTITION * partitions, _MAX_BANDS)
-    limits = rows.approxQuantile(value, [i / bands for i in range(1, bands)], 0.25 / bands)
-    tallies = rows.groupBy(*by, value).agg(*(F.expr(f"{m} AS {n}") for n, m in measures.items()))
+    tallies = materialize(
+        rows.groupBy(*by, value).agg(*(F.expr(f"{m} AS {name}") for name, m in measures.items()))
+    )
+    limits = tallies.approxQuantile(value, [i / bands for i in range(1, bands)], 0.25 / bands)
     bucketizer = Bucketizer(splits=bucket_splits(limits), inputCol=value, outputCol="band")
     return bucketizer.transform(tallies).withColumn("band", F.expr("int(band)"))
 

@@ -9,7 +9,6 @@ from ledgerlift.operators import metrics, roc
 from ledgerlift.operators.ledger_features import attach_features, ledger_customers
 from ledgerlift.operators.metrics import CELLS, CLASS_COUNTS, RATES
 from ledgerlift.operators.reshape import with_all_groups
-from ledgerlift.runtime import materialize
 from ledgerlift.schema import BUREAU_SCORES
 from ledgerlift.sources.tables import read_table, read_tables, small_table
 
@@ -56,7 +55,6 @@ def challenger_auc_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     applications, ledger = read_tables(spark, data_dir, "applications", "pos_ledger")
     incumbent, *challengers = BUREAU_SCORES
     flagged = attach_features(applications, ledger_customers(ledger), unique_customers=True)
-    flagged = materialize(flagged.select("has_pos_history", "target", *BUREAU_SCORES))
     lift = metrics.challenger_lift(flagged, incumbent, challengers, ["has_pos_history"])
     groups = small_table(
         spark, product(challengers, (0, 1)), "challenger string, has_pos_history int"

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlift.runtime import on_all_cores
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS
 from ledgerlift.sources.csv_lines import parse_csv_lines
 from ledgerlift.sources.portfolio import Portfolio
@@ -36,7 +37,7 @@ def csv_rejected_lines(
 
 
 def _load(lines: DataFrame, columns: Mapping[str, str], table: str, folder: str) -> DataFrame:
-    parsed = parse_csv_lines(lines, columns)
+    parsed = parse_csv_lines(on_all_cores(lines), columns)
     outputs = {
         table: parsed.rows,
         "quarantine": parsed.rejected,

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.functions.records import LABELLED
-from ledgerlift.operators import correlation, default_rates
+from ledgerlift.operators import correlation, default_rates, delinquency
 from ledgerlift.operators.ledger_features import attach_features, ledger_customers, loan_counts
 from ledgerlift.operators.metrics import roc_auc, scored_rows
 from ledgerlift.operators.propensity import score_applicants
 from ledgerlift.plans.stages import prepared_table, study_inputs
 from ledgerlift.runtime import concurrently
 from ledgerlift.schema import ENHANCED_FEATURES
-from ledgerlift.sources.tables import read_tables, small_table
+from ledgerlift.sources.tables import read_table, read_tables, small_table
 
 
 def default_rate_by_loan_count(
@@ -48,10 +48,25 @@ def default_rate_by_feature_decile(spark: SparkSession, data_dir: str) -> DataFr
     return default_rates.default_rate_by_decile(prepared_table(spark, data_dir), ENHANCED_FEATURES)
 
 
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen features by information value, which also finds risk that is not monotonic."""
+    return default_rates.information_value(prepared_table(spark, data_dir), ENHANCED_FEATURES)
+
+
 def monthly_delinquency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how early trouble appears: monthly lateness of later defaulters against the others."""
     applications, ledger = study_inputs(spark, data_dir)
-    return default_rates.delinquency_by_month_and_outcome(ledger, applications)
+    return delinquency.delinquency_by_month_and_outcome(ledger, applications)
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often loans cure, stay or slip further into arrears from one month to the next."""
+    return delinquency.roll_rates(read_table(spark, data_dir, "pos_ledger"))
+
+
+def vintage_delinquency_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each year's loans by how many were over 30 days late within 3 to 24 months."""
+    return delinquency.vintage_curves(read_table(spark, data_dir, "pos_ledger"))
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

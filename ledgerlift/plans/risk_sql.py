@@ -40,6 +40,61 @@ SELECT feature, decile::INT AS decile, min(value) AS min_value, max(value) AS ma
 FROM placed GROUP BY feature, placed.decile
 """
 
+
+def divergence(cells: str, name: str) -> str:
+    """Per feature, the divergence of the counts a and b of a relation with a row per decile."""
+    return f"""
+    SELECT feature, count(*)::INT AS deciles,
+           CASE WHEN sum(a) > 0 AND sum(b) > 0 THEN sum((p - q) * ln(p / q)) END AS {name}
+    FROM (
+        SELECT *, (2 * a + 1) / sum(2 * a + 1) OVER (PARTITION BY feature) AS p,
+               (2 * b + 1) / sum(2 * b + 1) OVER (PARTITION BY feature) AS q
+        FROM {cells}
+    ) GROUP BY feature
+    """
+
+
+FEATURE_INFORMATION_VALUE = f"""
+WITH placed AS (
+    SELECT *, 10 * (rank() OVER (PARTITION BY feature ORDER BY value) - 1)
+              // count(*) OVER (PARTITION BY feature) AS decile
+    FROM ({FEATURE_VALUES}) WHERE target IN (0, 1) AND value IS NOT NULL
+), cells AS (
+    SELECT feature, sum(target) AS a, sum(1 - target) AS b FROM placed GROUP BY feature, decile
+)
+{divergence("cells", "information_value")}
+"""
+
+DELINQUENCY_ROLL_RATES = """
+WITH states AS (
+    SELECT sk_id_prev, months_balance,
+           CASE WHEN max(sk_dpd) > 90 THEN '91+' WHEN max(sk_dpd) > 60 THEN '61-90'
+                WHEN max(sk_dpd) > 30 THEN '31-60' WHEN max(sk_dpd) > 0 THEN '1-30'
+                ELSE 'current' END AS band
+    FROM pos_ledger WHERE sk_id_prev IS NOT NULL AND months_balance IS NOT NULL
+    GROUP BY sk_id_prev, months_balance
+)
+SELECT a.band AS from_band, coalesce(b.band, 'no_record') AS to_band, count(*) AS loan_months,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY a.band) AS share_pct
+FROM states a
+LEFT JOIN states b ON b.sk_id_prev = a.sk_id_prev AND b.months_balance = a.months_balance + 1
+GROUP BY a.band, b.band
+"""
+
+VINTAGE_DELINQUENCY_CURVES = """
+WITH records AS (
+    SELECT *, min(months_balance) OVER (PARTITION BY sk_id_prev) AS start
+    FROM pos_ledger WHERE sk_id_prev IS NOT NULL AND months_balance IS NOT NULL
+)
+SELECT floor(start / 12)::BIGINT AS vintage_year, months_on_book,
+       count(DISTINCT sk_id_prev) AS loan_count,
+       count(DISTINCT sk_id_prev) FILTER (sk_dpd > 30 AND months_balance - start <= months_on_book)
+           AS delinquent_loans,
+       100 * delinquent_loans / loan_count AS delinquent_pct
+FROM (SELECT *, unnest([3, 6, 12, 24]) AS months_on_book FROM records)
+WHERE start + months_on_book <= -1 GROUP BY vintage_year, months_on_book
+"""
+
 MONTHLY_DELINQUENCY_TREND = """
 SELECT months_balance,
        CASE target WHEN 1 THEN 'default' WHEN 0 THEN 'repaid' ELSE 'unknown' END AS outcome,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlift.functions.records import LABELLED
 from ledgerlift.models.scorer import Scorer
 from ledgerlift.models.tree_training import fit_trees, random_forest
-from ledgerlift.operators.drift import feature_shift
+from ledgerlift.operators.drift import feature_shift, population_stability
 from ledgerlift.operators.preparation import distinct_requests
 from ledgerlift.plans.stages import learn_history
 from ledgerlift.runtime import materialize
@@ -27,6 +27,13 @@ def new_applicant_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame
     return feature_shift(history.table.where(LABELLED), new, ENHANCED_FEATURES)
 
 
+def new_applicant_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each feature's population stability index, the usual trigger for refitting a model."""
+    requests, history = _requests(spark, data_dir), learn_history(spark, data_dir)
+    new = history.preparation.prepare(requests, history.customer_features)
+    return population_stability(history.table.where(LABELLED), new, ENHANCED_FEATURES)
+
+
 def score_new_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

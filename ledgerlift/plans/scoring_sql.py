@@ -8,6 +8,7 @@ from ledgerlift.plans.features_sql import (
     feature_values,
     with_features,
 )
+from ledgerlift.plans.risk_sql import divergence
 
 PREPARED_NEW_APPLICATIONS = f"""
 WITH joined AS ({with_features("applications")}),
@@ -29,3 +30,20 @@ SELECT feature, past_mean, past_std, new_mean,
        past_median, new_median
 FROM ({FEATURE_NAMES}) LEFT JOIN past USING (feature) LEFT JOIN incoming USING (feature)
 """
+
+NEW_APPLICANT_STABILITY_INDEX = f"""
+WITH pooled AS (
+    SELECT feature, value, 1 AS past FROM ({FEATURE_VALUES}) WHERE target IN (0, 1)
+    UNION ALL
+    SELECT feature, value, 0 FROM ({feature_values(f"({PREPARED_NEW_APPLICATIONS})")})
+), placed AS (
+    SELECT *, sum(past) OVER (PARTITION BY feature) AS past_rows,
+           sum(past) OVER (PARTITION BY feature ORDER BY value)
+           - sum(past) OVER (PARTITION BY feature, value) AS smaller
+    FROM pooled WHERE value IS NOT NULL
+), cells AS (
+    SELECT feature, sum(past) AS a, sum(1 - past) AS b
+    FROM placed GROUP BY feature, least(10 * smaller // greatest(past_rows, 1), 9)
+)
+{divergence("cells", "stability_index")}
+"""

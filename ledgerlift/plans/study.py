@@ -35,6 +35,15 @@ def risk_report_from_csv(
     return reports.stack_risk_tables(stored)
 
 
+def write_risk_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the three risk tables of the typed inputs as CSV files that a spreadsheet can open."""
+    outputs = reports.risk_tables(prepared_table(spark, data_dir))
+    stored = publish(outputs, job_folder(spark, output_dir, "write_risk_report"), "csv")
+    return reports.stack_risk_tables(stored)
+
+
 def study_report_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,9 +5,7 @@ from ledgerlift.plans.ingest_sql import LOADED_APPLICATIONS, LOADED_LEDGER
 from ledgerlift.plans.risk_sql import LABEL_CORRELATIONS
 
 RISK_REPORT = f"""
-WITH applications AS MATERIALIZED ({LOADED_APPLICATIONS}),
-pos_ledger AS MATERIALIZED ({LOADED_LEDGER}),
-known AS (SELECT * FROM ({MODELLING_TABLE}) WHERE target IS NOT NULL)
+WITH known AS (SELECT * FROM ({MODELLING_TABLE}) WHERE target IS NOT NULL)
 (
     SELECT 'by_loan_count' AS report, pos_loan_count::TEXT AS item, 100 * avg(target) AS value,
            count(*) AS sample_size
@@ -20,3 +18,9 @@ UNION ALL
 SELECT 'top_correlations', feature, correlation, (SELECT count(*) FROM known)
 FROM ({LABEL_CORRELATIONS}) WHERE correlation_rank <= 10
 """
+
+RISK_REPORT_FROM_CSV = f"""
+WITH applications AS MATERIALIZED ({LOADED_APPLICATIONS}),
+pos_ledger AS MATERIALIZED ({LOADED_LEDGER})
+SELECT * FROM ({RISK_REPORT})
+"""

@@ -7,8 +7,10 @@ from ledgerlift.models.base import score_with_each, with_prediction
 from ledgerlift.models.logistic import LogisticSpec, fit_logistic
 from ledgerlift.models.tree_training import TreeSpec, decision_tree, fit_trees, random_forest
 from ledgerlift.operators import reports
+from ledgerlift.operators.metrics import calibration
 from ledgerlift.operators.reshape import union_tagged
-from ledgerlift.operators.splitting import stratified_folds
+from ledgerlift.operators.roc import paired_auc_gain
+from ledgerlift.operators.splitting import IS_TEST, IS_TRAIN, count_classes, stratified_folds
 from ledgerlift.plans.stages import assigned_table, prepared_table
 from ledgerlift.schema import ENHANCED_FEATURES, FEATURE_SETS
 
@@ -58,6 +60,23 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> D
     return comparison.cross_validation(table, folds)
 
 
+def auc_lift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the logistic model's gain from ledger history exceeds the test set's noise."""
+    table = assigned_table(spark, data_dir)
+    fitted = comparison.fit_models(table, ["Logistic"])
+    scores = {feature_set: model.score() for (_, feature_set), model in fitted.items()}
+    return paired_auc_gain(table.where(IS_TEST).withColumns(scores), "baseline", "enhanced")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the enhanced logistic score into a default probability, and check it on test rows."""
+    table = assigned_table(spark, data_dir)
+    model = fit_logistic(table, {"enhanced": LogisticSpec(ENHANCED_FEATURES, IS_TRAIN)})["enhanced"]
+    repaid, defaults = count_classes(table.where(IS_TRAIN))
+    scored = table.where(IS_TEST).withColumn("score", model.score())
+    return calibration(scored, defaults / (repaid + defaults))
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final logistic models on all labelled applications, and list their coefficients."""
     specs = {name: LogisticSpec(features) for name, features in FEATURE_SETS.items()}

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.sources import filesystem
 
+_scratch_of_scope: ContextVar[list[str] | None] = ContextVar("scratch_of_scope", default=None)
+
 
 def session_builder(app_name: str = "ledgerlift") -> SparkSession.Builder:
     """A builder with suitable defaults. The library works in any other session as well."""
@@ -18,6 +22,7 @@ def session_builder(app_name: str = "ledgerlift") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 
@@ -42,23 +47,43 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table in the shared folder, and read it back.
 
     The table outlives lost executors, later passes read only the columns they need, and the
-    planner knows its true size when it picks a join. It is removed when the application ends.
+    planner knows its true size when it picks a join. It is removed when the application ends, or
+    earlier if it is made inside ``scratch_scope``.
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, "scratch")
     df.write.parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
+    if (scoped := _scratch_of_scope.get()) is not None:
+        scoped.append(folder)
+    else:
+        filesystem.remove_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def on_all_cores(scan: DataFrame, *row_id: str) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in this block on leaving it; for long-running applications."""
+    made = []
+    token = _scratch_of_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_scope.reset(token)
+        for folder in made:
+            filesystem.remove_now(spark, folder)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has fewer splits than there are cores, ahead of costly row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *row_id)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, in the caller's job group; results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

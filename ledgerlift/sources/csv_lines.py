@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions import csv_fields
 from ledgerlift.functions.literals import array, literal
 from ledgerlift.operators.joins import skew_safe_join
-from ledgerlift.runtime import materialize, on_all_cores
+from ledgerlift.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -56,10 +56,9 @@ def parse_csv_lines(
 
     Fields that a short line lacks are null, and fields of other columns are ignored.
     """
-    headers = _read_headers(lines, columns)
+    headers = materialize(_read_headers(lines, columns))
     faults = headers.where("NOT usable").select("file_id", "absent_columns", "repeated_columns")
     layouts = headers.where("usable").select("file_id", "header_width", "positions")
-    lines = on_all_cores(lines, *LINE_ID)
     if _count_usable_and_warn(headers) <= max_broadcast:
         with_layout = lines.join(F.broadcast(layouts), "file_id", "left")
     else:

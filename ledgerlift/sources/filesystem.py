@@ -24,3 +24,9 @@ def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     storage, location = _resolve(spark, scratch_folder)
     storage.deleteOnExit(location)
+
+
+def remove_now(spark: SparkSession, scratch_folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    storage, location = _resolve(spark, scratch_folder)
+    storage.delete(location, True)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.operators.reshape import union_tagged
-from ledgerlift.runtime import concurrently
+from ledgerlift.runtime import concurrently, on_all_cores
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS
 from ledgerlift.sources.csv_files import read_numbered_lines
 from ledgerlift.sources.csv_lines import ParsedCsv, parse_csv_lines
@@ -30,7 +30,8 @@ class Portfolio:
     @classmethod
     def from_line_tables(cls, spark: SparkSession, data_dir: str) -> "Portfolio":
         """Load from the tables of a data folder that hold one row per line of a file."""
-        return cls.from_lines(*read_tables(spark, data_dir, "application_lines", "ledger_lines"))
+        tables = read_tables(spark, data_dir, "application_lines", "ledger_lines")
+        return cls.from_lines(*map(on_all_cores, tables))
 
     @classmethod
     def from_lines(cls, application_lines: DataFrame, ledger_lines: DataFrame) -> "Portfolio":

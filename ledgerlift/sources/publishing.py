@@ -26,7 +26,15 @@ logger = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
 _RUN_NUMBER = re.compile(r"/run-(\d+)-\w+$")
-_FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"'}}
+_FORMAT_OPTIONS = {
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+}
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:

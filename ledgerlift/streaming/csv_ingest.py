@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.records import IS_LATE
-from ledgerlift.runtime import concurrently
+from ledgerlift.runtime import concurrently, scratch_scope
 from ledgerlift.schema import LEDGER_COLUMNS, ddl
 from ledgerlift.sources.csv_files import number_lines, with_file_position
-from ledgerlift.sources.csv_lines import parse_csv_lines
+from ledgerlift.sources.csv_lines import ParsedCsv, parse_csv_lines
 from ledgerlift.streaming.base import LiveTable
 from ledgerlift.streaming.batch_table import BatchTable
 
@@ -38,7 +38,13 @@ class LiveLedgerIngest(LiveTable):
         return with_file_position(source)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_csv_lines(number_lines(batch), LEDGER_COLUMNS)
+        with scratch_scope(self.spark):
+            self._store(parse_csv_lines(number_lines(batch), LEDGER_COLUMNS), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.accounts.read()
+
+    def _store(self, parsed: ParsedCsv, batch_id: int) -> None:
         accounts = parsed.lines.groupBy("file_id").agg(
             *(
                 F.expr(f"count_if(status = '{status}') AS {status}_lines")
@@ -53,6 +59,3 @@ class LiveLedgerIngest(LiveTable):
             lambda: self.header_faults.write(parsed.header_faults, batch_id),
             lambda: self.accounts.write(accounts, batch_id),
         )
-
-    def read(self) -> DataFrame:
-        return self.accounts.read()

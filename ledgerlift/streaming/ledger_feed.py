@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.records import IS_LATE
-from ledgerlift.operators.default_rates import PAYMENT_QUALITY
+from ledgerlift.operators.delinquency import PAYMENT_QUALITY
 from ledgerlift.operators.ledger_merge import latest_updates, unkeyed_updates
 from ledgerlift.runtime import concurrently
 from ledgerlift.schema import LEDGER_RECORD, UPDATE_COLUMNS, ddl

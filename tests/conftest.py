@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from ledgerlift.runtime import session_builder
+from ledgerlift.plans.stages import assigned_table
+from ledgerlift.runtime import materialize, session_builder
+from tests.awkward_data import awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +43,25 @@ def medium_dir(data_root):
 @pytest.fixture(scope="session")
 def large_dir(data_root):
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def split_table(spark, medium_dir):
+    """The labelled modelling table of the medium data, with its split."""
+    return materialize(assigned_table(spark, medium_dir))
+
+
+@pytest.fixture(scope="session")
+def split_frame(split_table):
+    """The same in pandas, in customer order."""
+    return split_table.toPandas().sort_values("sk_id_curr", ignore_index=True)
