@@ -3,11 +3,15 @@
 A plain cast is too forgiving for a loader: it reads ``30d`` as 30 and cuts ``0.5`` down to 0.
 """
 
-from ledgerlift.functions.literals import literal
+from collections.abc import Sequence
+
+from ledgerlift.functions.literals import literal, one_of
 
 # Spellings of "no value" in the input files.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>")
+INFINITIES = ("inf", "-inf")
 
+_QUOTED_COMMA = literal(r'^[^"]*+(?:"[^",]*+"[^"]*+)*+"')
 _FIELD_AND_COMMA = literal(r'((?:"(?:[^"]++|"")*+")?[^,]*+),')
 _QUOTED_FIELD = literal(r'^"([^"]*+)"([^"]*+)\z')
 _DECIMAL_NUMBER = literal(r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z")
@@ -16,7 +20,7 @@ _PLAIN_WHOLE_NUMBER = literal(r"^[+-]?\d++(?:\.0*+)?\z")
 
 def split_fields(line: str) -> str:
     """The line's fields, still quoted; a comma inside quotes does not separate."""
-    return f"""CASE WHEN contains({line}, '"')
+    return f"""CASE WHEN contains({line}, '"') AND {line} RLIKE {_QUOTED_COMMA}
                     THEN regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA})
                     ELSE split({line}, ',') END"""
 
@@ -34,16 +38,14 @@ def bare_text(field: str) -> str:
 
 def is_missing(text: str) -> str:
     """Whether the text is absent or one of the markers for "no value"."""
-    return f"({text} IS NULL OR {text} IN ({', '.join(map(literal, MISSING_MARKERS))}))"
+    return f"({text} IS NULL OR {one_of(text, MISSING_MARKERS)})"
 
 
-def parse_number(text: str, data_type: str) -> str:
+def parse_number(text: str, data_type: str, infinities: Sequence[str] = INFINITIES) -> str:
     """The number that the text spells, or null if a column of this type cannot hold it."""
-    return _parse_double(text) if data_type == "double" else _parse_whole(text, data_type)
-
-
-def _parse_double(text: str) -> str:
-    return f"""CASE WHEN {text} RLIKE {_DECIMAL_NUMBER} OR {text} IN ('inf', '-inf')
+    if data_type != "double":
+        return _parse_whole(text, data_type)
+    return f"""CASE WHEN {text} RLIKE {_DECIMAL_NUMBER} OR {one_of(text, infinities)}
                     THEN try_cast({text} AS double) END"""
 
 
@@ -51,16 +53,19 @@ def _parse_whole(text: str, data_type: str) -> str:
     """Ids need all 64 bits, so the value never passes through a double.
 
     A number with an exponent is whole when rounding leaves its significant digits as they were.
+    That rare branch sits in a lambda, which keeps it out of the generated code; inlined for every
+    column, it makes a method too long for the JVM to compile.
     """
-    nearest = f"try_cast({text} AS decimal(20, 0))"
+    nearest = "try_cast(rare AS decimal(20, 0))"
+    in_any_form = f"""CASE WHEN rare NOT RLIKE {_DECIMAL_NUMBER} THEN NULL
+                           WHEN {_significant_digits("rare")} = '' THEN 0
+                           WHEN abs(try_cast(rare AS double)) < 1 THEN NULL
+                           WHEN {_significant_digits("rare")} = {_significant_digits(nearest)}
+                           THEN try_cast({nearest} AS {data_type}) END"""
     return f"""CASE WHEN {text} RLIKE {_PLAIN_WHOLE_NUMBER}
                     THEN try_cast(substring_index({text}, '.', 1) AS {data_type})
-                    WHEN {text} NOT RLIKE {_DECIMAL_NUMBER} THEN NULL
-                    WHEN {_significant_digits(text)} = '' THEN 0
-                    WHEN abs(try_cast({text} AS double)) < 1 THEN NULL
-                    WHEN {_significant_digits(text)} = {_significant_digits(f"string({nearest})")}
-                    THEN try_cast({nearest} AS {data_type}) END"""
+                    ELSE transform(array({text}), rare -> {in_any_form})[0] END"""
 
 
-def _significant_digits(text: str) -> str:
-    return f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
+def _significant_digits(number: str) -> str:
+    return f"btrim(regexp_replace(string({number}), '[eE].*|[^0-9]', ''), '0')"

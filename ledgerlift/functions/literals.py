@@ -32,3 +32,8 @@ def literal(value: str | bool | int | float | None) -> str:
 def array(expressions: Iterable[str]) -> str:
     """An array of the given SQL expressions."""
     return f"array({', '.join(expressions)})"
+
+
+def one_of(expression: str, values: Iterable[str | int]) -> str:
+    """Whether the expression equals one of the values."""
+    return f"{expression} IN ({', '.join(map(literal, values))})"

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 
 from ledgerlift.functions.literals import array, literal
 from ledgerlift.functions.records import predicts_default
-from ledgerlift.operators.splitting import balanced_weights
 
 
 class Classifier(Protocol):
@@ -21,19 +20,17 @@ class Classifier(Protocol):
         """The default score, from 0 to 1, of a row that has the unscaled ``features``."""
 
 
-def class_weights(class_rows: Sequence[int]) -> np.ndarray:
-    """The balanced weights of target 0 and 1; there is nothing to learn unless both occur."""
-    repaid, defaults = class_rows
+def require_both_classes(repaid: int, defaults: int) -> None:
+    """Stop unless there is something to learn."""
     if not (repaid and defaults):
         raise ValueError(
             "the rows to fit must hold both classes, "
             f"but {repaid} have target 0 and {defaults} have target 1"
         )
-    return np.array(balanced_weights(class_rows))
 
 
 def feature_array(features: Sequence[str]) -> str:
-    """The features as one array. After cleaning only a wholly empty column is null; it becomes 0."""
+    """The features as an array. After cleaning only an empty column is null; it becomes 0."""
     return array(f"coalesce(double({name}), 0)" for name in features)
 
 

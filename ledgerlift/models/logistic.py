@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import array, double
 from ledgerlift.functions.records import LABELLED
-from ledgerlift.models.base import as_matrix, class_weights, feature_array
+from ledgerlift.models.base import as_matrix, feature_array, require_both_classes
 from ledgerlift.operators.scaling import Standardizer
+from ledgerlift.operators.splitting import balanced_weights
 from ledgerlift.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
@@ -60,21 +61,21 @@ class LogisticModel:
         return f"1 / (1 + exp({double(-_TERM_UNIT)} * ({' + '.join(terms)})))"
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per term, in model order; the intercept is term 0."""
+        """One row per feature, and one for the intercept."""
         terms = [("intercept", None, None, self.intercept), *self._terms()]
         return small_table(
             spark,
-            ((number, *term, self.converged) for number, term in enumerate(terms)),
-            """term_no int, term string, center double, scale double, coefficient double,
-               converged boolean""",
+            ((*term, self.converged) for term in terms),
+            "term string, center double, scale double, coefficient double, converged boolean",
         )
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "LogisticModel":
+    def from_table(cls, table: DataFrame, features: tuple[str, ...]) -> "LogisticModel":
         """Load what ``to_table`` gave."""
-        intercept, *terms = sorted(table.collect(), key=lambda row: row.term_no)
-        columns = zip(*((row.term, row.center, row.scale, row.coefficient) for row in terms))
-        return cls(*columns, intercept.coefficient, intercept.converged)
+        by_term = {row.term: row for row in table.collect()}
+        intercept, *terms = (by_term[name] for name in ("intercept", *features))
+        columns = zip(*((term.center, term.scale, term.coefficient) for term in terms))
+        return cls(features, *columns, intercept.coefficient, intercept.converged)
 
     def _terms(self) -> Iterator[tuple]:
         return zip(self.features, self.centers, self.scales, self.coefficients)
@@ -126,7 +127,9 @@ class _NewtonFit:
     ):
         labels = standardizer.moments["target"]
         defaults = round(labels.rows * (labels.mean or 0))
-        self.class_weights = class_weights([labels.rows - defaults, defaults])
+        class_rows = labels.rows - defaults, defaults
+        require_both_classes(*class_rows)
+        self.class_weights = np.array(balanced_weights(class_rows))
         self.features = tuple(features)
         self.positions = [columns.index(name) for name in features]
         self.subset = subset

@@ -1,6 +1,6 @@
 """A model together with everything it needs to score raw requests, saved and loaded as one."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from ledgerlift.models.trees import TreeEnsemble
 from ledgerlift.operators.preparation import Preparation
 from ledgerlift.runtime import concurrently
 from ledgerlift.sources.publishing import newest_run, publish
+from ledgerlift.sources.tables import small_table
 
 SCORE_COLUMNS = """request_id bigint, sk_id_curr bigint, has_pos_history int,
                    propensity_score double, score double, prediction int"""
@@ -35,11 +36,19 @@ class Scorer:
         )
         return with_prediction(scored)
 
+    def for_customers_of(self, requests: DataFrame) -> "Scorer":
+        """The same scorer with only the customer features that these requests need."""
+        customers = requests.select("sk_id_curr").distinct()
+        needed = self.customer_features.join(customers, "sk_id_curr", "left_semi")
+        return replace(self, customer_features=needed)
+
     def save(self, path: str) -> None:
-        """Publish the three parts as plain tables that replace an earlier scorer all at once."""
+        """Publish the parts as plain tables that replace an earlier scorer all at once."""
         spark = self.customer_features.sparkSession
+        order = enumerate(self.model.features)
         parts = {
             "model": self.model.to_table(spark),
+            "feature_order": small_table(spark, order, "feature_no int, feature string"),
             "statistics": self.preparation.to_table(spark),
             "customer_features": self.customer_features,
         }
@@ -49,16 +58,13 @@ class Scorer:
     def load(cls, spark: SparkSession, path: str) -> "Scorer":
         """Load the scorer that was last saved at ``path``."""
         run = newest_run(spark, path)
-
-        def load_model() -> LogisticModel | TreeEnsemble:
-            table = spark.read.parquet(f"{run}/model")
-            return (TreeEnsemble if "tree_no" in table.columns else LogisticModel).from_table(table)
-
-        return cls(
-            *concurrently(
-                spark,
-                load_model,
-                lambda: Preparation.from_table(spark.read.parquet(f"{run}/statistics")),
-                lambda: spark.read.parquet(f"{run}/customer_features"),
-            )
+        model, order, preparation, customer_features = concurrently(
+            spark,
+            lambda: spark.read.parquet(f"{run}/model"),
+            lambda: sorted(spark.read.parquet(f"{run}/feature_order").collect()),
+            lambda: Preparation.from_table(spark.read.parquet(f"{run}/statistics")),
+            lambda: spark.read.parquet(f"{run}/customer_features"),
         )
+        kind = TreeEnsemble if "tree_no" in model.columns else LogisticModel
+        features = tuple(row.feature for row in order)
+        return cls(kind.from_table(model, features), preparation, customer_features)

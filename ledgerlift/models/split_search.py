@@ -68,7 +68,7 @@ def find_splits(
     depth: int,
     class_weights: np.ndarray,
     min_split_rows: int,
-    partitions: int,
+    reducers: int,
 ) -> list[dict[str, np.ndarray]]:
     """Per frontier, the class counts and the best cut of each open node that has rows.
 
@@ -91,7 +91,7 @@ def find_splits(
 
     splits = (
         binned.mapInArrow(count, _HISTOGRAMS)
-        .repartition(min(partitions, open_nodes), "node")
+        .repartition(min(reducers, open_nodes), "node")
         .mapInArrow(choose, _SPLITS)
         .toArrow()
         .sort_by("node")
@@ -115,12 +115,13 @@ def _copies(draws: np.ndarray, bootstrap_no: int | None) -> np.ndarray:
 def _histograms(
     blocks: Sequence[_Block], frontier: Frontier, depth: int, first_node: int
 ) -> pa.RecordBatch:
-    """One row per open node, listing its filled cells; a cell is ``candidate * BIN_LIMIT + bin``."""
+    """A row per open node with its filled cells; a cell is ``candidate * BIN_LIMIT + bin``."""
     nodes, width = frontier.candidates.shape
     node_cells = width * BIN_LIMIT
     slot_of_node = np.full(2 ** (depth + 1), -1)
     slot_of_node[frontier.open_nodes] = np.arange(nodes)
-    feature, candidates = frontier.feature.astype(np.intp), frontier.candidates.T.astype(np.intp, "C")
+    feature = frontier.feature.astype(np.intp)
+    candidates = np.ascontiguousarray(frontier.candidates.T, np.intp)
     node_rows, counts = np.zeros(nodes, np.int64), np.zeros(2 * nodes * node_cells, np.int32)
     for bins, labels, draws in blocks:
         copies = _copies(draws, frontier.bootstrap_no)

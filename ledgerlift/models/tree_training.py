@@ -10,8 +10,10 @@ Scaling a feature changes no split, so thresholds are in the features' own units
 """
 
 import math
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import array, double
 from ledgerlift.functions.records import LABELLED, row_draw
-from ledgerlift.models.base import as_matrix, class_weights, feature_array
+from ledgerlift.models.base import as_matrix, feature_array, require_both_classes
 from ledgerlift.models.split_search import BIN_LIMIT, Frontier, find_splits, gini_mass
 from ledgerlift.models.trees import TreeEnsemble
 from ledgerlift.operators.splitting import CUSTOMER_ID, count_classes
@@ -72,7 +74,9 @@ def fit_trees(
     if not 1 <= max_depth <= DEPTH_LIMIT:
         raise ValueError(f"max_depth must lie between 1 and {DEPTH_LIMIT}")
     class_rows = count_classes(rows)
-    weights = class_weights(class_rows)
+    require_both_classes(*class_rows)
+    # Weighing each class by the size of the other balances them, and keeps an even score exact.
+    weights = np.array(class_rows[::-1], float)
     columns = list(dict.fromkeys(name for spec in specs.values() for name in spec.features))
     inputs = rows.where(LABELLED).selectExpr(
         f"{feature_array(columns)} AS features",
@@ -85,19 +89,19 @@ def fit_trees(
         for key, spec in specs.items()
     }
 
-    partitions = _partition_count(rows, sum(class_rows))
-    binned = _binned(inputs, edges).repartition(partitions, "draw").persist()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(sum(class_rows) / _MIN_TASK_ROWS))
+    tasks = max(busy_cores, math.ceil(sum(class_rows) / _MAX_TASK_ROWS))
+    binned = _binned(inputs, edges).repartition(tasks, "draw").persist()
     try:
-        growing = [tree for trees in ensembles.values() for tree in trees]
-        for depth in range(max_depth):
-            frontiers = {tree: tree.frontier(depth, min_split_rows) for tree in growing}
-            growing = [tree for tree in growing if len(frontiers[tree].open_nodes)]
-            if not growing:
-                break
-            level = [frontiers[tree] for tree in growing]
-            splits = find_splits(binned, level, depth, weights, min_split_rows, partitions)
-            for tree, found in zip(growing, splits):
-                tree.record(frontiers[tree], found)
+        search = partial(
+            find_splits,
+            binned,
+            class_weights=weights,
+            min_split_rows=min_split_rows,
+            reducers=busy_cores,
+        )
+        _grow([*chain(*ensembles.values())], search, max_depth, min_split_rows)
     finally:
         binned.unpersist()
 
@@ -110,9 +114,17 @@ def fit_trees(
     }
 
 
-def _partition_count(rows: DataFrame, row_count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(row_count / _MAX_TASK_ROWS), min(cores, row_count // _MIN_TASK_ROWS), 1)
+def _grow(
+    trees: Sequence["_GrowingTree"], search: Callable, max_depth: int, min_split_rows: int
+) -> None:
+    """Deepen all trees by one level per ``search``, until none has a node left to split."""
+    for depth in range(max_depth):
+        frontiers = {tree: tree.frontier(depth, min_split_rows) for tree in trees}
+        trees = [tree for tree in trees if len(frontiers[tree].open_nodes)]
+        if not trees:
+            return
+        for tree, found in zip(trees, search([frontiers[tree] for tree in trees], depth)):
+            tree.record(frontiers[tree], found)
 
 
 def _bin_edges(inputs: DataFrame, width: int, row_count: int) -> np.ndarray:
@@ -139,7 +151,8 @@ def _binned(inputs: DataFrame, edges: np.ndarray) -> DataFrame:
         for batch in batches:
             values = as_matrix(batch["features"])
             bins = np.column_stack([*map(np.searchsorted, edges, values.T)]).astype(np.uint8)
-            packed = pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)])
+            buffers = [None, pa.py_buffer(bins)]
+            packed = pa.Array.from_buffers(pa.binary(len(edges)), len(bins), buffers)
             yield batch.set_column(0, "bins", packed.cast(pa.binary()))
 
     return inputs.mapInArrow(to_bins, "bins binary, target int, draw bigint")
@@ -195,7 +208,7 @@ class _GrowingTree:
         mass = repaid * weights[0] + defaults * weights[1]
         # A bootstrap sample of very few rows can be empty; such a tree is undecided.
         score = np.divide(defaults * weights[1], mass, out=np.full(len(ids), 0.5), where=mass > 0)
-        impurity = gini_mass(self.counts, weights)
+        impurity = gini_mass(self.counts, weights) / (mass[0] or 1)
         below = impurity.take(2 * ids, mode="clip") + impurity.take(2 * ids + 1, mode="clip")
         feature_no = (column[:, None] == self.columns).argmax(axis=1)
         return pa.table(

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.literals import array, literal
 from ledgerlift.models.base import as_matrix, feature_array
 from ledgerlift.sources.tables import small_table
 
@@ -45,7 +44,7 @@ class TreeEnsemble:
     * ``row_count`` and ``default_count`` are the train rows that reach the node and the defaults
       among them; a row drawn twice into a bootstrap sample counts twice.
     * ``score`` is their weighted share of defaults, and ``impurity_removed`` the weighted Gini
-      impurity that the node's split removes.
+      impurity that the node's split removes, per unit of the tree's total weight.
     """
 
     features: tuple[str, ...]
@@ -53,7 +52,8 @@ class TreeEnsemble:
 
     def score(self) -> Column:
         """The mean over the trees of the score of the row's leaf."""
-        tree, node, depth = self._column("tree_no") - 1, self._column("node_id"), self._column("depth")
+        tree, node = self._column("tree_no") - 1, self._column("node_id")
+        depth = self._column("depth")
         steps = int(depth.max())
         shape = (tree.max() + 1, 2 ** (steps + 1))
         feature, threshold = np.zeros(shape, np.int16), np.full(shape, np.inf)
@@ -85,18 +85,14 @@ class TreeEnsemble:
         return small_table(spark, rows, "feature string, importance double")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The nodes with the name of the feature that each tests, and the feature order."""
-        return spark.createDataFrame(self.nodes).selectExpr(
-            "*",
-            f"{array(map(literal, self.features))} AS feature_order",
-            "get(feature_order, feature_no) AS feature",
-        )
+        """The nodes, with the name of the ``feature`` that each one tests."""
+        names = pa.array(self.features).take(self.nodes["feature_no"])
+        return spark.createDataFrame(self.nodes.append_column("feature", names))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "TreeEnsemble":
+    def from_table(cls, table: DataFrame, features: tuple[str, ...]) -> "TreeEnsemble":
         """Load what ``to_table`` gave."""
-        features = tuple(table.select("feature_order").first()[0])
-        return cls(features, table.drop("feature_order", "feature").toArrow())
+        return cls(features, table.drop("feature").toArrow())
 
     def _column(self, name: str, for_leaves: float = 0) -> np.ndarray:
         return self.nodes[name].fill_null(for_leaves).to_numpy()

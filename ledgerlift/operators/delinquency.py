@@ -58,7 +58,7 @@ def roll_rates(ledger: DataFrame, band_limits: Sequence[int] = (0, 30, 60, 90))
     band = " + ".join(f"IF(sk_dpd > {limit}, 1, 0)" for limit in band_limits)
     moves = (
         ledger.where(HAS_LOAN_MONTH)
-        .selectExpr("sk_id_prev", "months_balance", f"{band} AS band", "explode(array(0, 1)) AS back")
+        .selectExpr("*", f"{band} AS band", "explode(array(0, 1)) AS back")
         .groupBy("sk_id_prev", F.expr("months_balance - back"))
         .agg(
             F.expr("max(band) FILTER (WHERE back = 0) AS this_month"),

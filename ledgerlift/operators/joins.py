@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.literals import literal
+from ledgerlift.functions.literals import one_of
 from ledgerlift.schema import SEED
 
 HOT_KEY_ROWS = 250_000
@@ -35,7 +35,7 @@ def skew_safe_join(
         return rows.join(lookup, on, how)
     if rows.select(on).dtypes != lookup.select(on).dtypes:
         raise TypeError(f"join keys {on} must have the same types on both sides")
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(literal, hot_hashes))})")
+    is_hot = F.expr(one_of(key_hash, hot_hashes))
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
     return rows.where(~is_hot).join(lookup, on, how).unionByName(hot)
 

@@ -1,7 +1,7 @@
 """How well a score separates defaults from repaid loans.
 
 A *scored* table has ``target`` (0 or 1) and a finite ``score``, higher meaning riskier. Every
-operator takes grouping columns ``by``, so one job judges many scores, models or branches.
+operator takes grouping columns ``by``, so one job evaluates many scores, models or branches.
 Metrics are unweighted, and a default is the positive class.
 """
 
@@ -110,7 +110,7 @@ def auc_lift(
     base: str = "baseline",
     other: str = "enhanced",
 ) -> DataFrame:
-    """Set the AUCs of two variants that ``evaluate`` judged on the same rows side by side.
+    """Set the AUCs of two variants that ``evaluate`` measured on the same rows side by side.
 
     Gives ``<base>_auc``, ``<other>_auc``, their difference ``auc_gain``, that difference as a
     percentage of the base (``lift_pct``) and ``improved``.
@@ -157,5 +157,6 @@ def challenger_lift(
     pairs = melt(df.where(LABELLED), keep, scores, "challenger", "challenger_score")
     roles = {"incumbent": "incumbent_score", "challenger": "challenger_score"}
     groups = ["challenger", *by]
-    scored = melt(pairs.dropna(subset=[*roles.values()]), [*groups, "target"], roles, "role", "score")
+    complete = pairs.dropna(subset=list(roles.values()))
+    scored = melt(complete, [*groups, "target"], roles, "role", "score")
     return auc_lift(evaluate(scored, [*groups, "role"]), groups, "role", "incumbent", "challenger")

@@ -18,14 +18,11 @@ from ledgerlift.functions.literals import array, literal
 _FINE_BUCKETS = 4096
 
 # 32 buckets per power of two; the shift makes the logarithm of even the smallest double positive.
-_MAGNITUDE_BUCKET = "IF(value = 0, 0, signum(value) * floor(32 * (log2(abs(double(value))) + 1100)))"
-
-# Relative rank error of the approximate percentiles: one in this many rows.
-SKETCH_ACCURACY = 10_000
+_MAGNITUDE_BUCKET = "IF(value = 0, 0, signum(value) * floor(32 * log2(abs(double(value))) + 40000))"
 
 
 class _Bucket(NamedTuple):
-    """The values of a column from ``low`` to ``high``, which hold the ranks ``first`` to ``last``."""
+    """A column's values from ``low`` to ``high``, which hold the ranks ``first`` to ``last``."""
 
     column: Hashable
     low: float
@@ -128,5 +125,16 @@ def exact_medians(df: DataFrame, columns: Mapping[str, str]) -> dict[str, float
 
 def approximate_medians(df: DataFrame, columns: Mapping[str, str]) -> dict[str, float | None]:
     """Like ``exact_medians`` in a single pass; each result is a value ranked near the middle."""
-    sketches = [f"percentile_approx({value}, 0.5, {SKETCH_ACCURACY})" for value in columns.values()]
-    return dict(zip(columns, df.selectExpr(*sketches).first()))
+    return {name: median for name, (median,) in sketch_quantiles(df, columns, [0.5]).items()}
+
+
+def sketch_quantiles(
+    df: DataFrame, columns: Mapping[str, str], fractions: Sequence[float], rank_error: float = 4e-4
+) -> dict[str, list[float | None]]:
+    """Quantiles of each expression from one pass, each within ``rank_error`` of its fraction.
+
+    The tasks' sketches are merged in a tree. An expression without values gives None throughout.
+    """
+    values = df.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    estimates = values.approxQuantile(list(columns), list(fractions), rank_error)
+    return {name: found or [None] * len(fractions) for name, found in zip(columns, estimates)}

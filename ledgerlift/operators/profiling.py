@@ -3,17 +3,22 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerlift.functions.literals import array, double, quoted
+from ledgerlift.functions.literals import quoted
 from ledgerlift.functions.numeric import percent
 from ledgerlift.operators.cleaning import float_columns
-from ledgerlift.operators.order_statistics import SKETCH_ACCURACY
+from ledgerlift.operators.order_statistics import sketch_quantiles
 from ledgerlift.operators.reshape import melt, side_by_side
 from ledgerlift.schema import LEDGER_FEATURES
+from ledgerlift.sources.tables import small_table
 
 # A HyperLogLog sketch with 2**16 registers has a standard error of 0.4%.
 _SKETCH_REGISTER_BITS = 16
 
+# The sketches of the scan's tasks are first merged in this many groups, not all in one task.
+_SKETCH_MERGERS = 512
+
 # Counts ledger customers who never applied too, so it can exceed 100.
 _COVERAGE = f"{percent('ledger_customers', 'application_rows')} AS coverage_pct"
 
@@ -58,20 +63,25 @@ def input_profile(applications: DataFrame, ledger: DataFrame) -> DataFrame:
         f"coalesce(sum({missing_cells}), 0) AS ledger_missing_cells",
     )
     return side_by_side(of_applications, of_ledger).selectExpr(
-        *of_applications.columns, "ledger_rows", "ledger_customers", _COVERAGE, "ledger_missing_cells"
+        *of_applications.columns,
+        "ledger_rows",
+        "ledger_customers",
+        _COVERAGE,
+        "ledger_missing_cells",
     )
 
 
 def approximate_coverage(applications: DataFrame, ledger: DataFrame) -> DataFrame:
     """Row counts, and the ledger's customers and loans estimated from fixed-size sketches."""
-
-    def estimate(column: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg({column}, {_SKETCH_REGISTER_BITS}))"
-
-    of_ledger = ledger.selectExpr(
-        "count(*) AS ledger_rows",
-        f"{estimate('sk_id_curr')} AS ledger_customers",
-        f"{estimate('sk_id_prev')} AS ledger_loans",
+    sketches = ledger.groupBy(F.expr(f"spark_partition_id() % {_SKETCH_MERGERS}")).agg(
+        F.expr("count(*) AS rows"),
+        F.expr(f"hll_sketch_agg(sk_id_curr, {_SKETCH_REGISTER_BITS}) AS customers"),
+        F.expr(f"hll_sketch_agg(sk_id_prev, {_SKETCH_REGISTER_BITS}) AS loans"),
+    )
+    of_ledger = sketches.selectExpr(
+        "coalesce(sum(rows), 0) AS ledger_rows",
+        "hll_sketch_estimate(hll_union_agg(customers)) AS ledger_customers",
+        "hll_sketch_estimate(hll_union_agg(loans)) AS ledger_loans",
     )
     of_applications = applications.selectExpr("count(*) AS application_rows")
     return side_by_side(of_applications, of_ledger).selectExpr("*", _COVERAGE)
@@ -94,12 +104,7 @@ def approximate_quantiles(
     df: DataFrame, columns: Sequence[str], percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """One row per column and percentile, from one pass; the value is null for an empty column."""
-    fractions = array(double(percentile / 100) for percentile in percentiles)
-    sketches = df.selectExpr(
-        *(f"percentile_approx(double({c}), {fractions}, {SKETCH_ACCURACY}) AS {c}" for c in columns)
-    )
-    return (
-        melt(sketches, [], {name: name for name in columns}, "feature", "estimates")
-        .selectExpr("*", f"posexplode({array(map(str, percentiles))}) AS (slot, percentile)")
-        .selectExpr("feature", "percentile", "estimates[slot] AS value")
-    )
+    fractions = [percentile / 100 for percentile in percentiles]
+    estimates = sketch_quantiles(df, {name: name for name in columns}, fractions)
+    rows = [(name, *point) for name in columns for point in zip(percentiles, estimates[name])]
+    return small_table(df.sparkSession, rows, "feature string, percentile int, value double")

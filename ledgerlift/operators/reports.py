@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerlift.functions.literals import array, literal
+from ledgerlift.functions.literals import array, literal, one_of
 from ledgerlift.functions.numeric import rounded
 from ledgerlift.operators import default_rates
 from ledgerlift.operators.correlation import label_correlations, top_correlations
@@ -58,10 +58,9 @@ def lift_report(metrics: DataFrame) -> DataFrame:
 
 def importance_report(importances: DataFrame) -> DataFrame:
     """Rank (feature, importance) rows, and tell traditional features from ledger-derived ones."""
-    traditional = ", ".join(map(literal, BASELINE_FEATURES))
     return importances.selectExpr(
         "feature",
-        f"IF(feature IN ({traditional}), 'traditional', 'pos') AS family",
+        f"IF({one_of('feature', BASELINE_FEATURES)}, 'traditional', 'pos') AS family",
         "importance",
         "100 * importance AS importance_pct",
         "row_number() OVER (ORDER BY importance DESC, feature) AS importance_rank",

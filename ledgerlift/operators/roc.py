@@ -82,7 +82,7 @@ def auc_with_error(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def paired_auc_gain(df: DataFrame, base: str, other: str) -> DataFrame:
     """One row: the AUC gain of the score column ``other`` over ``base``, with a 95% interval.
 
-    Both scores are finite and judge the same labelled rows, so their errors largely cancel. The
+    Both scores are finite and rank the same labelled rows, so their errors largely cancel. The
     test of DeLong et al. (1988) accounts for that. It needs only each row's *placement* under each
     score: its mean outcome against the whole other class. ``significant`` tells whether the
     interval excludes 0; it is null with fewer than two rows in a class.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlift.runtime import materialize
 
 _BANDS_PER_PARTITION = 4
-_MAX_BANDS = 50_000
+_MAX_BANDS = 20_000
 
 
 def tally_in_bands(

@@ -96,6 +96,6 @@ def _moments(summary: Row, df: DataFrame, name: str, condition: str) -> Moments:
     if math.isfinite(summary.mean) and math.isfinite(summary.std):
         return Moments(summary.rows, summary.mean, summary.std)
     unit = max(abs(summary.low), abs(summary.high))
-    in_units = f"{name} / {double(unit)}"
-    mean, std = df.where(condition).selectExpr(f"avg({in_units})", f"stddev_pop({in_units})").first()
+    in_units = df.where(condition).selectExpr(f"{name} / {double(unit)} AS value")
+    mean, std = in_units.selectExpr("avg(value)", "stddev_pop(value)").first()
     return Moments(summary.rows, mean * unit, std * unit)

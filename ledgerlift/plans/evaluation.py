@@ -1,4 +1,4 @@
-"""Jobs that judge the risk scores bought from credit bureaus against the known outcomes."""
+"""Jobs that test the risk scores bought from credit bureaus against the known outcomes."""
 
 from collections.abc import Sequence
 from itertools import product

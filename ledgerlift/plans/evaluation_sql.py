@@ -89,7 +89,8 @@ WITH pairs AS (
     SELECT challenger, has_pos_history, is_incumbent, count(*) AS n, {RANK_SUM_AUC} AS auc
     FROM ({with_midrank("scored", "challenger, has_pos_history, is_incumbent")}) GROUP BY ALL
 ), wanted (challenger, has_pos_history) AS (
-    VALUES ('bureau_score_b', 0), ('bureau_score_b', 1), ('bureau_score_c', 0), ('bureau_score_c', 1)
+    VALUES ('bureau_score_b', 0), ('bureau_score_b', 1),
+           ('bureau_score_c', 0), ('bureau_score_c', 1)
 )
 SELECT challenger, has_pos_history, coalesce(max(n), 0) AS sample_size,
        max(auc) FILTER (is_incumbent) AS incumbent_auc,

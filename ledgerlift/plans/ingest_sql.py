@@ -23,7 +23,7 @@ def _number(text: str, data_type: str) -> str:
                     THEN TRY_CAST({exact} AS {data_type}) END"""
 
 
-def _judged_lines(table: str, columns: Mapping[str, str]) -> str:
+def _checked_lines(table: str, columns: Mapping[str, str]) -> str:
     """Every line but headers and empty ones, with its values and any reason to reject it."""
     markers = each("'{0}'", MISSING_MARKERS)
     named_once = "len(list_filter(names, lambda name: name = upper('{0}'))) = 1"
@@ -49,21 +49,21 @@ def _judged_lines(table: str, columns: Mapping[str, str]) -> str:
     """
 
 
-JUDGED_APPLICATION_LINES = _judged_lines("application_lines", APPLICATION_COLUMNS)
-JUDGED_LEDGER_LINES = _judged_lines("ledger_lines", LEDGER_COLUMNS)
+CHECKED_APPLICATION_LINES = _checked_lines("application_lines", APPLICATION_COLUMNS)
+CHECKED_LEDGER_LINES = _checked_lines("ledger_lines", LEDGER_COLUMNS)
 
 LOADED_APPLICATIONS = f"""
-SELECT * EXCLUDE (raw_line, reason) FROM ({JUDGED_APPLICATION_LINES}) WHERE reason IS NULL
+SELECT * EXCLUDE (raw_line, reason) FROM ({CHECKED_APPLICATION_LINES}) WHERE reason IS NULL
 """
 
 LOADED_LEDGER = f"""
-SELECT * EXCLUDE (raw_line, reason) FROM ({JUDGED_LEDGER_LINES}) WHERE reason IS NULL
+SELECT * EXCLUDE (raw_line, reason) FROM ({CHECKED_LEDGER_LINES}) WHERE reason IS NULL
 """
 
 REJECTED_LINES = f"""
 SELECT 'application_lines' AS source_table, file_id, line_no, reason, raw_line
-FROM ({JUDGED_APPLICATION_LINES}) WHERE reason IS NOT NULL
+FROM ({CHECKED_APPLICATION_LINES}) WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'ledger_lines', file_id, line_no, reason, raw_line
-FROM ({JUDGED_LEDGER_LINES}) WHERE reason IS NOT NULL
+FROM ({CHECKED_LEDGER_LINES}) WHERE reason IS NOT NULL
 """

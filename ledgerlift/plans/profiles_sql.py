@@ -9,7 +9,8 @@ _MISSING = """
 SELECT '{0}' AS table_name, column_name, missing_count
 FROM (
     SELECT count(nullif(COLUMNS(*), false)) FROM (
-        SELECT COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan')
+        SELECT COLUMNS(*) IS NULL
+               OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan')
         FROM {0}
     )
 ) UNPIVOT (missing_count FOR column_name IN (COLUMNS(*)))

@@ -85,7 +85,6 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     table = prepared_table(spark, data_dir).where(LABELLED)
     scored = scored_rows(table, ENHANCED_FEATURES, name_column="feature")
     labelled, aucs = concurrently(spark, table.count, lambda: roc_auc(scored, ["feature"]))
-    features = small_table(
-        spark, ((name, labelled) for name in ENHANCED_FEATURES), "feature string, sample_size bigint"
-    )
+    sizes = [(name, labelled) for name in ENHANCED_FEATURES]
+    features = small_table(spark, sizes, "feature string, sample_size bigint")
     return features.join(aucs.select("feature", "auc"), "feature", "left")

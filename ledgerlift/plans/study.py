@@ -28,7 +28,7 @@ def default_risk_study(
 def risk_report_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from raw CSV lines to the default rates by loan count and history, and top correlations."""
+    """Go from raw CSV lines to default rates by loan count and history, and top correlations."""
     portfolio = Portfolio.from_line_tables(spark, data_dir)
     outputs = reports.risk_tables(_modelling_table(portfolio)) | portfolio.quarantine()
     stored = publish(outputs, job_folder(spark, output_dir, "risk_report_from_csv"))
@@ -50,7 +50,7 @@ def study_report_tables(
     """Fit the six models and write the lift, importance, default curve and confusion reports."""
     table = prepared_table(spark, data_dir)
     assigned = stratified_split(table).apply(table)
-    outputs = reports.study_tables(table, *_fit_and_judge(assigned, CUSTOMER_ID))
+    outputs = reports.study_tables(table, *_fit_and_test(assigned, CUSTOMER_ID))
     stored = publish(outputs, job_folder(spark, output_dir, "study_report_tables"))
     return reports.stack_study_tables(stored)
 
@@ -62,7 +62,7 @@ def run_study(portfolio: Portfolio, path: str, file_format: str = "parquet") ->
     first, under ``<path>/rejected``, so that they can be inspected even if too little is left to
     fit the models.
     """
-    applications, ledger = portfolio.applications.rows, portfolio.ledger.rows
+    applications, ledger = portfolio.applications.rows, portfolio.ledger.rows.drop(*LINE_ID)
     table, split, _ = concurrently(
         applications.sparkSession,
         lambda: _modelling_table(portfolio),
@@ -70,10 +70,11 @@ def run_study(portfolio: Portfolio, path: str, file_format: str = "parquet") ->
         lambda: publish(portfolio.quarantine(), f"{path}/rejected"),
     )
     assigned = split.apply(table)
-    metrics, importances = _fit_and_judge(assigned, LINE_ID)
+    metrics, importances = _fit_and_test(assigned, LINE_ID)
     outputs = {
-        "input_profile": profiling.input_profile(applications.drop(*LINE_ID), ledger.drop(*LINE_ID)),
+        "input_profile": profiling.input_profile(applications.drop(*LINE_ID), ledger),
         "label_distribution": profiling.label_distribution(applications),
+        "modelling_table": table,
         "table_summary": profiling.joined_table_summary(table, APPLICATION_COLUMNS),
         **reports.risk_tables(table),
         "split_summary": split_summary(assigned),
@@ -98,7 +99,7 @@ def _modelling_table(portfolio: Portfolio) -> DataFrame:
     return table
 
 
-def _fit_and_judge(assigned: DataFrame, row_id: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _fit_and_test(assigned: DataFrame, row_id: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The test metrics of the six fits, and the importances in the enhanced forest."""
     fitted = fit_models(assigned, row_id=row_id)
     importances = fitted["RandomForest", "enhanced"].importances(assigned.sparkSession)

@@ -82,7 +82,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = {name: LogisticSpec(features) for name, features in FEATURE_SETS.items()}
     fitted = fit_logistic(prepared_table(spark, data_dir), specs)
     terms = {name: model.to_table(spark) for name, model in fitted.items()}
-    return union_tagged(terms, "feature_set").drop("term_no", "converged")
+    return union_tagged(terms, "feature_set").drop("converged")
 
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def customer_features_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the customer features, then bring them up to date for the customers the feed touches."""
+    """Store the customer features, then refresh those of the customers that the feed touches."""
     ledger, updates = read_tables(spark, data_dir, "pos_ledger", "ledger_updates")
     folder = job_folder(spark, output_dir, "customer_features_refresh")
     before, winners = concurrently(

@@ -81,6 +81,8 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, in the caller's job group; results in order."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

@@ -81,9 +81,9 @@ def ddl(columns: dict[str, str]) -> str:
 
 
 def require_columns(df: DataFrame, required: Iterable[str], table: str) -> DataFrame:
-    """Return ``df``, or raise an error that names every required column it lacks."""
-    present = set(df.columns)
+    """Give ``df`` lower-case column names, or name every required column that it lacks."""
+    present = [name.lower() for name in df.columns]
     absent = [name for name in required if name not in present]
     if absent:
         raise ValueError(f"{table} lacks required columns: {', '.join(absent)}")
-    return df
+    return df if present == df.columns else df.toDF(*present)

@@ -9,7 +9,10 @@ from ledgerlift.functions import csv_fields
 from ledgerlift.functions.literals import literal, quoted
 from ledgerlift.runtime import materialize
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS, require_columns
-from ledgerlift.sources.tables import lower_case, require_inputs
+from ledgerlift.sources.filesystem import require_inputs
+
+# How the tools that export tables spell the infinities.
+_EXPORTED_INFINITIES = (*csv_fields.INFINITIES, "Inf", "-Inf", "Infinity", "-Infinity")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,14 +61,14 @@ def scan_pos_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, columns: Mapping[str, str], table: str) -> DataFrame:
-    """Read a trusted export in one lazy pass: corrupt text fails the job instead of being set aside.
+    """Read a trusted export in one lazy pass. Corrupt text is not set aside: it fails the job.
 
     ``columns`` (name to type) are found by name, in any order. Other columns pass through as
     text. Missing markers become null everywhere.
     """
     require_inputs(spark, {table: path})
     raw = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    raw = require_columns(lower_case(raw), columns, table)
+    raw = require_columns(raw, columns, table)
     return raw.selectExpr(*(_strict_value(name, columns.get(name)) for name in raw.columns))
 
 
@@ -74,6 +77,7 @@ def _strict_value(name: str, data_type: str | None) -> str:
     text = f"trim({column})"
     value = column
     if data_type:
-        complaint = f"raise_error(concat({literal(f'{name} is not a valid {data_type}: ')}, {text}))"
-        value = f"coalesce({csv_fields.parse_number(text, data_type)}, {complaint})"
+        number = csv_fields.parse_number(text, data_type, _EXPORTED_INFINITIES)
+        complaint = literal(f"{name} is not a valid {data_type}: ")
+        value = f"coalesce({number}, raise_error(concat({complaint}, {text})))"
     return f"CASE WHEN NOT {csv_fields.is_missing(text)} THEN {value} END AS {column}"

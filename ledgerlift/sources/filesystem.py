@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that they work on any storage Spark can read."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
 
 
+def require_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Stop before any work is done unless all the named inputs exist."""
+    absent = [f"{name} ({path})" for name, path in paths.items() if not glob(spark, path)]
+    if absent:
+        raise FileNotFoundError(
+            f"required inputs: {', '.join(paths)}; not found: {', '.join(absent)}"
+        )
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it must not exist yet."""
     storage, location = _resolve(spark, path)

@@ -9,7 +9,8 @@ from ledgerlift.runtime import concurrently, on_all_cores
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS
 from ledgerlift.sources.csv_files import read_numbered_lines
 from ledgerlift.sources.csv_lines import ParsedCsv, parse_csv_lines
-from ledgerlift.sources.tables import read_tables, require_inputs
+from ledgerlift.sources.filesystem import require_inputs
+from ledgerlift.sources.tables import read_tables
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,17 @@
-"""The Parquet input tables of a data folder, and small tables of fitted values."""
+"""The input tables of a data folder, and small tables of fitted values."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlift import schema
 from ledgerlift.functions.literals import array, literal
+from ledgerlift.functions.numeric import nan_to_null
+from ledgerlift.runtime import concurrently
 from ledgerlift.sources import filesystem
+from ledgerlift.sources.csv_files import scan_applications, scan_pos_ledger
 
 _LINE_COLUMNS = {"file_id": "bigint", "line_no": "bigint", "raw_line": "string"}
 
@@ -19,52 +24,61 @@ REQUIRED_COLUMNS = {
     "ledger_lines": _LINE_COLUMNS,
 }
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30)}
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file, or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+_CSV_SCANS = {"applications": scan_applications, "pos_ledger": scan_pos_ledger}
 
 
-def require_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
-    """Stop before any work is done unless all the named inputs exist."""
-    absent = [f"{name} ({path})" for name, path in paths.items() if not filesystem.glob(spark, path)]
-    if absent:
-        raise FileNotFoundError(
-            f"required inputs: {', '.join(paths)}; not found: {', '.join(absent)}"
-        )
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    """Where a table lies: one file, or a folder of them."""
+    return f"{str(data_dir).rstrip('/')}/{name}.{file_format}"
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """The named tables with lower-case column names, checked for their required columns."""
-    paths = {name: table_path(data_dir, name) for name in names}
-    require_inputs(spark, paths)
-    return [
-        schema.require_columns(lower_case(spark.read.parquet(path)), REQUIRED_COLUMNS[name], name)
-        for name, path in paths.items()
-    ]
+    """The named tables, with lower-case column names and their required columns rightly typed.
+
+    Applications and ledger are read from a CSV export if there is no Parquet table.
+    """
+    paths = {name: _find(spark, data_dir, name) for name in names}
+    filesystem.require_inputs(spark, paths)
+    return concurrently(spark, *(partial(_read, spark, name, paths[name]) for name in names))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, checked as in ``read_tables``."""
+    """One table, as from ``read_tables``."""
     return read_tables(spark, data_dir, name)[0]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A table's files as a stream; ``options`` such as ``maxFilesPerTrigger`` size its batches."""
-    require_inputs(spark, {name: table_path(data_dir, name)})
+    """A table's Parquet files as a stream; ``options`` such as ``maxFilesPerTrigger`` pace it."""
+    filesystem.require_inputs(spark, {name: table_path(data_dir, name)})
     # A stream takes a folder or a pattern; written as a pattern, a single file works too.
     pattern = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(schema.ddl(REQUIRED_COLUMNS[name]))
-    return reader.options(**options).parquet(pattern)
-
-
-def lower_case(df: DataFrame) -> DataFrame:
-    """The same table with lower-case column names."""
-    names = [name.lower() for name in df.columns]
-    return df if names == df.columns else df.toDF(*names)
+    return reader.options(**(options or STREAM_OPTIONS)).parquet(pattern)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows of statistics or names as a constant table that needs no Python worker."""
     structs = array(f"struct({', '.join(map(literal, row))})" for row in rows)
     return spark.sql(f"SELECT inline(CAST({structs} AS array<struct<{columns}>>))")
+
+
+def _find(spark: SparkSession, data_dir: str, name: str) -> str:
+    formats = ("parquet", "csv") if name in _CSV_SCANS else ("parquet",)
+    paths = [table_path(data_dir, name, file_format) for file_format in formats]
+    return next((path for path in paths if filesystem.glob(spark, path)), paths[0])
+
+
+def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
+    if path.endswith(".csv"):
+        return _CSV_SCANS[name](spark, path)
+    table = schema.require_columns(spark.read.parquet(path), REQUIRED_COLUMNS[name], name)
+    # Some writers store whole numbers that have gaps as doubles, with NaN in the gaps.
+    casts = {
+        column: F.expr(nan_to_null(column) if stored == "double" else column).cast(wanted)
+        for column, stored in table.dtypes
+        if (wanted := REQUIRED_COLUMNS[name].get(column, stored)) != stored
+    }
+    return table.withColumns(casts) if casts else table

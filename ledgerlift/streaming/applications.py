@@ -12,7 +12,8 @@ from ledgerlift.sources.publishing import complete_runs, publish, read_published
 from ledgerlift.streaming.base import LiveTable, first_arrivals
 from ledgerlift.streaming.batch_table import BatchTable, newest_per_key
 
-_RATE_COLUMNS = "pos_loan_count bigint, sample_size bigint, default_rate_pct double, batch_id bigint"
+_RATE_COLUMNS = """
+    pos_loan_count bigint, sample_size bigint, default_rate_pct double, batch_id bigint"""
 
 
 class LiveScores(LiveTable):
@@ -34,7 +35,10 @@ class LiveScores(LiveTable):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self.scores.write(self.scorer.score(batch), batch_id)
+            # Once cached, the batch has a known size. If it is small, Spark broadcasts its
+            # customers, and the large feature table is filtered in place, not shuffled.
+            batch.count()
+            self.scores.write(self.scorer.for_customers_of(batch).score(batch), batch_id)
         finally:
             batch.unpersist()
 

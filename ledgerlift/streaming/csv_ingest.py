@@ -11,7 +11,8 @@ from ledgerlift.sources.csv_lines import ParsedCsv, parse_csv_lines
 from ledgerlift.streaming.base import LiveTable
 from ledgerlift.streaming.batch_table import BatchTable
 
-_LINE_ID = "file_id string, line_no bigint"
+_LOADED_COLUMNS = f"file_id string, line_no bigint, {ddl(LEDGER_COLUMNS)}"
+_REJECTED_COLUMNS = "file_id string, line_no bigint, reason string, raw_line string"
 _FAULT_COLUMNS = "file_id string, absent_columns array<string>, repeated_columns array<string>"
 _ACCOUNT_COLUMNS = """file_id string, loaded_lines bigint, rejected_lines bigint,
                       empty_lines bigint, late_records bigint"""
@@ -27,10 +28,8 @@ class LiveLedgerIngest(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = BatchTable(spark, f"{folder}/pos_ledger", f"{_LINE_ID}, {ddl(LEDGER_COLUMNS)}")
-        self.quarantine = BatchTable(
-            spark, f"{folder}/quarantine", f"{_LINE_ID}, reason string, raw_line string"
-        )
+        self.ledger = BatchTable(spark, f"{folder}/pos_ledger", _LOADED_COLUMNS)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _REJECTED_COLUMNS)
         self.header_faults = BatchTable(spark, f"{folder}/header_faults", _FAULT_COLUMNS)
         self.accounts = BatchTable(spark, f"{folder}/file_accounts", _ACCOUNT_COLUMNS)
 

@@ -77,6 +77,21 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def barren_rows() -> dict[str, list[dict]]:
+    """A handful of rows in which most features have no usable value at all."""
+    unusable = {"amt_credit": inf, "amt_annuity": nan, "days_employed": 365243.0}
+    return {
+        "applications": [
+            {"sk_id_curr": n, "target": n % 2, "cnt_children": n / 1, **unusable} for n in range(6)
+        ],
+        "pos_ledger": [{"sk_id_curr": 0}, {"sk_id_curr": 9, "sk_id_prev": 1, "sk_dpd": 4}],
+        "new_applications": [
+            {"request_id": 1, "sk_id_curr": 9, "amt_credit": 5.0, "cnt_children": 1e308},
+            {"request_id": 2, **unusable},
+        ],
+    }
+
+
 def _sometimes(rng: random.Random, usual, *odd, share: float = 0.1):
     return rng.choice(odd) if rng.random() < share else usual
 
@@ -143,8 +158,8 @@ def _ledger(rng: random.Random) -> list[dict]:
 
 def _requests(rng: random.Random) -> list[dict]:
     requests = [
-        {"request_id": number, "sk_id_curr": _sometimes(rng, _customer(rng), None), **_baseline(rng)}
-        for number in range(80)
+        {"request_id": n, "sk_id_curr": _sometimes(rng, _customer(rng), None), **_baseline(rng)}
+        for n in range(80)
     ]
     return requests + rng.choices(requests, k=20) + requests[:1] * 40
 
@@ -201,7 +216,8 @@ def _csv_line(rng: random.Random, row: dict, header: list[str]) -> str:
         if name == "NOTE":
             fields.append(rng.choice(["plain", '"a, b"', '"say ""hi"", then go"', '","', ""]))
         else:
-            fields.append(_sometimes(rng, "" if value is None else str(value), *_ODD_TOKENS, share=0.04))
+            text = "" if value is None else str(value)
+            fields.append(_sometimes(rng, text, *_ODD_TOKENS, share=0.04))
     line = ",".join(fields)
     odd_lines = ("", " ", line + ",", line + '"', ",".join(fields[:2]), ",".join(header))
     return _sometimes(rng, line, *odd_lines, share=0.06)

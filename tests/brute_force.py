@@ -1,7 +1,41 @@
-"""Slow, obvious versions of the models and metrics, to check the distributed ones against."""
+"""Slow, obvious versions of the loader, models and metrics, to check the real ones against."""
+
+import csv
+import re
+from decimal import Decimal
 
 import numpy as np
 
+from ledgerlift.functions.csv_fields import MISSING_MARKERS
+
+
+def read_csv_line(header: str, line: str, columns: dict[str, str]) -> list | str:
+    """The line's values for ``columns``, or the reason to reject it."""
+    names, fields = ([f.strip(" ") for f in next(csv.reader([text]))] for text in (header, line))
+    if any(names.count(name.upper()) != 1 for name in columns):
+        return "header"
+    if line.count('"') % 2 or len(fields) > len(names):
+        return "shape"
+    texts = dict(zip(names, fields))
+    try:
+        return [_number(texts.get(name.upper(), ""), kind) for name, kind in columns.items()]
+    except ValueError:
+        return "value"
+
+
+def _number(text: str, data_type: str) -> float | int | None:
+    if text in MISSING_MARKERS:
+        return None
+    if text not in ("inf", "-inf") and re.search("[^0-9.eE+-]", text):
+        raise ValueError(text)
+    approximate = float(text)
+    if data_type == "double":
+        return approximate
+    limit = 2**63 if data_type == "bigint" else 2**31
+    if not -limit <= Decimal(text) < limit or Decimal(text) % 1:
+        raise ValueError(text)
+    return int(Decimal(text))
+
 
 def pair_outcomes(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """1, 1/2 or 0 for every pair of a default (row) and a repaid loan (column)."""
@@ -95,8 +129,8 @@ def greedy_forest(values, labels, rows, trees=100):
     scores, shares = [], []
     for _ in range(trees):
         copies = np.bincount(rng.integers(len(labels), size=len(labels)), minlength=len(labels))
-        tried = int(np.sqrt(values.shape[1]))
-        tree_scores, gains = greedy_tree(values, labels, balanced(labels) * copies, rows, rng, tried)
+        weights, tried = balanced(labels) * copies, int(np.sqrt(values.shape[1]))
+        tree_scores, gains = greedy_tree(values, labels, weights, rows, rng, tried)
         scores.append(tree_scores)
         shares.append(gains / gains.sum())
     return np.mean(scores, axis=0), np.mean(shares, axis=0)

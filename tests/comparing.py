@@ -34,7 +34,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(f.name, "ascending") for f in exact_first if not pa.types.is_list(f.type)])
+    keys = [field.name for field in exact_first if not pa.types.is_list(field.type)]
+    return table.sort_by([(key, "ascending") for key in keys])
 
 
 def _assert_same_values(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> None:

@@ -8,9 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerlift.functions.csv_fields import parse_number
+from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS
 from ledgerlift.sources.csv_files import read_numbered_lines, scan_applications, scan_pos_ledger
 from ledgerlift.sources.csv_lines import parse_csv_lines
-from ledgerlift.sources.tables import small_table
+from ledgerlift.sources.tables import read_table, small_table
+from tests import brute_force
+
+JUNK = ("30d", "1f", "Infinity", "0x1", "1 2", "1\n", ".", "e1")
 
 # Text, and what a bigint, an int and a double column make of it.
 NUMBERS = [
@@ -35,7 +39,7 @@ NUMBERS = [
     ("0e99999999999", 0, 0, 0.0),
     ("inf", None, None, inf),
     ("-inf", None, None, -inf),
-    *((junk, None, None, None) for junk in ("30d", "1f", "Infinity", "0x1", "1 2", "1\n", ".", "e1")),
+    *((junk, None, None, None) for junk in JUNK),
 ]
 
 COLUMNS = {"id": "bigint", "amount": "double"}
@@ -73,6 +77,24 @@ def test_each_file_is_read_by_its_own_header(spark, max_broadcast):
     ]
 
 
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [("application_lines", APPLICATION_COLUMNS), ("ledger_lines", LEDGER_COLUMNS)],
+)
+def test_every_line_is_read_as_the_csv_module_reads_it(spark, request, tables, name, columns):
+    lines = read_table(spark, request.getfixturevalue(tables), name)
+    texts = {(file_id, line_no): text for file_id, line_no, text in lines.collect()}
+    expected = {
+        (file_id, line_no): brute_force.read_csv_line(texts.get((file_id, 1), ""), text, columns)
+        for (file_id, line_no), text in texts.items()
+        if line_no != 1 and text
+    }
+    parsed = parse_csv_lines(lines, columns)
+    loaded = {row[:2]: list(row[2:]) for row in parsed.rows.collect()}
+    assert loaded | {row[:2]: row.reason for row in parsed.rejected.collect()} == expected
+
+
 def test_faulty_headers_are_reported_with_their_columns(spark, caplog):
     lines = lines_of(spark, lacks=["ID,amount", "1,2"], repeats=["ID,AMOUNT,ID", '1,"2'])
     with caplog.at_level(logging.WARNING):

@@ -99,7 +99,8 @@ def test_approximate_cleaning_fills_with_values_ranked_in_the_middle(spark, larg
 
     for name in BASELINE_FEATURES:
         before, after = raw[name].to_numpy(), cleaned[name].to_numpy()
-        is_gap, is_marker = ~np.isfinite(before), (before == NOT_EMPLOYED) & (name == "days_employed")
+        is_gap = ~np.isfinite(before)
+        is_marker = (before == NOT_EMPLOYED) & (name == "days_employed")
         assert (before == after)[~is_gap & ~is_marker].all()
         assert_filled_with_median(after[is_gap], before[~is_gap])
         if is_marker.any():

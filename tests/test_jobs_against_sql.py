@@ -83,3 +83,20 @@ SQL_OF_JOB = {
 def test_job_matches_its_sql(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     assert_same_rows(job(spark, data_dir), run_sql(SQL_OF_JOB[job], data_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.feature_set_vectors,
+        features.fitted_statistics,
+        risk.default_rate_by_feature_decile,
+        risk.label_correlations,
+        risk.feature_correlation_matrix,
+        risk.single_feature_auc,
+        scoring.prepare_new_applications,
+        scoring.new_applicant_feature_shift,
+    ],
+)
+def test_job_matches_its_sql_when_features_have_no_values(spark, barren_dir, job):
+    assert_same_rows(job(spark, barren_dir), run_sql(SQL_OF_JOB[job], barren_dir))

@@ -1,4 +1,4 @@
-"""Logistic models reach the true minimum, and the jobs built on them judge them correctly."""
+"""Logistic models reach the true minimum, and the jobs built on them measure correctly."""
 
 import logging
 
@@ -122,7 +122,7 @@ def test_odd_features_converge_and_the_model_survives_storage(spark, odd_rows):
     assert (model.intercept, *model.coefficients) == pytest.approx([*best, 0, 0], abs=1e-6)
     assert model.scales[2:] == (1.0, None)
     assert odd_rows.where(model.score().isNull()).isEmpty()
-    assert LogisticModel.from_table(model.to_table(spark)) == model
+    assert LogisticModel.from_table(model.to_table(spark), model.features) == model
 
 
 def test_a_fit_that_runs_out_of_iterations_is_reported(odd_rows, caplog):

@@ -50,7 +50,8 @@ def test_medians_of_many_rows(spark):
     df = spark.range(200_000).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
     rows = df.toArrow()
     expected = {name: np.median(rows[name].drop_null()) for name in columns} | {"empty": None}
-    assert exact_medians(df, {name: name for name in columns} | {"empty": "double(NULL)"}) == expected
+    wanted = {name: name for name in columns} | {"empty": "double(NULL)"}
+    assert exact_medians(df, wanted) == expected
 
 
 def test_a_rank_beyond_the_values_is_an_error(spark):

@@ -67,7 +67,8 @@ def test_fold_sizes_differ_by_at_most_one(spark, rows, defaults):
 
 def test_stable_holdout_never_moves_a_row(spark):
     early = held_out_ids(splitting.stable_holdout(applications(spark, 5_000, 400)))
-    later = held_out_ids(splitting.stable_holdout(applications(spark, 20_000, 9_000, unlabelled=99)))
+    grown = applications(spark, 20_000, 9_000, unlabelled=99)
+    later = held_out_ids(splitting.stable_holdout(grown))
     assert early == {i for i in later if i < 5_000}
     assert len(later) == pytest.approx(4_000, abs=2 * sqrt(20_000))
     assert sum(i % 2 for i in later) == pytest.approx(2_000, abs=2 * sqrt(10_000))

@@ -72,7 +72,7 @@ def crash(monkeypatch):
     ],
     ids=["customer features", "latest updates", "daily lateness", "default rates"],
 )
-def test_restarts_and_replays_neither_lose_nor_repeat_rows(spark, tmp_path, crash, job, streamed, sql):
+def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, crash, job, streamed, sql):
     feed = Arrivals(tmp_path, streamed)
     arguments = spark, feed.data_dir, feed.output_dir
     feed.deliver()
@@ -88,7 +88,8 @@ def test_many_small_batches_give_the_same_winners_and_quarantine(spark, tmp_path
     while feed.pending:
         feed.deliver()
     live = LiveLatestUpdates(spark, feed.output_dir)
-    latest = live.catch_up(stream_table(spark, feed.data_dir, "ledger_updates", maxFilesPerTrigger=1))
+    source = stream_table(spark, feed.data_dir, "ledger_updates", maxFilesPerTrigger="1")
+    latest = live.catch_up(source)
     assert_same_rows(latest, run_sql(updates_sql.LATEST_LEDGER_UPDATES, feed.data_dir))
     unkeyed = "SELECT * FROM ledger_updates WHERE sk_id_prev IS NULL OR months_balance IS NULL"
     assert_same_rows(live.quarantine.read(), run_sql(unkeyed, feed.data_dir))
@@ -100,7 +101,8 @@ def test_each_request_is_scored_once_by_the_model_of_the_first_start(spark, tmp_
     feed.deliver()
     jobs.stream_application_scoring(*arguments)
     feed.deliver()
-    past = run_sql(features_sql.MODELLING_TABLE, feed.data_dir).to_pandas().query("target in (0, 1)")
+    past = run_sql(features_sql.MODELLING_TABLE, feed.data_dir).to_pandas()
+    past = past[past.target.isin([0, 1])]
     new = run_sql(scoring_sql.PREPARED_NEW_APPLICATIONS, feed.data_dir).sort_by("request_id")
 
     pq.write_table(table("applications", []), tmp_path / "applications.parquet")
@@ -131,7 +133,7 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, awkward_dir, crash):
     for file_id, text in texts.items():
         (landing / str(file_id)).write_text(text)
     crash(jobs.ingest_ledger_files, *arguments)
-    accounts = jobs.ingest_ledger_files(*arguments).collect()
+    accounts = jobs.ingest_ledger_files(*arguments)
 
     def by_number(df):
         return df.selectExpr("bigint(right(file_id, 1)) AS file_id", "* EXCEPT (file_id)")
@@ -139,14 +141,14 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, awkward_dir, crash):
     live = LiveLedgerIngest(spark, f"{tmp_path}/ingest_ledger_files")
     loaded = run_sql(f"FROM ({ingest_sql.LOADED_LEDGER}) WHERE file_id != 7", awkward_dir)
     rejected = run_sql(
-        f"""SELECT file_id, line_no, reason, raw_line FROM ({ingest_sql.JUDGED_LEDGER_LINES})
+        f"""SELECT file_id, line_no, reason, raw_line FROM ({ingest_sql.CHECKED_LEDGER_LINES})
             WHERE reason IS NOT NULL AND file_id != 7""",
         awkward_dir,
     )
     assert_same_rows(by_number(live.ledger.read()), loaded)
     assert_same_rows(by_number(live.quarantine.read()), rejected)
     loaded_lines, rejected_lines = (Counter(t["file_id"].to_pylist()) for t in (loaded, rejected))
-    assert sorted((int(row.file_id[-1]), row.loaded_lines, row.rejected_lines) for row in accounts) == [
+    assert sorted(row[:3] for row in by_number(accounts).collect()) == [
         (file_id, loaded_lines[file_id], rejected_lines[file_id]) for file_id in (1, *texts)
     ]
 
@@ -160,4 +162,5 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(spark, tmp_path):
         rows = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id}L AS batch_id")
         stored.write(rows, batch_id)
     assert sorted(stored.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
-    assert {Path(file).parts[-4] for file in stored.read().inputFiles()} == {"snapshot-2", "batch-3"}
+    parts_read = {Path(file).parts[-4] for file in stored.read().inputFiles()}
+    assert parts_read == {"snapshot-2", "batch-3"}

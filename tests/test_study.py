@@ -23,7 +23,7 @@ def comparison(spark, medium_dir):
     return {(row.model, row.feature_set): row for row in rows}
 
 
-def test_all_six_fits_are_judged_on_the_same_test_rows(comparison, split_frame):
+def test_all_six_fits_are_measured_on_the_same_test_rows(comparison, split_frame):
     labels = split_frame.target[split_frame.split == "test"]
     assert set(comparison) == {(model, name) for model in MODELS for name in FEATURE_SETS}
     for row in comparison.values():
@@ -32,12 +32,13 @@ def test_all_six_fits_are_judged_on_the_same_test_rows(comparison, split_frame):
         assert row.f1 == np.round(2 * row.tp / (2 * row.tp + row.fp + row.fn), 4)
 
 
-def test_the_comparison_judges_the_very_scores_that_are_published(spark, medium_dir, comparison):
+def test_the_comparison_measures_the_very_scores_that_are_published(spark, medium_dir, comparison):
     scored = training.decision_tree_scores(spark, medium_dir).where("split = 'test'").toPandas()
     for name, rows in scored.groupby("feature_set"):
-        judged = comparison["DecisionTree", name]
-        assert judged.auc == pytest.approx(brute_force.pairwise_auc(rows.target, rows.score), abs=5e-5)
-        assert judged.tp == (rows.target & rows.prediction).sum()
+        measured = comparison["DecisionTree", name]
+        auc = brute_force.pairwise_auc(rows.target, rows.score)
+        assert measured.auc == pytest.approx(auc, abs=5e-5)
+        assert measured.tp == (rows.target & rows.prediction).sum()
 
 
 def test_report_tables_repeat_the_comparison(spark, medium_dir, comparison, tmp_path):
@@ -58,9 +59,11 @@ def test_report_tables_repeat_the_comparison(spark, medium_dir, comparison, tmp_
     importances = [measures["importance"] for measures in reports["importance"].values()]
     assert len(importances) == 10 and importances == sorted(importances, reverse=True)
     curve = run_sql(risk_sql.DEFAULT_RATE_BY_LOAN_COUNT, medium_dir).to_pylist()[:8]
-    assert reports["default_curve"] == {str(r.pop("pos_loan_count")): pytest.approx(r) for r in curve}
+    points = {str(point.pop("pos_loan_count")): pytest.approx(point) for point in curve}
+    assert reports["default_curve"] == points
     for name, items in reports.items():
-        assert read_published(spark, f"{tmp_path}/new/study_report_tables", name).count() == len(items)
+        stored = read_published(spark, f"{tmp_path}/new/study_report_tables", name)
+        assert stored.count() == len(items)
 
 
 def test_lift_is_null_when_the_test_rows_lack_a_class(spark, tmp_path):
@@ -89,7 +92,8 @@ def test_the_study_writes_reports_that_agree_with_its_answer(spark, awkward_dir,
         run_sql(ingest_sql.REJECTED_LINES, awkward_dir),
     )
     assert report("input_profile").first().application_rows == len(labels)
-    assert [report(name).count() for name in ("model_metrics", "importance", "confusion")] == [6, 10, 1]
+    rows = {"modelling_table": len(labels), "model_metrics": 6, "importance": 10, "confusion": 1}
+    assert {name: report(name).count() for name in rows} == rows
 
 
 def test_new_applications_get_the_scores_of_the_saved_forest(spark, awkward_dir, tmp_path):
@@ -129,6 +133,7 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "stream_daily_lateness" in capsys.readouterr().out
     cli.main(["run", "label_distribution", "--data", small_dir, "--output", str(tmp_path)])
-    assert read_published(spark, f"{tmp_path}/label_distribution", "label_distribution").count() == 2
+    stored = read_published(spark, f"{tmp_path}/label_distribution", "label_distribution")
+    assert stored.count() == 2
     with pytest.raises(SystemExit, match="not found: applications"):
         cli.main(["run", "label_distribution", "--data", str(tmp_path)])

@@ -9,7 +9,6 @@ from ledgerlift.models.trees import TreeEnsemble
 from ledgerlift.plans import training
 from ledgerlift.plans.stages import prepared_table
 from ledgerlift.schema import BASELINE_FEATURES, ENHANCED_FEATURES, FEATURE_SETS
-from ledgerlift.sources.tables import small_table
 from tests import brute_force
 
 
@@ -71,8 +70,8 @@ def test_tree_scores_are_the_weighted_default_shares_of_train_rows(spark, medium
         values, labels, held_out = exact_inputs(split_frame, FEATURE_SETS[name])
         exact, _ = brute_force.greedy_tree(values, labels, brute_force.balanced(labels), held_out)
         exact_auc = brute_force.pairwise_auc(split_frame.target[split_frame.split == "test"], exact)
-        noise = 1 / np.sqrt(test.target.sum())
-        assert brute_force.pairwise_auc(test.target, test.score) == pytest.approx(exact_auc, abs=noise)
+        auc = brute_force.pairwise_auc(test.target, test.score)
+        assert auc == pytest.approx(exact_auc, abs=1 / np.sqrt(test.target.sum()))
 
 
 def test_forest_scores_agree_with_an_exact_forest(spark, medium_dir, exact_forests):
@@ -150,11 +149,11 @@ def test_a_forest_ignores_row_layout_and_other_specs_and_survives_storage(spark,
     together = fit_trees(rows.repartition(5, "b"), specs, max_depth=3)["forest"]
     assert alone.nodes.equals(together.nodes)
     assert not alone.nodes.equals(fit_one(rows, spec, max_depth=3, seed=1).nodes)
-    loaded = TreeEnsemble.from_table(alone.to_table(spark).repartition(3))
+    loaded = TreeEnsemble.from_table(alone.to_table(spark).repartition(3), alone.features)
     assert rows.where(loaded.score() != alone.score()).isEmpty()
 
 
 def test_fitting_needs_both_classes(spark):
-    rows = small_table(spark, [(1, 1, 0.0), (2, None, 1.0)], "sk_id_curr long, target int, x double")
+    rows = rows_of(spark, 2, "nullif(id, 0)", x="id")
     with pytest.raises(ValueError, match="both classes"):
         fit_one(rows, decision_tree(["x"]))
