@@ -9,6 +9,7 @@ Counts are whole numbers, so the result does not depend on partitioning or on ta
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,14 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerlift.models.binning import BIN_LIMIT
 from ledgerlift.models.trees import descend, pick
 
-# Bin numbers are stored in one byte.
-BIN_LIMIT = 256
-
 _HISTOGRAMS = "node int, rows bigint, cells array<int>, repaid array<int>, defaults array<int>"
-_SPLITS = """node bigint, candidate bigint, last_left_bin bigint, left_repaid bigint,
-             left_defaults bigint, repaid bigint, defaults bigint, is_split boolean"""
+_SPLITS = """node bigint, repaid bigint, defaults bigint, is_split boolean, candidate bigint,
+             last_left_bin bigint, left_repaid bigint, left_defaults bigint"""
 
 # A reduce task adds up the histogram cells that it has received whenever it holds this many.
 _MERGE_AT_CELLS = 4_000_000
@@ -39,7 +38,12 @@ _POISSON_COUNTS = np.searchsorted(
 
 
 class Frontier(NamedTuple):
-    """One tree as grown so far, and its nodes that may still be split."""
+    """One tree as grown so far, and its nodes that may still be split.
+
+    ``feature`` and ``last_left_bin`` are the splits so far, indexed by node id. ``candidates`` has
+    a row of features for each of the ``open_nodes``. A tree without a ``bootstrap_no`` sees every
+    row once.
+    """
 
     feature: np.ndarray
     last_left_bin: np.ndarray
@@ -48,6 +52,66 @@ class Frontier(NamedTuple):
     bootstrap_no: int | None
 
 
+class Splits(NamedTuple):
+    """The class counts and the best cut of each open node of a frontier that has rows.
+
+    ``node`` is a position in ``open_nodes``, and ``candidate`` one in that node's candidates.
+    The cut is meaningful only where ``is_split``.
+    """
+
+    node: np.ndarray
+    repaid: np.ndarray
+    defaults: np.ndarray
+    is_split: np.ndarray
+    candidate: np.ndarray
+    last_left_bin: np.ndarray
+    left_repaid: np.ndarray
+    left_defaults: np.ndarray
+
+
+@dataclass(frozen=True)
+class SplitSearch:
+    """Searches ``binned`` rows: ``bins`` (one byte per feature), ``target`` and ``draw``."""
+
+    binned: DataFrame
+    class_weights: np.ndarray
+    min_split_rows: int
+    reducers: int
+
+    def run(self, frontiers: Sequence[Frontier], depth: int) -> list[Splits]:
+        """The splits of every frontier, from one pass over the rows."""
+        class_weights, min_split_rows = self.class_weights, self.min_split_rows
+        # Inside the job, open nodes are numbered through all the trees.
+        first_nodes = np.cumsum([0, *(len(frontier.open_nodes) for frontier in frontiers)])
+        open_nodes = int(first_nodes[-1])
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = [_Block.of(batch) for batch in batches]
+            for frontier, first_node in zip(frontiers, first_nodes):
+                yield _histograms(blocks, frontier, depth, first_node)
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, counts, node_rows = _add_up(batches, open_nodes)
+            if len(keys):
+                splits = _best_cuts(keys, counts, node_rows >= min_split_rows, class_weights)
+                yield pa.record_batch(splits._asdict())
+
+        found = (
+            self.binned.mapInArrow(count, _HISTOGRAMS)
+            .repartition(min(self.reducers, open_nodes), "node")
+            .mapInArrow(choose, _SPLITS)
+        )
+        return _per_tree(found.toArrow().sort_by("node"), first_nodes)
+
+
+def _per_tree(found: pa.Table, first_nodes: np.ndarray) -> list[Splits]:
+    nodes, *details = (found[name].to_numpy() for name in Splits._fields)
+    return [
+        Splits(nodes[start:end] - first, *(column[start:end] for column in details))
+        for first, (start, end) in zip(first_nodes, pairwise(np.searchsorted(nodes, first_nodes)))
+    ]
+
+
 class _Block(NamedTuple):
     """One Arrow batch of binned rows, which is small enough to stay in the processor's cache."""
 
@@ -62,46 +126,6 @@ class _Block(NamedTuple):
         return cls(bins.reshape(len(batch), -1), batch["target"].to_numpy(), draws)
 
 
-def find_splits(
-    binned: DataFrame,
-    frontiers: Sequence[Frontier],
-    depth: int,
-    class_weights: np.ndarray,
-    min_split_rows: int,
-    reducers: int,
-) -> list[dict[str, np.ndarray]]:
-    """Per frontier, the class counts and the best cut of each open node that has rows.
-
-    ``binned`` has ``bins`` (one byte per feature), ``target`` and the row's ``draw``. The result's
-    ``node`` is a position in ``open_nodes``, and its ``candidate`` one in that node's candidates.
-    """
-    # Inside the job, open nodes are numbered through all the trees.
-    first_nodes = np.cumsum([0, *(len(frontier.open_nodes) for frontier in frontiers)])
-    open_nodes = int(first_nodes[-1])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [_Block.of(batch) for batch in batches]
-        for frontier, first_node in zip(frontiers, first_nodes):
-            yield _histograms(blocks, frontier, depth, first_node)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, node_rows = _add_up(batches, open_nodes)
-        if len(keys):
-            yield _best_cuts(keys, counts, node_rows >= min_split_rows, class_weights)
-
-    splits = (
-        binned.mapInArrow(count, _HISTOGRAMS)
-        .repartition(min(reducers, open_nodes), "node")
-        .mapInArrow(choose, _SPLITS)
-        .toArrow()
-        .sort_by("node")
-    )
-    found = {name: splits[name].to_numpy() for name in splits.column_names}
-    ends = np.searchsorted(found["node"], first_nodes)
-    found["node"] = found["node"] - np.repeat(first_nodes[:-1], np.diff(ends))
-    return [{name: column[a:b] for name, column in found.items()} for a, b in pairwise(ends)]
-
-
 def _copies(draws: np.ndarray, bootstrap_no: int | None) -> np.ndarray:
     """How often each row is in a tree's sample: derived from its draw, so nothing is stored."""
     if bootstrap_no is None:
@@ -122,7 +146,9 @@ def _histograms(
     slot_of_node[frontier.open_nodes] = np.arange(nodes)
     feature = frontier.feature.astype(np.intp)
     candidates = np.ascontiguousarray(frontier.candidates.T, np.intp)
-    node_rows, counts = np.zeros(nodes, np.int64), np.zeros(2 * nodes * node_cells, np.int32)
+    node_rows = np.zeros(nodes, np.int64)
+    # Laid out by class, open node, candidate and bin.
+    counts = np.zeros(2 * nodes * node_cells, np.int32)
     for bins, labels, draws in blocks:
         copies = _copies(draws, frontier.bootstrap_no)
         rows = np.flatnonzero(copies > 0)
@@ -188,8 +214,9 @@ def gini_mass(counts: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
 
 def _best_cuts(
     keys: np.ndarray, counts: np.ndarray, is_large: np.ndarray, class_weights: np.ndarray
-) -> pa.RecordBatch:
+) -> Splits:
     """Try a cut after every filled bin. Ties go to the earlier of a node's shuffled candidates."""
+    # Per node and candidate: the counts left of each cut. No rows lie right of the last one.
     starts, lengths = _runs(keys // BIN_LIMIT)
     running = counts.cumsum(axis=1)
     left = running - np.repeat((running - counts)[:, starts], lengths, axis=1)
@@ -197,21 +224,20 @@ def _best_cuts(
     impurity = gini_mass(left, class_weights) + gini_mass(whole - left, class_weights)
     impurity[starts + lengths - 1] = np.inf
 
+    # Per node: the first of its cuts that leaves the least impurity.
     nodes, cells = keys >> 32, keys & 0xFFFFFFFF
     starts, lengths = _runs(nodes)
     least = np.flatnonzero(impurity == np.repeat(np.minimum.reduceat(impurity, starts), lengths))
     best = least[np.searchsorted(least, starts)]
     # Where empty bins follow, the cut goes halfway to the next filled one.
     last_left_cell = (cells[best] + cells.take(best + 1, mode="clip") - 1) // 2
-    return pa.record_batch(
-        {
-            "node": nodes[best],
-            "candidate": cells[best] // BIN_LIMIT,
-            "last_left_bin": last_left_cell % BIN_LIMIT,
-            "left_repaid": left[0, best],
-            "left_defaults": left[1, best],
-            "repaid": whole[0, best],
-            "defaults": whole[1, best],
-            "is_split": np.isfinite(impurity[best]) & is_large[nodes[best]],
-        }
+    return Splits(
+        node=nodes[best],
+        repaid=whole[0, best],
+        defaults=whole[1, best],
+        is_split=np.isfinite(impurity[best]) & is_large[nodes[best]],
+        candidate=cells[best] // BIN_LIMIT,
+        last_left_bin=last_left_cell % BIN_LIMIT,
+        left_repaid=left[0, best],
+        left_defaults=left[1, best],
     )

@@ -1,6 +1,6 @@
 """Class-balanced decision trees and random forests, all grown together one depth per pass.
 
-Features are cut into quantile bins once, and each pass is the histogram job of ``split_search``
+Features are cut into bins once, and each pass is the histogram job of ``split_search``
 (the approach of Panda et al., "PLANET", 2009). Any number of trees of depth 10 takes 10 passes.
 
 Two rules matter for credit scoring and are not available in Spark ML's tree learners. The size
@@ -10,20 +10,17 @@ Scaling a feature changes no split, so thresholds are in the features' own units
 """
 
 import math
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerlift.functions.literals import array, double
 from ledgerlift.functions.records import LABELLED, row_draw
-from ledgerlift.models.base import as_matrix, feature_array, require_both_classes
-from ledgerlift.models.split_search import BIN_LIMIT, Frontier, find_splits, gini_mass
+from ledgerlift.models.base import feature_array, require_both_classes
+from ledgerlift.models.binning import BIN_LIMIT, find_edges, to_bins
+from ledgerlift.models.split_search import Frontier, Splits, SplitSearch, gini_mass
 from ledgerlift.models.trees import TreeEnsemble
 from ledgerlift.operators.splitting import CUSTOMER_ID, count_classes
 from ledgerlift.schema import SEED
@@ -31,9 +28,6 @@ from ledgerlift.schema import SEED
 # Nodes are held in arrays indexed by node id, which double in size with every level.
 DEPTH_LIMIT = 16
 
-# The bin edges are quantiles of about this many rows. All rows are then counted into the bins.
-_EDGE_SAMPLE_ROWS = 20_000
-
 # A task holds its binned rows in memory; a very short one would cost more than it contributes.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 2_000_000
 
@@ -83,7 +77,7 @@ def fit_trees(
         "int(target) AS target",
         f"{row_draw(row_id, seed, 'trees')} AS draw",
     )
-    edges = _bin_edges(inputs, len(columns), sum(class_rows))
+    edges = find_edges(inputs, sum(class_rows))
     ensembles = {
         key: [_GrowingTree(spec, n + 1, columns, max_depth, seed) for n in range(spec.trees)]
         for key, spec in specs.items()
@@ -92,16 +86,10 @@ def fit_trees(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, math.ceil(sum(class_rows) / _MIN_TASK_ROWS))
     tasks = max(busy_cores, math.ceil(sum(class_rows) / _MAX_TASK_ROWS))
-    binned = _binned(inputs, edges).repartition(tasks, "draw").persist()
+    binned = to_bins(inputs, edges).repartition(tasks, "draw").persist()
     try:
-        search = partial(
-            find_splits,
-            binned,
-            class_weights=weights,
-            min_split_rows=min_split_rows,
-            reducers=busy_cores,
-        )
-        _grow([*chain(*ensembles.values())], search, max_depth, min_split_rows)
+        search = SplitSearch(binned, weights, min_split_rows, reducers=busy_cores)
+        _grow([tree for trees in ensembles.values() for tree in trees], search, max_depth)
     finally:
         binned.unpersist()
 
@@ -114,50 +102,17 @@ def fit_trees(
     }
 
 
-def _grow(
-    trees: Sequence["_GrowingTree"], search: Callable, max_depth: int, min_split_rows: int
-) -> None:
-    """Deepen all trees by one level per ``search``, until none has a node left to split."""
+def _grow(trees: Sequence["_GrowingTree"], search: SplitSearch, max_depth: int) -> None:
+    """Deepen all trees by one level per pass, until none has a node left to split."""
     for depth in range(max_depth):
-        frontiers = {tree: tree.frontier(depth, min_split_rows) for tree in trees}
+        frontiers = {tree: tree.frontier(depth, search.min_split_rows) for tree in trees}
         trees = [tree for tree in trees if len(frontiers[tree].open_nodes)]
         if not trees:
             return
-        for tree, found in zip(trees, search([frontiers[tree] for tree in trees], depth)):
+        for tree, found in zip(trees, search.run([frontiers[tree] for tree in trees], depth)):
             tree.record(frontiers[tree], found)
 
 
-def _bin_edges(inputs: DataFrame, width: int, row_count: int) -> np.ndarray:
-    """Per feature, the midpoints between its distinct quantiles, padded with infinity.
-
-    The sketch is larger than the sample, so it is exact and the edges are repeatable.
-    """
-    sample = inputs.where(f"pmod(draw, {row_count}L) < {_EDGE_SAMPLE_ROWS}")
-    fractions = array(double(step / (BIN_LIMIT - 1)) for step in range(BIN_LIMIT))
-    quantiles = (
-        sample.selectExpr("posexplode(features) AS (slot, value)")
-        .groupBy("slot")
-        .agg(F.expr(f"percentile_approx(value, {fractions}, {10 * _EDGE_SAMPLE_ROWS})"))
-    )
-    edges = np.full((width, BIN_LIMIT), np.inf)
-    for slot, values in quantiles.collect():
-        distinct = np.unique(values)
-        edges[slot, : len(distinct) - 1] = distinct[:-1] / 2 + distinct[1:] / 2
-    return edges
-
-
-def _binned(inputs: DataFrame, edges: np.ndarray) -> DataFrame:
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = as_matrix(batch["features"])
-            bins = np.column_stack([*map(np.searchsorted, edges, values.T)]).astype(np.uint8)
-            buffers = [None, pa.py_buffer(bins)]
-            packed = pa.Array.from_buffers(pa.binary(len(edges)), len(bins), buffers)
-            yield batch.set_column(0, "bins", packed.cast(pa.binary()))
-
-    return inputs.mapInArrow(to_bins, "bins binary, target int, draw bigint")
-
-
 class _GrowingTree:
     """The splits and class counts of one tree so far, in arrays indexed by node id."""
 
@@ -186,16 +141,15 @@ class _GrowingTree:
             self.tree_no if self.spec.bootstrap else None,
         )
 
-    def record(self, frontier: Frontier, found: Mapping[str, np.ndarray]) -> None:
-        """Take over what ``find_splits`` found for this tree's frontier."""
-        whole = np.stack([found["repaid"], found["defaults"]])
-        left = np.stack([found["left_repaid"], found["left_defaults"]])
-        self.counts[:, frontier.open_nodes[found["node"]]] = whole
-        chosen = found["is_split"]
-        slots = found["node"][chosen]
-        parents = frontier.open_nodes[slots]
-        self.column[parents] = frontier.candidates[slots, found["candidate"][chosen]]
-        self.last_left_bin[parents] = found["last_left_bin"][chosen]
+    def record(self, frontier: Frontier, found: Splits) -> None:
+        """Take over what the search found for this tree's frontier."""
+        whole = np.stack([found.repaid, found.defaults])
+        left = np.stack([found.left_repaid, found.left_defaults])
+        self.counts[:, frontier.open_nodes[found.node]] = whole
+        chosen = found.is_split
+        parents = frontier.open_nodes[found.node[chosen]]
+        self.column[parents] = frontier.candidates[found.node, found.candidate][chosen]
+        self.last_left_bin[parents] = found.last_left_bin[chosen]
         self.counts[:, 2 * parents] = left[:, chosen]
         self.counts[:, 2 * parents + 1] = (whole - left)[:, chosen]
 

@@ -10,10 +10,9 @@ from ledgerlift.operators.ledger_features import attach_features, loan_counts
 from ledgerlift.schema import REQUEST_COLUMNS
 from ledgerlift.sources.publishing import complete_runs, publish, read_published
 from ledgerlift.streaming.base import LiveTable, first_arrivals
-from ledgerlift.streaming.batch_table import BatchTable, newest_per_key
+from ledgerlift.streaming.batch_table import BatchTable, UpsertTable
 
-_RATE_COLUMNS = """
-    pos_loan_count bigint, sample_size bigint, default_rate_pct double, batch_id bigint"""
+_RATE_COLUMNS = "pos_loan_count bigint, sample_size bigint, default_rate_pct double"
 
 
 class LiveScores(LiveTable):
@@ -62,8 +61,8 @@ class LiveDefaultRates(LiveTable):
             self.loan_counts = read_published(spark, lookup, "loan_counts")
         else:
             self.loan_counts = publish({"loan_counts": loan_counts(ledger)}, lookup)["loan_counts"]
-        self.rates = BatchTable(
-            spark, f"{folder}/default_rates", _RATE_COLUMNS, newest_per_key("pos_loan_count")
+        self.rates = UpsertTable(
+            spark, f"{folder}/default_rates", _RATE_COLUMNS, key="pos_loan_count"
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -72,8 +71,7 @@ class LiveDefaultRates(LiveTable):
         return default_rate_by(counted, ["pos_loan_count"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.rates.write(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        self.rates.write(batch, batch_id)
 
     def read(self) -> DataFrame:
-        rates = self.rates.read().drop("batch_id")
-        return rates.selectExpr("*", f"sample_size >= {MIN_GROUP_SIZE} AS large_enough")
+        return self.rates.read().selectExpr("*", f"sample_size >= {MIN_GROUP_SIZE} AS large_enough")

@@ -55,11 +55,20 @@ class BatchTable:
         return self._fold(rows) if self._fold else rows
 
 
-def newest_per_key(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """A fold for rows with a ``batch_id``: of each key, keep the row of the latest batch."""
+class UpsertTable:
+    """A ``BatchTable`` in which a row replaces the row of an earlier batch with the same key."""
 
-    def fold(rows: DataFrame) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_id DESC)"
-        return rows.withColumn("age", F.expr(age)).where("age = 1").drop("age")
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, **options):
+        def newest(rows: DataFrame) -> DataFrame:
+            age = F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY batch_id DESC)")
+            return rows.withColumn("age", age).where("age = 1").drop("age")
 
-    return fold
+        self._versions = BatchTable(spark, path, f"{schema}, batch_id bigint", newest, **options)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace these rows, which have distinct keys."""
+        self._versions.write(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._versions.read().drop("batch_id")

@@ -10,13 +10,13 @@ from ledgerlift.operators.ledger_features import (
 )
 from ledgerlift.operators.reshape import union_all
 from ledgerlift.streaming.base import LiveTable, first_arrivals
-from ledgerlift.streaming.batch_table import BatchTable, newest_per_key
+from ledgerlift.streaming.batch_table import UpsertTable
 
 _STORED_COLUMNS = """
     sk_id_curr bigint, pos_loan_count bigint, pos_total_months bigint, pos_loans_per_year double,
     sk_dpd_mean double, sk_dpd_max bigint, sk_dpd_sum bigint, sk_dpd_def_mean double,
     sk_dpd_def_max bigint, sk_dpd_def_sum bigint, pos_ontime_pct double,
-    pos_months_since_last bigint, pos_months_since_first bigint, batch_id bigint"""
+    pos_months_since_last bigint, pos_months_since_first bigint"""
 
 
 class LiveCustomerFeatures(LiveTable):
@@ -30,8 +30,8 @@ class LiveCustomerFeatures(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.features = BatchTable(
-            spark, f"{folder}/customer_features", _STORED_COLUMNS, newest_per_key("sk_id_curr")
+        self.features = UpsertTable(
+            spark, f"{folder}/customer_features", _STORED_COLUMNS, key="sk_id_curr"
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ class LiveCustomerFeatures(LiveTable):
         return features_from_totals(totals, "sk_id_curr")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.features.write(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        self.features.write(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.features.read().drop("batch_id")
+        return self.features.read()

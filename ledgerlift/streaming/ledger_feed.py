@@ -9,11 +9,11 @@ from ledgerlift.operators.ledger_merge import latest_updates, unkeyed_updates
 from ledgerlift.runtime import concurrently
 from ledgerlift.schema import LEDGER_RECORD, UPDATE_COLUMNS, ddl
 from ledgerlift.streaming.base import LiveTable, first_arrivals
-from ledgerlift.streaming.batch_table import BatchTable, newest_per_key
+from ledgerlift.streaming.batch_table import BatchTable, UpsertTable
 
 _DAILY_COLUMNS = """
     posted_day date, update_count bigint, late_count bigint, ontime_pct double,
-    sk_dpd_mean double, sk_dpd_max bigint, delayed_count bigint, batch_id bigint"""
+    sk_dpd_mean double, sk_dpd_max bigint, delayed_count bigint"""
 
 
 class LiveLatestUpdates(LiveTable):
@@ -47,9 +47,7 @@ class LiveDailyLateness(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.days = BatchTable(
-            spark, f"{folder}/daily_lateness", _DAILY_COLUMNS, newest_per_key("posted_day")
-        )
+        self.days = UpsertTable(spark, f"{folder}/daily_lateness", _DAILY_COLUMNS, key="posted_day")
 
     def transform(self, source: DataFrame) -> DataFrame:
         booked = source.where("posted_at IS NOT NULL").selectExpr(
@@ -71,7 +69,7 @@ class LiveDailyLateness(LiveTable):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.write(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        self.days.write(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.days.read().drop("batch_id")
+        return self.days.read()

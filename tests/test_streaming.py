@@ -13,7 +13,7 @@ from ledgerlift.plans import features_sql, ingest_sql, scoring_sql, updates_sql
 from ledgerlift.schema import ENHANCED_FEATURES
 from ledgerlift.sources.tables import stream_table
 from ledgerlift.streaming import jobs, jobs_sql
-from ledgerlift.streaming.batch_table import BatchTable, newest_per_key
+from ledgerlift.streaming.batch_table import BatchTable, UpsertTable
 from ledgerlift.streaming.csv_ingest import LiveLedgerIngest
 from ledgerlift.streaming.ledger_feed import LiveLatestUpdates
 from tests import brute_force
@@ -154,12 +154,10 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, awkward_dir, crash):
 
 
 def test_a_snapshot_stands_in_for_the_batches_before_it(spark, tmp_path):
-    stored = BatchTable(
-        spark, str(tmp_path), "id bigint, batch_id bigint", newest_per_key("id"), snapshot_every=3
-    )
+    stored = UpsertTable(spark, str(tmp_path), "id bigint, seen bigint", "id", snapshot_every=3)
     assert stored.read().collect() == []
     for batch_id in (0, 1, 2, 2, 3):
-        rows = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id}L AS batch_id")
+        rows = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id}L AS seen")
         stored.write(rows, batch_id)
     assert sorted(stored.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     parts_read = {Path(file).parts[-4] for file in stored.read().inputFiles()}

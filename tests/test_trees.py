@@ -2,10 +2,16 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from ledgerlift.models import split_search
+from ledgerlift.models.binning import balanced_edges
 from ledgerlift.models.tree_training import decision_tree, fit_trees, random_forest
 from ledgerlift.models.trees import TreeEnsemble
+from ledgerlift.operators.splitting import with_class_weights
 from ledgerlift.plans import training
 from ledgerlift.plans.stages import prepared_table
 from ledgerlift.schema import BASELINE_FEATURES, ENHANCED_FEATURES, FEATURE_SETS
@@ -127,6 +133,35 @@ def test_the_size_floor_is_on_the_parent_so_a_small_pocket_can_be_cut_off(spark,
     assert tree.nodes["row_count"].to_pylist() == expected
 
 
+def test_a_tree_equals_that_of_spark_ml_where_their_rules_coincide(spark):
+    target = "abs(hash(id)) % 40 < id % 7 + (id % 5) * (id % 3)"
+    rows = rows_of(spark, 3000, target, a="id % 7", b="id % 5", c="id % 3")
+    tree = fit_one(rows, decision_tree(["a", "b", "c"]), max_depth=4, min_split_rows=2)
+    weighted = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(
+        with_class_weights(rows)
+    )
+    # On a 0/1 label, variance is half the Gini impurity and a leaf's mean is its score.
+    other = DecisionTreeRegressor(labelCol="target", weightCol="class_weight", maxDepth=4)
+    scores = other.fit(weighted).transform(weighted).select("prediction", tree.score()).collect()
+    np.testing.assert_allclose(*zip(*scores))
+
+
+def test_a_common_value_leaves_the_bins_to_the_rare_ones():
+    few = balanced_edges(np.concatenate([np.zeros(20_000), [1, 2, 900]]))
+    assert few[:4].tolist() == [0.5, 1.5, 451, np.inf]
+    many = balanced_edges(np.concatenate([np.zeros(20_000), np.arange(1, 2551)]))
+    assert many[:-1].tolist() == [0.5 + 10 * step for step in range(255)]
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.integers(1, 600), st.lists(st.integers(1, 500), min_size=1))
+def test_bins_fit_a_byte_and_few_values_each_get_their_own(distinct, repeats):
+    values = np.repeat(np.arange(distinct, dtype=float), np.resize(repeats, distinct))
+    bins = np.searchsorted(balanced_edges(values), values)
+    assert bins.max() < 256
+    assert len(set(bins)) >= min(distinct, 255)
+
+
 def test_constant_and_empty_features_give_an_undecided_stump(spark):
     rows = rows_of(spark, 200, "id % 4 = 0", flat="1", blank="NULL")
     tree = fit_one(rows, decision_tree(["flat", "blank"]))
