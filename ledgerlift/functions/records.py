@@ -11,9 +11,10 @@ IS_LATE = "IF(sk_dpd > 0, 1, 0)"
 HAS_LOAN_MONTH = "(sk_id_prev IS NOT NULL AND months_balance IS NOT NULL)"
 
 # A set of months fits in bitmaps of 64 months each. Grouped by MONTH_BLOCK, the aggregate
-# DISTINCT_MONTHS counts them exactly in eight bytes of state, which combines before the shuffle.
+# MONTH_BITS holds them exactly in eight bytes of state, which combines before the shuffle.
 MONTH_BLOCK = "shiftright(months_balance, 6)"
-DISTINCT_MONTHS = "coalesce(bit_count(bit_or(shiftleft(1L, int(months_balance & 63)))), 0)"
+MONTH_BITS = "bit_or(shiftleft(1L, int(months_balance & 63)))"
+DISTINCT_MONTHS = f"coalesce(bit_count({MONTH_BITS}), 0)"
 
 DECISION_CUTOFF = 0.5
 

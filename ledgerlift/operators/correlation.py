@@ -16,7 +16,7 @@ _TIE_DECIMALS = 9
 def label_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's correlation with the known labels, ranked by signed value, nulls last.
 
-    ``sample_size`` is the number of rows with a known label.
+    ``sample_size`` is the number of rows with a known label. Only one row per feature is ranked.
     """
     values = array(f"double({name})" for name in features)
     pearson = "try_divide(covar_pop(x, target), stddev_pop(x) * stddev_pop(y))"

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.operators.reshape import melt
+from ledgerlift.operators.reshape import melt, sums
 from ledgerlift.operators.running_totals import over, running_totals
 
 # Added to every count before shares are compared, so that an empty cell has a finite logarithm.
@@ -30,7 +30,7 @@ def tally_by_decile(
         .agg(
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
-            *(F.expr(f"sum({name}) AS {name}") for name in measures),
+            *sums(measures),
         )
     )
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import array, literal
 from ledgerlift.functions.numeric import percent
-from ledgerlift.functions.records import HAS_LOAN_MONTH, IS_LATE, LABELLED
+from ledgerlift.functions.records import HAS_LOAN_MONTH, IS_LATE, LABELLED, MONTH_BITS, MONTH_BLOCK
 from ledgerlift.operators.joins import skew_safe_join
+from ledgerlift.operators.reshape import aggregates
 from ledgerlift.operators.running_totals import over
 
 # Aggregates over ledger records.
@@ -22,18 +23,26 @@ PAYMENT_QUALITY = {
 def delinquency_by_month_and_outcome(ledger: DataFrame, applications: DataFrame) -> DataFrame:
     """Each month's ledger behaviour of customers who later defaulted, repaid, or are unknown.
 
-    ``applications`` has one row per customer.
+    ``applications`` has one row per customer. For the distinct counts, a customer or a loan is
+    shuffled as a bitmap of its active months, not once for every month.
     """
     records = ledger.dropna(subset=["sk_id_curr", "months_balance"])
     outcomes = applications.where(LABELLED).select("sk_id_curr", "target")
+    grains = ["months_balance", "sk_id_curr", "sk_id_prev"]
+    of_month = {"record_count": "count(*)", **PAYMENT_QUALITY}
     return (
         skew_safe_join(records, outcomes, ["sk_id_curr"], "left")
-        .groupBy("months_balance", "target")
+        .selectExpr("*", f"{MONTH_BLOCK} AS block")
+        .groupingSets([["target", "block", grain] for grain in grains], "target", "block", *grains)
+        .agg(*aggregates({"active": MONTH_BITS, **of_month}))
+        .selectExpr("*", "months_balance IS NOT NULL AS is_month")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("bit_get(active, bit) = 1")
+        .groupBy(F.expr("64 * block + bit AS months_balance"), "target")
         .agg(
-            F.expr("count(*) AS record_count"),
-            F.expr("count(DISTINCT sk_id_curr) AS customer_count"),
-            F.expr("count(DISTINCT sk_id_prev) AS loan_count"),
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in PAYMENT_QUALITY.items()),
+            F.expr("count(sk_id_curr) AS customer_count"),
+            F.expr("count(sk_id_prev) AS loan_count"),
+            *aggregates({name: f"max({name}) FILTER (WHERE is_month)" for name in of_month}),
         )
         .selectExpr(
             "months_balance",

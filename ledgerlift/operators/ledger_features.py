@@ -66,10 +66,17 @@ def features_from_totals(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.selectExpr(*keys, *(f"{FEATURE_FORMULAS[n]} AS {n}" for n in LEDGER_FEATURES))
 
 
-def _roll_up(totals: DataFrame, *keys: str) -> DataFrame:
-    per_loan = totals.groupBy(*keys, "sk_id_prev").agg(*combined_totals())
-    per_key = per_loan.groupBy(*keys).agg(F.expr("count(sk_id_prev) AS loans"), *combined_totals())
-    return features_from_totals(per_key, *keys)
+def loan_totals(ledger: DataFrame) -> DataFrame:
+    """The totals per customer and loan; a customer's records without a loan id form one row."""
+    keys = ("sk_id_curr", "sk_id_prev")
+    records = record_totals(ledger.where("sk_id_curr IS NOT NULL"), *keys)
+    return records.groupBy(*keys).agg(*combined_totals())
+
+
+def features_from_loans(loans: DataFrame, by: Sequence[str] = ("sk_id_curr",)) -> DataFrame:
+    """The twelve features per customer, from ``loan_totals``."""
+    totals = loans.groupBy(*by).agg(F.expr("count(sk_id_prev) AS loans"), *combined_totals())
+    return features_from_totals(totals, *by)
 
 
 def customer_features(ledger: DataFrame) -> DataFrame:
@@ -78,8 +85,7 @@ def customer_features(ledger: DataFrame) -> DataFrame:
     Every record counts, so two loans in one month are two months of history. A feature with no
     values to go on is 0.
     """
-    records = record_totals(ledger.where("sk_id_curr IS NOT NULL"), "sk_id_curr", "sk_id_prev")
-    return _roll_up(records, "sk_id_curr")
+    return features_from_loans(loan_totals(ledger))
 
 
 def customer_features_as_of(
@@ -98,14 +104,16 @@ def customer_features_as_of(
         "sk_id_prev",
         f"{cutoffs_seeing} AS span",
     )
-    shifted = (
+    loans = (
         records.groupBy("sk_id_curr", "sk_id_prev", "span")
         .agg(*combined_totals())
         .repartition("sk_id_curr", "sk_id_prev")
         .selectExpr("*", f"explode(slice({array(map(str, cutoffs))}, 1, span)) AS months_back")
         .withColumns({m: F.expr(f"{m} + months_back") for m in ("first_month", "last_month")})
+        .groupBy("months_back", "sk_id_curr", "sk_id_prev")
+        .agg(*combined_totals())
     )
-    return _roll_up(shifted, "months_back", "sk_id_curr")
+    return features_from_loans(loans, ["months_back", "sk_id_curr"])
 
 
 def loan_summary(ledger: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.literals import double, literal
 from ledgerlift.functions.numeric import finite, percent, ratio_or_zero
 from ledgerlift.functions.records import DECISION_CUTOFF, LABELLED, predicts_default
-from ledgerlift.operators.reshape import melt
+from ledgerlift.operators.reshape import melt, sums
 from ledgerlift.operators.running_totals import over, tally_in_bands
 
 CELLS = ("tn", "fp", "fn", "tp")
@@ -66,7 +66,7 @@ def evaluate(
     """
     band = [*by, "band"]
     flagged = predicts_default("score", cutoff)
-    sums = [F.expr(f"sum({n}) AS {n}") for n in ("positives", "negatives", "tp", "fp", "wins")]
+    totals = sums([*CLASS_COUNTS, "tp", "fp", "wins"])
     per_band = (
         tally_in_bands(scored, by, "score", CLASS_COUNTS)
         .selectExpr(
@@ -76,13 +76,13 @@ def evaluate(
             f"positives * (sum(negatives) {over(band, 'score')} - negatives / 2) AS wins",
         )
         .groupBy(*band)
-        .agg(*sums)
+        .agg(*totals)
     )
     lower_negatives = f"sum(negatives) {over(by, 'band')} - negatives"
     per_group = (
         per_band.withColumn("wins", F.expr(f"wins + double(positives) * ({lower_negatives})"))
         .groupBy(*by)
-        .agg(*sums)
+        .agg(*totals)
         .fillna(0, [*CLASS_COUNTS, "tp", "fp"])
     )
     return with_rates(

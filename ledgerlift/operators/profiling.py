@@ -39,7 +39,7 @@ def missing_by_column(df: DataFrame) -> DataFrame:
 
 
 def label_distribution(applications: DataFrame) -> DataFrame:
-    """Applications per known label, ranked from the most frequent."""
+    """Applications per known label; these few counts are ranked from the most frequent."""
     counts = applications.where("target IS NOT NULL").groupBy("target").count()
     return counts.selectExpr(
         "target",

@@ -3,11 +3,22 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import literal, quoted
 
 
+def aggregates(named: Mapping[str, str]) -> list[Column]:
+    """Named SQL aggregates as arguments for ``agg``."""
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in named.items()]
+
+
+def sums(names: Iterable[str]) -> list[Column]:
+    """The sum of each column under its own name, as arguments for ``agg``."""
+    return aggregates({name: f"sum({name})" for name in names})
+
+
 def melt(
     df: DataFrame,
     keep: Sequence[str],

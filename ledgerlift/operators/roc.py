@@ -12,7 +12,7 @@ from ledgerlift.functions.numeric import finite, ratio_or_zero
 from ledgerlift.functions.records import LABELLED
 from ledgerlift.operators.joins import skew_safe_join
 from ledgerlift.operators.metrics import CLASS_COUNTS
-from ledgerlift.operators.reshape import melt
+from ledgerlift.operators.reshape import aggregates, melt, sums
 from ledgerlift.operators.running_totals import bucket_splits, over, running_totals
 from ledgerlift.runtime import materialize
 
@@ -129,7 +129,8 @@ def approximate_auc(df: DataFrame, scores: Sequence[str], max_error: float = 0.0
     itself, so heavy ties are counted exactly. Only pairs within one of the bins in between can be
     misjudged, each by a half, and no such bin holds more than ``2 * max_error`` of the defaults.
     """
-    usable = df.where(LABELLED).selectExpr("target", *(f"{finite(n)} AS {n}" for n in scores))
+    # Adding 0 turns -0.0 into 0.0, which a Bucketizer would tell apart.
+    usable = df.where(LABELLED).selectExpr("target", *(f"{finite(n)} + 0 AS {n}" for n in scores))
     steps = math.ceil(1 / (1.5 * max_error))
     quantiles = usable.where("target = 1").approxQuantile(
         list(scores), [step / steps for step in range(steps + 1)], max_error / 8
@@ -148,10 +149,10 @@ def approximate_auc(df: DataFrame, scores: Sequence[str], max_error: float = 0.0
         melt(binned, ["target"], bins, "score_name", "bin")
         .where("bin IS NOT NULL")
         .groupBy("score_name", "bin")
-        .agg(*(F.expr(f"{count} AS {name}") for name, count in CLASS_COUNTS.items()))
+        .agg(*aggregates(CLASS_COUNTS))
         .selectExpr("*", f"positives * ({beaten}) AS wins")
         .groupBy("score_name")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*CLASS_COUNTS, "wins")))
+        .agg(*sums([*CLASS_COUNTS, "wins"]))
         .selectExpr(
             "score_name", *CLASS_COUNTS, "try_divide(wins, double(positives) * negatives) AS auc"
         )

@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.reshape import aggregates, sums
 from ledgerlift.runtime import materialize
 
 _BANDS_PER_PARTITION = 4
@@ -27,9 +28,7 @@ def tally_in_bands(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bands = min(_BANDS_PER_PARTITION * partitions, _MAX_BANDS)
-    tallies = materialize(
-        rows.groupBy(*by, value).agg(*(F.expr(f"{m} AS {name}") for name, m in measures.items()))
-    )
+    tallies = materialize(rows.groupBy(*by, value).agg(*aggregates(measures)))
     limits = tallies.approxQuantile(value, [i / bands for i in range(1, bands)], 0.25 / bands)
     bucketizer = Bucketizer(splits=bucket_splits(limits), inputCol=value, outputCol="band")
     return bucketizer.transform(tallies).withColumn("band", F.expr("int(band)"))
@@ -68,7 +67,7 @@ def running_totals(
     )
     earlier = (
         tallies.groupBy(*band)
-        .agg(*(F.expr(f"sum({m}) AS {m}") for m in measures))
+        .agg(*sums(measures))
         .selectExpr(
             *(f"{key} AS earlier_{key}" for key in band),
             *(f"sum({m}) {over(by, f'band {direction}')} - {m} AS before_{m}" for m in measures),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.literals import literal
 from ledgerlift.functions.numeric import finite
 from ledgerlift.functions.records import DISTINCT_MONTHS, LABELLED, MONTH_BLOCK
-from ledgerlift.operators.reshape import melt, side_by_side, union_all
+from ledgerlift.operators.reshape import melt, side_by_side, sums, union_all
 from ledgerlift.schema import BASELINE_FEATURES, NOT_EMPLOYED
 
 
@@ -41,7 +41,7 @@ def _loan_rules(ledger: DataFrame) -> DataFrame:
         F.expr("max(sk_id_curr) AS greatest_customer"),
     )
     per_loan = per_block.groupBy("sk_id_prev").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("records", "future", "repeats")),
+        *sums(["records", "future", "repeats"]),
         F.expr("min(least_customer) < max(greatest_customer) AS is_shared"),
     )
     return per_loan.selectExpr(

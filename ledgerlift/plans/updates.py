@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.operators import ledger_merge
-from ledgerlift.operators.ledger_features import customer_features
+from ledgerlift.operators.ledger_features import features_from_loans, loan_totals
 from ledgerlift.operators.propensity import score_applicants
 from ledgerlift.runtime import concurrently, materialize
 from ledgerlift.schema import LEDGER_RECORD
@@ -25,15 +25,17 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def customer_features_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the customer features, then refresh those of the customers that the feed touches."""
+    """Store the customer features, then refresh those of the customers that the feed touches.
+
+    The features as they were stay readable in the subfolder ``before``.
+    """
     ledger, updates = read_tables(spark, data_dir, "pos_ledger", "ledger_updates")
     folder = job_folder(spark, output_dir, "customer_features_refresh")
-    before, winners = concurrently(
-        spark,
-        lambda: publish({"customer_features": customer_features(ledger)}, f"{folder}/before"),
-        lambda: _winners(updates),
+    loans, winners = concurrently(
+        spark, lambda: materialize(loan_totals(ledger)), lambda: _winners(updates)
     )
-    refreshed = ledger_merge.refresh_features(before["customer_features"], ledger, winners)
+    before = publish({"customer_features": features_from_loans(loans)}, f"{folder}/before")
+    refreshed = ledger_merge.refresh_features(before["customer_features"], loans, ledger, winners)
     return publish({"customer_features": refreshed}, folder)["customer_features"]
 
 

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.sources import filesystem
 
-_scratch_of_scope: ContextVar[list[str] | None] = ContextVar("scratch_of_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def session_builder(app_name: str = "ledgerlift") -> SparkSession.Builder:
@@ -53,24 +53,20 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = fresh_folder(spark, "scratch")
     df.write.parquet(folder)
-    if (scoped := _scratch_of_scope.get()) is not None:
-        scoped.append(folder)
+    storage, just_written = filesystem.resolve(spark, folder)
+    if scope := _scope.get():
+        scope.callback(storage.delete, just_written, True)
     else:
-        filesystem.remove_at_exit(spark, folder)
+        storage.deleteOnExit(just_written)
     return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made in this block on leaving it; for long-running applications."""
-    made = []
-    token = _scratch_of_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scratch_of_scope.reset(token)
-        for folder in made:
-            filesystem.remove_now(spark, folder)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match, sorted by name."""
-    storage, location = _resolve(spark, pattern)
+    storage, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
 
 
@@ -27,17 +28,5 @@ def require_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it must not exist yet."""
-    storage, location = _resolve(spark, path)
+    storage, location = resolve(spark, path)
     storage.create(location, False).close()
-
-
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
-    storage, location = _resolve(spark, scratch_folder)
-    storage.deleteOnExit(location)
-
-
-def remove_now(spark: SparkSession, scratch_folder: str) -> None:
-    """Remove a scratch folder that this application made."""
-    storage, location = _resolve(spark, scratch_folder)
-    storage.delete(location, True)

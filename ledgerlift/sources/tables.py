@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlift import schema
 from ledgerlift.functions.literals import array, literal
@@ -25,7 +26,7 @@ REQUIRED_COLUMNS = {
 }
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
-STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30)}
+_DEFAULT_PACE = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 _CSV_SCANS = {"applications": scan_applications, "pos_ledger": scan_pos_ledger}
 
@@ -50,13 +51,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A table's Parquet files as a stream; ``options`` such as ``maxFilesPerTrigger`` pace it."""
+def file_stream(spark: SparkSession, **pace: str) -> DataStreamReader:
+    """A reader of arriving files; ``pace`` is ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
+
+    A file that is moved into place keeps its date, so none is skipped for looking old.
+    """
+    return spark.readStream.options(maxFileAge="36500d", **(pace or _DEFAULT_PACE))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **pace: str) -> DataFrame:
+    """A table's Parquet files as a ``file_stream``."""
     filesystem.require_inputs(spark, {name: table_path(data_dir, name)})
     # A stream takes a folder or a pattern; written as a pattern, a single file works too.
     pattern = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(schema.ddl(REQUIRED_COLUMNS[name]))
-    return reader.options(**(options or STREAM_OPTIONS)).parquet(pattern)
+    return file_stream(spark, **pace).schema(schema.ddl(REQUIRED_COLUMNS[name])).parquet(pattern)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

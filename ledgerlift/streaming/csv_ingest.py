@@ -37,7 +37,7 @@ class LiveLedgerIngest(LiveTable):
         return with_file_position(source)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
+        with scratch_scope():
             self._store(parse_csv_lines(number_lines(batch), LEDGER_COLUMNS), batch_id)
 
     def read(self) -> DataFrame:

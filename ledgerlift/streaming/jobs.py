@@ -12,7 +12,7 @@ from ledgerlift.plans.stages import learn_history
 from ledgerlift.schema import ENHANCED_FEATURES
 from ledgerlift.sources.filesystem import require_inputs
 from ledgerlift.sources.publishing import job_folder
-from ledgerlift.sources.tables import STREAM_OPTIONS, read_table, stream_table
+from ledgerlift.sources.tables import file_stream, read_table, stream_table
 from ledgerlift.streaming.applications import LiveDefaultRates, LiveScores
 from ledgerlift.streaming.csv_ingest import LiveLedgerIngest
 from ledgerlift.streaming.customer_features import LiveCustomerFeatures
@@ -73,5 +73,4 @@ def ingest_ledger_files(
     """Load the ledger CSV files that have landed in a folder, each once, and account for each."""
     require_inputs(spark, {"ledger files": landing_dir})
     live = LiveLedgerIngest(spark, job_folder(spark, output_dir, "ingest_ledger_files"))
-    reader = spark.readStream.options(recursiveFileLookup="true", **STREAM_OPTIONS)
-    return live.catch_up(reader.text(landing_dir))
+    return live.catch_up(file_stream(spark).text(landing_dir, recursiveFileLookup=True))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.records import IS_LATE
 from ledgerlift.operators.delinquency import PAYMENT_QUALITY
 from ledgerlift.operators.ledger_merge import latest_updates, unkeyed_updates
+from ledgerlift.operators.reshape import aggregates
 from ledgerlift.runtime import concurrently
 from ledgerlift.schema import LEDGER_RECORD, UPDATE_COLUMNS, ddl
 from ledgerlift.streaming.base import LiveTable, first_arrivals
@@ -62,7 +63,7 @@ class LiveDailyLateness(LiveTable):
             .agg(
                 F.expr("count(*) AS update_count"),
                 F.expr(f"sum({IS_LATE}) AS late_count"),
-                *(F.expr(f"{aggregate} AS {name}") for name, aggregate in PAYMENT_QUALITY.items()),
+                *aggregates(PAYMENT_QUALITY),
                 F.expr("coalesce(max(sk_dpd), 0) AS sk_dpd_max"),
                 F.expr("count_if(is_delayed) AS delayed_count"),
             )

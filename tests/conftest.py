@@ -60,10 +60,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", params=["awkward_dir", "medium_dir"])
+def study_dir(request):
+    """The data that models are fitted on: first the dirty rows, then the sample tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
-def split_table(spark, medium_dir):
-    """The labelled modelling table of the medium data, with its split."""
-    return materialize(assigned_table(spark, medium_dir))
+def split_table(spark, study_dir):
+    """Its labelled modelling table, with the split."""
+    return materialize(assigned_table(spark, study_dir))
 
 
 @pytest.fixture(scope="session")

@@ -89,9 +89,11 @@ def test_cleaning(spark, column, raw, cleaned):
     assert [row[column] for row in result.collect()] == cleaned
 
 
-def test_approximate_cleaning_fills_with_values_ranked_in_the_middle(spark, large_dir):
-    raw = read_table(spark, large_dir, "applications").toArrow().sort_by("sk_id_curr")
-    cleaned = features.approx_median_imputation(spark, large_dir).toArrow().sort_by("sk_id_curr")
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
+def test_approximate_cleaning_fills_with_values_ranked_in_the_middle(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    raw = read_table(spark, data_dir, "applications").toArrow().sort_by("sk_id_curr")
+    cleaned = features.approx_median_imputation(spark, data_dir).toArrow().sort_by("sk_id_curr")
 
     def assert_filled_with_median(fills, values):
         (fill,) = set(fills)
@@ -107,9 +109,11 @@ def test_approximate_cleaning_fills_with_values_ranked_in_the_middle(spark, larg
             assert_filled_with_median(after[is_marker], after[~is_marker])
 
 
-def test_approximate_quantiles_are_within_a_thousandth_in_rank(spark, large_dir):
-    table = run_sql(MODELLING_TABLE, large_dir)
-    quantiles = profiles.approx_feature_quantiles(spark, large_dir).collect()
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
+def test_approximate_quantiles_are_within_a_thousandth_in_rank(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    table = run_sql(MODELLING_TABLE, data_dir)
+    quantiles = profiles.approx_feature_quantiles(spark, data_dir).collect()
     assert len({(row.feature, row.percentile) for row in quantiles}) == 140
     for feature, percentile, estimate in quantiles:
         values = table[feature].to_numpy()
@@ -138,11 +142,11 @@ def test_min_max_scaling_does_not_clip_and_only_shifts_a_constant(spark):
     assert row.selectExpr(*map(scaler.scaled, "abc")).first() == (2, 7, None)
 
 
-def test_z_scores_use_the_train_rows_only(spark, medium_dir, split_frame):
-    result = samples.standardized_features(spark, medium_dir).toPandas().sort_values("sk_id_curr")
+def test_z_scores_use_the_train_rows_only(spark, study_dir, split_frame):
+    result = samples.standardized_features(spark, study_dir).toPandas().sort_values("sk_id_curr")
     values = split_frame[list(ENHANCED_FEATURES)]
     train = values[split_frame.split == "train"]
-    expected = (values - train.mean()) / train.std(ddof=0)
+    expected = (values - train.mean()) / train.std(ddof=0).replace(0, 1)
     np.testing.assert_allclose(result[list(ENHANCED_FEATURES)], expected, atol=1e-9)
 
 

@@ -23,15 +23,16 @@ def exact_auc(frame, is_train, features):
     return brute_force.pairwise_auc(frame.target[~is_train], scores[~is_train])
 
 
-def test_coefficients_minimise_the_objective(spark, medium_dir, split_frame):
-    published = training.logistic_coefficients(spark, medium_dir).toPandas()
+def test_coefficients_minimise_the_objective(spark, study_dir, split_frame):
+    published = training.logistic_coefficients(spark, study_dir).toPandas()
     assert len(published) == 8 + 21
     labels = split_frame.target.to_numpy()
     for name, features in FEATURE_SETS.items():
         terms = published[published.feature_set == name].set_index("term")
         values = split_frame[list(features)].to_numpy(float)
         np.testing.assert_allclose(terms.center[list(features)], values.mean(axis=0))
-        np.testing.assert_allclose(terms.scale[list(features)], values.std(axis=0))
+        deviations = [deviation or 1 for deviation in values.std(axis=0)]
+        np.testing.assert_allclose(terms.scale[list(features)], deviations)
         design = brute_force.standardized(values, values)
         found = terms.coefficient[["intercept", *features]].to_numpy()
         best = brute_force.logistic_minimiser(design, labels)
@@ -40,8 +41,8 @@ def test_coefficients_minimise_the_objective(spark, medium_dir, split_frame):
         )
 
 
-def test_scores_are_those_of_the_exact_fit_on_the_train_rows(spark, medium_dir, split_frame):
-    scored = training.logistic_scores(spark, medium_dir).toPandas().sort_values("sk_id_curr")
+def test_scores_are_those_of_the_exact_fit_on_the_train_rows(spark, study_dir, split_frame):
+    scored = training.logistic_scores(spark, study_dir).toPandas().sort_values("sk_id_curr")
     assert (scored.prediction == (scored.score > 0.5)).all()
     for name, features in FEATURE_SETS.items():
         rows = scored[scored.feature_set == name]
@@ -50,8 +51,8 @@ def test_scores_are_those_of_the_exact_fit_on_the_train_rows(spark, medium_dir,
         np.testing.assert_allclose(rows.score, expected, atol=1e-6)
 
 
-def test_ablation_adds_one_group_at_a_time(spark, medium_dir, split_frame):
-    result = training.feature_group_ablation(spark, medium_dir).toPandas().set_index("variant")
+def test_ablation_adds_one_group_at_a_time(spark, study_dir, split_frame):
+    result = training.feature_group_ablation(spark, study_dir).toPandas().set_index("variant")
     assert result.feature_count.to_dict() == {
         "baseline": 7,
         "frequency": 10,
@@ -67,9 +68,9 @@ def test_ablation_adds_one_group_at_a_time(spark, medium_dir, split_frame):
     np.testing.assert_allclose(result.lift_pct, 100 * (result.auc / result.auc["baseline"] - 1))
 
 
-def test_cross_validation_holds_out_each_fold(spark, medium_dir, split_table):
+def test_cross_validation_holds_out_each_fold(spark, study_dir, split_table):
     frame = stratified_folds(split_table).apply(split_table).toPandas()
-    result = training.cross_validated_auc(spark, medium_dir).collect()
+    result = training.cross_validated_auc(spark, study_dir).collect()
     assert sorted(row.fold for row in result) == [1, 2, 3, 4, 5]
     for row in result:
         held_out = frame.fold == row.fold
@@ -79,22 +80,22 @@ def test_cross_validation_holds_out_each_fold(spark, medium_dir, split_table):
             assert row[f"{name}_auc"] == pytest.approx(expected, abs=1e-4)
 
 
-def test_significance_of_the_lift_matches_the_pairwise_test(spark, medium_dir, split_frame):
+def test_significance_of_the_lift_matches_the_pairwise_test(spark, study_dir, split_frame):
     is_train = split_frame.split == "train"
     labels = split_frame.target[~is_train].to_numpy()
     scores = (exact_scores(split_frame, is_train, f)[~is_train] for f in FEATURE_SETS.values())
     gain, error = brute_force.paired_gain(labels, *scores)
-    result = training.auc_lift_significance(spark, medium_dir).first()
+    result = training.auc_lift_significance(spark, study_dir).first()
     assert (result.auc_gain, result.std_error) == pytest.approx((gain, error), abs=1e-4)
     assert result.significant == (abs(gain) > 1.96 * error)
 
 
-def test_calibration_undoes_the_class_balance(spark, medium_dir, split_frame):
+def test_calibration_undoes_the_class_balance(spark, study_dir, split_frame):
     is_train = split_frame.split == "train"
     scores = exact_scores(split_frame, is_train, ENHANCED_FEATURES)[~is_train]
     share = split_frame.target[is_train].mean()
     odds = scores / (1 - scores) * share / (1 - share)
-    bands = training.score_calibration(spark, medium_dir).collect()
+    bands = training.score_calibration(spark, study_dir).collect()
     assert sum(band.sample_size for band in bands) == len(scores)
     for band in bands:
         inside = np.floor(10 * scores) + 1 == band.score_band

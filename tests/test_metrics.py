@@ -44,6 +44,11 @@ def test_auc_and_curve_of_uneven_groups_equal_the_counted_pairs(spark):
         assert np.trapezoid(*zip(*curve)) == pytest.approx(expected)
 
 
+def test_the_two_zeros_tie(spark):
+    df = scored(spark, [(1, 0.0), (0, -0.0)])
+    assert metrics.roc_auc(df).first().auc == roc.approximate_auc(df, ["score"]).first().auc == 0.5
+
+
 def test_standard_error_is_that_of_real_resampling(spark, awkward_dir):
     result = evaluation.auc_bootstrap_error(spark, awkward_dir).toArrow()
     assert_same_rows(result.select(range(4)), run_sql(evaluation_sql.ROC_AUC, awkward_dir))

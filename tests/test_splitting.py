@@ -6,6 +6,8 @@ from math import sqrt
 import pytest
 
 from ledgerlift.operators import splitting
+from ledgerlift.plans import samples
+from tests.comparing import assert_same_rows, run_sql
 
 
 def applications(spark, rows: int, defaults: int, unlabelled: int = 0):
@@ -74,6 +76,16 @@ def test_stable_holdout_never_moves_a_row(spark):
     assert sum(i % 2 for i in later) == pytest.approx(2_000, abs=2 * sqrt(10_000))
 
 
+@pytest.mark.parametrize("job", [samples.stratified_split, samples.stable_holdout_assignment])
+def test_split_jobs_assign_each_labelled_application_once(spark, awkward_dir, job):
+    assigned = job(spark, awkward_dir).toArrow()
+    labelled = "SELECT sk_id_curr, target FROM applications WHERE target IN (0, 1)"
+    assert_same_rows(assigned.drop_columns("split"), run_sql(labelled, awkward_dir))
+    for _, sides in assigned.to_pandas().groupby("target").split:
+        assert set(sides) == {"train", "test"}
+        assert (sides == "test").sum() == pytest.approx(len(sides) / 5, abs=2 * sqrt(len(sides)))
+
+
 def test_balanced_weights():
     assert splitting.balanced_weights([8, 2]) == [0.625, 2.5]
     assert splitting.balanced_weights([0, 3]) == [None, 1.0]

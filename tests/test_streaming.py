@@ -1,7 +1,9 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -132,6 +134,8 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, awkward_dir, crash):
     assert jobs.ingest_ledger_files(*arguments).count() == 1
     for file_id, text in texts.items():
         (landing / str(file_id)).write_text(text)
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(landing / "2", (long_ago, long_ago))
     crash(jobs.ingest_ledger_files, *arguments)
     accounts = jobs.ingest_ledger_files(*arguments)
 

@@ -18,8 +18,8 @@ from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
-def comparison(spark, medium_dir):
-    rows = training.model_comparison(spark, medium_dir).collect()
+def comparison(spark, study_dir):
+    rows = training.model_comparison(spark, study_dir).collect()
     return {(row.model, row.feature_set): row for row in rows}
 
 
@@ -32,8 +32,8 @@ def test_all_six_fits_are_measured_on_the_same_test_rows(comparison, split_frame
         assert row.f1 == np.round(2 * row.tp / (2 * row.tp + row.fp + row.fn), 4)
 
 
-def test_the_comparison_measures_the_very_scores_that_are_published(spark, medium_dir, comparison):
-    scored = training.decision_tree_scores(spark, medium_dir).where("split = 'test'").toPandas()
+def test_the_comparison_measures_the_very_scores_that_are_published(spark, study_dir, comparison):
+    scored = training.decision_tree_scores(spark, study_dir).where("split = 'test'").toPandas()
     for name, rows in scored.groupby("feature_set"):
         measured = comparison["DecisionTree", name]
         auc = brute_force.pairwise_auc(rows.target, rows.score)
@@ -41,9 +41,9 @@ def test_the_comparison_measures_the_very_scores_that_are_published(spark, mediu
         assert measured.tp == (rows.target & rows.prediction).sum()
 
 
-def test_report_tables_repeat_the_comparison(spark, medium_dir, comparison, tmp_path):
+def test_report_tables_repeat_the_comparison(spark, study_dir, comparison, tmp_path):
     reports = defaultdict(lambda: defaultdict(dict))
-    for row in sorted(study.study_report_tables(spark, medium_dir, f"{tmp_path}/new").collect()):
+    for row in sorted(study.study_report_tables(spark, study_dir, f"{tmp_path}/new").collect()):
         reports[row.report][row.item][row.measure] = row.value
 
     assert tuple(reports["auc_lift"]) == MODELS
@@ -58,7 +58,7 @@ def test_report_tables_repeat_the_comparison(spark, medium_dir, comparison, tmp_
     assert confusion["auc"] == reports["auc_lift"]["RandomForest"]["enhanced_auc"]
     importances = [measures["importance"] for measures in reports["importance"].values()]
     assert len(importances) == 10 and importances == sorted(importances, reverse=True)
-    curve = run_sql(risk_sql.DEFAULT_RATE_BY_LOAN_COUNT, medium_dir).to_pylist()[:8]
+    curve = run_sql(risk_sql.DEFAULT_RATE_BY_LOAN_COUNT, study_dir).to_pylist()[:8]
     points = {str(point.pop("pos_loan_count")): pytest.approx(point) for point in curve}
     assert reports["default_curve"] == points
     for name, items in reports.items():

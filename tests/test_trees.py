@@ -65,8 +65,8 @@ def test_published_rules_describe_the_rows_and_come_close_to_an_exact_tree(spark
     assert removed >= 0.9 * exact_gains.sum()
 
 
-def test_tree_scores_are_the_weighted_default_shares_of_train_rows(spark, medium_dir, split_frame):
-    scored = training.decision_tree_scores(spark, medium_dir).toPandas()
+def test_tree_scores_are_the_weighted_default_shares_of_train_rows(spark, study_dir, split_frame):
+    scored = training.decision_tree_scores(spark, study_dir).toPandas()
     assert (scored.prediction == (scored.score > 0.5)).all()
     for name, rows in scored.groupby("feature_set"):
         train, test = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -80,8 +80,8 @@ def test_tree_scores_are_the_weighted_default_shares_of_train_rows(spark, medium
         assert auc == pytest.approx(exact_auc, abs=1 / np.sqrt(test.target.sum()))
 
 
-def test_forest_scores_agree_with_an_exact_forest(spark, medium_dir, exact_forests):
-    scored = training.random_forest_scores(spark, medium_dir).toPandas().sort_values("sk_id_curr")
+def test_forest_scores_agree_with_an_exact_forest(spark, study_dir, exact_forests):
+    scored = training.random_forest_scores(spark, study_dir).toPandas().sort_values("sk_id_curr")
     assert scored.score.between(0, 1).all()
     for name, (exact, _) in exact_forests.items():
         found = scored.score[(scored.feature_set == name) & (scored.split == "test")]
@@ -89,8 +89,9 @@ def test_forest_scores_agree_with_an_exact_forest(spark, medium_dir, exact_fores
         assert np.abs(found - exact).mean() < 0.04
 
 
-def test_importances_agree_with_an_exact_forest(spark, medium_dir, exact_forests):
-    result = training.forest_feature_importance(spark, medium_dir).toPandas().set_index("feature")
+@pytest.mark.parametrize("study_dir", ["medium_dir"], indirect=True)
+def test_importances_agree_with_an_exact_forest(spark, study_dir, exact_forests):
+    result = training.forest_feature_importance(spark, study_dir).toPandas().set_index("feature")
     importances = result.importance[list(ENHANCED_FEATURES)]
     np.testing.assert_allclose(importances, exact_forests["enhanced"][1], atol=0.03)
     assert result.importance_pct.sum() == pytest.approx(100)
@@ -98,6 +99,15 @@ def test_importances_agree_with_an_exact_forest(spark, medium_dir, exact_forests
     assert set(result.index[result.family == "traditional"]) == set(BASELINE_FEATURES)
 
 
+@pytest.mark.parametrize("study_dir", ["awkward_dir"], indirect=True)
+def test_importances_on_few_dirty_rows_agree_given_enough_trees(spark, split_table, split_frame):
+    """These rows allow a tree one or two splits, so a hundred trees would be mostly noise."""
+    spec = random_forest(ENHANCED_FEATURES, trees=2000)
+    found = fit_one(split_table.where("split = 'train'"), spec).importances(spark).collect()
+    _, exact = brute_force.greedy_forest(*exact_inputs(split_frame, spec.features), spec.trees)
+    np.testing.assert_allclose([row.importance for row in found], exact, atol=0.03)
+
+
 def test_forest_nodes_are_a_hundred_different_bootstrapped_trees(spark, awkward_dir):
     nodes = training.random_forest_nodes(spark, awkward_dir).toPandas()
     labelled = prepared_table(spark, awkward_dir).where("target IN (0, 1)").count()
@@ -188,6 +198,21 @@ def test_a_forest_ignores_row_layout_and_other_specs_and_survives_storage(spark,
     assert rows.where(loaded.score() != alone.score()).isEmpty()
 
 
+def test_losing_the_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
+    rows = rows_of(spark, 9000, "hash(id) % 9 > id % 11", a="id % 11", b="hash(id, 1)")
+    spec = random_forest(["a", "b"], trees=5)
+    undisturbed = fit_one(rows, spec, max_depth=3)
+    run = split_search.SplitSearch.run
+
+    def run_then_lose_cache(search, *level):
+        found = run(search, *level)
+        spark.catalog.clearCache()
+        return found
+
+    monkeypatch.setattr(split_search.SplitSearch, "run", run_then_lose_cache)
+    assert fit_one(rows, spec, max_depth=3).nodes.equals(undisturbed.nodes)
+
+
 def test_fitting_needs_both_classes(spark):
     rows = rows_of(spark, 2, "nullif(id, 0)", x="id")
     with pytest.raises(ValueError, match="both classes"):
