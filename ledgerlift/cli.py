@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerlift.plans import (
     evaluation,
@@ -19,11 +19,15 @@ from ledgerlift.plans import (
     training,
     updates,
 )
-from ledgerlift.runtime import session_builder
+from ledgerlift.runtime import materialize, session_builder
+from ledgerlift.sources.csv_files import scan_applications, scan_pos_ledger
 from ledgerlift.sources.portfolio import Portfolio
-from ledgerlift.sources.publishing import job_folder, publish
+from ledgerlift.sources.publishing import job_folder, publish, published_tables, read_published
 from ledgerlift.streaming import jobs as streams
 
+_FORMATS = ("parquet", "csv", "json", "orc")
+_CELL_WIDTH = 40
+
 _JOB_MODULES = (
     study,
     ingest,
@@ -53,51 +57,79 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+    """Run one command. A problem with the inputs ends it with a plain message."""
     args = _parser().parse_args(argv)
-    if args.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:35}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerlift").setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
     try:
-        result = _study(spark, args) if args.command == "study" else _run(spark, args)
+        args.handler(args)
     except (FileNotFoundError, ValueError) as problem:
         raise SystemExit(f"error: {problem}") from problem
-    result.show(truncate=40)
 
 
-def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    portfolio = Portfolio.from_files(spark, args.applications, args.ledger)
-    return study.run_study(portfolio, args.output, args.format)
+def _list(_: argparse.Namespace) -> None:
+    for name, job in jobs().items():
+        print(f"{name:35}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _study(args: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
+    if args.strict:
+        scans = scan_applications(spark, args.applications), scan_pos_ledger(spark, args.ledger)
+        lift = study.run_study(*map(materialize, scans), args.output, args.format)
+    else:
+        portfolio = Portfolio.from_files(spark, args.applications, args.ledger)
+        lift = study.study_portfolio(portfolio, args.output, args.format)
+    lift.show()
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _run(args: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
     job = jobs()[args.job]
     if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, args.data, output_dir=args.output)
-    result = job(spark, args.data)
-    if args.output:
-        return publish({args.job: result}, job_folder(spark, args.output, args.job))[args.job]
-    return result
+        result = job(spark, args.data, output_dir=args.output)
+    elif args.output:
+        folder = job_folder(spark, args.output, args.job)
+        result = publish({args.job: job(spark, args.data)}, folder)[args.job]
+    else:
+        result = job(spark, args.data)
+    result.show(truncate=_CELL_WIDTH)
+
+
+def _show(args: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
+    for name in args.tables or published_tables(spark, args.path):
+        print(name)
+        read_published(spark, args.path, name, args.format).show(truncate=_CELL_WIDTH)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerlift", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(handler=_list)
 
     whole = commands.add_parser("study", help="run the whole study on CSV files")
+    whole.set_defaults(handler=_study)
     whole.add_argument("--applications", required=True, help="CSV file, folder or pattern")
     whole.add_argument("--ledger", required=True, help="CSV file, folder or pattern")
     whole.add_argument("--output", required=True, help="folder for the reports")
-    whole.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
+    whole.add_argument("--format", default="parquet", choices=_FORMATS)
+    whole.add_argument(
+        "--strict",
+        action="store_true",
+        help="for clean exports with one application per customer: fail on corrupt text instead "
+        "of setting it aside, and profile all columns",
+    )
 
     one = commands.add_parser("run", help="run one job")
+    one.set_defaults(handler=_run)
     one.add_argument("job", choices=jobs(), metavar="job", help="a name from the list command")
     one.add_argument("--data", required=True, help="folder of the job's inputs")
     one.add_argument("--output", help="folder under which the result is published")
+
+    show = commands.add_parser("show", help="print the first rows of published tables")
+    show.set_defaults(handler=_show)
+    show.add_argument("path", help="the output folder of a study, or <output>/<job>")
+    show.add_argument("tables", nargs="*", help="all tables if none is named")
+    show.add_argument("--format", default="parquet", choices=_FORMATS)
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.literals import double, quoted
 from ledgerlift.functions.numeric import finite, nan_to_null
 from ledgerlift.operators.order_statistics import exact_medians
-from ledgerlift.schema import BASELINE_FEATURES, NOT_EMPLOYED
+from ledgerlift.schema import BASELINE_FEATURES, ENHANCED_FEATURES, NOT_EMPLOYED
 
 MedianMethod = Callable[[DataFrame, Mapping[str, str]], dict[str, float | None]]
 
@@ -44,8 +44,10 @@ class Cleaner:
         return cls(medians, second["days_employed"])
 
     def apply(self, applications: DataFrame) -> DataFrame:
-        """Fill the baseline features in place."""
-        cleaned = {name: _gaps_filled(name, self.medians) for name in BASELINE_FEATURES}
+        """Fill the baseline features in place; in columns that no model uses, infinity is null."""
+        others = [name for name in float_columns(applications) if name not in ENHANCED_FEATURES]
+        cleaned = {name: finite(quoted(name)) for name in others}
+        cleaned |= {name: _gaps_filled(name, self.medians) for name in BASELINE_FEATURES}
         cleaned["days_employed"] = (
             f"coalesce({_days_really_employed(self.medians)}, {double(self.employed_median)})"
         )

@@ -81,10 +81,10 @@ def confusion_report(
     metrics: DataFrame, model: str = "RandomForest", feature_set: str = "enhanced"
 ) -> DataFrame:
     """The confusion matrix and headline metrics of one fit."""
-    return metrics.where(
-        f"model = {literal(model)} AND feature_set = {literal(feature_set)}"
-    ).selectExpr(
-        "concat(model, '_', initcap(feature_set)) AS fit",
+    name = f"{model}_{feature_set.capitalize()}"
+    chosen = metrics.where(f"model = {literal(model)} AND feature_set = {literal(feature_set)}")
+    return chosen.selectExpr(
+        f"{literal(name)} AS fit",
         "sample_size AS test_rows",
         *CELLS,
         *(f"100 * {name} AS {name}_pct" for name in ("accuracy", "precision", "recall")),

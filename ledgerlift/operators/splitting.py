@@ -32,14 +32,13 @@ _CLASSES = (0, 1)
 
 @dataclass(frozen=True)
 class Assignment:
-    """A fitted rule that deals labelled rows into parts of the given ``sizes``.
+    """A fitted rule that deals labelled rows into parts.
 
     ``set_aside`` counts the rows that have no usable label and so belong to no part.
     """
 
     column: str
     rule: str
-    sizes: Mapping[str | int, int]
     set_aside: int
 
     def apply(self, df: DataFrame) -> DataFrame:
@@ -118,8 +117,7 @@ def _deal(
     if set_aside:
         logger.warning("%d application(s) without a usable label were set aside", set_aside)
     rule = f"CASE {branches} END" if branches else "NULL"
-    totals = {part: sum(sizes[part] for sizes in per_class) for part in per_class[0]}
-    return Assignment(column, f"CAST({rule} AS {data_type})", totals, set_aside)
+    return Assignment(column, f"CAST({rule} AS {data_type})", set_aside)
 
 
 def stable_holdout(

@@ -8,13 +8,14 @@ from ledgerlift.models.comparison import fit_models, held_out_metrics
 from ledgerlift.operators import profiling, reports
 from ledgerlift.operators.ledger_features import customer_features
 from ledgerlift.operators.preparation import build_modelling_table
-from ledgerlift.operators.splitting import CUSTOMER_ID, split_summary, stratified_split
+from ledgerlift.operators.splitting import CUSTOMER_ID, IS_TRAIN, split_summary, stratified_split
 from ledgerlift.plans.stages import prepared_table
 from ledgerlift.runtime import concurrently, materialize
 from ledgerlift.schema import APPLICATION_COLUMNS
 from ledgerlift.sources.csv_lines import LINE_ID
 from ledgerlift.sources.portfolio import Portfolio
 from ledgerlift.sources.publishing import job_folder, publish
+from ledgerlift.sources.tables import small_table
 
 
 def default_risk_study(
@@ -22,7 +23,7 @@ def default_risk_study(
 ) -> DataFrame:
     """Run the whole study from raw CSV lines, write every report, and return each model's lift."""
     portfolio = Portfolio.from_line_tables(spark, data_dir)
-    return run_study(portfolio, job_folder(spark, output_dir, "default_risk_study"))
+    return study_portfolio(portfolio, job_folder(spark, output_dir, "default_risk_study"))
 
 
 def risk_report_from_csv(
@@ -30,7 +31,8 @@ def risk_report_from_csv(
 ) -> DataFrame:
     """Go from raw CSV lines to default rates by loan count and history, and top correlations."""
     portfolio = Portfolio.from_line_tables(spark, data_dir)
-    outputs = reports.risk_tables(_modelling_table(portfolio)) | portfolio.quarantine()
+    table = _modelling_table(portfolio.applications.rows, portfolio.ledger.rows)
+    outputs = reports.risk_tables(table) | portfolio.quarantine()
     stored = publish(outputs, job_folder(spark, output_dir, "risk_report_from_csv"))
     return reports.stack_risk_tables(stored)
 
@@ -55,36 +57,58 @@ def study_report_tables(
     return reports.stack_study_tables(stored)
 
 
-def run_study(portfolio: Portfolio, path: str, file_format: str = "parquet") -> DataFrame:
-    """Profile, prepare, train and report; return each model's AUC without and with the ledger.
+def study_portfolio(portfolio: Portfolio, path: str, file_format: str = "parquet") -> DataFrame:
+    """``run_study`` on the rows that were loaded from raw CSV.
 
-    The reports at ``path`` replace those of an earlier run together. Rejected lines are published
-    first, under ``<path>/rejected``, so that they can be inspected even if too little is left to
-    fit the models.
+    Rejected lines are published on their own, under ``<path>/rejected``, so that they can be
+    inspected even if too little is left to fit the models.
     """
     applications, ledger = portfolio.applications.rows, portfolio.ledger.rows.drop(*LINE_ID)
-    table, split, _ = concurrently(
+    _, lift = concurrently(
         applications.sparkSession,
-        lambda: _modelling_table(portfolio),
-        lambda: stratified_split(applications, LINE_ID),
-        lambda: publish(portfolio.quarantine(), f"{path}/rejected"),
+        lambda: publish(portfolio.quarantine(), f"{path}/rejected", file_format),
+        lambda: run_study(applications, ledger, path, file_format, LINE_ID),
+    )
+    return lift
+
+
+def run_study(
+    applications: DataFrame,
+    ledger: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    row_id: Sequence[str] = CUSTOMER_ID,
+) -> DataFrame:
+    """Profile, prepare, train and report; return each model's AUC without and with the ledger.
+
+    ``row_id`` tells the applications apart. The reports at ``path`` replace those of an earlier
+    run all at once.
+    """
+    spark = applications.sparkSession
+    added_ids = [name for name in row_id if name not in APPLICATION_COLUMNS]
+    as_given = applications.drop(*added_ids)
+    used = applications.select(*added_ids, *APPLICATION_COLUMNS)
+    table, split = concurrently(
+        spark, lambda: _modelling_table(used, ledger), lambda: stratified_split(used, row_id)
     )
     assigned = split.apply(table)
-    metrics, importances = _fit_and_test(assigned, LINE_ID)
+    metrics, importances = _fit_and_test(assigned, row_id)
     outputs = {
-        "input_profile": profiling.input_profile(applications.drop(*LINE_ID), ledger),
-        "label_distribution": profiling.label_distribution(applications),
+        "input_profile": profiling.input_profile(as_given, ledger),
+        "label_distribution": profiling.label_distribution(table),
         "modelling_table": table,
-        "table_summary": profiling.joined_table_summary(table, APPLICATION_COLUMNS),
+        "table_summary": profiling.joined_table_summary(table, as_given.columns),
         **reports.risk_tables(table),
         "split_summary": split_summary(assigned),
+        "set_aside": small_table(spark, [[split.set_aside]], "unlabelled_rows bigint"),
         "model_metrics": reports.metrics_report(metrics),
         **reports.study_tables(table, metrics, importances),
     }
     stored = publish(outputs, path, file_format)
+    train_rows = stored["split_summary"].where(IS_TRAIN).first().row_count
     return stored["auc_lift"].selectExpr(
         "model",
-        f"{split.sizes['train']}L AS train_rows",
+        f"{train_rows}L AS train_rows",
         "test_rows",
         "test_defaults",
         "baseline_auc",
@@ -93,9 +117,8 @@ def run_study(portfolio: Portfolio, path: str, file_format: str = "parquet") ->
     )
 
 
-def _modelling_table(portfolio: Portfolio) -> DataFrame:
-    features = customer_features(portfolio.ledger.rows)
-    table, _ = build_modelling_table(portfolio.applications.rows, features)
+def _modelling_table(applications: DataFrame, ledger: DataFrame) -> DataFrame:
+    table, _ = build_modelling_table(applications, customer_features(ledger))
     return table
 
 

@@ -26,7 +26,10 @@ MAX_BROADCAST_HEADERS = 200_000
 
 @dataclass(frozen=True)
 class ParsedCsv:
-    """Every line with its ``status``: header, empty, loaded or rejected."""
+    """Every line with its ``status``: header, empty, loaded or rejected.
+
+    ``header_faults`` names the columns that each unusable header lacks or repeats.
+    """
 
     lines: DataFrame
     header_faults: DataFrame
@@ -57,7 +60,11 @@ def parse_csv_lines(
     Fields that a short line lacks are null, and fields of other columns are ignored.
     """
     headers = materialize(_read_headers(lines, columns))
-    faults = headers.where("NOT usable").select("file_id", "absent_columns", "repeated_columns")
+    faults = headers.where("NOT usable").selectExpr(
+        "file_id",
+        "array_join(absent_columns, ' ') AS absent_columns",
+        "array_join(repeated_columns, ' ') AS repeated_columns",
+    )
     layouts = headers.where("usable").select("file_id", "header_width", "positions")
     if _count_usable_and_warn(headers) <= max_broadcast:
         with_layout = lines.join(F.broadcast(layouts), "file_id", "left")

@@ -68,6 +68,12 @@ def read_published(
     return spark.read.load(f"{newest_run(spark, path)}/{table}", file_format, **options)
 
 
+def published_tables(spark: SparkSession, path: str) -> list[str]:
+    """The names of the tables in the newest complete run at ``path``."""
+    entries = filesystem.glob(spark, f"{newest_run(spark, path)}/[^_]*")
+    return [entry.rpartition("/")[2] for entry in entries]
+
+
 def newest_run(spark: SparkSession, path: str) -> str:
     """The folder of the newest complete run at ``path``."""
     runs = complete_runs(spark, path)

@@ -13,7 +13,7 @@ from ledgerlift.streaming.batch_table import BatchTable
 
 _LOADED_COLUMNS = f"file_id string, line_no bigint, {ddl(LEDGER_COLUMNS)}"
 _REJECTED_COLUMNS = "file_id string, line_no bigint, reason string, raw_line string"
-_FAULT_COLUMNS = "file_id string, absent_columns array<string>, repeated_columns array<string>"
+_FAULT_COLUMNS = "file_id string, absent_columns string, repeated_columns string"
 _ACCOUNT_COLUMNS = """file_id string, loaded_lines bigint, rejected_lines bigint,
                       empty_lines bigint, late_records bigint"""
 

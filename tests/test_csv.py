@@ -100,10 +100,8 @@ def test_faulty_headers_are_reported_with_their_columns(spark, caplog):
     with caplog.at_level(logging.WARNING):
         parsed = parse_csv_lines(lines, COLUMNS)
     assert "lacks ['AMOUNT']" in caplog.text
-    assert sorted(parsed.header_faults.collect()) == [
-        ("lacks", ["AMOUNT"], []),
-        ("repeats", [], ["ID"]),
-    ]
+    faults = sorted(parsed.header_faults.collect())
+    assert faults == [("lacks", "AMOUNT", ""), ("repeats", "", "ID")]
     assert [row.reason for row in parsed.rejected.collect()] == ["header", "header"]
 
 

@@ -41,9 +41,9 @@ def ledger(spark):
 
 
 def applications_with(spark, values):
-    """One application per value, which it has in all seven baseline features."""
+    """One application per value, which it has in the baseline features and in ``value``."""
     rows = small_table(spark, enumerate(values, 1), "sk_id_curr bigint, value double")
-    return rows.selectExpr("sk_id_curr", *(f"value AS {name}" for name in BASELINE_FEATURES))
+    return rows.selectExpr("*", *(f"value AS {name}" for name in BASELINE_FEATURES))
 
 
 def test_features_flag_and_score_of_a_small_ledger(spark, ledger):
@@ -81,6 +81,7 @@ def test_backfilled_features_see_only_strictly_earlier_months(ledger):
         ("days_employed", [-5, NOT_EMPLOYED, NOT_EMPLOYED, None], [-5, -5, -5, -5]),
         ("days_employed", [NOT_EMPLOYED, None], [None, None]),
         ("amt_credit", [nan, None], [None, None]),
+        ("value", [1, inf, -inf, nan], [1, None, None, None]),
     ],
 )
 def test_cleaning(spark, column, raw, cleaned):

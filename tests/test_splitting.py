@@ -30,7 +30,7 @@ def test_train_quotas(class_rows, train):
 def test_split_meets_the_quotas_and_counts_what_it_sets_aside(spark):
     df = applications(spark, 103, 9, unlabelled=6)
     split = splitting.stratified_split(df)
-    assert (split.sizes, split.set_aside) == ({"train": 82, "test": 21}, 6)
+    assert split.set_aside == 6
     cells = Counter((row.split, row.target) for row in split.apply(df).collect())
     assert cells == {("train", 0): 75, ("train", 1): 7, ("test", 0): 19, ("test", 1): 2}
 

@@ -3,13 +3,25 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from ledgerlift import cli
 from ledgerlift.models.scorer import Scorer
 from ledgerlift.operators.reports import stack_risk_tables
 from ledgerlift.operators.splitting import train_quotas
-from ledgerlift.plans import ingest_sql, risk_sql, scoring, scoring_sql, study, study_sql, training
+from ledgerlift.plans import (
+    features_sql,
+    ingest_sql,
+    profiles_sql,
+    risk_sql,
+    scoring,
+    scoring_sql,
+    study,
+    study_sql,
+    training,
+)
 from ledgerlift.schema import ENHANCED_FEATURES, FEATURE_SETS, MODELS
 from ledgerlift.sources.publishing import read_published
 from tests import brute_force
@@ -92,6 +104,7 @@ def test_the_study_writes_reports_that_agree_with_its_answer(spark, awkward_dir,
         run_sql(ingest_sql.REJECTED_LINES, awkward_dir),
     )
     assert report("input_profile").first().application_rows == len(labels)
+    assert report("set_aside").first().unlabelled_rows == len(labels) - sum(class_rows)
     rows = {"modelling_table": len(labels), "model_metrics": 6, "importance": 10, "confusion": 1}
     assert {name: report(name).count() for name in rows} == rows
 
@@ -127,6 +140,22 @@ def test_command_line_runs_the_study_on_csv_files(spark, tmp_path, capsys):
     )
     assert "RandomForest" in capsys.readouterr().out
     assert read_published(spark, f"{tmp_path}/reports", "model_metrics", "csv").count() == 6
+    cli.main(["show", f"{tmp_path}/reports/rejected", "--format=csv"])
+    assert {"header_faults", "quarantine"} <= set(capsys.readouterr().out.splitlines())
+
+
+def test_a_strict_study_of_exports_covers_all_their_columns(spark, small_dir, tmp_path):
+    for name in ("applications", "pos_ledger"):
+        csv.write_csv(pq.read_table(f"{small_dir}/{name}.parquet"), tmp_path / f"{name}.csv")
+    inputs = f"--applications={tmp_path}/applications.csv", f"--ledger={tmp_path}/pos_ledger.csv"
+    cli.main(["study", "--strict", *inputs, f"--output={tmp_path}/reports"])
+    expected = {
+        "table_summary": profiles_sql.MODELLING_TABLE_SUMMARY,
+        "modelling_table": features_sql.MODELLING_TABLE,
+    }
+    for name, sql in expected.items():
+        stored = read_published(spark, f"{tmp_path}/reports", name)
+        assert_same_rows(stored, run_sql(sql, small_dir))
 
 
 def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
