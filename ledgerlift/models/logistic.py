@@ -157,6 +157,8 @@ class _NewtonFit:
 
     def advance(self, sums: np.ndarray, tolerance: float) -> None:
         """Take a Newton step, or halve the last one if it overshot."""
+        if not np.isfinite(sums).all():
+            raise ValueError(f"features must be finite to fit a model: {', '.join(self.features)}")
         size = len(self.coefficients)
         penalised = np.arange(size) > 0
         objective = sums[0] + np.sum(self.coefficients[penalised] ** 2) / 2

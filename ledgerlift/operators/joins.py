@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import one_of
+from ledgerlift.runtime import shuffle_partitions
 from ledgerlift.schema import SEED
 
-HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 
-# Sampled rows that a key of the threshold size is expected to show.
-_SIGHTINGS = 50
+# A key is hot if it alone would fill this much of an average shuffle partition.
+_HOT_SHARE_OF_PARTITION = 0.25
 
+# Key sizes are estimated on this share of the rows, and trusted from this many sightings up.
+_ESTIMATE_FRACTION = 0.01
+_MIN_SIGHTINGS = 20
 
-def skew_safe_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str,
-    hot_key_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` with a ``lookup`` that has one row per key.
 
     Rows of hot keys, the null key included, are not shuffled: their lookup rows, at most
@@ -29,25 +27,27 @@ def skew_safe_join(
     count as hot decides only the route that a row takes, never the result.
     """
     on = list(on)
+    if rows.select(on).dtypes != lookup.select(on).dtypes:
+        raise TypeError(f"join keys {on} must have the same types on both sides")
     key_hash = f"xxhash64({', '.join(on)})"
-    hot_hashes = _hot_hashes(rows, key_hash, hot_key_rows)
+    hot_hashes = _hot_hashes(rows, key_hash)
     if not hot_hashes:
         return rows.join(lookup, on, how)
-    if rows.select(on).dtypes != lookup.select(on).dtypes:
-        raise TypeError(f"join keys {on} must have the same types on both sides")
     is_hot = F.expr(one_of(key_hash, hot_hashes))
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
     return rows.where(~is_hot).join(lookup, on, how).unionByName(hot)
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str, hot_key_rows: int) -> list[int]:
-    fraction = min(1.0, _SIGHTINGS / hot_key_rows)
-    hottest = (
-        rows.sample(fraction, SEED)
-        .groupBy(F.expr(f"{key_hash} AS key_hash"))
+def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
+    commonest = (
+        rows.selectExpr(f"{key_hash} AS key_hash")
+        .sample(_ESTIMATE_FRACTION, SEED)
+        .rollup("key_hash")
         .count()
-        .where(f"count >= {min(_SIGHTINGS, hot_key_rows)}")
+        .where(f"count >= {_MIN_SIGHTINGS}")
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    return [row.key_hash for row in hottest.collect()]
+    sightings = dict(commonest.collect())
+    per_partition = sightings.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return [key for key, n in sightings.items() if n >= _HOT_SHARE_OF_PARTITION * per_partition]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.reshape import aggregates, sums
-from ledgerlift.runtime import materialize
+from ledgerlift.runtime import materialize, shuffle_partitions
 
 _BANDS_PER_PARTITION = 4
 _MAX_BANDS = 20_000
@@ -26,8 +26,7 @@ def tally_in_bands(
     ``value`` is a finite double. ``rows`` is read once, and ties collapse before the shuffle. The
     band limits come from a quantile sketch, which affects the balance of the work, never a total.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bands = min(_BANDS_PER_PARTITION * partitions, _MAX_BANDS)
+    bands = min(_BANDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BANDS)
     tallies = materialize(rows.groupBy(*by, value).agg(*aggregates(measures)))
     limits = tallies.approxQuantile(value, [i / bands for i in range(1, bands)], 0.25 / bands)
     bucketizer = Bucketizer(splits=bucket_splits(limits), inputCol=value, outputCol="band")

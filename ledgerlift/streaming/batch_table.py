@@ -15,10 +15,10 @@ _PART = re.compile(r"/(batch|snapshot)-(\d+)/run-[^/]+$")
 class BatchTable:
     """Each batch is published under its own number, so a replayed batch replaces itself.
 
-    Without ``fold`` the table is all its batches together. With it the batches are changes, and
-    ``fold`` reduces them to the current rows; its output must be valid input again. A batch then
-    costs only what it changes, and every ``snapshot_every`` batches the folded rows are stored, so
-    that readers never have more than that many batches to fold.
+    Without ``fold`` the table is all its batches together. With it the batches are changes, each
+    already folded, and ``fold`` reduces several of them to the current rows. A batch then costs
+    only what it changes, and every ``snapshot_every`` batches the current rows are stored, so that
+    readers never have more than that many batches to fold.
     """
 
     def __init__(
@@ -52,7 +52,7 @@ class BatchTable:
         if covered >= 0:
             folders.append(parts["snapshot"][covered])
         rows = self._spark.read.schema(self._schema).parquet(*folders)
-        return self._fold(rows) if self._fold else rows
+        return self._fold(rows) if self._fold and len(folders) > 1 else rows
 
 
 class UpsertTable:

@@ -77,6 +77,20 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def skewed_rows(copies: int = 5000) -> dict[str, list[dict]]:
+    """The awkward rows, swamped by one customer, by null keys and by copies of single rows."""
+    rows = awkward_rows()
+    update = next(row for row in rows["ledger_updates"] if None not in row.values())
+    rows["ledger_updates"] += [update] * copies
+    rows["pos_ledger"] += [update, {}] * copies
+    for number in range(10**6, 10**6 + 2 * copies):
+        customer = HEAVY_CUSTOMER if number % 2 else None
+        line = f"{customer or ''},{int(number % 7 == 0)},{number}"
+        rows["new_applications"].append({"request_id": number, "sk_id_curr": customer})
+        rows["application_lines"].append({"file_id": 1, "line_no": number, "raw_line": line})
+    return rows
+
+
 def barren_rows() -> dict[str, list[dict]]:
     """A handful of rows in which most features have no usable value at all."""
     unusable = {"amt_credit": inf, "amt_annuity": nan, "days_employed": 365243.0}

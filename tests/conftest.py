@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlift.plans.stages import assigned_table
 from ledgerlift.runtime import materialize, session_builder
-from tests.awkward_data import awkward_rows, barren_rows, write_tables
+from tests.awkward_data import awkward_rows, barren_rows, skewed_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +50,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("skewed"), **skewed_rows())
+
+
 @pytest.fixture(scope="session")
 def barren_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("barren"), **barren_rows())

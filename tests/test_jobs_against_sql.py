@@ -100,3 +100,18 @@ def test_job_matches_its_sql(spark, request, job, tables):
 )
 def test_job_matches_its_sql_when_features_have_no_values(spark, barren_dir, job):
     assert_same_rows(job(spark, barren_dir), run_sql(SQL_OF_JOB[job], barren_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        study.risk_report_from_csv,
+        risk.monthly_delinquency_trend,
+        scoring.prepare_new_applications,
+        updates.ledger_upsert,
+        updates.customer_features_refresh,
+        streams.stream_daily_lateness,
+    ],
+)
+def test_job_matches_its_sql_when_a_few_keys_hold_most_rows(spark, skewed_dir, job):
+    assert_same_rows(job(spark, skewed_dir), run_sql(SQL_OF_JOB[job], skewed_dir))

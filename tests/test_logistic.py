@@ -139,6 +139,12 @@ def test_fitting_needs_both_classes(odd_rows, train_rows):
         fit_logistic(odd_rows, {"one": LogisticSpec(["x"], train_rows)})
 
 
+def test_uncleaned_features_stop_the_fit_at_once(odd_rows):
+    uncleaned = odd_rows.selectExpr("target", "IF(x = 5, double('inf'), x) AS x")
+    with pytest.raises(ValueError, match="must be finite"):
+        fit_logistic(uncleaned, {"raw": LogisticSpec(["x"])})
+
+
 def test_extreme_inputs_still_give_a_probability(spark):
     model = LogisticModel(("a", "b"), (0.0, 0.0), (1e-3, 1e-3), (2.0, -1.0), 0.0, True)
     rows = small_table(spark, [(1e308, 1e308), (-1e308, -1e308), (1.0, 2.0)], "a double, b double")

@@ -69,13 +69,13 @@ def test_hot_keys_keep_their_rows_and_are_not_sent_to_one_task(unaided, how):
     key = "CASE id % 3 WHEN 0 THEN 12 WHEN 1 THEN NULL ELSE id END AS key"
     rows = unaided.range(0, 24_000, numPartitions=8).selectExpr("id", key, "1 AS part")
     lookup = unaided.range(0, 24_000, 2).selectExpr("id AS key", "1 AS part", "-id AS found")
-    joined = skew_safe_join(rows, lookup, ["key", "part"], how, hot_key_rows=1000)
+    joined = skew_safe_join(rows, lookup, ["key", "part"], how)
     assert_same_rows(joined, rows.join(lookup, ["key", "part"], how))
     tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(task["count"] for task in tasks.collect()) <= 2000
 
 
-def test_hot_keys_of_different_types_are_refused(unaided):
+def test_keys_of_different_types_are_refused(unaided):
     rows = unaided.range(10).selectExpr("1 AS id")
     with pytest.raises(TypeError, match="same types"):
-        skew_safe_join(rows, unaided.range(3), ["id"], "left", hot_key_rows=2)
+        skew_safe_join(rows, unaided.range(3), ["id"], "left")
