@@ -55,13 +55,14 @@ def build_modelling_table(
     features: DataFrame,
     fit_on: str = "true",
     unique_customers: bool = False,
+    cleaner: Cleaner | None = None,
 ) -> tuple[DataFrame, Preparation]:
     """Join, clean and score the applications; return them with the statistics that were used.
 
     The statistics come from the rows that meet the SQL condition ``fit_on``. The join is stored
     once, so later passes never go back to the ledger. The medians need no ledger, and are found
     while it is being rolled up: ``applications`` is read several times, and should be a stored
-    table cut down to the wanted columns.
+    table cut down to the wanted columns. Pass a ``cleaner`` to use medians fitted elsewhere.
     """
 
     def join_and_find_bounds() -> tuple[DataFrame, MinMaxScaler]:
@@ -69,12 +70,12 @@ def build_modelling_table(
         stored = materialize(attach_features(spread, features, unique_customers))
         return stored, MinMaxScaler.fit(stored.where(fit_on), COMPONENTS)
 
-    (joined, scaler), cleaner = concurrently(
+    (joined, scaler), medians = concurrently(
         applications.sparkSession,
         join_and_find_bounds,
-        lambda: Cleaner.fit(applications.where(fit_on)),
+        lambda: cleaner or Cleaner.fit(applications.where(fit_on)),
     )
-    preparation = Preparation(cleaner, scaler)
+    preparation = Preparation(medians, scaler)
     return preparation.apply(joined), preparation
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerlift.operators.reshape import aggregates, sums
 from ledgerlift.runtime import materialize, shuffle_partitions
 
-_BANDS_PER_PARTITION = 4
+# Bands reach tasks by hash, so it takes several per task to even out the load.
+_BANDS_PER_PARTITION = 16
 _MAX_BANDS = 20_000
 
 

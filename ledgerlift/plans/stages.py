@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlift.operators.cleaning import Cleaner
 from ledgerlift.operators.ledger_features import customer_features
 from ledgerlift.operators.preparation import Preparation, build_modelling_table
 from ledgerlift.operators.splitting import Assignment, stratified_split
@@ -12,6 +13,8 @@ from ledgerlift.runtime import concurrently, materialize
 from ledgerlift.schema import APPLICATION_COLUMNS
 from ledgerlift.sources.tables import read_tables
 
+FitAssignment = Callable[[DataFrame], Assignment]
+
 
 class History(NamedTuple):
     """What past applications give to the scoring of new ones."""
@@ -33,23 +36,34 @@ def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assigned_table(
-    spark: SparkSession,
-    data_dir: str,
-    fit_assignment: Callable[[DataFrame], Assignment] = stratified_split,
+    spark: SparkSession, data_dir: str, fit_assignment: FitAssignment = stratified_split
 ) -> DataFrame:
     """The labelled rows of the modelling table, with their side of the split or their fold."""
+    _, assigned = prepared_and_assigned(spark, data_dir, fit_assignment)
+    return assigned
+
+
+def prepared_and_assigned(
+    spark: SparkSession, data_dir: str, fit_assignment: FitAssignment = stratified_split
+) -> tuple[DataFrame, DataFrame]:
+    """Both the ``prepared_table`` and the ``assigned_table``, from one roll-up of the ledger."""
     applications, ledger = study_inputs(spark, data_dir)
     table, assignment = concurrently(
         spark, lambda: _prepare(applications, ledger), lambda: fit_assignment(applications)
     )
-    return assignment.apply(table)
+    return table, assignment.apply(table)
 
 
 def learn_history(spark: SparkSession, data_dir: str) -> History:
     """The modelling table with its statistics, and the features of all ledger customers."""
     applications, ledger = study_inputs(spark, data_dir)
-    features = materialize(customer_features(ledger))
-    return History(*build_modelling_table(applications, features, unique_customers=True), features)
+    features, cleaner = concurrently(
+        spark, lambda: materialize(customer_features(ledger)), lambda: Cleaner.fit(applications)
+    )
+    table, preparation = build_modelling_table(
+        applications, features, unique_customers=True, cleaner=cleaner
+    )
+    return History(table, preparation, features)
 
 
 def _prepare(applications: DataFrame, ledger: DataFrame) -> DataFrame:

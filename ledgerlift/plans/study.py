@@ -9,7 +9,7 @@ from ledgerlift.operators import profiling, reports
 from ledgerlift.operators.ledger_features import customer_features
 from ledgerlift.operators.preparation import build_modelling_table
 from ledgerlift.operators.splitting import CUSTOMER_ID, IS_TRAIN, split_summary, stratified_split
-from ledgerlift.plans.stages import prepared_table
+from ledgerlift.plans.stages import prepared_and_assigned, prepared_table
 from ledgerlift.runtime import concurrently, materialize
 from ledgerlift.schema import APPLICATION_COLUMNS
 from ledgerlift.sources.csv_lines import LINE_ID
@@ -50,8 +50,7 @@ def study_report_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit the six models and write the lift, importance, default curve and confusion reports."""
-    table = prepared_table(spark, data_dir)
-    assigned = stratified_split(table).apply(table)
+    table, assigned = prepared_and_assigned(spark, data_dir)
     outputs = reports.study_tables(table, *_fit_and_test(assigned, CUSTOMER_ID))
     stored = publish(outputs, job_folder(spark, output_dir, "study_report_tables"))
     return reports.stack_study_tables(stored)

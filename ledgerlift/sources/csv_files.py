@@ -14,6 +14,9 @@ from ledgerlift.sources.filesystem import require_inputs
 # How the tools that export tables spell the infinities.
 _EXPORTED_INFINITIES = (*csv_fields.INFINITIES, "Inf", "-Inf", "Infinity", "-Infinity")
 
+# Room for the paths and offsets of about a million splits. Beyond it, lines are shuffled by split.
+_MAX_BROADCAST_BYTES = 128 * 2**20
+
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or pattern, ready for ``parse_csv_lines``."""
@@ -36,7 +39,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     of the file's earlier splits. ``file_id`` is the file's path.
     """
     in_order = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    offsets = (
+    offsets = materialize(
         in_order.groupBy("file_id", "split_start")
         .agg(F.expr("count(*) AS lines"), F.expr("max(serial) AS last_serial"))
         .selectExpr(
@@ -45,7 +48,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
             "sum(lines) OVER (PARTITION BY file_id ORDER BY split_start) - last_serial AS shift",
         )
     )
-    return in_order.join(materialize(offsets), ["file_id", "split_start"], "left").selectExpr(
+    (size,) = offsets.selectExpr("coalesce(sum(octet_length(file_id) + 16), 0)").first()
+    lookup = F.broadcast(offsets) if size <= _MAX_BROADCAST_BYTES else offsets
+    return in_order.join(lookup, ["file_id", "split_start"], "left").selectExpr(
         "file_id", "serial + shift AS line_no", "raw_line"
     )
 
