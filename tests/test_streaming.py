@@ -17,7 +17,7 @@ from ledgerlift.sources.tables import stream_table
 from ledgerlift.streaming import jobs, jobs_sql
 from ledgerlift.streaming.batch_table import BatchTable, UpsertTable
 from ledgerlift.streaming.csv_ingest import LiveLedgerIngest
-from ledgerlift.streaming.ledger_feed import LiveLatestUpdates
+from ledgerlift.streaming.ledger_feed import LiveDailyLateness, LiveLatestUpdates
 from tests import brute_force
 from tests.awkward_data import awkward_rows, table
 from tests.comparing import assert_same_rows, run_sql
@@ -39,8 +39,9 @@ class Arrivals:
         self.pending = [rows[start::instalments] for start in range(instalments)]
 
     def deliver(self) -> None:
-        rows = table(self._streamed, self.pending.pop())
-        pq.write_table(rows, self._folder / f"part-{len(self.pending)}.parquet")
+        """Land the next instalment whole; streams ignore a name that starts with a dot."""
+        pq.write_table(table(self._streamed, self.pending.pop()), self._folder / ".arriving")
+        (self._folder / ".arriving").rename(self._folder / f"part-{len(self.pending)}.parquet")
 
 
 @pytest.fixture
@@ -97,6 +98,22 @@ def test_many_small_batches_give_the_same_winners_and_quarantine(spark, tmp_path
     assert_same_rows(live.quarantine.read(), run_sql(unkeyed, feed.data_dir))
 
 
+def test_a_running_stream_can_be_read_after_every_arrival(spark, tmp_path):
+    feed = Arrivals(tmp_path, "ledger_updates")
+    live = LiveDailyLateness(spark, feed.output_dir)
+    assert live.read().isEmpty()
+    query = live.start(stream_table(spark, feed.data_dir, "ledger_updates"))
+    try:
+        while feed.pending:
+            feed.deliver()
+            # The first wait can end on a listing that began before the file had landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(live.read(), run_sql(jobs_sql.DAILY_LATENESS, feed.data_dir))
+    finally:
+        query.stop()
+
+
 def test_each_request_is_scored_once_by_the_model_of_the_first_start(spark, tmp_path, crash):
     feed = Arrivals(tmp_path, "new_applications")
     arguments = spark, feed.data_dir, feed.output_dir
