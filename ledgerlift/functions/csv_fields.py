@@ -36,9 +36,9 @@ def bare_text(field: str) -> str:
     return f"""trim(IF(startswith({field}, '"'), {unquoted}, {field}))"""
 
 
-def is_missing(text: str) -> str:
+def is_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
     """Whether the text is absent or one of the markers for "no value"."""
-    return f"({text} IS NULL OR {one_of(text, MISSING_MARKERS)})"
+    return f"({text} IS NULL OR {one_of(text, markers)})"
 
 
 def parse_number(text: str, data_type: str, infinities: Sequence[str] = INFINITIES) -> str:

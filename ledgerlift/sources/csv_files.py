@@ -11,8 +11,10 @@ from ledgerlift.runtime import materialize
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS, require_columns
 from ledgerlift.sources.filesystem import require_inputs
 
-# How the tools that export tables spell the infinities.
-_EXPORTED_INFINITIES = (*csv_fields.INFINITIES, "Inf", "-Inf", "Infinity", "-Infinity")
+# How the tools that export tables spell "no value" and the infinities.
+_EXPORTED_NANS = ("-nan", "-NaN", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+EXPORTED_MISSING = csv_fields.MISSING_MARKERS + _EXPORTED_NANS
+EXPORTED_INFINITIES = (*csv_fields.INFINITIES, "Inf", "-Inf", "Infinity", "-Infinity")
 
 # Room for the paths and offsets of about a million splits. Beyond it, lines are shuffled by split.
 _MAX_BROADCAST_BYTES = 128 * 2**20
@@ -82,7 +84,8 @@ def _strict_value(name: str, data_type: str | None) -> str:
     text = f"trim({column})"
     value = column
     if data_type:
-        number = csv_fields.parse_number(text, data_type, _EXPORTED_INFINITIES)
+        number = csv_fields.parse_number(text, data_type, EXPORTED_INFINITIES)
         complaint = literal(f"{name} is not a valid {data_type}: ")
         value = f"coalesce({number}, raise_error(concat({complaint}, {text})))"
-    return f"CASE WHEN NOT {csv_fields.is_missing(text)} THEN {value} END AS {column}"
+    is_missing = csv_fields.is_missing(text, EXPORTED_MISSING)
+    return f"CASE WHEN NOT {is_missing} THEN {value} END AS {column}"

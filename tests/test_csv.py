@@ -9,7 +9,12 @@ from pyspark.errors import PySparkException
 
 from ledgerlift.functions.csv_fields import parse_number
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS
-from ledgerlift.sources.csv_files import read_numbered_lines, scan_applications, scan_pos_ledger
+from ledgerlift.sources.csv_files import (
+    read_numbered_lines,
+    scan_applications,
+    scan_csv,
+    scan_pos_ledger,
+)
 from ledgerlift.sources.csv_lines import parse_csv_lines
 from ledgerlift.sources.tables import read_table, small_table
 from tests import brute_force
@@ -134,6 +139,13 @@ def test_strict_scan_binds_by_name_and_passes_other_columns_through(spark, tmp_p
     assert scanned.collect() == [('a, "b"', None, 3, -2, 2**53 + 1, None), (None, 1, 2, 3, 4, 5)]
 
 
+def test_strict_scan_knows_the_spellings_of_other_tools(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("ID,AMOUNT\n-nan,-Infinity\n#NA,Inf\n1,-1.#IND\n")
+    scanned = scan_csv(spark, str(path), COLUMNS, "export")
+    assert scanned.collect() == [(None, -inf), (None, inf), (1, None)]
+
+
 def test_strict_scan_fails_on_junk_absent_columns_and_absent_files(spark, tmp_path):
     path = tmp_path / "ledger.csv"
     with pytest.raises(FileNotFoundError, match="pos_ledger"):
