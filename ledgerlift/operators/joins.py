@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when a few keys hold a large share of the rows."""
+"""Lookup joins that stay balanced when a few keys hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from ledgerlift.runtime import shuffle_partitions
 from ledgerlift.schema import SEED
 
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 # A key is hot if it alone would fill this much of an average shuffle partition.
 _HOT_SHARE_OF_PARTITION = 0.25
@@ -19,6 +20,17 @@ _ESTIMATE_FRACTION = 0.01
 _MIN_SIGHTINGS = 20
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` with a stored ``lookup`` of a few fixed-width columns.
+
+    The lookup is counted first. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, so that ``rows``
+    stay where they are; beyond that this is a ``skew_safe_join``.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return skew_safe_join(rows, lookup, on, how)
+
+
 def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` with a ``lookup`` that has one row per key.
 

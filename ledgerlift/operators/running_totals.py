@@ -24,14 +24,20 @@ def tally_in_bands(
 ) -> DataFrame:
     """One row per group and distinct ``value``, with the aggregated ``measures`` and its ``band``.
 
-    ``value`` is a finite double. ``rows`` is read once, and ties collapse before the shuffle. The
-    band limits come from a quantile sketch, which affects the balance of the work, never a total.
+    ``value`` is a finite double. ``rows`` is read once, and ties collapse before the shuffle.
+    """
+    return with_bands(materialize(rows.groupBy(*by, value).agg(*aggregates(measures))), value)
+
+
+def with_bands(rows: DataFrame, value: str) -> DataFrame:
+    """Add the ``band`` of ``value``, a finite double; higher values never have a lower band.
+
+    The limits come from a quantile sketch, which affects the balance of the work, never a total.
     """
     bands = min(_BANDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BANDS)
-    tallies = materialize(rows.groupBy(*by, value).agg(*aggregates(measures)))
-    limits = tallies.approxQuantile(value, [i / bands for i in range(1, bands)], 0.25 / bands)
+    limits = rows.approxQuantile(value, [i / bands for i in range(1, bands)], 0.25 / bands)
     bucketizer = Bucketizer(splits=bucket_splits(limits), inputCol=value, outputCol="band")
-    return bucketizer.transform(tallies).withColumn("band", F.expr("int(band)"))
+    return bucketizer.transform(rows).withColumn("band", F.expr("int(band)"))
 
 
 def bucket_splits(limits: Sequence[float]) -> list[float]:

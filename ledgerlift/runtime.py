@@ -1,6 +1,5 @@
 """Sessions, shared scratch space and side-by-side Spark actions."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.sources import filesystem
 
+_APPLICATION_FOLDER = f"ledgerlift-{uuid.uuid4().hex}"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,46 +33,56 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else the warehouse."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlift-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/ledgerlift/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder; what is written there lasts until the application ends."""
+    home = f"{shared_root(spark)}/{_APPLICATION_FOLDER}"
+    storage, location = filesystem.resolve(spark, home)
+    if not storage.exists(location):
+        storage.mkdirs(location)
+        storage.deleteOnExit(location)
+    return f"{home}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A ``fresh_folder`` that also ends with the enclosing ``scratch_scope``, if there is one."""
+    folder = fresh_folder(spark, "scratch")
+    if scope := _scope.get():
+        storage, location = filesystem.resolve(spark, folder)
+        scope.callback(storage.delete, location, True)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table in the shared folder, and read it back.
+    """Compute ``df`` once into a table in a ``scratch_folder``, and read it back.
 
     The table outlives lost executors, later passes read only the columns they need, and the
-    planner knows its true size when it picks a join. It is removed when the application ends, or
-    earlier if it is made inside ``scratch_scope``.
+    planner knows its true size when it picks a join.
     """
-    spark = df.sparkSession
-    folder = fresh_folder(spark, "scratch")
+    folder = scratch_folder(df.sparkSession)
     df.write.parquet(folder)
-    storage, just_written = filesystem.resolve(spark, folder)
-    if scope := _scope.get():
-        scope.callback(storage.delete, just_written, True)
-    else:
-        storage.deleteOnExit(just_written)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made in this block on leaving it; for long-running applications."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made in this block on leaving it.
+
+    The block is handed a ``materialize`` for the results that must outlive it.
+    """
+    outside = copy_context()
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        yield lambda df: outside.copy().run(materialize, df)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """File operations through Hadoop, so that they work on any storage Spark can read."""
 
 from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 2**22
+
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
@@ -26,7 +29,9 @@ def require_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
         )
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it must not exist yet."""
+def create(spark: SparkSession, path: str, content: bytes | memoryview = b"") -> None:
+    """Write a file that must not exist yet."""
     storage, location = resolve(spark, path)
-    storage.create(location, False).close()
+    with closing(storage.create(location, False)) as stream:
+        for start in range(0, len(content), _WRITE_BYTES):
+            stream.write(bytes(content[start : start + _WRITE_BYTES]))

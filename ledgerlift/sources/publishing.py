@@ -55,7 +55,7 @@ def publish(
         return spark.read.load(f"{run}/{name}", file_format, tables[name].schema, **options)
 
     stored = concurrently(spark, *(partial(write, name) for name in tables))
-    filesystem.touch(spark, f"{run}/{_COMPLETE}")
+    filesystem.create(spark, f"{run}/{_COMPLETE}")
     logger.info("published %s in %s", ", ".join(tables), run)
     return dict(zip(tables, stored))
 
