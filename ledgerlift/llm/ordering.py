@@ -1,0 +1,50 @@
+"""Row numbers and running totals over a whole table, without a window over all of it.
+
+The table is sorted by range and stored. One total per partition then tells each partition what
+came before it. The results depend only on the order, not on where the partitions were cut.
+"""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlift.functions.literals import array, literal
+from ledgerlift.runtime import materialize
+
+# monotonically_increasing_id keeps a row's place in its partition in the low 33 bits.
+_PLACE_MASK = 2**33 - 1
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Number the rows from 0 in ``order``; also return how many there are."""
+    ranges = _sorted_ranges(rows, order)
+    before, total = _totals_before(ranges, "1")
+    return ranges.withColumn(name, F.expr(f"{before} + _place")).drop("_range", "_place"), total
+
+
+def with_preceding_total(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
+    """Give each row the sum of ``size`` over the rows that come before it in ``order``."""
+    ranges = _sorted_ranges(rows, order)
+    before, _ = _totals_before(ranges, size)
+    within = f"sum({size}) OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    return ranges.withColumn(name, F.expr(f"{before} + {within} - {size}")).drop("_range", "_place")
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(
+        in_order.selectExpr(
+            "*",
+            "spark_partition_id() AS _range",
+            f"monotonically_increasing_id() & {_PLACE_MASK} AS _place",
+        )
+    )
+
+
+def _totals_before(ranges: DataFrame, size: str) -> tuple[str, int]:
+    totals = dict(ranges.groupBy("_range").agg(F.expr(f"sum({size})")).collect())
+    in_order = (totals.get(number, 0) for number in range(max(totals, default=0) + 1))
+    *before, total = accumulate(in_order, initial=0)
+    return f"{array(map(literal, before))}[_range]", total
