@@ -1,6 +1,6 @@
 """Heuristic quality rules: a table of thresholds, compiled into one pass of built-in functions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ STOP_WORDS = """
 
 _SYMBOL = literal("[#*$%&|<>]")
 _BULLET_LINE = literal(r"^\s*+[-*•]\s")
-_ELLIPSIS_LINE = literal(r"(\.\.\.|…)\s*+$")
+_ELLIPSIS = literal(r"(\.\.\.|…)$")
 
 COUNTS = (
     "n_words",
@@ -65,13 +65,14 @@ RATIOS = {
 def apply_quality_rules(
     documents: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,
-    stop_words: Iterable[str] = STOP_WORDS,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``COUNTS`` and ``RATIOS``, ``failed_rules`` and ``kept``.
 
     Lines are split at line feeds and count only if they hold a word. ``n_dup_lines`` are those
     equal to an earlier line, and ``n_repeat_words`` the words covered by a window of three words
-    that occurs twice or more. ``failed_rules`` joins the failed measures with commas.
+    that occurs twice or more. Stop words count as given or capitalized. ``failed_rules`` joins
+    the failed measures with commas.
 
     A null text counts as empty: all its counts and ratios are 0. Every row is judged on its own
     and on its whole text, so null and repeated ids pass through. Other columns are ignored, and
@@ -98,8 +99,9 @@ def _failure(rule: Rule, value: str) -> str:
     return f"IF({outside}, {literal(rule.measure)}, NULL)"
 
 
-def _counts(stop_words: Iterable[str]) -> str:
-    is_stop_word = one_of("lower(word)", sorted({"", *map(str.lower, stop_words)}))
+def _counts(stop_words: Sequence[str]) -> str:
+    is_stop_word = one_of("word", sorted({"", *stop_words, *map(str.capitalize, stop_words)}))
+    line_end = r"right(trim(TRAILING ' \t\r' FROM line), 3)"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -109,7 +111,7 @@ def _counts(stop_words: Iterable[str]) -> str:
         "n_stop_words": f"size(filter(words, word -> {is_stop_word}))",
         "n_lines": "size(lines)",
         "n_bullet_lines": f"size(filter(lines, line -> line RLIKE {_BULLET_LINE}))",
-        "n_ellipsis_lines": f"size(filter(lines, line -> line RLIKE {_ELLIPSIS_LINE}))",
+        "n_ellipsis_lines": f"size(filter(lines, line -> {line_end} RLIKE {_ELLIPSIS}))",
     }
     fields = ", ".join(f"bigint({counts[name]}) AS {name}" for name in COUNTS)
     lines = rf"filter(split(text, '\n'), line -> line RLIKE {WORD})"
@@ -118,15 +120,30 @@ def _counts(stop_words: Iterable[str]) -> str:
 
 
 def _repeated_words() -> str:
-    """Sorting the windows, each tagged with its position, brings equal ones side by side."""
-    window = "concat_ws(' ', words[i], words[i + 1], words[i + 2], string(i))"
-    windows = f"sort_array(transform(sequence(0, size(words) - 3), i -> {window}))"
-    same_as_previous = "startswith(windows[j - 1], substring_index(windows[j], ' ', 3) || ' ')"
-    repeats = f"filter(sequence(1, size(windows) - 1), j -> {same_as_previous})"
-    twins = f"array_distinct(flatten(transform({repeats}, j -> array(j - 1, j))))"
-    starts = f"transform({twins}, j -> int(substring_index(windows[j], ' ', -1)))"
+    """Sorting the windows, each tagged with its position, brings equal ones side by side.
+
+    Sorting them by hash is cheap and leaves few suspects, which are then sorted by their words.
+    """
+    window = "words[i], words[i + 1], words[i + 2]"
+    suspects = _twins(
+        f"transform(sequence(0, size(words) - 3), i -> shiftleft(xxhash64({window}), 31) | i)",
+        same="shiftright(tags[j] ^ tags[j - 1], 31) = 0",
+        position=f"tags[j] & {2**31 - 1}",
+    )
+    starts = _twins(
+        f"transform({suspects}, i -> concat_ws(' ', {window}, string(i)))",
+        same="startswith(tags[j - 1], substring_index(tags[j], ' ', 3) || ' ')",
+        position="substring_index(tags[j], ' ', -1)",
+    )
     covered = f"array_distinct(flatten(transform({starts}, i -> array(i, i + 1, i + 2))))"
-    return f"IF(size(words) < 4, 0, {_let('windows', windows, f'size({covered})')})"
+    return f"IF(size(words) < 3, 0, size({covered}))"
+
+
+def _twins(tags: str, same: str, position: str) -> str:
+    """The ``position`` of each tag that, once sorted, is the ``same`` as a neighbour."""
+    repeats = f"filter(sequence(0, size(tags) - 1), j -> j > 0 AND {same})"
+    both = f"array_distinct(flatten(transform({repeats}, j -> array(j - 1, j))))"
+    return _let("tags", f"sort_array({tags})", f"transform({both}, j -> int({position}))")
 
 
 def _let(name: str, value: str, body: str) -> str:
