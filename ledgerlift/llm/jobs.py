@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.corpus import read_corpus_table, texts_of
+from ledgerlift.llm.corpus import HELD_OUT, read_corpus_table, texts_of, training_labels
+from ledgerlift.llm.jaccard_join import JaccardJoin
 from ledgerlift.llm.mixing import Mix, mix_sources, repeating_weights
 from ledgerlift.llm.packing import Capacity, pack_pieces
+from ledgerlift.llm.quality_classifier import co_train, describe
 from ledgerlift.llm.quality_rules import RATIOS, apply_quality_rules
 from ledgerlift.llm.sharding import assign_shards
 from ledgerlift.llm.token_counts import count_tokens
 from ledgerlift.llm.tokenizing import token_pieces, tokenizer_file
+from ledgerlift.llm.toxicity import fit_toxicity
 from ledgerlift.llm.url_filter import judge_urls
 from ledgerlift.sources.tables import small_table
 
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.7
 SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE = Capacity(tokens=4096)
@@ -49,6 +54,43 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's chance of being good, learning from the labels not ``held_out``."""
+    described = describe(read_corpus_table(spark, data_dir))
+    classifier = co_train(described, training_labels(spark, data_dir, "quality"))
+    return described.withColumn("scores", classifier.scores(F.col("views"))).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "scores.score",
+        f"int(scores.score >= {GOOD_FROM}D) AS predicted",
+        f"scores.score >= {GOOD_FROM}D AS kept",
+        "scores.content_score",
+        "scores.metadata_score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's chance of being toxic, learning from the labels not ``held_out``."""
+    documents = read_corpus_table(spark, data_dir)
+    model = fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    return (
+        documents.select("doc_id", model.margin(F.col("text")).alias("margin"))
+        .withColumn("score", model.score(F.col("margin")))
+        .selectExpr(
+            "doc_id",
+            f"{HELD_OUT} AS held_out",
+            "score",
+            f"int(score >= {TOXIC_FROM}D) AS predicted",
+            "margin",
+        )
+    )
+
+
+def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by four-word shingles that are 85% alike."""
+    return JaccardJoin(width=4, threshold=0.85).components(read_corpus_table(spark, data_dir))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

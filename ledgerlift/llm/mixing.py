@@ -20,14 +20,15 @@ from ledgerlift.functions.literals import literal
 from ledgerlift.llm.batches import offsets_of
 from ledgerlift.llm.corpus import WORD
 from ledgerlift.llm.ordering import with_preceding_total, with_row_numbers
+from ledgerlift.operators.joins import lookup_join
 from ledgerlift.runtime import materialize
 from ledgerlift.schema import SEED
 
 # The plan of a mix has one row per source, and is collected and broadcast.
 MAX_SOURCES = 200_000
 
-type Source = str | None
-type Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+Source = str | None
+Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,19 @@ def mix_sources(
     )
 
 
+def repeat_documents(documents: DataFrame, mix: Mix) -> DataFrame:
+    """Each row, with all its columns, as many times as the mix takes it; texts stay whole.
+
+    The one document per source that the mix cuts short counts if half of it is taken. Rows that
+    share an id are each repeated by their average, and rows with a null id are left out.
+    """
+    times = F.expr("int(round(try_divide(sum(taken), sum(size)))) AS times")
+    counts = materialize(mix.usage.groupBy("doc_id").agg(times).where("times > 0"))
+    keyed = documents.select("doc_id", F.struct("*").alias("row"))
+    repeated = lookup_join(keyed, counts, ["doc_id"], "inner")
+    return repeated.select("row", F.expr("explode(sequence(1, times))")).select("row.*")
+
+
 def repeating_weights(*pattern: float) -> Weights:
     """Weights that deal ``pattern`` out over the sources in order, again and again."""
     return lambda sources: dict(zip(sources, cycle(pattern)))
