@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.literals import literal
 from ledgerlift.llm.batches import offsets_of
 from ledgerlift.llm.corpus import WORD
-from ledgerlift.llm.ordering import with_preceding_total, with_row_numbers
 from ledgerlift.operators.joins import lookup_join
+from ledgerlift.operators.ordering import with_preceding_total, with_row_numbers
 from ledgerlift.runtime import materialize
 from ledgerlift.schema import SEED
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import literal, quoted
-from ledgerlift.llm.ordering import with_row_numbers
+from ledgerlift.operators.ordering import with_row_numbers
 from ledgerlift.schema import SEED
 
 _FEISTEL_PASSES = 8
