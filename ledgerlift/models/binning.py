@@ -1,56 +1,78 @@
 """Features as one byte each, so that a tree node's rows reduce to small histograms.
 
-Both steps take rows with ``features`` (an array), ``target`` and a pseudo-random ``draw``.
+The bin edges come from all rows. Spark tallies each feature in narrow *buckets* of its value range,
+and tallies again, more finely, within any bucket that is too coarse for a bin. Only those tallies
+are shuffled and collected; their number depends on the values' range, not on the number of rows.
+
+Both steps take rows with ``features`` (an array of finite numbers) and ``target``.
 """
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerlift.models.base import as_matrix
+from ledgerlift.operators.reshape import aggregates
 
 BIN_LIMIT = 256
 
-# The edges are placed by looking at about this many rows. All rows are then put into the bins.
-_EDGE_SAMPLE_ROWS = 20_000
+# Each pass cuts a power of two, or a bucket of the pass before, into 2 ** _BUCKET_BITS parts.
+_BUCKET_BITS = 8
+_FRACTION_BITS = 52
 
+# One edge in this many goes where the classes part best; the others make bins of similar size.
+_EDGES_PER_PURITY_CUT = 8
 
-def find_edges(rows: DataFrame, row_count: int) -> np.ndarray:
-    """A row of ``BIN_LIMIT`` upper bin edges per feature; the same for any layout of the rows."""
 
-    def edges_of_feature(sample: pa.Table) -> pa.Table:
-        edges = balanced_edges(sample["value"].to_numpy())
-        return pa.table({"feature_no": sample["feature_no"][:1], "edges": [edges]})
+class Buckets(NamedTuple):
+    """A feature's values in ascending, disjoint ranges, with the rows of each class in them."""
 
-    per_feature = (
-        rows.where(f"pmod(draw, {row_count}L) < {_EDGE_SAMPLE_ROWS}")
-        .selectExpr("posexplode(features) AS (feature_no, value)")
-        .groupBy("feature_no")
-        .applyInArrow(edges_of_feature, "feature_no int, edges array<double>")
-    )
-    return np.array([edges for _, edges in sorted(per_feature.collect())])
+    low: np.ndarray
+    high: np.ndarray
+    repaid: np.ndarray
+    defaults: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> "Buckets":
+        """The buckets that a mask or a list of positions picks."""
+        return Buckets(*(column[chosen] for column in self))
 
-def balanced_edges(values: np.ndarray) -> np.ndarray:
-    """Midpoints between neighbouring values that make bins of similar size, padded with infinity.
 
-    A value weighs at most one bin, however common it is. Most customers were never late, and plain
-    quantiles would spend nearly all bins on that zero and none on the tail that matters.
-    """
-    distinct, counts = np.unique(values, return_counts=True)
-    rows_left, bins_left = len(values), BIN_LIMIT
-    for count in np.sort(counts)[:0:-1]:
-        if count * bins_left <= rows_left:
-            break
-        rows_left, bins_left = rows_left - count, bins_left - 1
-    # In these units a bin holds ``rows_left``, which is what each common value is cut down to.
-    weights = np.minimum(counts * bins_left, rows_left)
-    bins = (weights.cumsum() - weights) // rows_left
-    last_in_bin = np.flatnonzero(np.diff(bins))
+def gini_mass(counts: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
+    """Gini impurity times total weight, for counts with the two classes on the first axis."""
+    repaid, defaults = counts[0] * class_weights[0], counts[1] * class_weights[1]
+    return 2 * repaid * defaults / np.maximum(repaid + defaults, np.finfo(float).tiny)
+
+
+def find_edges(rows: DataFrame, max_bins: int = BIN_LIMIT) -> np.ndarray:
+    """A row of ``BIN_LIMIT`` upper bin edges per feature; the same for any layout of the rows."""
+    if not 2 <= max_bins <= BIN_LIMIT:
+        raise ValueError(f"max_bins must lie between 2 and {BIN_LIMIT}")
+    features = _tally(rows, None)
+    while True:
+        coarse = [_too_coarse(buckets, max_bins) for buckets in features]
+        if not any(map(np.any, coarse)):
+            return np.array([place_edges(buckets, max_bins) for buckets in features])
+        finer = _tally(rows, [buckets.only(opened) for buckets, opened in zip(features, coarse)])
+        features = [
+            _in_order(Buckets(*map(np.append, buckets.only(~opened), parts)))
+            for buckets, opened, parts in zip(features, coarse, finer)
+        ]
+
+
+def place_edges(buckets: Buckets, max_bins: int = BIN_LIMIT) -> np.ndarray:
+    """Midpoints between buckets that make at most ``max_bins`` bins, padded with infinity."""
+    counts = np.stack([buckets.repaid, buckets.defaults])
+    last_in_bin = np.arange(counts.shape[1] - 1)
+    if len(last_in_bin) >= max_bins:
+        purest = _purity_cuts(counts, max_bins // _EDGES_PER_PURITY_CUT)
+        last_in_bin = np.union1d(purest, _balanced_cuts(counts.sum(axis=0), max_bins - len(purest)))
+    below, above = buckets.high[last_in_bin], buckets.low[last_in_bin + 1]
     edges = np.full(BIN_LIMIT, np.inf)
-    edges[: len(last_in_bin)] = distinct[last_in_bin] / 2 + distinct[last_in_bin + 1] / 2
+    edges[: len(last_in_bin)] = np.clip(below / 2 + above / 2, below, np.nextafter(above, -np.inf))
     return edges
 
 
@@ -66,3 +88,102 @@ def to_bins(rows: DataFrame, edges: np.ndarray) -> DataFrame:
             yield batch.set_column(0, "bins", packed.cast(pa.binary()))
 
     return rows.mapInArrow(bin_batches, "bins binary, target int, draw bigint")
+
+
+def _tally(rows: DataFrame, opened: Sequence[Buckets] | None) -> list[Buckets]:
+    """One pass: each feature's buckets, over its whole range or within those ``opened``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
+            for number, values in enumerate(as_matrix(batch["features"]).T + 0.0):
+                inside, bucket = _bucket_numbers(values, opened[number] if opened else None)
+                yield pa.record_batch(
+                    {
+                        "feature_no": np.full(len(inside), number),
+                        "bucket": bucket,
+                        "value": values[inside],
+                        "target": batch["target"].take(inside),
+                    }
+                )
+
+    measures = ("min(value)", "max(value)", "count_if(target = 0)", "count_if(target = 1)")
+    table = (
+        rows.mapInArrow(place, "feature_no bigint, bucket bigint, value double, target int")
+        .groupBy("feature_no", "bucket")
+        .agg(*aggregates(dict(zip(Buckets._fields, measures))))
+        .toArrow()
+    )
+    numbers = table["feature_no"].to_numpy()
+    found = Buckets(*(table[name].to_numpy() for name in Buckets._fields))
+    features = range(len(opened) if opened else numbers.max() + 1)
+    return [_in_order(found.only(numbers == number)) for number in features]
+
+
+def _bucket_numbers(values: np.ndarray, opened: Buckets | None) -> tuple[np.ndarray, np.ndarray]:
+    """Which values take part in the pass, and the bucket of each."""
+    if opened is None:
+        return np.arange(len(values)), values.view(np.int64) >> _FRACTION_BITS - _BUCKET_BITS
+    parent = np.searchsorted(opened.high, values)
+    inside = np.flatnonzero(values >= np.append(opened.low, np.inf)[parent])
+    parent = parent[inside]
+    place = (values[inside] - opened.low[parent]) / (opened.high - opened.low)[parent]
+    return inside, (parent << _BUCKET_BITS + 1) + (place * 2**_BUCKET_BITS).astype(np.int64)
+
+
+def _in_order(buckets: Buckets) -> Buckets:
+    return buckets.only(np.argsort(buckets.low))
+
+
+def _too_coarse(buckets: Buckets, max_bins: int) -> np.ndarray:
+    """The buckets of several values that hold more rows than a bin should."""
+    sizes = buckets.repaid + buckets.defaults
+    rows_left, bins_left = _left_for_rare_values(sizes, max_bins)
+    has_room = (sizes * bins_left > rows_left) | (len(sizes) < max_bins)
+    return (buckets.low < buckets.high) & has_room
+
+
+def _left_for_rare_values(sizes: np.ndarray, bins: int) -> tuple[int, int]:
+    """The rows and the bins that remain when each value that overfills a bin has been given one.
+
+    Most customers were never late, and plain quantiles would spend nearly all bins on that zero
+    and none on the tail that matters.
+    """
+    rows = sizes.sum()
+    for size in np.sort(sizes)[:0:-1]:
+        if size * bins <= rows:
+            break
+        rows, bins = rows - size, bins - 1
+    return rows, bins
+
+
+def _balanced_cuts(sizes: np.ndarray, bins: int) -> np.ndarray:
+    rows_left, bins_left = _left_for_rare_values(sizes, bins)
+    # In these units a bin holds ``rows_left``, which is what each common value is cut down to.
+    weights = np.minimum(sizes * bins_left, rows_left)
+    return np.flatnonzero(np.diff((weights.cumsum() - weights) // rows_left))
+
+
+def _purity_cuts(counts: np.ndarray, cuts: int) -> np.ndarray:
+    """The first ``cuts`` splits of a best-first tree on this one feature.
+
+    They give a pocket of defaults its own bin, even if it is far too small to earn one by size.
+    """
+    running = np.pad(counts.cumsum(axis=1), ((0, 0), (1, 0)))
+    weights = running[::-1, -1].astype(float)
+    offers, chosen = [], []
+
+    def offer(start: int, end: int) -> None:
+        left, whole = np.split(running[:, start + 1 : end + 1] - running[:, [start]], [-1], axis=1)
+        if left.size and whole.all():
+            change = gini_mass(left, weights) + gini_mass(whole - left, weights)
+            change -= gini_mass(whole, weights)
+            heapq.heappush(offers, (change.min(), start, start + 1 + change.argmin(), end))
+
+    offer(0, counts.shape[1])
+    while offers and len(chosen) < cuts:
+        _, start, middle, end = heapq.heappop(offers)
+        chosen.append(middle - 1)
+        offer(start, middle)
+        offer(middle, end)
+    return np.array(chosen, np.int64)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerlift.functions.numeric import percent
 from ledgerlift.models.base import Classifier, score_with_each
 from ledgerlift.models.logistic import LogisticSpec, fit_logistic
-from ledgerlift.models.tree_training import decision_tree, fit_trees, random_forest
+from ledgerlift.models.tree_training import TREE_MODELS, fit_trees
 from ledgerlift.operators.metrics import auc_lift, evaluate
 from ledgerlift.operators.reshape import melt, with_all_groups
 from ledgerlift.operators.splitting import CUSTOMER_ID, IS_TEST, IS_TRAIN
@@ -37,8 +37,6 @@ ABLATION_VARIANTS = {
 
 FIT_KEY = ("model", "feature_set")
 
-_TREE_MODELS = {"DecisionTree": decision_tree, "RandomForest": random_forest}
-
 
 def fit_models(
     table: DataFrame,
@@ -56,7 +54,7 @@ def fit_models(
             if model == "Logistic":
                 logistic_specs[model, name] = LogisticSpec(features)
             else:
-                tree_specs[model, name] = _TREE_MODELS[model](features)
+                tree_specs[model, name] = TREE_MODELS[model](features)
     train = table.where(IS_TRAIN)
     linear, trees = concurrently(
         table.sparkSession,

@@ -1,8 +1,10 @@
 """The Spark job that finds the best split of every open node at one depth of many trees.
 
-Map side: each task counts its rows per open node, candidate feature, bin and class.
-Shuffle: these sparse histograms, never the rows, are partitioned by node.
-Reduce side: each task adds up its nodes' histograms and picks the cut of least Gini impurity.
+Map side: a task counts one block of rows for one *team* of trees, per open node, candidate
+feature, bin and class. Spare cores get further teams, not smaller blocks, so that a node has as
+few partial histograms as possible.
+Shuffle: Spark groups these compressed histograms, never the rows, by their run of nodes.
+Reduce side: each group is added up, and every node's cut of least Gini impurity is picked.
 
 Counts are whole numbers, so the result does not depend on partitioning or on task retries.
 """
@@ -16,16 +18,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
-from ledgerlift.models.binning import BIN_LIMIT
+from ledgerlift.models.binning import BIN_LIMIT, gini_mass
 from ledgerlift.models.trees import descend, pick
 
-_HISTOGRAMS = "node int, rows bigint, cells array<int>, repaid array<int>, defaults array<int>"
+_HISTOGRAM = pa.struct(
+    {
+        "first_node": pa.int64(),
+        "rows": pa.list_(pa.int64()),
+        "cells": pa.int32(),
+        "cell_bytes": pa.int32(),
+        "counts": pa.binary(),
+    }
+)
 _SPLITS = """node bigint, repaid bigint, defaults bigint, is_split boolean, candidate bigint,
              last_left_bin bigint, left_repaid bigint, left_defaults bigint"""
 
-# A reduce task adds up the histogram cells that it has received whenever it holds this many.
-_MERGE_AT_CELLS = 4_000_000
+_NODES_PER_HISTOGRAM = 128
+_CODEC = "zstd"
 
 # Odd 64-bit multipliers of the SplitMix64 generator.
 _GOLDEN_GAMMA, _MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
@@ -71,35 +82,40 @@ class Splits(NamedTuple):
 
 @dataclass(frozen=True)
 class SplitSearch:
-    """Searches ``binned`` rows: ``bins`` (one byte per feature), ``target`` and ``draw``."""
+    """Searches ``binned`` rows: ``bins`` (one byte per feature), ``target`` and ``draw``.
+
+    Each of the ``teams`` has its own copy of the rows, and a partition holds rows of one ``team``.
+    """
 
     binned: DataFrame
     class_weights: np.ndarray
     min_split_rows: int
+    teams: int
     reducers: int
 
     def run(self, frontiers: Sequence[Frontier], depth: int) -> list[Splits]:
         """The splits of every frontier, from one pass over the rows."""
-        class_weights, min_split_rows = self.class_weights, self.min_split_rows
+        class_weights, min_split_rows, teams = self.class_weights, self.min_split_rows, self.teams
         # Inside the job, open nodes are numbered through all the trees.
         first_nodes = np.cumsum([0, *(len(frontier.open_nodes) for frontier in frontiers)])
-        open_nodes = int(first_nodes[-1])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = [_Block.of(batch) for batch in batches]
-            for frontier, first_node in zip(frontiers, first_nodes):
-                yield _histograms(blocks, frontier, depth, first_node)
+            block = [_Rows.of(batch) for batch in batches]
+            for tree in range(block[0].team, len(frontiers), teams) if block else ():
+                yield _pack(*_histograms(block, frontiers[tree], depth), first_nodes[tree])
 
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, counts, node_rows = _add_up(batches, open_nodes)
-            if len(keys):
-                splits = _best_cuts(keys, counts, node_rows >= min_split_rows, class_weights)
-                yield pa.record_batch(splits._asdict())
+        def choose(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            counts, node_rows = _add_up(batches)
+            splits = _best_cuts(counts, node_rows >= min_split_rows, class_weights)
+            yield pa.record_batch(splits._replace(node=splits.node + key[0].as_py())._asdict())
 
         found = (
-            self.binned.mapInArrow(count, _HISTOGRAMS)
-            .repartition(min(self.reducers, open_nodes), "node")
-            .mapInArrow(choose, _SPLITS)
+            self.binned.mapInArrow(count, from_arrow_type(_HISTOGRAM))
+            .repartition(min(self.reducers, len(frontiers)), "first_node")
+            .groupBy("first_node")
+            .applyInArrow(choose, _SPLITS)
         )
         return _per_tree(found.toArrow().sort_by("node"), first_nodes)
 
@@ -112,18 +128,19 @@ def _per_tree(found: pa.Table, first_nodes: np.ndarray) -> list[Splits]:
     ]
 
 
-class _Block(NamedTuple):
+class _Rows(NamedTuple):
     """One Arrow batch of binned rows, which is small enough to stay in the processor's cache."""
 
     bins: np.ndarray
     labels: np.ndarray
     draws: np.ndarray
+    team: int
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_Block":
+    def of(cls, batch: pa.RecordBatch) -> "_Rows":
         bins = np.frombuffer(b"".join(batch["bins"].to_numpy(zero_copy_only=False)), np.uint8)
-        draws = batch["draw"].to_numpy().view(np.uint64)
-        return cls(bins.reshape(len(batch), -1), batch["target"].to_numpy(), draws)
+        draws, team = batch["draw"].to_numpy().view(np.uint64), batch["team"][0].as_py()
+        return cls(bins.reshape(len(batch), -1), batch["target"].to_numpy(), draws, team)
 
 
 def _copies(draws: np.ndarray, bootstrap_no: int | None) -> np.ndarray:
@@ -136,10 +153,8 @@ def _copies(draws: np.ndarray, bootstrap_no: int | None) -> np.ndarray:
     return pick(_POISSON_COUNTS, (mixed >> 48).view(np.int64))
 
 
-def _histograms(
-    blocks: Sequence[_Block], frontier: Frontier, depth: int, first_node: int
-) -> pa.RecordBatch:
-    """A row per open node with its filled cells; a cell is ``candidate * BIN_LIMIT + bin``."""
+def _histograms(block: Sequence[_Rows], frontier: Frontier, depth: int) -> tuple[np.ndarray, ...]:
+    """Counts per class, open node and ``candidate * BIN_LIMIT + bin``; distinct rows per node."""
     nodes, width = frontier.candidates.shape
     node_cells = width * BIN_LIMIT
     slot_of_node = np.full(2 ** (depth + 1), -1)
@@ -147,9 +162,8 @@ def _histograms(
     feature = frontier.feature.astype(np.intp)
     candidates = np.ascontiguousarray(frontier.candidates.T, np.intp)
     node_rows = np.zeros(nodes, np.int64)
-    # Laid out by class, open node, candidate and bin.
     counts = np.zeros(2 * nodes * node_cells, np.int32)
-    for bins, labels, draws in blocks:
+    for bins, labels, draws, _ in block:
         copies = _copies(draws, frontier.bootstrap_no)
         rows = np.flatnonzero(copies > 0)
         slots = pick(slot_of_node, descend(bins, rows, feature, frontier.last_left_bin, depth))
@@ -161,43 +175,28 @@ def _histograms(
         for candidate, feature_of_slot in enumerate(candidates):
             cells = first_cell + pick(bins, row_starts + pick(feature_of_slot, slots))
             np.add.at(counts[candidate * BIN_LIMIT :], cells, copies)
+    return counts.reshape(2, nodes, node_cells), node_rows
 
-    repaid, defaults = counts.reshape(2, -1)
-    filled = np.flatnonzero((repaid | defaults) > 0)
-    offsets = np.searchsorted(filled, np.arange(nodes + 1) * node_cells).astype(np.int32)
-    return pa.record_batch(
-        {
-            "node": np.arange(first_node, first_node + nodes, dtype=np.int32),
-            "rows": node_rows,
-            "cells": pa.ListArray.from_arrays(offsets, (filled % node_cells).astype(np.int32)),
-            "repaid": pa.ListArray.from_arrays(offsets, repaid.take(filled)),
-            "defaults": pa.ListArray.from_arrays(offsets, defaults.take(filled)),
-        }
-    )
 
-
-def _add_up(batches: Iterator[pa.RecordBatch], open_nodes: int) -> tuple[np.ndarray, ...]:
-    """Sorted keys ``node << 32 | cell``, their counts per class, and each node's distinct rows."""
-    node_rows = np.zeros(open_nodes, np.int64)
-    keys, counts, unmerged = [np.empty(0, np.int64)], [np.empty((2, 0), np.int64)], 0
-    for batch in batches:
-        nodes = batch["node"].to_numpy().astype(np.int64)
-        np.add.at(node_rows, nodes, batch["rows"].to_numpy())
-        cells, *by_class = (batch[n].flatten().to_numpy() for n in ("cells", "repaid", "defaults"))
-        keys.append(np.repeat(nodes << 32, batch["cells"].value_lengths().to_numpy()) | cells)
-        counts.append(np.stack(by_class))
-        unmerged += len(cells)
-        if unmerged >= _MERGE_AT_CELLS:
-            merged_keys, merged_counts = _merge(keys, counts)
-            keys, counts, unmerged = [merged_keys], [merged_counts], 0
-    return *_merge(keys, counts), node_rows
+def _pack(counts: np.ndarray, node_rows: np.ndarray, first_node: int) -> pa.RecordBatch:
+    """A row per run of nodes, with its counts in the narrowest type that holds them, compressed."""
+    packed = []
+    for start in range(0, len(node_rows), _NODES_PER_HISTOGRAM):
+        run = slice(start, start + _NODES_PER_HISTOGRAM)
+        own = counts[:, run].astype(np.min_scalar_type(counts[:, run].max()))
+        compressed = pa.compress(own, _CODEC, asbytes=True)
+        packed.append((first_node + start, node_rows[run], own.size, own.itemsize, compressed))
+    return pa.RecordBatch.from_struct_array(pa.array(packed, _HISTOGRAM))
 
 
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    all_keys = np.concatenate(keys)
-    order = np.argsort(all_keys, kind="stable")
-    starts, _ = _runs(all_keys[order])
-    return all_keys[order[starts]], np.add.reduceat(np.hstack(counts)[:, order], starts, axis=1)
+def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of what the blocks sent for one run of nodes."""
+    counts = node_rows = np.int64(0)
+    for batch in batches:
+        for _, rows, cells, cell_bytes, packed in zip(*batch.to_pydict().values()):
+            unpacked = pa.decompress(packed, cells * cell_bytes, _CODEC)
+            counts, node_rows = counts + np.frombuffer(unpacked, f"u{cell_bytes}"), node_rows + rows
+    return counts.reshape(2, len(node_rows), -1), node_rows
 
 
 def _runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,16 +205,11 @@ def _runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(sorted_keys))
 
 
-def gini_mass(counts: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
-    """Gini impurity times total weight, for counts with the two classes on the first axis."""
-    repaid, defaults = counts[0] * class_weights[0], counts[1] * class_weights[1]
-    return 2 * repaid * defaults / np.maximum(repaid + defaults, np.finfo(float).tiny)
-
-
-def _best_cuts(
-    keys: np.ndarray, counts: np.ndarray, is_large: np.ndarray, class_weights: np.ndarray
-) -> Splits:
+def _best_cuts(histograms: np.ndarray, is_large: np.ndarray, class_weights: np.ndarray) -> Splits:
     """Try a cut after every filled bin. Ties go to the earlier of a node's shuffled candidates."""
+    keys = np.flatnonzero((histograms[0] | histograms[1]) > 0)
+    counts = histograms.reshape(2, -1).take(keys, axis=1)
+
     # Per node and candidate: the counts left of each cut. No rows lie right of the last one.
     starts, lengths = _runs(keys // BIN_LIMIT)
     running = counts.cumsum(axis=1)
@@ -225,7 +219,7 @@ def _best_cuts(
     impurity[starts + lengths - 1] = np.inf
 
     # Per node: the first of its cuts that leaves the least impurity.
-    nodes, cells = keys >> 32, keys & 0xFFFFFFFF
+    nodes, cells = np.divmod(keys, histograms.shape[2])
     starts, lengths = _runs(nodes)
     least = np.flatnonzero(impurity == np.repeat(np.minimum.reduceat(impurity, starts), lengths))
     best = least[np.searchsorted(least, starts)]

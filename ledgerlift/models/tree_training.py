@@ -16,11 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlift.functions.records import LABELLED, row_draw
 from ledgerlift.models.base import feature_array, require_both_classes
-from ledgerlift.models.binning import BIN_LIMIT, find_edges, to_bins
-from ledgerlift.models.split_search import Frontier, Splits, SplitSearch, gini_mass
+from ledgerlift.models.binning import BIN_LIMIT, find_edges, gini_mass, to_bins
+from ledgerlift.models.split_search import Frontier, Splits, SplitSearch
 from ledgerlift.models.trees import TreeEnsemble
 from ledgerlift.operators.splitting import CUSTOMER_ID, count_classes
 from ledgerlift.schema import SEED
@@ -28,8 +29,8 @@ from ledgerlift.schema import SEED
 # Nodes are held in arrays indexed by node id, which double in size with every level.
 DEPTH_LIMIT = 16
 
-# A task holds its binned rows in memory; a very short one would cost more than it contributes.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 2_000_000
+# A task holds its block of binned rows in memory. A small block's histograms would outweigh it.
+_MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS = 100_000, 4_000_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,9 @@ def random_forest(features: Sequence[str], trees: int = 100) -> TreeSpec:
     return TreeSpec(features, trees, math.isqrt(len(features)), bootstrap=True)
 
 
+TREE_MODELS = {"DecisionTree": decision_tree, "RandomForest": random_forest}
+
+
 def fit_trees(
     rows: DataFrame,
     specs: Mapping[Hashable, TreeSpec],
@@ -59,11 +63,13 @@ def fit_trees(
     max_depth: int = 10,
     min_split_rows: int = 100,
     seed: int = SEED,
+    max_bins: int = BIN_LIMIT,
 ) -> dict[Hashable, TreeEnsemble]:
     """Fit all ``specs`` on the rows with target 0 or 1, which ``row_id`` tells apart.
 
-    No pure node is split, nor one with fewer than ``min_split_rows`` distinct rows. An ensemble
-    depends on the rows and the seed alone: not on their layout, nor on the other specs.
+    No pure node is split, nor one with fewer than ``min_split_rows`` distinct rows. Thresholds
+    are chosen among the edges of ``max_bins`` bins per feature, which are placed on all rows. An
+    ensemble depends on the rows and the seed alone: not on their layout, nor on the other specs.
     """
     if not 1 <= max_depth <= DEPTH_LIMIT:
         raise ValueError(f"max_depth must lie between 1 and {DEPTH_LIMIT}")
@@ -77,19 +83,24 @@ def fit_trees(
         "int(target) AS target",
         f"{row_draw(row_id, seed, 'trees')} AS draw",
     )
-    edges = find_edges(inputs, sum(class_rows))
+    edges = find_edges(inputs, max_bins)
     ensembles = {
         key: [_GrowingTree(spec, n + 1, columns, max_depth, seed) for n in range(spec.trees)]
         for key, spec in specs.items()
     }
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(sum(class_rows) / _MIN_TASK_ROWS))
-    tasks = max(busy_cores, math.ceil(sum(class_rows) / _MAX_TASK_ROWS))
-    binned = to_bins(inputs, edges).repartition(tasks, "draw").persist()
+    growing = [tree for trees in ensembles.values() for tree in trees]
+    cores, row_count = rows.sparkSession.sparkContext.defaultParallelism, sum(class_rows)
+    blocks = max(min(cores, row_count // _MIN_BLOCK_ROWS), math.ceil(row_count / _MAX_BLOCK_ROWS))
+    teams = min(max(cores // blocks, 1), len(growing))
+    binned = (
+        to_bins(inputs, edges)
+        .selectExpr("*", f"explode(sequence(0, {teams - 1})) AS team")
+        .repartitionById(blocks * teams, F.expr(f"int(pmod(draw, {blocks}) * {teams} + team)"))
+        .persist()
+    )
     try:
-        search = SplitSearch(binned, weights, min_split_rows, reducers=busy_cores)
-        _grow([tree for trees in ensembles.values() for tree in trees], search, max_depth)
+        _grow(growing, SplitSearch(binned, weights, min_split_rows, teams, cores), max_depth)
     finally:
         binned.unpersist()
 

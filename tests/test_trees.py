@@ -7,13 +7,13 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from ledgerlift.models import split_search
-from ledgerlift.models.binning import balanced_edges
+from ledgerlift.models import split_search, tree_training
+from ledgerlift.models.binning import Buckets, find_edges, place_edges
 from ledgerlift.models.tree_training import decision_tree, fit_trees, random_forest
 from ledgerlift.models.trees import TreeEnsemble
 from ledgerlift.operators.splitting import with_class_weights
 from ledgerlift.plans import training
-from ledgerlift.plans.stages import prepared_table
+from ledgerlift.plans.stages import assigned_table, prepared_table
 from ledgerlift.schema import BASELINE_FEATURES, ENHANCED_FEATURES, FEATURE_SETS
 from tests import brute_force
 
@@ -156,6 +156,49 @@ def test_a_tree_equals_that_of_spark_ml_where_their_rules_coincide(spark):
     np.testing.assert_allclose(*zip(*scores))
 
 
+def balanced_edges(values):
+    distinct, counts = np.unique(values, return_counts=True)
+    return place_edges(Buckets(distinct, distinct, counts, 0 * counts))
+
+
+def test_thirty_late_payers_among_a_million_are_cut_off(spark, tmp_path):
+    baseline = dict.fromkeys(BASELINE_FEATURES, "1")
+    applications = rows_of(spark, 1_000_000, "id < 30 OR id % 11 = 0", **baseline)
+    applications.write.parquet(f"{tmp_path}/applications.parquet")
+    spark.range(30).selectExpr(
+        "id sk_id_prev", "id sk_id_curr", "-1L months_balance", "900L sk_dpd", "0L sk_dpd_def"
+    ).write.parquet(f"{tmp_path}/pos_ledger.parquet")
+    nodes = training.decision_tree_nodes(spark, str(tmp_path))
+    assert (30, 30) in nodes.select("row_count", "default_count").collect()
+
+
+def test_a_pocket_far_smaller_than_a_bin_is_cut_off_a_continuous_feature(spark):
+    rows = rows_of(spark, 100_000, "id < 20 OR id % 11 = 0", x="IF(id < 20, 900, id / 1000)")
+    tree = fit_one(rows, decision_tree(["x"]), max_depth=1)
+    assert tree.nodes["row_count"].to_pylist() == [100_000, 99_980, 20]
+
+
+def test_edges_resolve_values_that_are_crowded_or_barely_differ(spark):
+    features = "array(1e15 + id, IF(id % 2 = 0, 1, 1.0000000000000002D), IF(id < 9, -0D, 0D))"
+    rows = spark.range(6400).selectExpr(f"{features} AS features", "0 AS target")
+    crowded, neighbours, zeros = find_edges(rows, max_bins=64)
+    sizes = np.bincount(np.searchsorted(crowded, 1e15 + np.arange(6400)))
+    assert len(sizes) == 64 and sizes.max() <= 125
+    assert neighbours[:2].tolist() == [1, np.inf] and zeros[0] == np.inf
+
+
+def test_a_large_forest_agrees_with_an_exact_one_in_scores_and_importances(spark, large_dir):
+    table = assigned_table(spark, large_dir)
+    forest = fit_one(table.where("split = 'train'"), random_forest(ENHANCED_FEATURES))
+    frame = table.withColumn("score", forest.score()).toArrow().to_pandas()
+    values, labels, held_out = exact_inputs(frame, ENHANCED_FEATURES)
+    scores, importances = brute_force.greedy_forest(values, labels, held_out)
+    assert len(labels) > 30_000
+    assert np.corrcoef(frame.score[frame.split == "test"], scores)[0, 1] > 0.95
+    found = [row.importance for row in forest.importances(spark).collect()]
+    np.testing.assert_allclose(found, importances, atol=0.025)
+
+
 def test_a_common_value_leaves_the_bins_to_the_rare_ones():
     few = balanced_edges(np.concatenate([np.zeros(20_000), [1, 2, 900]]))
     assert few[:4].tolist() == [0.5, 1.5, 451, np.inf]
@@ -189,7 +232,8 @@ def test_a_forest_ignores_row_layout_and_other_specs_and_survives_storage(spark,
     rows = rows_of(spark, 9000, "hash(id) % 9 > id % 11", a="id % 11", b="hash(id, 1)", c="id")
     spec = random_forest(["a", "b"], trees=5)
     alone = fit_one(rows.coalesce(1), spec, max_depth=3)
-    monkeypatch.setattr(split_search, "_MERGE_AT_CELLS", 1)
+    monkeypatch.setattr(split_search, "_NODES_PER_HISTOGRAM", 3)
+    monkeypatch.setattr(tree_training, "_MAX_BLOCK_ROWS", 3000)
     specs = {"other": decision_tree(["c", "b"]), "forest": spec}
     together = fit_trees(rows.repartition(5, "b"), specs, max_depth=3)["forest"]
     assert alone.nodes.equals(together.nodes)
