@@ -1,6 +1,7 @@
 """Repair of gaps, infinities and the not-employed marker in application data."""
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import double, quoted
 from ledgerlift.functions.numeric import finite, nan_to_null
-from ledgerlift.operators.order_statistics import exact_medians
+from ledgerlift.operators.order_statistics import (
+    RankedColumns,
+    approximate_medians,
+    middle_ranks,
+    midpoint,
+)
 from ledgerlift.schema import BASELINE_FEATURES, ENHANCED_FEATURES, NOT_EMPLOYED
 
-MedianMethod = Callable[[DataFrame, Mapping[str, str]], dict[str, float | None]]
+_FINITE_FEATURES = {name: finite(name) for name in BASELINE_FEATURES}
 
 
 def float_columns(df: DataFrame) -> list[str]:
@@ -37,11 +43,39 @@ class Cleaner:
     employed_median: float | None
 
     @classmethod
-    def fit(cls, applications: DataFrame, method: MedianMethod = exact_medians) -> "Cleaner":
-        """Learn the medians with ``exact_medians`` or ``approximate_medians``."""
-        medians = method(applications, {name: finite(name) for name in BASELINE_FEATURES})
-        second = method(applications, {"days_employed": _days_really_employed(medians)})
-        return cls(medians, second["days_employed"])
+    def fit(cls, applications: DataFrame) -> "Cleaner":
+        """Learn the exact medians, the second one in the same passes as the others.
+
+        The second median is that of the real durations together with g copies of the first. Their
+        k-th value is the first median, clamped between the real ones of ranks k - g and k.
+        """
+        days = finite("days_employed")
+        extra = {"real": f"nullif({days}, {NOT_EMPLOYED})", "gaps": f"IF({days} IS NULL, 0D, NULL)"}
+        ranked = RankedColumns(applications, _FINITE_FEATURES | extra)
+        real, gaps = ranked.count("real"), ranked.count("gaps")
+        middles = {name: middle_ranks(ranked.count(name)) for name in (*BASELINE_FEATURES, "real")}
+        filled_middle = middle_ranks(real + gaps)
+        values = ranked.values_at(
+            [(name, rank) for name, ranks in middles.items() for rank in ranks]
+            + [("real", rank) for k in filled_middle for rank in (k - gaps, k) if 1 <= rank <= real]
+        )
+        medians = {name: midpoint([values[name, k] for k in middles[name]]) for name in middles}
+        first, second = medians["days_employed"], medians.pop("real")
+
+        def filled_value(k: int) -> float:
+            floor = values.get(("real", k - gaps), -math.inf)
+            return min(max(first, floor), values.get(("real", k), math.inf))
+
+        if first not in (None, NOT_EMPLOYED):
+            second = midpoint([filled_value(k) for k in filled_middle])
+        return cls(medians, second)
+
+    @classmethod
+    def fit_approximately(cls, applications: DataFrame) -> "Cleaner":
+        """Learn ``approximate_medians`` instead."""
+        medians = approximate_medians(applications, _FINITE_FEATURES)
+        second = approximate_medians(applications, {"days": _days_really_employed(medians)})
+        return cls(medians, second["days"])
 
     def apply(self, applications: DataFrame) -> DataFrame:
         """Fill the baseline features in place; in columns that no model uses, infinity is null."""

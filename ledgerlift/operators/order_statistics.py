@@ -110,17 +110,22 @@ def _holder(buckets: Iterable[_Bucket], rank: int) -> _Bucket:
 def exact_medians(df: DataFrame, columns: Mapping[str, str]) -> dict[str, float | None]:
     """The median of each double expression: the mean of the middle two, or None without values."""
     ranked = RankedColumns(df, columns)
-    middles = {
-        name: [(name, (count + 1) // 2), (name, count // 2 + 1)]
-        for name in columns
-        if (count := ranked.count(name))
-    }
-    values = ranked.values_at(key for pair in middles.values() for key in pair)
-    medians = dict.fromkeys(columns)
-    for name, (lower, upper) in middles.items():
-        low, high = values[lower], values[upper]
-        medians[name] = low if low == high else low / 2 + high / 2
-    return medians
+    middles = {name: middle_ranks(ranked.count(name)) for name in columns}
+    values = ranked.values_at((name, rank) for name in columns for rank in middles[name])
+    return {name: midpoint([values[name, rank] for rank in middles[name]]) for name in columns}
+
+
+def middle_ranks(count: int) -> list[int]:
+    """The two ranks that the median of so many values lies between; none without values."""
+    return [(count + 1) // 2, count // 2 + 1] if count else []
+
+
+def midpoint(middle_values: Sequence[float]) -> float | None:
+    """The median, given the values at the ``middle_ranks``."""
+    if not middle_values:
+        return None
+    low, high = middle_values
+    return low if low == high else low / 2 + high / 2
 
 
 def approximate_medians(df: DataFrame, columns: Mapping[str, str]) -> dict[str, float | None]:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlift.functions.records import LABELLED
 from ledgerlift.operators import ledger_features
 from ledgerlift.operators.cleaning import Cleaner, nan_as_null
-from ledgerlift.operators.order_statistics import approximate_medians
 from ledgerlift.operators.preparation import build_modelling_table, feature_vectors
 from ledgerlift.operators.propensity import score_applicants
 from ledgerlift.operators.scaling import Standardizer
@@ -69,7 +68,7 @@ def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the baseline features with sketched medians, which take fewer passes."""
     applications = read_table(spark, data_dir, "applications").select(*APPLICATION_COLUMNS)
-    return Cleaner.fit(applications, approximate_medians).apply(applications)
+    return Cleaner.fit_approximately(applications).apply(applications)
 
 
 def modelling_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -80,6 +80,8 @@ def test_backfilled_features_see_only_strictly_earlier_months(ledger):
         ),
         ("days_employed", [-5, NOT_EMPLOYED, NOT_EMPLOYED, None], [-5, -5, -5, -5]),
         ("days_employed", [NOT_EMPLOYED, None], [None, None]),
+        ("days_employed", [-9, -1, NOT_EMPLOYED, None, None, None], [-9, -1, -1, -1, -1, -1]),
+        ("days_employed", [-1, NOT_EMPLOYED, None], [-1, 91310, 182621]),
         ("amt_credit", [nan, None], [None, None]),
         ("value", [1, inf, -inf, nan], [1, None, None, None]),
     ],
