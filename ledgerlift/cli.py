@@ -20,7 +20,7 @@ from ledgerlift.plans import (
     updates,
 )
 from ledgerlift.runtime import materialize, session_builder
-from ledgerlift.sources.csv_files import scan_applications, scan_pos_ledger
+from ledgerlift.sources.csv_exports import scan_applications, scan_pos_ledger
 from ledgerlift.sources.portfolio import Portfolio
 from ledgerlift.sources.publishing import job_folder, publish, published_tables, read_published
 from ledgerlift.streaming import jobs as streams
@@ -74,9 +74,10 @@ def _list(_: argparse.Namespace) -> None:
 
 def _study(args: argparse.Namespace) -> None:
     spark = session_builder().getOrCreate()
-    if args.strict:
-        scans = scan_applications(spark, args.applications), scan_pos_ledger(spark, args.ledger)
-        lift = study.run_study(*map(materialize, scans), args.output, args.format)
+    if args.strict or args.multiline:
+        applications = materialize(scan_applications(spark, args.applications, args.multiline))
+        ledger = materialize(scan_pos_ledger(spark, args.ledger, args.multiline))
+        lift = study.run_study(applications, ledger, args.output, args.format)
     else:
         portfolio = Portfolio.from_files(spark, args.applications, args.ledger)
         lift = study.study_portfolio(portfolio, args.output, args.format)
@@ -118,7 +119,10 @@ def _parser() -> argparse.ArgumentParser:
         "--strict",
         action="store_true",
         help="for clean exports with one application per customer: fail on corrupt text instead "
-        "of setting it aside, and profile all columns",
+        "of setting it aside",
+    )
+    whole.add_argument(
+        "--multiline", action="store_true", help="as --strict, but quoted text may span lines"
     )
 
     one = commands.add_parser("run", help="run one job")

@@ -14,6 +14,7 @@ INFINITIES = ("inf", "-inf")
 _QUOTED_COMMA = literal(r'^[^"]*+(?:"[^",]*+"[^"]*+)*+"')
 _FIELD_AND_COMMA = literal(r'((?:"(?:[^"]++|"")*+")?[^,]*+),')
 _QUOTED_FIELD = literal(r'^"([^"]*+)"([^"]*+)\z')
+_QUOTED_TEXT = literal(r'^"((?:[^"]++|"")*+)"')
 _DECIMAL_NUMBER = literal(r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z")
 _PLAIN_WHOLE_NUMBER = literal(r"^[+-]?\d++(?:\.0*+)?\z")
 
@@ -32,8 +33,14 @@ def has_open_quote(line: str) -> str:
 
 def bare_text(field: str) -> str:
     """The field without its enclosing quotes and outer spaces."""
-    unquoted = f"regexp_replace({field}, {_QUOTED_FIELD}, '$1$2')"
-    return f"""trim(IF(startswith({field}, '"'), {unquoted}, {field}))"""
+    inner = f"regexp_replace({field}, {_QUOTED_FIELD}, '$1$2')"
+    return f"""trim(IF(startswith({field}, '"'), {inner}, {field}))"""
+
+
+def unquoted(field: str) -> str:
+    """The text that the field stands for: its enclosing quotes go, and doubled ones are halved."""
+    inner = f"""replace(regexp_replace({field}, {_QUOTED_TEXT}, '$1'), '""', '"')"""
+    return f"""IF(startswith({field}, '"'), {inner}, {field})"""
 
 
 def is_missing(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:

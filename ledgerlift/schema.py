@@ -56,7 +56,15 @@ LEDGER_COLUMNS = {
     "sk_dpd_def": "bigint",
 }
 
-# A whole ledger record, and the message that restates one.
+# A whole application, a whole ledger record, and the message that restates one.
+APPLICATION_RECORD = {
+    **APPLICATION_COLUMNS,
+    "branch_id": "bigint",
+    "contract_type": "string",
+    "income_type": "string",
+    **dict.fromkeys(BUREAU_SCORES, "double"),
+    "officer_note": "string",
+}
 LEDGER_RECORD = {
     "sk_id_prev": "bigint",
     "sk_id_curr": "bigint",

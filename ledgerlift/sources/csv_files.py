@@ -1,20 +1,16 @@
-"""CSV files on storage: as numbered lines for the tolerant loader, or as one strict table."""
-
-from collections.abc import Mapping
+"""The lines and records of CSV files on storage, numbered without giving any file to one task."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions import csv_fields
-from ledgerlift.functions.literals import literal, quoted
+from ledgerlift.functions.csv_fields import has_open_quote
+from ledgerlift.operators.running_totals import over
 from ledgerlift.runtime import materialize
-from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS, require_columns
-from ledgerlift.sources.filesystem import require_inputs
 
-# How the tools that export tables spell "no value" and the infinities.
-_EXPORTED_NANS = ("-nan", "-NaN", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
-EXPORTED_MISSING = csv_fields.MISSING_MARKERS + _EXPORTED_NANS
-EXPORTED_INFINITIES = (*csv_fields.INFINITIES, "Inf", "-Inf", "Infinity", "-Infinity")
+# Two stray quotes could make one record of most of a file; beyond this size that is an error.
+MAX_RECORD_BYTES = 256 * 2**20
+
+_SPLIT = ("file_id", "split_start")
 
 # Room for the paths and offsets of about a million splits. Beyond it, lines are shuffled by split.
 _MAX_BROADCAST_BYTES = 128 * 2**20
@@ -40,52 +36,71 @@ def number_lines(lines: DataFrame) -> DataFrame:
     A task reads a split in order, so a line's place is its place in the split plus the lengths
     of the file's earlier splits. ``file_id`` is the file's path.
     """
-    in_order = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    offsets = materialize(
-        in_order.groupBy("file_id", "split_start")
-        .agg(F.expr("count(*) AS lines"), F.expr("max(serial) AS last_serial"))
-        .selectExpr(
-            "file_id",
-            "split_start",
-            "sum(lines) OVER (PARTITION BY file_id ORDER BY split_start) - last_serial AS shift",
-        )
-    )
-    (size,) = offsets.selectExpr("coalesce(sum(octet_length(file_id) + 16), 0)").first()
-    lookup = F.broadcast(offsets) if size <= _MAX_BROADCAST_BYTES else offsets
-    return in_order.join(lookup, ["file_id", "split_start"], "left").selectExpr(
-        "file_id", "serial + shift AS line_no", "raw_line"
-    )
-
-
-def scan_applications(spark: SparkSession, path: str) -> DataFrame:
-    """Application CSV files that share one header, with all their columns; see ``scan_csv``."""
-    return scan_csv(spark, path, APPLICATION_COLUMNS, "applications")
+    placed = _with_split_totals(*_store_in_order(lines))
+    return placed.selectExpr("file_id", "serial + shift AS line_no", "raw_line")
 
 
-def scan_pos_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger CSV files that share one header, with all their columns; see ``scan_csv``."""
-    return scan_csv(spark, path, LEDGER_COLUMNS, "pos_ledger")
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_numbered_lines``, but a line break inside quotes stays in its ``raw_line``.
 
-
-def scan_csv(spark: SparkSession, path: str, columns: Mapping[str, str], table: str) -> DataFrame:
-    """Read a trusted export in one lazy pass. Corrupt text is not set aside: it fails the job.
-
-    ``columns`` (name to type) are found by name, in any order. Other columns pass through as
-    text. Missing markers become null everywhere.
+    A line with an odd number of quotes opens or closes such a record, so counting these lines from
+    the start of the file tells each line which record it is in. Files are still read in splits. A
+    quote that is never closed is an error.
     """
-    require_inputs(spark, {table: path})
-    raw = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    raw = require_columns(raw, columns, table)
-    return raw.selectExpr(*(_strict_value(name, columns.get(name)) for name in raw.columns))
-
-
-def _strict_value(name: str, data_type: str | None) -> str:
-    column = quoted(name)
-    text = f"trim({column})"
-    value = column
-    if data_type:
-        number = csv_fields.parse_number(text, data_type, EXPORTED_INFINITIES)
-        complaint = literal(f"{name} is not a valid {data_type}: ")
-        value = f"coalesce({number}, raise_error(concat({complaint}, {text})))"
-    is_missing = csv_fields.is_missing(text, EXPORTED_MISSING)
-    return f"CASE WHEN NOT {is_missing} THEN {value} END AS {column}"
+    text = with_file_position(spark.read.text(path, lineSep="\n"))
+    in_order, splits = _store_in_order(text, f"int({has_open_quote('raw_line')})")
+    per_file = splits.groupBy("file_id").agg(F.expr("sum(turns) AS turns"))
+    summary = per_file.selectExpr("min(IF(turns % 2 = 1, file_id, NULL))", "sum(turns)")
+    unclosed, turns = summary.first()
+    if unclosed:
+        raise ValueError(f"a quote is never closed in {unclosed}")
+    lines = _with_split_totals(in_order, splits).withColumn("line_no", F.expr("serial + shift"))
+    records = _join_continued_lines(lines) if turns else lines
+    # Lines are cut at line feeds only, so that a carriage return inside quotes survives.
+    text = r"trim(TRAILING '\r' FROM raw_line)"
+    return records.selectExpr("file_id", "line_no", f"{text} AS raw_line")
+
+
+def _store_in_order(lines: DataFrame, turn: str = "0") -> tuple[DataFrame, DataFrame]:
+    """The lines with a ``serial`` number and their ``turn``, and what comes before each split.
+
+    The lines are stored because a second scan could cut the files into other splits.
+    """
+    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS serial", f"{turn} AS turn")
+    in_order = materialize(numbered)
+    so_far = over(["file_id"], "split_start")
+    splits = (
+        in_order.groupBy(*_SPLIT)
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("max(serial) AS last_serial"),
+            F.expr("sum(turn) AS turns"),
+        )
+        .selectExpr(
+            *_SPLIT,
+            "turns",
+            f"sum(lines) {so_far} - last_serial AS shift",
+            f"sum(turns) {so_far} - turns AS turns_before",
+        )
+    )
+    return in_order, materialize(splits)
+
+
+def _with_split_totals(in_order: DataFrame, splits: DataFrame) -> DataFrame:
+    (size,) = splits.selectExpr("coalesce(sum(octet_length(file_id) + 32), 0)").first()
+    lookup = F.broadcast(splits) if size <= _MAX_BROADCAST_BYTES else splits
+    return in_order.join(lookup, list(_SPLIT), "left")
+
+
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    counted = lines.selectExpr("*", f"turns_before + sum(turn) {over(_SPLIT, 'serial')} AS seen")
+    record = "IF(turn = 1 OR seen % 2 = 1, (seen + 1) DIV 2, NULL) AS record"
+    lines = materialize(counted.selectExpr("file_id", "line_no", "raw_line", record))
+    continued = lines.where("record IS NOT NULL").groupBy("file_id", "record")
+    first_line = F.expr("min(line_no) AS line_no")
+    sizes = continued.agg(first_line, F.expr("sum(octet_length(raw_line) + 1) AS size"))
+    if huge := sizes.where(f"size > {MAX_RECORD_BYTES}").first():
+        raise ValueError(f"the quote in line {huge.line_no} of {huge.file_id} stays open too long")
+    text = r"array_join(sort_array(collect_list(struct(line_no, raw_line))).raw_line, '\n')"
+    joined = continued.agg(first_line, F.expr(f"{text} AS raw_line"))
+    return lines.where("record IS NULL").unionByName(joined)

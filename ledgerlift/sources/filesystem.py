@@ -20,6 +20,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """A stamp that changes when the file, or the set of files in the folder, is written again."""
+    storage, location = resolve(spark, path)
+    summary, status = storage.getContentSummary(location), storage.getFileStatus(location)
+    return f"{status.getModificationTime()}-{summary.getFileCount()}-{summary.getLength()}"
+
+
 def require_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
     """Stop before any work is done unless all the named inputs exist."""
     absent = [f"{name} ({path})" for name, path in paths.items() if not glob(spark, path)]

@@ -12,7 +12,7 @@ from ledgerlift.functions.literals import array, literal
 from ledgerlift.functions.numeric import nan_to_null
 from ledgerlift.runtime import concurrently
 from ledgerlift.sources import filesystem
-from ledgerlift.sources.csv_files import scan_applications, scan_pos_ledger
+from ledgerlift.sources.csv_exports import scan_applications, scan_pos_ledger
 
 _LINE_COLUMNS = {"file_id": "bigint", "line_no": "bigint", "raw_line": "string"}
 
@@ -51,6 +51,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A stamp by which to tell whether something stored was made from the table as it is now."""
+    return filesystem.version(spark, _find(spark, data_dir, name))
+
+
 def file_stream(spark: SparkSession, **pace: str) -> DataStreamReader:
     """A reader of arriving files; ``pace`` is ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
 
