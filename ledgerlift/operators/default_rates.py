@@ -14,25 +14,28 @@ from ledgerlift.operators.metrics import CLASS_COUNTS
 MIN_GROUP_SIZE = 100
 
 
-def default_rate_by(df: DataFrame, by: Sequence[str], *extra_aggregates: str) -> DataFrame:
-    """Default rate and number of known outcomes per group; works on a stream too."""
+def default_rate_by(
+    df: DataFrame, by: Sequence[str], *extra_aggregates: str, rows: str = "1"
+) -> DataFrame:
+    """Default rate and number of known outcomes per group; each row stands for ``rows``."""
+    known = f"sum(IF(target IS NULL, 0, {rows}))"
     return df.groupBy(*by).agg(
-        F.expr("100 * avg(target) AS default_rate_pct"),
-        F.expr("count(target) AS sample_size"),
+        F.expr(f"100 * try_divide(sum(target * {rows}), {known}) AS default_rate_pct"),
+        F.expr(f"{known} AS sample_size"),
         *map(F.expr, extra_aggregates),
     )
 
 
-def default_rate_by_history(df: DataFrame) -> DataFrame:
+def default_rate_by_history(df: DataFrame, rows: str = "1") -> DataFrame:
     """Default rate with and without ledger history."""
-    return default_rate_by(df, ["has_pos_history"])
+    return default_rate_by(df, ["has_pos_history"], rows=rows)
 
 
 def default_rate_by_loan_count(
-    df: DataFrame, min_size: int = MIN_GROUP_SIZE, limit: int = 10
+    df: DataFrame, min_size: int = MIN_GROUP_SIZE, limit: int = 10, rows: str = "1"
 ) -> DataFrame:
     """Default rate for the ``limit`` lowest loan counts, 0 included, that have enough outcomes."""
-    rates = default_rate_by(df, ["pos_loan_count"])
+    rates = default_rate_by(df, ["pos_loan_count"], rows=rows)
     return rates.where(f"sample_size >= {min_size}").orderBy("pos_loan_count").limit(limit)
 
 

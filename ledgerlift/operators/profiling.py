@@ -38,9 +38,48 @@ def missing_by_column(df: DataFrame) -> DataFrame:
     return melt(counts, [], {name: quoted(name) for name in tests}, "column_name", "missing_count")
 
 
-def label_distribution(applications: DataFrame) -> DataFrame:
-    """Applications per known label; these few counts are ranked from the most frequent."""
-    counts = applications.where("target IS NOT NULL").groupBy("target").count()
+def column_profile(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per column of any usable header: its files, its accepted lines and those without a value.
+
+    ``absent_count`` is the accepted lines of files without the column. The inputs are those of a
+    ``ParsedCsv``; the lines shrink to one count per file and position before any shuffle.
+    """
+    columns = headers.where("usable").selectExpr(
+        "file_id", "names", "explode(array_distinct(names)) AS column_name"
+    )
+    # The gaps in a column come from its position, and a file's line count from position -1.
+    counts = (
+        lines.where("status = 'loaded'")
+        .selectExpr("file_id", "explode(array_append(gaps, -1)) AS position")
+        .groupBy("file_id", "position")
+        .count()
+        .groupBy("file_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(position, count))) AS counts"))
+    )
+    return (
+        columns.withColumn("position", F.expr("int(array_position(names, column_name)) - 1"))
+        .join(counts, "file_id", "left")
+        .groupBy("column_name")
+        .agg(
+            F.expr("count(*) AS file_count"),
+            F.expr("sum(counts[-1]) AS row_count"),
+            F.expr("sum(counts[position]) AS missing_count"),
+            F.expr("sum(counts[-1]) FILTER (WHERE position = 0) AS rows_that_it_leads"),
+        )
+        .fillna(0)
+        .selectExpr(
+            "* EXCEPT (rows_that_it_leads)",
+            "sum(rows_that_it_leads) OVER () - row_count AS absent_count",
+            "int(count(*) OVER ()) AS source_columns",
+            "sum(missing_count) OVER () AS source_missing_cells",
+        )
+    )
+
+
+def label_distribution(applications: DataFrame, rows: str = "1") -> DataFrame:
+    """Applications per known label, ranked from the most frequent; each row stands for ``rows``."""
+    known = applications.where("target IS NOT NULL")
+    counts = known.groupBy("target").agg(F.expr(f"sum({rows}) AS count"))
     return counts.selectExpr(
         "target",
         "count AS row_count",
@@ -89,14 +128,28 @@ def approximate_coverage(applications: DataFrame, ledger: DataFrame) -> DataFram
 
 def joined_table_summary(applicants: DataFrame, application_columns: Iterable[str]) -> DataFrame:
     """One row: the shape after joining the ledger, the share with history and the score's range."""
+    return tally_summary(tally(applicants, ["has_pos_history"]), application_columns)
+
+
+def tally(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A modelling table's ``rows`` and range of propensity per group, for reports to share."""
+    return table.groupBy(*by).agg(
+        F.expr("count(*) AS rows"),
+        F.expr("min(propensity_score) AS score_min"),
+        F.expr("max(propensity_score) AS score_max"),
+    )
+
+
+def tally_summary(tallied: DataFrame, application_columns: Iterable[str]) -> DataFrame:
+    """The ``joined_table_summary``, from a ``tally`` by at least ``has_pos_history``."""
     joined_columns = [*application_columns, *LEDGER_FEATURES, "has_pos_history"]
-    return applicants.selectExpr(
-        "count(*) AS row_count",
+    return tallied.selectExpr(
+        "coalesce(sum(rows), 0) AS row_count",
         f"{len(joined_columns)} AS column_count",
-        "count_if(has_pos_history = 1) AS history_rows",
-        f"{percent('sum(has_pos_history)', 'count(*)')} AS history_pct",
-        "min(propensity_score) AS score_min",
-        "max(propensity_score) AS score_max",
+        "coalesce(sum(rows * has_pos_history), 0) AS history_rows",
+        f"{percent('sum(rows * has_pos_history)', 'sum(rows)')} AS history_pct",
+        "min(score_min) AS score_min",
+        "max(score_max) AS score_max",
     )
 
 

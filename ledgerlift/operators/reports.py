@@ -12,14 +12,17 @@ from ledgerlift.operators.metrics import CELLS, RATES, auc_lift
 from ledgerlift.operators.reshape import melt, union_all
 from ledgerlift.schema import BASELINE_FEATURES, ENHANCED_FEATURES, MODELS
 
+# The reports that only count applications all come from a ``tally`` by these columns.
+TALLY_KEYS = ("target", "pos_loan_count", "has_pos_history")
 
-def risk_tables(table: DataFrame) -> dict[str, DataFrame]:
+
+def risk_tables(table: DataFrame, tallied: DataFrame) -> dict[str, DataFrame]:
     """Default rate by loan count and by history, and the top correlations with default."""
-    known = table.where("target IS NOT NULL")
+    known = tallied.where("target IS NOT NULL")
     return {
-        "by_loan_count": default_rates.default_rate_by_loan_count(known),
-        "by_history": default_rates.default_rate_by_history(known),
-        "top_correlations": top_correlations(label_correlations(known, ENHANCED_FEATURES)),
+        "by_loan_count": default_rates.default_rate_by_loan_count(known, rows="rows"),
+        "by_history": default_rates.default_rate_by_history(known, rows="rows"),
+        "top_correlations": top_correlations(label_correlations(table, ENHANCED_FEATURES)),
     }
 
 
@@ -57,12 +60,16 @@ def lift_report(metrics: DataFrame) -> DataFrame:
 
 
 def importance_report(importances: DataFrame) -> DataFrame:
-    """Rank (feature, importance) rows, and tell traditional features from ledger-derived ones."""
+    """(feature, importance) rows with their percentage, family and rank."""
+    return with_family_and_rank(importances.selectExpr("*", "100 * importance AS importance_pct"))
+
+
+def with_family_and_rank(importances: DataFrame) -> DataFrame:
+    """Tell traditional features from ledger-derived ones, and rank these few rows by importance."""
     return importances.selectExpr(
         "feature",
         f"IF({one_of('feature', BASELINE_FEATURES)}, 'traditional', 'pos') AS family",
-        "importance",
-        "100 * importance AS importance_pct",
+        "* EXCEPT (feature)",
         "row_number() OVER (ORDER BY importance DESC, feature) AS importance_rank",
     )
 
@@ -72,9 +79,9 @@ def top_importances(importances: DataFrame, k: int = 10) -> DataFrame:
     return importance_report(importances).where(f"importance_rank <= {k}")
 
 
-def default_curve_report(table: DataFrame, limit: int = 8) -> DataFrame:
+def default_curve_report(tallied: DataFrame, limit: int = 8) -> DataFrame:
     """The start of the default curve over loan counts, short enough to chart."""
-    return default_rates.default_rate_by_loan_count(table, limit=limit)
+    return default_rates.default_rate_by_loan_count(tallied, limit=limit, rows="rows")
 
 
 def confusion_report(
@@ -93,13 +100,13 @@ def confusion_report(
 
 
 def study_tables(
-    table: DataFrame, metrics: DataFrame, importances: DataFrame
+    tallied: DataFrame, metrics: DataFrame, importances: DataFrame
 ) -> dict[str, DataFrame]:
     """The four reports of the study: lift, importances, default curve and confusion matrix."""
     return {
         "auc_lift": lift_report(metrics),
         "importance": top_importances(importances),
-        "default_curve": default_curve_report(table),
+        "default_curve": default_curve_report(tallied),
         "confusion": confusion_report(metrics),
     }
 

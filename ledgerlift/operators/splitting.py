@@ -132,13 +132,12 @@ def stable_holdout(
     return df.where(LABELLED).withColumn("split", F.expr(f"IF({is_test}, 'test', 'train')"))
 
 
-def split_summary(assigned: DataFrame) -> DataFrame:
-    """Size and default rate of each side, counted from the assigned rows."""
-    return assigned.groupBy("split").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(target = 1) AS default_count"),
-        F.expr(f"{percent('count_if(target = 1)', 'count(*)')} AS default_rate_pct"),
+def split_summary(assigned: DataFrame, rows: str = "1") -> DataFrame:
+    """Size and default rate of each side, from assigned rows that each stand for ``rows``."""
+    sides = assigned.groupBy("split").agg(
+        F.expr(f"sum({rows}) AS row_count"), F.expr(f"sum(target * {rows}) AS default_count")
     )
+    return sides.selectExpr("*", f"{percent('default_count', 'row_count')} AS default_rate_pct")
 
 
 def balanced_weights(class_rows: Sequence[int]) -> list[float | None]:

@@ -1,10 +1,14 @@
-"""Jobs that turn the lines of raw CSV files into typed tables."""
+"""Jobs that turn the lines of raw CSV files into typed tables.
+
+A loader writes each line once, to ``lines/status=loaded`` or ``lines/status=rejected`` of its run.
+``ParsedCsv.load`` gives them back as the typed table and the quarantine.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.runtime import on_all_cores
+from ledgerlift.runtime import on_all_cores, scratch_scope
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS
 from ledgerlift.sources.csv_lines import parse_csv_lines
 from ledgerlift.sources.portfolio import Portfolio
@@ -18,16 +22,17 @@ def load_applications_csv(
     """Load the application files into a typed table, keeping unreadable lines in quarantine."""
     lines = read_table(spark, data_dir, "application_lines")
     folder = job_folder(spark, output_dir, "load_applications_csv")
-    return _load(lines, APPLICATION_COLUMNS, "applications", folder)
+    return _load(lines, APPLICATION_COLUMNS, folder)
 
 
 def load_ledger_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the monthly ledger files into a typed table, keeping unreadable lines in quarantine."""
     lines = read_table(spark, data_dir, "ledger_lines")
     folder = job_folder(spark, output_dir, "load_ledger_csv")
-    return _load(lines, LEDGER_COLUMNS, "pos_ledger", folder)
+    return _load(lines, LEDGER_COLUMNS, folder)
 
 
+@scratch_scope()
 def csv_rejected_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,11 +41,11 @@ def csv_rejected_lines(
     return publish(quarantine, job_folder(spark, output_dir, "csv_rejected_lines"))["quarantine"]
 
 
-def _load(lines: DataFrame, columns: Mapping[str, str], table: str, folder: str) -> DataFrame:
-    parsed = parse_csv_lines(on_all_cores(lines), columns)
-    outputs = {
-        table: parsed.rows,
-        "quarantine": parsed.rejected,
-        "header_faults": parsed.header_faults,
-    }
-    return publish(outputs, folder)[table]
+def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of both inputs, required or not: its files, lines and missing values."""
+    return Portfolio.from_line_tables(spark, data_dir).column_profile()
+
+
+@scratch_scope()
+def _load(lines: DataFrame, columns: Mapping[str, str], folder: str) -> DataFrame:
+    return parse_csv_lines(on_all_cores(lines), columns).save(folder).rows

@@ -11,6 +11,11 @@ _FIELDS = """list_transform(
     lambda field: trim(regexp_replace(field, '^"([^"]*)"([^"]*)$', '\\1\\2'), ' ')
 )"""
 
+_NAMES = """list_transform(
+    regexp_extract_all(raw_line || ',', '((?:"(?:[^"]|"")*")?[^,]*),', 1),
+    lambda field: replace(regexp_replace(field, '^"(.*)"$', '\\1'), '""', '"')
+)"""
+
 _IS_DECIMAL = r"regexp_full_match({0}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
 
 
@@ -67,3 +72,34 @@ UNION ALL
 SELECT 'ledger_lines', file_id, line_no, reason, raw_line
 FROM ({CHECKED_LEDGER_LINES}) WHERE reason IS NOT NULL
 """
+
+
+def _column_profile(table: str, checked: str, columns: Mapping[str, str]) -> str:
+    named_once = "len(list_filter(names, lambda name: trim(name, ' ') = upper('{0}'))) = 1"
+    return f"""
+    WITH headers AS (
+        SELECT * FROM (SELECT file_id, {_NAMES} AS names FROM {table} WHERE line_no = 1)
+        WHERE {each(named_once, columns, " AND ")}
+    ), accepted AS (
+        SELECT file_id, {_FIELDS} AS fields FROM ({checked}) WHERE reason IS NULL
+    ), profile AS (
+        SELECT column_name, count(DISTINCT file_id) AS file_count, count(fields) AS row_count,
+               count(fields) FILTER (
+                   coalesce(fields[list_position(names, column_name)], '') IN {MISSING_MARKERS}
+               ) AS missing_count
+        FROM (SELECT *, unnest(list_distinct(names)) AS column_name FROM headers)
+        LEFT JOIN accepted USING (file_id) GROUP BY column_name
+    )
+    SELECT '{table}' AS source_table, *,
+           (SELECT count(*) FROM accepted) - row_count AS absent_count,
+           (count(*) OVER ())::INT AS source_columns,
+           (sum(missing_count) OVER ())::BIGINT AS source_missing_cells
+    FROM profile
+    """
+
+
+COLUMN_PROFILE = f"""
+({_column_profile("application_lines", CHECKED_APPLICATION_LINES, APPLICATION_COLUMNS)})
+UNION ALL
+({_column_profile("ledger_lines", CHECKED_LEDGER_LINES, LEDGER_COLUMNS)})
+"""

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlift.functions.records import LABELLED
 from ledgerlift.models.comparison import fit_models, held_out_metrics
 from ledgerlift.operators import profiling, reports
 from ledgerlift.operators.ledger_features import customer_features
 from ledgerlift.operators.preparation import build_modelling_table
 from ledgerlift.operators.splitting import CUSTOMER_ID, IS_TRAIN, split_summary, stratified_split
 from ledgerlift.plans.stages import prepared_and_assigned, prepared_table
-from ledgerlift.runtime import concurrently, materialize
+from ledgerlift.runtime import concurrently, materialize, scratch_scope
 from ledgerlift.schema import APPLICATION_COLUMNS
 from ledgerlift.sources.csv_lines import LINE_ID
 from ledgerlift.sources.portfolio import Portfolio
@@ -18,6 +19,7 @@ from ledgerlift.sources.publishing import job_folder, publish
 from ledgerlift.sources.tables import small_table
 
 
+@scratch_scope()
 def default_risk_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -26,51 +28,61 @@ def default_risk_study(
     return study_portfolio(portfolio, job_folder(spark, output_dir, "default_risk_study"))
 
 
+@scratch_scope()
 def risk_report_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Go from raw CSV lines to default rates by loan count and history, and top correlations."""
-    portfolio = Portfolio.from_line_tables(spark, data_dir)
+    portfolio = Portfolio.from_line_tables(spark, data_dir).stored()
     table = _modelling_table(portfolio.applications.rows, portfolio.ledger.rows)
-    outputs = reports.risk_tables(table) | portfolio.quarantine()
+    outputs = _risk_tables(table) | portfolio.quarantine()
     stored = publish(outputs, job_folder(spark, output_dir, "risk_report_from_csv"))
     return reports.stack_risk_tables(stored)
 
 
+@scratch_scope()
 def write_risk_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the three risk tables of the typed inputs as CSV files that a spreadsheet can open."""
-    outputs = reports.risk_tables(prepared_table(spark, data_dir))
+    outputs = _risk_tables(prepared_table(spark, data_dir))
     stored = publish(outputs, job_folder(spark, output_dir, "write_risk_report"), "csv")
     return reports.stack_risk_tables(stored)
 
 
+@scratch_scope()
 def study_report_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit the six models and write the lift, importance, default curve and confusion reports."""
     table, assigned = prepared_and_assigned(spark, data_dir)
-    outputs = reports.study_tables(table, *_fit_and_test(assigned, CUSTOMER_ID))
+    tallied = profiling.tally(table, reports.TALLY_KEYS)
+    outputs = reports.study_tables(tallied, *_fit_and_test(assigned, CUSTOMER_ID))
     stored = publish(outputs, job_folder(spark, output_dir, "study_report_tables"))
     return reports.stack_study_tables(stored)
 
 
+@scratch_scope()
 def study_portfolio(portfolio: Portfolio, path: str, file_format: str = "parquet") -> DataFrame:
     """``run_study`` on the rows that were loaded from raw CSV.
 
-    Rejected lines are published on their own, under ``<path>/rejected``, so that they can be
-    inspected even if too little is left to fit the models.
+    Rejected lines are published on their own under ``<path>/rejected``, and the profile of all
+    input columns under ``<path>/inputs``, so that both can be inspected even if too little is left
+    to fit the models.
     """
+    portfolio = portfolio.stored()
     applications, ledger = portfolio.applications.rows, portfolio.ledger.rows.drop(*LINE_ID)
-    _, lift = concurrently(
+    profile = {"column_profile": portfolio.column_profile()}
+    *_, lift = concurrently(
         applications.sparkSession,
         lambda: publish(portfolio.quarantine(), f"{path}/rejected", file_format),
+        lambda: publish(profile, f"{path}/inputs", file_format),
         lambda: run_study(applications, ledger, path, file_format, LINE_ID),
     )
     return lift
 
 
+@scratch_scope()
 def run_study(
     applications: DataFrame,
     ledger: DataFrame,
@@ -90,18 +102,22 @@ def run_study(
     table, split = concurrently(
         spark, lambda: _modelling_table(used, ledger), lambda: stratified_split(used, row_id)
     )
-    assigned = split.apply(table)
-    metrics, importances = _fit_and_test(assigned, row_id)
+    sides = table.selectExpr("*", f"{split.rule} AS split")
+    (metrics, importances), tallied = concurrently(
+        spark,
+        lambda: _fit_and_test(split.apply(table), row_id),
+        lambda: materialize(profiling.tally(sides, [*reports.TALLY_KEYS, "split"])),
+    )
     outputs = {
         "input_profile": profiling.input_profile(as_given, ledger),
-        "label_distribution": profiling.label_distribution(table),
+        "label_distribution": profiling.label_distribution(tallied, rows="rows"),
         "modelling_table": table,
-        "table_summary": profiling.joined_table_summary(table, as_given.columns),
-        **reports.risk_tables(table),
-        "split_summary": split_summary(assigned),
+        "table_summary": profiling.tally_summary(tallied, as_given.columns),
+        **reports.risk_tables(table, tallied),
+        "split_summary": split_summary(tallied.where(LABELLED), rows="rows"),
         "set_aside": small_table(spark, [[split.set_aside]], "unlabelled_rows bigint"),
         "model_metrics": reports.metrics_report(metrics),
-        **reports.study_tables(table, metrics, importances),
+        **reports.study_tables(tallied, metrics, importances),
     }
     stored = publish(outputs, path, file_format)
     train_rows = stored["split_summary"].where(IS_TRAIN).first().row_count
@@ -121,6 +137,10 @@ def _modelling_table(applications: DataFrame, ledger: DataFrame) -> DataFrame:
     return table
 
 
+def _risk_tables(table: DataFrame) -> dict[str, DataFrame]:
+    return reports.risk_tables(table, materialize(profiling.tally(table, reports.TALLY_KEYS)))
+
+
 def _fit_and_test(assigned: DataFrame, row_id: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The test metrics of the six fits, and the importances in the enhanced forest."""
     fitted = fit_models(assigned, row_id=row_id)

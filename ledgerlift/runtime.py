@@ -44,7 +44,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder; what is written there lasts until the application ends."""
+    """An unused path in the shared folder; what is written there ends with the application."""
     home = f"{shared_root(spark)}/{_APPLICATION_FOLDER}"
     storage, location = filesystem.resolve(spark, home)
     if not storage.exists(location):

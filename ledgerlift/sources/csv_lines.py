@@ -5,16 +5,18 @@ Lines are parsed where they lie, so one huge file is shared among as many tasks
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions import csv_fields
 from ledgerlift.functions.literals import array, literal
 from ledgerlift.operators.joins import skew_safe_join
 from ledgerlift.runtime import materialize
+from ledgerlift.schema import ddl
+from ledgerlift.sources.publishing import newest_run, publish
 
 logger = logging.getLogger(__name__)
 
@@ -28,22 +30,69 @@ MAX_BROADCAST_HEADERS = 200_000
 class ParsedCsv:
     """Every line with its ``status``: header, empty, loaded or rejected.
 
-    ``header_faults`` names the columns that each unusable header lacks or repeats.
+    ``headers`` has each file's column ``names``, and tells whether they are ``usable``.
     """
 
     lines: DataFrame
-    header_faults: DataFrame
+    headers: DataFrame
     columns: tuple[str, ...]
 
     @property
     def rows(self) -> DataFrame:
         """The accepted lines as typed rows."""
-        return self.lines.where("status = 'loaded'").select(*LINE_ID, *self.columns)
+        return loaded_rows(self.lines, self.columns)
 
     @property
     def rejected(self) -> DataFrame:
         """The rejected lines as they came, with the reason: header, shape or value."""
-        return self.lines.where("status = 'rejected'").select(*LINE_ID, "reason", "raw_line")
+        return rejected_lines(self.lines)
+
+    @property
+    def header_faults(self) -> DataFrame:
+        """The columns that each unusable header lacks or repeats."""
+        return self.headers.where("NOT usable").selectExpr(
+            "file_id",
+            "array_join(absent_columns, ' ') AS absent_columns",
+            "array_join(repeated_columns, ' ') AS repeated_columns",
+        )
+
+    def stored(self) -> "ParsedCsv":
+        """The same in a scratch table, so that several passes do not parse it again."""
+        return replace(self, lines=materialize(self.lines))
+
+    def save(self, path: str) -> "ParsedCsv":
+        """Publish ``lines``, each written once into the folder of its status, and the headers."""
+        tables = {
+            "lines": self.lines.drop("gaps"),
+            "headers": self.headers,
+            "header_faults": self.header_faults,
+        }
+        stored = publish(tables, path, partition_by={"lines": "status"})
+        return replace(self, lines=stored["lines"], headers=stored["headers"])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, columns: Mapping[str, str]) -> "ParsedCsv":
+        """What was last saved at ``path``."""
+        run = newest_run(spark, path)
+        headers = spark.read.parquet(f"{run}/headers")
+        stored = line_columns(dict(headers.dtypes)["file_id"], columns)
+        return cls(spark.read.schema(stored).parquet(f"{run}/lines"), headers, tuple(columns))
+
+
+def loaded_rows(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The ``rows`` among parsed lines."""
+    return lines.where("status = 'loaded'").select(*LINE_ID, *columns)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The ``rejected`` among parsed lines."""
+    return lines.where("status = 'rejected'").select(*LINE_ID, "reason", "raw_line")
+
+
+def line_columns(file_id_type: str, columns: Mapping[str, str]) -> str:
+    """The schema of parsed lines as they are saved."""
+    notes = dict.fromkeys(("reason", "raw_line", "status"), "string")
+    return ddl({"file_id": file_id_type, "line_no": "bigint", **columns, **notes})
 
 
 def parse_csv_lines(
@@ -57,34 +106,31 @@ def parse_csv_lines(
     * ``shape``: it has an unclosed quote, or more fields than the header;
     * ``value``: one of the columns holds neither a missing marker nor a number of its type.
 
-    Fields that a short line lacks are null, and fields of other columns are ignored.
+    Fields that a short line lacks are null. Fields of other columns are not typed, but ``gaps``
+    lists the positions of all fields without a value. Only the headers are read at once.
     """
     headers = materialize(_read_headers(lines, columns))
-    faults = headers.where("NOT usable").selectExpr(
-        "file_id",
-        "array_join(absent_columns, ' ') AS absent_columns",
-        "array_join(repeated_columns, ' ') AS repeated_columns",
-    )
     layouts = headers.where("usable").select("file_id", "header_width", "positions")
     if _count_usable_and_warn(headers) <= max_broadcast:
         with_layout = lines.join(F.broadcast(layouts), "file_id", "left")
     else:
         with_layout = skew_safe_join(lines, layouts, ["file_id"], "left")
-    return ParsedCsv(materialize(_parse(with_layout, columns)), faults, tuple(columns))
+    return ParsedCsv(_parse(with_layout, columns), headers, tuple(columns))
 
 
 def _read_headers(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     required = array(literal(name.upper()) for name in columns)
-    names = f"transform({csv_fields.split_fields('raw_line')}, f -> {csv_fields.bare_text('f')})"
     return (
         lines.where("line_no = 1")
-        .selectExpr("file_id", f"{names} AS names")
+        .selectExpr("file_id", f"{csv_fields.split_fields('raw_line')} AS fields")
+        .selectExpr("*", f"transform(fields, f -> {csv_fields.bare_text('f')}) AS bare")
         .selectExpr(
             "file_id",
-            "size(names) AS header_width",
-            f"transform({required}, c -> int(array_position(names, c)) - 1) AS positions",
-            f"array_except({required}, names) AS absent_columns",
-            f"filter({required}, c -> size(filter(names, n -> n = c)) > 1) AS repeated_columns",
+            f"transform(fields, f -> {csv_fields.unquoted('f')}) AS names",
+            "size(bare) AS header_width",
+            f"transform({required}, c -> int(array_position(bare, c)) - 1) AS positions",
+            f"array_except({required}, bare) AS absent_columns",
+            f"filter({required}, c -> size(filter(bare, n -> n = c)) > 1) AS repeated_columns",
         )
         .selectExpr("*", "size(absent_columns) + size(repeated_columns) = 0 AS usable")
     )
@@ -118,6 +164,7 @@ def _parse(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
                      WHEN raw_line = '' THEN 'empty'
                      WHEN reason IS NULL THEN 'loaded'
                      ELSE 'rejected' END"""
+    is_gap = csv_fields.is_missing(csv_fields.bare_text("get(fields, i)"))
     return (
         lines.selectExpr("*", f"{csv_fields.split_fields('raw_line')} AS fields")
         .selectExpr("*", *fields)
@@ -130,5 +177,6 @@ def _parse(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             f"{status} AS status",
             "reason",
             "IF(reason IS NULL, NULL, raw_line) AS raw_line",
+            f"filter(sequence(0, header_width - 1), i -> {is_gap}) AS gaps",
         )
     )

@@ -1,9 +1,11 @@
 """A lender's applications and ledger, loaded together from raw CSV."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlift.operators.profiling import column_profile
 from ledgerlift.operators.reshape import union_tagged
 from ledgerlift.runtime import concurrently, on_all_cores
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS
@@ -45,12 +47,22 @@ class Portfolio:
             )
         )
 
+    def stored(self) -> "Portfolio":
+        """The same in scratch tables, so that several passes do not parse it again."""
+        spark = self.ledger.lines.sparkSession
+        return Portfolio(*concurrently(spark, self.applications.stored, self.ledger.stored))
+
     def quarantine(self) -> dict[str, DataFrame]:
         """The rejected lines and the faulty headers of both inputs, as tables to publish."""
-        inputs = {"application_lines": self.applications, "ledger_lines": self.ledger}
-        rejected = {name: parsed.rejected for name, parsed in inputs.items()}
-        faults = {name: parsed.header_faults for name, parsed in inputs.items()}
         return {
-            "quarantine": union_tagged(rejected, "source_table"),
-            "header_faults": union_tagged(faults, "source_table"),
+            "quarantine": self._of_both(lambda parsed: parsed.rejected),
+            "header_faults": self._of_both(lambda parsed: parsed.header_faults),
         }
+
+    def column_profile(self) -> DataFrame:
+        """The profile of every column of both inputs, required or not."""
+        return self._of_both(lambda parsed: column_profile(parsed.lines, parsed.headers))
+
+    def _of_both(self, table: Callable[[ParsedCsv], DataFrame]) -> DataFrame:
+        tables = {"application_lines": table(self.applications), "ledger_lines": table(self.ledger)}
+        return union_tagged(tables, "source_table")

@@ -38,20 +38,27 @@ _FORMAT_OPTIONS = {
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """A job's own folder in ``output_dir``; without one, a new folder in shared storage."""
+    """A job's own folder in ``output_dir``; without one, a temporary one in shared storage."""
     return f"{str(output_dir).rstrip('/')}/{job}" if output_dir else fresh_folder(spark, job)
 
 
 def publish(
-    tables: Mapping[str, DataFrame], path: str, file_format: str = "parquet"
+    tables: Mapping[str, DataFrame],
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the tables, one folder each, as the newest run at ``path``; return them as stored."""
+    """Write the tables, one folder each, as the newest run at ``path``; return them as stored.
+
+    ``partition_by`` names, for some of the tables, a column whose values get a subfolder each.
+    """
     spark = next(iter(tables.values())).sparkSession
     run = _next_run(spark, path)
     options = _FORMAT_OPTIONS.get(file_format, {})
 
     def write(name: str) -> DataFrame:
-        tables[name].write.save(f"{run}/{name}", file_format, **options)
+        column = (partition_by or {}).get(name)
+        tables[name].write.save(f"{run}/{name}", file_format, partitionBy=column, **options)
         return spark.read.load(f"{run}/{name}", file_format, tables[name].schema, **options)
 
     stored = concurrently(spark, *(partial(write, name) for name in tables))

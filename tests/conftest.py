@@ -11,11 +11,12 @@ from tests.awkward_data import awkward_rows, barren_rows, skewed_rows, write_tab
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("ledgerlift-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -27,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,5 +1,6 @@
 """Reading CSV text. All the corrupted lines here are made up for the tests."""
 
+import csv
 import gzip
 import logging
 from math import inf
@@ -8,13 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerlift.functions.csv_fields import parse_number
+from ledgerlift.operators.profiling import column_profile
 from ledgerlift.schema import APPLICATION_COLUMNS, LEDGER_COLUMNS
-from ledgerlift.sources.csv_files import (
-    read_numbered_lines,
-    scan_applications,
-    scan_csv,
-    scan_pos_ledger,
-)
+from ledgerlift.sources import csv_files
+from ledgerlift.sources.csv_exports import scan_applications, scan_csv, scan_pos_ledger
+from ledgerlift.sources.csv_files import read_numbered_lines
 from ledgerlift.sources.csv_lines import parse_csv_lines
 from ledgerlift.sources.tables import read_table, small_table
 from tests import brute_force
@@ -155,3 +154,75 @@ def test_strict_scan_fails_on_junk_absent_columns_and_absent_files(spark, tmp_pa
         scan_pos_ledger(spark, str(path)).collect()
     with pytest.raises(ValueError, match="lacks required columns: target, amt_income_total"):
         scan_applications(spark, str(path))
+
+
+def scanned(spark, folder, *files: str, **options):
+    for number, text in enumerate(files):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    return scan_csv(spark, str(folder), COLUMNS, "export", **options)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("a,1,2,b,c", "more fields than its header"),
+        ('"a,1,2,b', "quote is (not|never) closed"),
+        ('a,1,2,"b', "quote is (not|never) closed"),
+    ],
+)
+def test_a_misshapen_record_fails_even_for_one_column(spark, tmp_path, line, complaint, multiline):
+    with pytest.raises((PySparkException, ValueError), match=complaint):
+        text = f"FIRST,ID,AMOUNT,LAST\na,0,0,b\n{line}\n"
+        scanned(spark, tmp_path, text, multiline=multiline).select("id").collect()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_short_record_gives_nulls(spark, tmp_path, multiline):
+    rows = scanned(spark, tmp_path, "ID,AMOUNT,NOTE\r\n1\r\n\r\n2,3, x \r\n", multiline=multiline)
+    assert sorted(rows.collect()) == [(1, None, None), (2, 3, " x ")]
+
+
+def test_the_single_pass_scan_refuses_line_breaks_and_differing_headers(spark, tmp_path):
+    with pytest.raises(PySparkException, match="see multiline"):
+        scanned(spark, tmp_path, 'NOTE,ID,AMOUNT\n"two\nlines",1,2\n').count()
+    with pytest.raises(PySparkException, match="do not share one header"):
+        scanned(spark, tmp_path, "ID,AMOUNT\n1,2\n", "AMOUNT,ID\n3,4\n").count()
+
+
+def test_records_that_span_lines_and_splits_are_read_by_their_own_header(spark, tmp_path):
+    notes = ["plain", "a\n\nb", "\nID,NOTE,AMOUNT\n1,2,3\n", 'say "x"\r\n"y"', "long\n" * 900]
+    rows = [{"ID": n, "NOTE": notes[n % len(notes)], "AMOUNT": n / 2} for n in range(40)]
+    for first, names in enumerate([["ID", "NOTE", "AMOUNT"], ["AMOUNT", "ID", "NOTE"]]):
+        with open(tmp_path / f"{first}.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, names)
+            writer.writeheader()
+            writer.writerows(rows[first::2])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    found = scanned(session, tmp_path, multiline=True).select("id", "note", "amount")
+    assert sorted(found.collect()) == [tuple(row.values()) for row in rows]
+
+
+def test_two_stray_quotes_cannot_swallow_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    with pytest.raises(ValueError, match="the quote in line 2 of .* stays open too long"):
+        scanned(spark, tmp_path, 'ID,AMOUNT\n1,"2\n' + "3,4\n" * 50 + '5,"6\n', multiline=True)
+
+
+def test_column_profile_by_hand(spark):
+    lines = lines_of(
+        spark,
+        a=["ID,AMOUNT,NOTE,NOTE", '1,inf," NA ",x', "2", "3,junk", ""],
+        b=['"note ",AMOUNT,ID', "x,,4"],
+        header_only=["ID,AMOUNT,UNUSED"],
+        faulty=["ID,OTHER", "5,6"],
+    )
+    parsed = parse_csv_lines(lines, COLUMNS)
+    assert sorted(column_profile(parsed.lines, parsed.headers).collect()) == [
+        ("AMOUNT", 3, 3, 2, 0, 5, 4),
+        ("ID", 3, 3, 0, 0, 5, 4),
+        ("NOTE", 1, 2, 2, 1, 5, 4),
+        ("UNUSED", 1, 0, 0, 3, 5, 4),
+        ("note ", 1, 1, 0, 2, 5, 4),
+    ]
