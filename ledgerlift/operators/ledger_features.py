@@ -33,6 +33,7 @@ _TOTALS = {
     "dpd_def_sum": ("sk_dpd_def", "sum"),
     "dpd_def_max": ("sk_dpd_def", "max"),
 }
+TOTAL_COLUMNS = dict.fromkeys(_TOTALS, "bigint")
 
 # Each feature in terms of the totals and of ``loans``, the number of distinct loans.
 FEATURE_FORMULAS = {

@@ -3,16 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlift.models.scorer import SCORE_COLUMNS, Scorer
 from ledgerlift.operators.default_rates import MIN_GROUP_SIZE, default_rate_by
 from ledgerlift.operators.ledger_features import attach_features, loan_counts
 from ledgerlift.schema import REQUEST_COLUMNS
 from ledgerlift.sources.publishing import complete_runs, publish, read_published
-from ledgerlift.streaming.base import LiveTable, first_arrivals
-from ledgerlift.streaming.batch_table import BatchTable, UpsertTable
+from ledgerlift.streaming.base import LiveTable, first_arrivals, measured
+from ledgerlift.streaming.batch_table import BatchTable
 
-_RATE_COLUMNS = "pos_loan_count bigint, sample_size bigint, default_rate_pct double"
+_OUTCOME_COLUMNS = "pos_loan_count bigint, target int, rows bigint"
 
 
 class LiveScores(LiveTable):
@@ -21,6 +22,8 @@ class LiveScores(LiveTable):
     ``fit`` is called only if the folder has no scorer yet, so a restart keeps the same model.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, fit: Callable[[], Scorer]):
         super().__init__(spark, folder)
         if not complete_runs(spark, f"{folder}/scorer"):
@@ -32,14 +35,8 @@ class LiveScores(LiveTable):
         return first_arrivals(source.select(*REQUEST_COLUMNS), ["request_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Once cached, the batch has a known size. If it is small, Spark broadcasts its
-            # customers, and the large feature table is filtered in place, not shuffled.
-            batch.count()
+        with measured(batch):
             self.scores.write(self.scorer.for_customers_of(batch).score(batch), batch_id)
-        finally:
-            batch.unpersist()
 
     def read(self) -> DataFrame:
         return self.scores.read()
@@ -49,7 +46,8 @@ class LiveDefaultRates(LiveTable):
     """The default rate per loan count, from a stream with one application per customer.
 
     The loan counts of ``ledger`` are stored on the first start, so that no batch rolls the ledger
-    up again and a restart groups applications exactly as before.
+    up again and a restart groups applications exactly as before. A batch looks up only its own
+    customers, and stores its counts; the stream needs no other state.
     """
 
     output_mode = "update"
@@ -61,17 +59,26 @@ class LiveDefaultRates(LiveTable):
             self.loan_counts = read_published(spark, lookup, "loan_counts")
         else:
             self.loan_counts = publish({"loan_counts": loan_counts(ledger)}, lookup)["loan_counts"]
-        self.rates = UpsertTable(
-            spark, f"{folder}/default_rates", _RATE_COLUMNS, key="pos_loan_count"
-        )
+        self.outcomes = BatchTable(spark, f"{folder}/outcomes", _OUTCOME_COLUMNS, _per_outcome)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        outcomes = source.select("sk_id_curr", "target").where("target IS NOT NULL")
-        counted = attach_features(outcomes, self.loan_counts, unique_customers=True)
-        return default_rate_by(counted, ["pos_loan_count"])
+        return source.select("sk_id_curr", "target").where("target IS NOT NULL")
+
+    def count_outcomes(self, batch: DataFrame) -> DataFrame:
+        """The batch's applications per loan count and outcome."""
+        needed = self.loan_counts.join(batch, "sk_id_curr", "left_semi")
+        counted = attach_features(batch, needed, unique_customers=True)
+        return _per_outcome(counted.withColumn("rows", F.lit(1)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.rates.write(batch, batch_id)
+        with measured(batch):
+            self.outcomes.write(self.count_outcomes(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self.rates.read().selectExpr("*", f"sample_size >= {MIN_GROUP_SIZE} AS large_enough")
+        rates = default_rate_by(self.outcomes.read(), ["pos_loan_count"], rows="rows")
+        is_large = f"sample_size >= {MIN_GROUP_SIZE} AS large_enough"
+        return rates.selectExpr("pos_loan_count", "sample_size", "default_rate_pct", is_large)
+
+
+def _per_outcome(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("pos_loan_count", "target").agg(F.expr("sum(rows) AS rows"))

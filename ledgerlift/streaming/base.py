@@ -4,8 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # State grows with customers and message ids, so it is kept on executor disks, not on the heap,
@@ -73,18 +73,32 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of each key over the stream's whole life; rows of one key must be copies.
+@contextmanager
+def measured(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a micro-batch, so that the planner knows its size.
 
-    Streaming de-duplication has no map-side step of its own. So copies are first dropped within
-    each task, and a row that is resent a billion times does not swamp the task that owns its key.
+    If it is small, Spark broadcasts its keys, and filters a large lookup without shuffling it.
     """
+    batch.persist()
+    try:
+        batch.count()
+        yield batch
+    finally:
+        batch.unpersist()
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", pa.arange(0, len(batch)))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
 
-    key = list(key)
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(key)
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """In update mode, each key's row in the first batch that has it; a key's rows must be copies.
+
+    Unlike streaming de-duplication, an aggregate combines within each task before the shuffle. So
+    a row that is resent a billion times does not swamp the task that owns its key. A key is new
+    if all its sightings bear the time of one batch, which stays the same when a batch is replayed.
+    """
+    payload = [F.first(name).alias(name) for name in stream.columns if name not in key]
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *payload)
+        .where("is_new")
+        .select(*stream.columns)
+    )

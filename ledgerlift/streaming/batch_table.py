@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlift.sources.filesystem import glob
 from ledgerlift.sources.publishing import complete_runs, publish
 
-_PART = re.compile(r"/(batch|snapshot)-(\d+)/run-[^/]+$")
+_PART_NUMBER = re.compile(r"-(\d+)/run-[^/]+$")
 
 
 class BatchTable:
@@ -18,7 +19,7 @@ class BatchTable:
     Without ``fold`` the table is all its batches together. With it the batches are changes, each
     already folded, and ``fold`` reduces several of them to the current rows. A batch then costs
     only what it changes, and every ``snapshot_every`` batches the current rows are stored, so that
-    readers never have more than that many batches to fold.
+    readers never list or fold more than that many batches.
     """
 
     def __init__(
@@ -28,47 +29,48 @@ class BatchTable:
         schema: str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_every: int = 20,
+        partition_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._fold = fold
         self._snapshot_every = snapshot_every
+        self._partition_by = partition_by
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch; readers see all of it or none of it."""
-        publish({"rows": rows.to(self._schema)}, f"{self._path}/batch-{batch_id}")
-        if self._fold and (batch_id + 1) % self._snapshot_every == 0:
-            publish({"rows": self.read()}, f"{self._path}/snapshot-{batch_id}")
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add one batch, and return it as stored; readers see all of it or none of it."""
+        era, place = divmod(batch_id, self._snapshot_every)
+        stored = self._publish(rows.to(self._schema), f"era-{era}/batch-{batch_id}")
+        if self._fold and place == self._snapshot_every - 1:
+            self._publish(self.read().to(self._schema), f"snapshot-{batch_id}")
+        return stored
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = {"batch": {}, "snapshot": {}}
-        for run in complete_runs(self._spark, f"{self._path}/{{batch,snapshot}}-*"):
-            kind, number = _PART.search(run).groups()
-            parts[kind][int(number)] = f"{run}/rows"
-        covered = max(parts["snapshot"], default=-1)
-        folders = [folder for number, folder in parts["batch"].items() if number > covered]
-        if covered >= 0:
-            folders.append(parts["snapshot"][covered])
+        folders = self._current_folders()
         rows = self._spark.read.schema(self._schema).parquet(*folders)
         return self._fold(rows) if self._fold and len(folders) > 1 else rows
 
-
-class UpsertTable:
-    """A ``BatchTable`` in which a row replaces the row of an earlier batch with the same key."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, **options):
-        def newest(rows: DataFrame) -> DataFrame:
-            age = F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY batch_id DESC)")
-            return rows.withColumn("age", age).where("age = 1").drop("age")
-
-        self._versions = BatchTable(spark, path, f"{schema}, batch_id bigint", newest, **options)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace these rows, which have distinct keys."""
-        self._versions.write(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._versions.read().drop("batch_id")
+    def read_partition(self, value: str) -> DataFrame:
+        """The rows with one value in the ``partition_by`` column; such a table is only read so."""
+        patterns = (f"{folder}/{self._partition_by}={value}" for folder in self._current_folders())
+        folders = [found for pattern in patterns for found in glob(self._spark, pattern)]
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return rows.withColumn(self._partition_by, F.lit(value))
+
+    def _current_folders(self) -> list[str]:
+        snapshots = self._parts("snapshot-*")
+        covered = max(snapshots, default=-1)
+        era = (covered + 1) // self._snapshot_every if self._fold else "*"
+        batches = list(self._parts(f"era-{era}/batch-*").values())
+        return [*batches, snapshots[covered]] if snapshots else batches
+
+    def _publish(self, rows: DataFrame, part: str) -> DataFrame:
+        layout = {"rows": self._partition_by}
+        return publish({"rows": rows}, f"{self._path}/{part}", partition_by=layout)["rows"]
+
+    def _parts(self, pattern: str) -> dict[int, str]:
+        """The newest complete run of each batch or snapshot that matches, by its number."""
+        runs = complete_runs(self._spark, f"{self._path}/{pattern}")
+        return {int(_PART_NUMBER.search(run)[1]): f"{run}/rows" for run in runs}

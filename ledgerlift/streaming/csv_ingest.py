@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.records import IS_LATE
 from ledgerlift.runtime import concurrently, scratch_scope
-from ledgerlift.schema import LEDGER_COLUMNS, ddl
+from ledgerlift.schema import LEDGER_COLUMNS
 from ledgerlift.sources.csv_files import number_lines, with_file_position
-from ledgerlift.sources.csv_lines import ParsedCsv, parse_csv_lines
+from ledgerlift.sources.csv_lines import line_columns, loaded_rows, parse_csv_lines, rejected_lines
 from ledgerlift.streaming.base import LiveTable
 from ledgerlift.streaming.batch_table import BatchTable
 
-_LOADED_COLUMNS = f"file_id string, line_no bigint, {ddl(LEDGER_COLUMNS)}"
-_REJECTED_COLUMNS = "file_id string, line_no bigint, reason string, raw_line string"
 _FAULT_COLUMNS = "file_id string, absent_columns string, repeated_columns string"
 _ACCOUNT_COLUMNS = """file_id string, loaded_lines bigint, rejected_lines bigint,
                       empty_lines bigint, late_records bigint"""
@@ -21,15 +19,15 @@ _ACCOUNT_COLUMNS = """file_id string, loaded_lines bigint, rejected_lines bigint
 class LiveLedgerIngest(LiveTable):
     """Loads each file of ``spark.readStream.text(landing_folder)`` once, by its own header.
 
-    Accepted rows are appended to ``ledger`` and rejected lines to ``quarantine``. The result is
-    the account of every file, whose ``file_id`` is its path. Files must appear whole, for example
-    by being moved into the folder.
+    Each line is appended once, to the folder of its status, and so to either the ``ledger`` or the
+    ``quarantine``. The result is the account of every file, whose ``file_id`` is its path. Files
+    must appear whole, for example by being moved into the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = BatchTable(spark, f"{folder}/pos_ledger", _LOADED_COLUMNS)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _REJECTED_COLUMNS)
+        columns = line_columns("string", LEDGER_COLUMNS)
+        self.lines = BatchTable(spark, f"{folder}/lines", columns, partition_by="status")
         self.header_faults = BatchTable(spark, f"{folder}/header_faults", _FAULT_COLUMNS)
         self.accounts = BatchTable(spark, f"{folder}/file_accounts", _ACCOUNT_COLUMNS)
 
@@ -38,23 +36,31 @@ class LiveLedgerIngest(LiveTable):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self._store(parse_csv_lines(number_lines(batch), LEDGER_COLUMNS), batch_id)
+            parsed = parse_csv_lines(number_lines(batch), LEDGER_COLUMNS)
+            stored = self.lines.write(parsed.lines, batch_id)
+            concurrently(
+                self.spark,
+                lambda: self.header_faults.write(parsed.header_faults, batch_id),
+                lambda: self.accounts.write(_accounts(stored), batch_id),
+            )
 
     def read(self) -> DataFrame:
         return self.accounts.read()
 
-    def _store(self, parsed: ParsedCsv, batch_id: int) -> None:
-        accounts = parsed.lines.groupBy("file_id").agg(
-            *(
-                F.expr(f"count_if(status = '{status}') AS {status}_lines")
-                for status in ("loaded", "rejected", "empty")
-            ),
-            F.expr(f"count_if(status = 'loaded' AND {IS_LATE} = 1) AS late_records"),
-        )
-        concurrently(
-            self.spark,
-            lambda: self.ledger.write(parsed.rows, batch_id),
-            lambda: self.quarantine.write(parsed.rejected, batch_id),
-            lambda: self.header_faults.write(parsed.header_faults, batch_id),
-            lambda: self.accounts.write(accounts, batch_id),
-        )
+    def ledger(self) -> DataFrame:
+        """The accepted lines of all files so far, as typed rows."""
+        return loaded_rows(self.lines.read_partition("loaded"), LEDGER_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines of all files so far."""
+        return rejected_lines(self.lines.read_partition("rejected"))
+
+
+def _accounts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_id").agg(
+        *(
+            F.expr(f"count_if(status = '{status}') AS {status}_lines")
+            for status in ("loaded", "rejected", "empty")
+        ),
+        F.expr(f"count_if(status = 'loaded' AND {IS_LATE} = 1) AS late_records"),
+    )

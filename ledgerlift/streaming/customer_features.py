@@ -4,49 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.ledger_features import (
+    TOTAL_COLUMNS,
     combined_totals,
     features_from_totals,
     record_totals,
 )
 from ledgerlift.operators.reshape import union_all
+from ledgerlift.schema import ddl
 from ledgerlift.streaming.base import LiveTable, first_arrivals
-from ledgerlift.streaming.batch_table import UpsertTable
-
-_STORED_COLUMNS = """
-    sk_id_curr bigint, pos_loan_count bigint, pos_total_months bigint, pos_loans_per_year double,
-    sk_dpd_mean double, sk_dpd_max bigint, sk_dpd_sum bigint, sk_dpd_def_mean double,
-    sk_dpd_def_max bigint, sk_dpd_def_sum bigint, pos_ontime_pct double,
-    pos_months_since_last bigint, pos_months_since_first bigint"""
+from ledgerlift.streaming.batch_table import BatchTable
 
 
 class LiveCustomerFeatures(LiveTable):
-    """Each batch rewrites only the customers that it touches.
+    """Each batch stores what it adds to the totals of the customers that it touches.
 
-    The state is one fixed-size row of totals per customer and one key per loan. The exact loan
-    count is the number of first sightings of a loan, so no customer's loans are ever held as a set.
+    The state is one key per loan. The exact loan count is the number of first sightings of a loan,
+    so no customer's loans are ever held as a set.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.features = UpsertTable(
-            spark, f"{folder}/customer_features", _STORED_COLUMNS, key="sk_id_curr"
-        )
+        columns = f"sk_id_curr bigint, loans bigint, {ddl(TOTAL_COLUMNS)}"
+        self.totals = BatchTable(spark, f"{folder}/customer_totals", columns, _per_customer)
 
     def transform(self, source: DataFrame) -> DataFrame:
         ledger = source.where("sk_id_curr IS NOT NULL")
         loans = ledger.select("sk_id_curr", "sk_id_prev").where("sk_id_prev IS NOT NULL")
-        new_loans = first_arrivals(loans, loans.columns)
-        totals = (
-            union_all([record_totals(ledger, "sk_id_curr"), new_loans])
-            .groupBy("sk_id_curr")
-            .agg(F.expr("count(sk_id_prev) AS loans"), *combined_totals())
-        )
-        return features_from_totals(totals, "sk_id_curr")
+        new_loans = first_arrivals(loans, loans.columns).selectExpr("sk_id_curr", "1 AS loans")
+        return union_all([record_totals(ledger, "sk_id_curr", "0 AS loans"), new_loans])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.features.write(batch, batch_id)
+        self.totals.write(_per_customer(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self.features.read()
+        return features_from_totals(self.totals.read(), "sk_id_curr")
+
+
+def _per_customer(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("sk_id_curr").agg(F.expr("sum(loans) AS loans"), *combined_totals())

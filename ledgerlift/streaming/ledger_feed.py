@@ -1,20 +1,19 @@
 """Tables kept from the feed of ledger updates, which arrives late, repeated and out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlift.functions.records import IS_LATE
-from ledgerlift.operators.delinquency import PAYMENT_QUALITY
+from ledgerlift.operators.ledger_features import (
+    FEATURE_FORMULAS,
+    TOTAL_COLUMNS,
+    combined_totals,
+    record_totals,
+)
 from ledgerlift.operators.ledger_merge import latest_updates, unkeyed_updates
-from ledgerlift.operators.reshape import aggregates
+from ledgerlift.operators.reshape import sums
 from ledgerlift.runtime import concurrently
 from ledgerlift.schema import LEDGER_RECORD, UPDATE_COLUMNS, ddl
 from ledgerlift.streaming.base import LiveTable, first_arrivals
-from ledgerlift.streaming.batch_table import BatchTable, UpsertTable
-
-_DAILY_COLUMNS = """
-    posted_day date, update_count bigint, late_count bigint, ontime_pct double,
-    sk_dpd_mean double, sk_dpd_max bigint, delayed_count bigint"""
+from ledgerlift.streaming.batch_table import BatchTable
 
 
 class LiveLatestUpdates(LiveTable):
@@ -48,29 +47,31 @@ class LiveDailyLateness(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.days = UpsertTable(spark, f"{folder}/daily_lateness", _DAILY_COLUMNS, key="posted_day")
+        columns = f"posted_day date, delayed_count bigint, {ddl(TOTAL_COLUMNS)}"
+        self.totals = BatchTable(spark, f"{folder}/daily_totals", columns, _per_day)
 
     def transform(self, source: DataFrame) -> DataFrame:
         booked = source.where("posted_at IS NOT NULL").selectExpr(
             "update_id",
             "date(posted_at) AS posted_day",
-            "sk_dpd",
-            "received_at > posted_at + INTERVAL 24 HOURS AS is_delayed",
-        )
-        return (
-            first_arrivals(booked, ["update_id"])
-            .groupBy("posted_day")
-            .agg(
-                F.expr("count(*) AS update_count"),
-                F.expr(f"sum({IS_LATE}) AS late_count"),
-                *aggregates(PAYMENT_QUALITY),
-                F.expr("coalesce(max(sk_dpd), 0) AS sk_dpd_max"),
-                F.expr("count_if(is_delayed) AS delayed_count"),
-            )
+            "IF(received_at > posted_at + INTERVAL 24 HOURS, 1, 0) AS delayed_count",
+            *("months_balance", "sk_dpd", "sk_dpd_def"),
         )
+        return first_arrivals(booked, ["update_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.write(batch, batch_id)
+        self.totals.write(_per_day(record_totals(batch, "posted_day", "delayed_count")), batch_id)
 
     def read(self) -> DataFrame:
-        return self.days.read()
+        return self.totals.read().selectExpr(
+            "posted_day",
+            "records AS update_count",
+            "late_records AS late_count",
+            f"{FEATURE_FORMULAS['pos_ontime_pct']} AS ontime_pct",
+            *(f"{FEATURE_FORMULAS[name]} AS {name}" for name in ("sk_dpd_mean", "sk_dpd_max")),
+            "delayed_count",
+        )
+
+
+def _per_day(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("posted_day").agg(*sums(["delayed_count"]), *combined_totals())

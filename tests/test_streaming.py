@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
@@ -12,11 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerlift.plans import features_sql, ingest_sql, scoring_sql, updates_sql
-from ledgerlift.schema import ENHANCED_FEATURES
+from ledgerlift.schema import ENHANCED_FEATURES, LEDGER_COLUMNS
 from ledgerlift.sources.tables import stream_table
 from ledgerlift.streaming import jobs, jobs_sql
-from ledgerlift.streaming.batch_table import BatchTable, UpsertTable
+from ledgerlift.streaming.applications import LiveDefaultRates
+from ledgerlift.streaming.base import measured
+from ledgerlift.streaming.batch_table import BatchTable
 from ledgerlift.streaming.csv_ingest import LiveLedgerIngest
+from ledgerlift.streaming.customer_features import LiveCustomerFeatures
 from ledgerlift.streaming.ledger_feed import LiveDailyLateness, LiveLatestUpdates
 from tests import brute_force
 from tests.awkward_data import awkward_rows, table
@@ -166,8 +170,8 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, awkward_dir, crash):
             WHERE reason IS NOT NULL AND file_id != 7""",
         awkward_dir,
     )
-    assert_same_rows(by_number(live.ledger.read()), loaded)
-    assert_same_rows(by_number(live.quarantine.read()), rejected)
+    assert_same_rows(by_number(live.ledger()), loaded)
+    assert_same_rows(by_number(live.quarantine()), rejected)
     loaded_lines, rejected_lines = (Counter(t["file_id"].to_pylist()) for t in (loaded, rejected))
     assert sorted(row[:3] for row in by_number(accounts).collect()) == [
         (file_id, loaded_lines[file_id], rejected_lines[file_id]) for file_id in (1, *texts)
@@ -175,7 +179,10 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, awkward_dir, crash):
 
 
 def test_a_snapshot_stands_in_for_the_batches_before_it(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), "id bigint, seen bigint", "id", snapshot_every=3)
+    def newest(rows):
+        return rows.groupBy("id").max("seen").toDF("id", "seen")
+
+    stored = BatchTable(spark, str(tmp_path), "id bigint, seen bigint", newest, snapshot_every=3)
     assert stored.read().collect() == []
     for batch_id in (0, 1, 2, 2, 3):
         rows = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id}L AS seen")
@@ -183,3 +190,21 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(spark, tmp_path):
     assert sorted(stored.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     parts_read = {Path(file).parts[-4] for file in stored.read().inputFiles()}
     assert parts_read == {"snapshot-2", "batch-3"}
+
+
+def test_a_small_batch_filters_the_loan_counts_before_any_shuffle(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    ledger = session.range(20_000).selectExpr(*(f"id AS {name}" for name in LEDGER_COLUMNS))
+    live = LiveDefaultRates(session, str(tmp_path), ledger)
+    with measured(session.range(10).selectExpr("id AS sk_id_curr", "1 AS target")) as batch:
+        live.count_outcomes(batch).explain()
+    above_the_lookup = capsys.readouterr().out.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_the_lookup)
+
+
+def test_repeated_loans_combine_in_the_jvm_before_the_shuffle(spark, small_dir, tmp_path, capsys):
+    live = LiveCustomerFeatures(spark, str(tmp_path))
+    live.transform(stream_table(spark, small_dir, "pos_ledger")).explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan.partition("Exchange")[2] and not re.search("Python|Arrow", plan)
