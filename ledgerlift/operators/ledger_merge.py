@@ -1,14 +1,12 @@
-"""Applying a feed of new and restated records to the ledger and to stored customer features."""
+"""Applying a feed of new and restated records to the ledger."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.records import HAS_LOAN_MONTH
 from ledgerlift.operators.joins import skew_safe_join
-from ledgerlift.operators.ledger_features import features_from_loans, ledger_customers, loan_totals
 from ledgerlift.operators.reshape import union_all
-from ledgerlift.runtime import materialize
-from ledgerlift.schema import LEDGER_COLUMNS, LEDGER_RECORD
+from ledgerlift.schema import LEDGER_RECORD
 
 LOAN_MONTH = ("sk_id_prev", "months_balance")
 
@@ -42,33 +40,3 @@ def merge_ledger(ledger: DataFrame, winners: DataFrame) -> DataFrame:
     """
     untouched = skew_safe_join(ledger, winners.select(*LOAN_MONTH), LOAN_MONTH, "left_anti")
     return union_all([untouched, winners.drop("posted_at")])
-
-
-def refresh_features(
-    stored: DataFrame, loans: DataFrame, ledger: DataFrame, winners: DataFrame
-) -> DataFrame:
-    """Apply the ``latest_updates`` to the ``stored`` features, which were made from ``loans``.
-
-    ``loans`` are the ``loan_totals`` of ``ledger``. A restated month can lower a maximum, so totals
-    cannot be patched. They are recomputed, but only for the touched loans: one update does not
-    bring back all of a huge customer's records. Customers without a touched loan keep their row,
-    one who is left without records disappears, and ``is_new`` marks those who had none before.
-    """
-    touched = winners.select("sk_id_prev").distinct()
-    records = materialize(
-        skew_safe_join(ledger.select(*LEDGER_COLUMNS), touched, ["sk_id_prev"], "left_semi")
-    )
-    affected = ledger_customers(union_all([records, winners]))
-    outdated = records.select("sk_id_curr", "sk_id_prev").distinct()
-    their_loans = (
-        skew_safe_join(loans, affected, ["sk_id_curr"], "left_semi")
-        .join(outdated, outdated.columns, "left_anti")
-        .unionByName(loan_totals(merge_ledger(records, winners)))
-    )
-    recomputed = (
-        features_from_loans(their_loans)
-        .join(stored.selectExpr("sk_id_curr", "false AS is_new"), "sk_id_curr", "left")
-        .fillna(True, ["is_new"])
-    )
-    kept = stored.join(affected, "sk_id_curr", "left_anti").withColumn("is_new", F.lit(False))
-    return kept.unionByName(recomputed)

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.operators import ledger_merge
-from ledgerlift.operators.ledger_features import features_from_loans, loan_totals
-from ledgerlift.operators.propensity import score_applicants
-from ledgerlift.runtime import concurrently, materialize
+from ledgerlift.operators.feature_store import FeatureStore
+from ledgerlift.operators.point_in_time import features_as_known
+from ledgerlift.operators.propensity import score_applicants, with_propensity
+from ledgerlift.runtime import concurrently, materialize, scratch_scope
 from ledgerlift.schema import LEDGER_RECORD
 from ledgerlift.sources.publishing import job_folder, publish
-from ledgerlift.sources.tables import read_tables
+from ledgerlift.sources.tables import read_tables, table_version
 
 
+@scratch_scope()
 def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the ledger and store the result; unkeyed updates go to quarantine."""
     ledger, updates = read_tables(spark, data_dir, "pos_ledger", "ledger_updates")
@@ -25,18 +27,32 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def customer_features_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the customer features, then refresh those of the customers that the feed touches.
+    """Bring the stored customer features up to date with the feed, recomputing only touched loans.
 
-    The features as they were stay readable in the subfolder ``before``.
+    The whole ledger is rolled up only on the first run in an ``output_dir``, and again if the
+    ledger table itself has been rewritten since.
     """
     ledger, updates = read_tables(spark, data_dir, "pos_ledger", "ledger_updates")
     folder = job_folder(spark, output_dir, "customer_features_refresh")
-    loans, winners = concurrently(
-        spark, lambda: materialize(loan_totals(ledger)), lambda: _winners(updates)
+    store = FeatureStore(folder, ledger, table_version(spark, data_dir, "pos_ledger"))
+    return store.refresh(updates)
+
+
+def point_in_time_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each request's ledger features as they were known when it was submitted.
+
+    Corrections that arrived later play no part, so the result is fit for audits and retraining.
+    """
+    applications, ledger, requests, updates = read_tables(
+        spark, data_dir, "applications", "pos_ledger", "new_applications", "ledger_updates"
+    )
+    requests = requests.select("request_id", "sk_id_curr", "submitted_at").distinct()
+    known, (_, scaler) = concurrently(
+        spark,
+        lambda: features_as_known(materialize(requests), ledger, updates),
+        lambda: score_applicants(applications.select("sk_id_curr"), ledger),
     )
-    before = publish({"customer_features": features_from_loans(loans)}, f"{folder}/before")
-    refreshed = ledger_merge.refresh_features(before["customer_features"], loans, ledger, winners)
-    return publish({"customer_features": refreshed}, folder)["customer_features"]
+    return with_propensity(known, scaler)
 
 
 def propensity_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,13 @@
 """The results of the update jobs, stated in DuckDB SQL over views named like the tables."""
 
-from ledgerlift.plans.features_sql import PROPENSITY, features_of, with_features
-from ledgerlift.schema import LEDGER_RECORD
+from ledgerlift.plans.features_sql import (
+    FEATURE_AGGREGATES,
+    PROPENSITY,
+    each,
+    features_of,
+    with_features,
+)
+from ledgerlift.schema import LEDGER_FEATURES, LEDGER_RECORD
 
 _RECORD = ", ".join(LEDGER_RECORD)
 
@@ -38,3 +44,34 @@ SELECT sk_id_curr, b.has_pos_history AS history_before, a.has_pos_history AS his
        b.score AS score_before, a.score AS score_after
 FROM ({_scores("pos_ledger")}) b JOIN ({_scores(f"({MERGED_LEDGER})")}) a USING (sk_id_curr)
 """
+
+FEATURES_AS_KNOWN_AT_SUBMISSION = f"""
+WITH joined AS ({with_features("applications")}),
+requests AS (SELECT DISTINCT request_id, sk_id_curr, submitted_at FROM new_applications),
+ever_theirs AS (
+    SELECT sk_id_curr, sk_id_prev, months_balance FROM pos_ledger
+    SEMI JOIN ledger_updates USING (sk_id_prev, months_balance)
+    UNION
+    SELECT sk_id_curr, sk_id_prev, months_balance FROM ledger_updates
+), winners AS (
+    SELECT request_id, r.sk_id_curr AS requester, u.*
+    FROM requests r JOIN ever_theirs USING (sk_id_curr)
+    JOIN ledger_updates u USING (sk_id_prev, months_balance) WHERE received_at <= submitted_at
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY request_id, sk_id_prev, months_balance
+        ORDER BY posted_at DESC NULLS LAST, update_id DESC
+    )
+), known AS (
+    SELECT request_id, {_RECORD} FROM winners WHERE sk_id_curr = requester
+    UNION ALL
+    SELECT request_id, {_RECORD} FROM requests JOIN pos_ledger USING (sk_id_curr)
+    ANTI JOIN winners USING (request_id, sk_id_prev, months_balance)
+), features AS (
+    SELECT r.*, {each("coalesce({0}, 0) AS {0}", LEDGER_FEATURES)},
+           (f.request_id IS NOT NULL)::INT AS has_pos_history
+    FROM requests r LEFT JOIN (
+        SELECT request_id, {FEATURE_AGGREGATES} FROM known GROUP BY request_id
+    ) f ON r.request_id = f.request_id
+)
+SELECT *, {PROPENSITY} AS propensity_score FROM features
+"""

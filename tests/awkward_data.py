@@ -23,14 +23,8 @@ _ARROW_TYPES = {
 }
 
 COLUMNS = REQUIRED_COLUMNS | {
-    "applications": {
-        **schema.APPLICATION_COLUMNS,
-        "branch_id": "bigint",
-        "contract_type": "string",
-        "income_type": "string",
-        **dict.fromkeys(schema.BUREAU_SCORES, "double"),
-        "officer_note": "string",
-    },
+    "applications": schema.APPLICATION_RECORD,
+    "new_applications": {**schema.REQUEST_COLUMNS, "submitted_at": "timestamp_ntz"},
     "pos_ledger": schema.LEDGER_RECORD,
 }
 
@@ -86,7 +80,7 @@ def skewed_rows(copies: int = 5000) -> dict[str, list[dict]]:
     for number in range(10**6, 10**6 + 2 * copies):
         customer = HEAVY_CUSTOMER if number % 2 else None
         line = f"{customer or ''},{int(number % 7 == 0)},{number}"
-        rows["new_applications"].append({"request_id": number, "sk_id_curr": customer})
+        rows["new_applications"].append(_request(number, customer))
         rows["application_lines"].append({"file_id": 1, "line_no": number, "raw_line": line})
     return rows
 
@@ -170,10 +164,16 @@ def _ledger(rng: random.Random) -> list[dict]:
     return records
 
 
+def _request(number: int, customer: int | None) -> dict:
+    """Submitted while the updates arrive, often at the very moment of one, or at no known time."""
+    submitted = datetime(2025, 3, 1) + timedelta(hours=4 * (number % 71)) if number % 9 else None
+    return {"request_id": number, "sk_id_curr": customer, "submitted_at": submitted}
+
+
 def _requests(rng: random.Random) -> list[dict]:
     requests = [
-        {"request_id": n, "sk_id_curr": _sometimes(rng, _customer(rng), None), **_baseline(rng)}
-        for n in range(80)
+        _request(number, _sometimes(rng, _customer(rng), None)) | _baseline(rng)
+        for number in range(80)
     ]
     return requests + rng.choices(requests, k=20) + requests[:1] * 40
 

@@ -32,6 +32,7 @@ SQL_OF_JOB = {
     ingest.load_applications_csv: ingest_sql.LOADED_APPLICATIONS,
     ingest.load_ledger_csv: ingest_sql.LOADED_LEDGER,
     ingest.csv_rejected_lines: ingest_sql.REJECTED_LINES,
+    ingest.csv_column_profile: ingest_sql.COLUMN_PROFILE,
     profiles.input_profile: profiles_sql.INPUT_PROFILE,
     profiles.label_distribution: profiles_sql.LABEL_DISTRIBUTION,
     profiles.missing_by_column: profiles_sql.MISSING_BY_COLUMN,
@@ -71,6 +72,7 @@ SQL_OF_JOB = {
     updates.ledger_upsert: updates_sql.MERGED_LEDGER,
     updates.customer_features_refresh: updates_sql.REFRESHED_CUSTOMER_FEATURES,
     updates.propensity_score_changes: updates_sql.PROPENSITY_SCORE_CHANGES,
+    updates.point_in_time_request_features: updates_sql.FEATURES_AS_KNOWN_AT_SUBMISSION,
     streams.stream_customer_features: features_sql.CUSTOMER_FEATURES,
     streams.stream_latest_ledger_updates: updates_sql.LATEST_LEDGER_UPDATES,
     streams.stream_daily_lateness: streams_sql.DAILY_LATENESS,
@@ -110,6 +112,7 @@ def test_job_matches_its_sql_when_features_have_no_values(spark, barren_dir, job
         scoring.prepare_new_applications,
         updates.ledger_upsert,
         updates.customer_features_refresh,
+        updates.point_in_time_request_features,
         streams.stream_daily_lateness,
     ],
 )
