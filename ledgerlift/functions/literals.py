@@ -16,10 +16,12 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
-def literal(value: str | bool | int | float | None) -> str:
+def literal(value: str | bool | int | float | list | None) -> str:
     """A constant of the matching SQL type."""
     if value is None:
         return "NULL"
+    if isinstance(value, list):
+        return array(map(literal, value))
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, bool):

@@ -1,8 +1,9 @@
 """Class-balanced, L2-penalised logistic regression on standardized features.
 
-Each model minimises half the sum of its squared coefficients plus the weighted log loss of its
-train rows; the intercept is not penalised. With a few dozen features, Newton's method converges
-in about six passes where a quasi-Newton method takes a hundred, and one pass serves all models.
+Each model minimises its penalty times half the sum of its squared coefficients, plus the weighted
+log loss of its train rows; the intercept is not penalised. With a few dozen features, Newton's
+method converges in about six passes where a quasi-Newton method takes a hundred, and one pass
+serves all models.
 """
 
 import logging
@@ -30,10 +31,11 @@ _TERM_UNIT = 2.0**256
 
 @dataclass(frozen=True)
 class LogisticSpec:
-    """A model to fit: its features, and the SQL condition that its train rows meet."""
+    """A model to fit: its features, the SQL condition that its train rows meet, its penalty."""
 
     features: Sequence[str]
     train_rows: str = "true"
+    penalty: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ def fit_logistic(
     fits = {}
     for key, spec in specs.items():
         subset = subsets.index(spec.train_rows)
-        fits[key] = _NewtonFit(spec.features, columns, subset, standardizers[subset])
+        fits[key] = _NewtonFit(spec, columns, subset, standardizers[subset])
 
     inputs = rows.where(" OR ".join(f"({condition})" for condition in subsets)).selectExpr(
         f"{feature_array(columns)} AS features",
@@ -123,14 +125,15 @@ class _NewtonFit:
     """One model on its way to the minimum. The first coefficient is the intercept."""
 
     def __init__(
-        self, features: Sequence[str], columns: list[str], subset: int, standardizer: Standardizer
+        self, spec: LogisticSpec, columns: list[str], subset: int, standardizer: Standardizer
     ):
         labels = standardizer.moments["target"]
         defaults = round(labels.rows * (labels.mean or 0))
         class_rows = labels.rows - defaults, defaults
         require_both_classes(*class_rows)
         self.class_weights = np.array(balanced_weights(class_rows))
-        self.features = tuple(features)
+        self.features = features = tuple(spec.features)
+        self.penalties = np.array([0.0] + [spec.penalty] * len(features))
         self.positions = [columns.index(name) for name in features]
         self.subset = subset
         self.moments = [standardizer.moments[name] for name in features]
@@ -160,13 +163,12 @@ class _NewtonFit:
         if not np.isfinite(sums).all():
             raise ValueError(f"features must be finite to fit a model: {', '.join(self.features)}")
         size = len(self.coefficients)
-        penalised = np.arange(size) > 0
-        objective = sums[0] + np.sum(self.coefficients[penalised] ** 2) / 2
+        objective = sums[0] + self.penalties @ self.coefficients**2 / 2
         if objective > self.best_objective:
             self.coefficients = (self.best + self.coefficients) / 2
             return
-        gradient = sums[1 : size + 1] + penalised * self.coefficients
-        hessian = sums[size + 1 :].reshape(size, size) + np.diag(penalised)
+        gradient = sums[1 : size + 1] + self.penalties * self.coefficients
+        hessian = sums[size + 1 :].reshape(size, size) + np.diag(self.penalties)
         step = np.linalg.solve(hessian, gradient)
         self.converged = bool(gradient @ step / 2 <= tolerance * objective)
         self.best, self.best_objective = self.coefficients, objective

@@ -42,8 +42,8 @@ class Scorer:
         needed = self.customer_features.join(customers, "sk_id_curr", "left_semi")
         return replace(self, customer_features=needed)
 
-    def save(self, path: str) -> None:
-        """Publish the parts as plain tables that replace an earlier scorer all at once."""
+    def save(self, path: str, **notes: DataFrame) -> None:
+        """Publish the parts and any ``notes`` as tables that replace an earlier scorer at once."""
         spark = self.customer_features.sparkSession
         order = enumerate(self.model.features)
         parts = {
@@ -52,7 +52,7 @@ class Scorer:
             "statistics": self.preparation.to_table(spark),
             "customer_features": self.customer_features,
         }
-        publish(parts, path)
+        publish(notes | parts, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorer":

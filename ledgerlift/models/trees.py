@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,26 +53,48 @@ class TreeEnsemble:
 
     def score(self) -> Column:
         """The mean over the trees of the score of the row's leaf."""
-        tree, node = self._column("tree_no") - 1, self._column("node_id")
-        depth = self._column("depth")
-        steps = int(depth.max())
-        shape = (tree.max() + 1, 2 ** (steps + 1))
-        feature, threshold = np.zeros(shape, np.int16), np.full(shape, np.inf)
-        feature[tree, node] = self._column("feature_no", for_leaves=0)
-        threshold[tree, node] = self._column("threshold", for_leaves=np.inf)
-        leaf = np.isinf(threshold[tree, node])
-        scores = np.zeros(shape)
-        scores[tree[leaf], node[leaf] << (steps - depth[leaf])] = self._column("score")[leaf]
+        feature, threshold, scores, steps = self._as_arrays()
 
         @F.arrow_udf("double")
         def mean_leaf_score(batch: pa.Array) -> pa.Array:
             values, rows, total = as_matrix(batch), np.arange(len(batch)), np.zeros(len(batch))
-            for *rules, leaf_scores in zip(feature, threshold, scores):
-                total += pick(leaf_scores, descend(values, rows, *rules, steps))
+            for *rules, node_scores in zip(feature, threshold, scores):
+                total += pick(node_scores, descend(values, rows, *rules, steps))
             return pa.array(total / len(scores))
 
         return mean_leaf_score(F.expr(feature_array(self.features)))
 
+    @property
+    def base_score(self) -> float:
+        """The mean score of the roots: what the ensemble says before it has seen any feature."""
+        return float(self._column("score")[self._column("node_id") == 1].mean())
+
+    def contributions(self) -> Column:
+        """Per feature, how far the splits on it move a row's score away from the ``base_score``."""
+        feature, threshold, scores, steps = self._as_arrays()
+
+        @F.arrow_udf("array<double>")
+        def mean_credits(batch: pa.Array) -> pa.Array:
+            values, rows = as_matrix(batch), np.arange(len(batch))
+            credit = np.zeros(values.shape)
+            for tested, limits, node_scores in zip(feature, threshold, scores):
+                node = descend(values, rows, tested, limits, steps)
+                for _ in range(steps):
+                    credit[rows, tested[node >> 1]] += node_scores[node] - node_scores[node >> 1]
+                    node >>= 1
+            offsets = np.arange(len(batch) + 1) * values.shape[1]
+            return pa.ListArray.from_arrays(offsets, credit.ravel() / len(scores))
+
+        return mean_credits(F.expr(feature_array(self.features)))
+
+    def cut_to_depth(self, max_depth: int) -> "TreeEnsemble":
+        """The ensemble that the same fit would have given with a lower depth limit."""
+        nodes = self.nodes.filter(pc.field("depth") <= max_depth)
+        for name, of_leaf in (("feature_no", None), ("threshold", None), ("impurity_removed", 0.0)):
+            values = pc.if_else(pc.equal(nodes["depth"], max_depth), of_leaf, nodes[name])
+            nodes = nodes.set_column(nodes.column_names.index(name), name, values)
+        return TreeEnsemble(self.features, nodes)
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the impurity that a tree removes, averaged over the trees.
 
@@ -94,5 +117,20 @@ class TreeEnsemble:
         """Load what ``to_table`` gave."""
         return cls(features, table.drop("feature").toArrow())
 
+    def _as_arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Feature, threshold and score by tree and node, for ``descend``; and the depth."""
+        tree, node = self._column("tree_no") - 1, self._column("node_id")
+        steps = int(self._column("depth").max())
+        shape = (tree.max() + 1, 2 ** (steps + 1))
+        feature, threshold = np.zeros(shape, np.int16), np.full(shape, np.inf)
+        feature[tree, node] = self._column("feature_no", for_leaves=0)
+        threshold[tree, node] = self._column("threshold", for_leaves=np.inf)
+        scores = np.zeros(shape)
+        scores[tree, node] = self._column("score")
+        for parent in range(1, 2**steps):
+            is_leaf = np.isinf(threshold[:, parent])
+            scores[is_leaf, 2 * parent] = scores[is_leaf, parent]
+        return feature, threshold, scores, steps
+
     def _column(self, name: str, for_leaves: float = 0) -> np.ndarray:
         return self.nodes[name].fill_null(for_leaves).to_numpy()

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.functions.records import LABELLED
+from ledgerlift.models.explanation import reason_codes
 from ledgerlift.models.scorer import Scorer
 from ledgerlift.models.tree_training import fit_trees, random_forest
+from ledgerlift.models.trees import TreeEnsemble
 from ledgerlift.operators.drift import feature_shift, population_stability
 from ledgerlift.operators.preparation import distinct_requests
 from ledgerlift.plans.stages import learn_history
-from ledgerlift.runtime import materialize
+from ledgerlift.runtime import materialize, scratch_scope
 from ledgerlift.schema import ENHANCED_FEATURES
 from ledgerlift.sources.publishing import job_folder, publish
 from ledgerlift.sources.tables import read_table
@@ -34,17 +36,29 @@ def new_applicant_stability_index(spark: SparkSession, data_dir: str) -> DataFra
     return population_stability(history.table.where(LABELLED), new, ENHANCED_FEATURES)
 
 
+@scratch_scope()
 def score_new_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train the enhanced forest, save it, and score every request with the saved copy."""
     requests, history = _requests(spark, data_dir), learn_history(spark, data_dir)
     folder = job_folder(spark, output_dir, "score_new_applications")
-    forest = fit_trees(history.table, {"final": random_forest(ENHANCED_FEATURES)})["final"]
+    forest = _final_forest(history.table)
     Scorer(forest, history.preparation, history.customer_features).save(f"{folder}/scorer")
     scores = Scorer.load(spark, f"{folder}/scorer").score(requests)
     return publish({"scores": scores}, folder)["scores"]
 
 
+def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each request's forest score: how far each feature raised or lowered it, ranked."""
+    requests, history = _requests(spark, data_dir), learn_history(spark, data_dir)
+    prepared = history.preparation.prepare(requests, history.customer_features)
+    return reason_codes(prepared, _final_forest(history.table), ["request_id"])
+
+
+def _final_forest(table: DataFrame) -> TreeEnsemble:
+    return fit_trees(table, {"final": random_forest(ENHANCED_FEATURES)})["final"]
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_requests(read_table(spark, data_dir, "new_applications"))

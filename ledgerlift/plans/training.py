@@ -4,15 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.models import comparison
 from ledgerlift.models.base import score_with_each, with_prediction
+from ledgerlift.models.explanation import permutation_importance
 from ledgerlift.models.logistic import LogisticSpec, fit_logistic
+from ledgerlift.models.scorer import Scorer
+from ledgerlift.models.selection import select_model
 from ledgerlift.models.tree_training import TreeSpec, decision_tree, fit_trees, random_forest
+from ledgerlift.models.trees import TreeEnsemble
 from ledgerlift.operators import reports
+from ledgerlift.operators.approvals import swap_sets
 from ledgerlift.operators.metrics import calibration
 from ledgerlift.operators.reshape import union_tagged
 from ledgerlift.operators.roc import paired_auc_gain
-from ledgerlift.operators.splitting import IS_TEST, IS_TRAIN, count_classes, stratified_folds
-from ledgerlift.plans.stages import assigned_table, prepared_table
+from ledgerlift.operators.splitting import (
+    IS_TEST,
+    IS_TRAIN,
+    count_classes,
+    stratified_folds,
+    stratified_split,
+)
+from ledgerlift.plans.stages import assigned_table, learn_history, prepared_table
+from ledgerlift.runtime import materialize, scratch_scope
 from ledgerlift.schema import ENHANCED_FEATURES, FEATURE_SETS
+from ledgerlift.sources.publishing import job_folder
 
 _NODE_COLUMNS = ("node_id", "depth", "feature", "threshold", "row_count", "default_count", "score")
 
@@ -44,9 +57,37 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the twenty features by their importance in the enhanced forest of the train rows."""
+    forest = _enhanced_forest(assigned_table(spark, data_dir))
+    return reports.importance_report(forest.importances(spark))
+
+
+def permutation_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features by the test AUC that the enhanced forest loses when each is shuffled."""
     table = assigned_table(spark, data_dir)
-    fitted = comparison.fit_models(table, ["RandomForest"], {"enhanced": ENHANCED_FEATURES})
-    return reports.importance_report(fitted["RandomForest", "enhanced"].importances(spark))
+    losses = permutation_importance(table.where(IS_TEST), _enhanced_forest(table))
+    return reports.with_family_and_rank(losses)
+
+
+@scratch_scope()
+def select_best_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tune all three classifiers by cross-validation, then refit, test and save the winner."""
+    history = learn_history(spark, data_dir)
+    table = stratified_split(history.table).apply(history.table)
+    winner, report = select_model(table, ENHANCED_FEATURES)
+    scorer = Scorer(winner, history.preparation, history.customer_features)
+    scorer.save(job_folder(spark, output_dir, "select_best_model"), candidates=report)
+    return report
+
+
+def approval_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At equal approval rates, show whom ledger history swaps in and out, and what that saves."""
+    table = assigned_table(spark, data_dir)
+    fitted = comparison.fit_models(table, ["RandomForest"])
+    scores = [model.score().alias(feature_set) for (_, feature_set), model in fitted.items()]
+    scored = table.where(IS_TEST).select("sk_id_curr", "target", "amt_credit", *scores)
+    return swap_sets(materialize(scored), "baseline", "enhanced")
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +146,10 @@ def _compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.held_out_metrics(table, comparison.fit_models(table))
 
 
+def _enhanced_forest(table: DataFrame) -> TreeEnsemble:
+    return fit_trees(table.where(IS_TRAIN), {"forest": random_forest(ENHANCED_FEATURES)})["forest"]
+
+
 def _scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     table = assigned_table(spark, data_dir)
     fitted = comparison.fit_models(table, [model])
