@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.literals import array, literal
+from ledgerlift.functions.literals import array, double, literal
 from ledgerlift.functions.numeric import finite
 from ledgerlift.operators.scaling import Standardizer
 
 # Correlations that agree to this many decimals tie, so that rounding noise cannot order them.
 _TIE_DECIMALS = 9
 
+# Squares of larger values could overflow, so those are correlated in this unit, a power of two.
+_HUGE, _HUGE_UNIT = 1e100, 2.0**600
+
 
 def label_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's correlation with the known labels, ranked by signed value, nulls last.
@@ -19,7 +22,11 @@ def label_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     ``sample_size`` is the number of rows with a known label. Only one row per feature is ranked.
     """
     values = array(f"double({name})" for name in features)
-    pearson = "try_divide(covar_pop(x, target), stddev_pop(x) * stddev_pop(y))"
+    plain, rescaled = (
+        f"try_divide(covar_pop({x}, target), stddev_pop({x}) * stddev_pop(y))"
+        for x in ("x", f"x / {double(_HUGE_UNIT)}")
+    )
+    pearson = f"IF(greatest(-min(x), max(x)) > {double(_HUGE)}, {rescaled}, {plain})"
     per_feature = (
         df.where("target IS NOT NULL")
         .selectExpr("target", f"posexplode({values}) AS (slot, x)")
