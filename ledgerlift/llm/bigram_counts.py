@@ -26,7 +26,7 @@ _BUCKETS_PER_WORD = 16
 _SETTING_BITS = 16
 
 _KEYS = ("context", "word", "stem")
-_BUNDLED = (*_KEYS, "count_0", "count_1", "settings")
+_BUNDLED = dict.fromkeys((*_KEYS, "count_0", "count_1", "settings"), "array<int>")
 _MEASURES = {
     f"{name}_{label}": kind
     for name, kind in (("count", "bigint"), ("continuations", "double"), ("settings", "bigint"))
@@ -84,7 +84,7 @@ def count_bigrams(labelled: DataFrame, min_settings: int) -> DataFrame:
     def summarize(**pairs: np.ndarray) -> pa.Table:
         return _word_and_bigram_rows(_merge(**pairs, count_type=np.int64), min_settings)
 
-    bundles = labelled.mapInArrow(send, ddl({"bucket": "int"} | dict.fromkeys(_BUNDLED, "array<int>")))
+    bundles = labelled.mapInArrow(send, f"bucket int, {ddl(_BUNDLED)}")
     partial = reduce_buckets(bundles, summarize, ddl(dict.fromkeys(_KEYS, "int") | _MEASURES))
     return partial.groupBy("context", "word").agg(F.min("stem").alias("stem"), *sums(_MEASURES))
 

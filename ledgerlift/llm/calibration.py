@@ -34,7 +34,8 @@ def fit_logistic(
 
     def loss(candidate: np.ndarray) -> float:
         margins = design @ candidate
-        return totals @ np.logaddexp(0, margins) - positives @ margins + penalties @ candidate**2 / 2
+        log_loss = totals @ np.logaddexp(0, margins) - positives @ margins
+        return log_loss + penalties @ candidate**2 / 2
 
     coefficients = np.zeros(len(penalties)) if start is None else start
     for _ in range(_MAX_STEPS):

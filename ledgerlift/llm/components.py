@@ -32,4 +32,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _downhill(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower", "moved")
+    ends = "greatest(a, b) AS node", "least(a, b) AS lower"
+    return links.where("a != b").selectExpr(*ends, "moved")

@@ -1,6 +1,7 @@
 """The tables of a corpus, and the SQL that all its operators agree on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import literal
 from ledgerlift.sources.tables import table_path
@@ -29,9 +30,9 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label")
         .where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
-        .avg("label")
-        .where("`avg(label)` IN (0, 1)")
-        .selectExpr("doc_id", "int(`avg(label)`) AS label")
+        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+        .where("label = highest")
+        .drop("highest")
     )
 
 

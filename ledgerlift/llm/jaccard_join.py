@@ -23,6 +23,7 @@ from ledgerlift.llm.corpus import texts_of
 from ledgerlift.llm.join_tiles import Tiling
 from ledgerlift.llm.shingles import screen, shingle_set
 from ledgerlift.operators.joins import lookup_join, skew_safe_join
+from ledgerlift.operators.reshape import sums
 from ledgerlift.runtime import materialize, scratch_scope
 
 
@@ -59,21 +60,16 @@ class JaccardJoin:
             classes = materialize(_equal_sets(rows))
             sets = self._ordered_sets(texts, classes)
             tiling = Tiling(sets, self._fraction, self.block_sets, self.block_shingles)
-            columns = ["doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"]
-            if count_links:
-                links = materialize(tiling.all_links())
-                components = connected_components(links.select("node", "root"))
-                classes = classes.join(links.groupBy("set_id").sum("links"), "set_id", "left")
-                n_links = ["copies - 1 + coalesce(`sum(links)`, 0) AS n_links"]
-                columns.append("coalesce(n_links, 0) AS n_links")
-            else:
-                components, n_links = tiling.components(), []
-            outcomes = lookup_join(classes, components, ["node"], "left").selectExpr(
-                "digest", "coalesce(component, node) AS component", *n_links
-            )
+            outcomes = materialize(_outcomes(classes, tiling, count_links))
             rows = rows.withColumn("digest", F.expr("IF(doc_id IS NULL, NULL, digest)"))
-            found = lookup_join(rows, materialize(outcomes), ["digest"], "left")
-            return keep(found.selectExpr(*columns))
+            return keep(
+                lookup_join(rows, outcomes, ["digest"], "left").selectExpr(
+                    "doc_id",
+                    "size AS n_shingles",
+                    "coalesce(component, doc_id) AS component_id",
+                    *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
+                )
+            )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Keep one row of each component: that with the smallest id, with all its columns.
@@ -82,13 +78,16 @@ class JaccardJoin:
         """
         with scratch_scope() as keep:
             per_id = self.components(documents).where("doc_id IS NOT NULL").groupBy("doc_id")
-            fates = per_id.agg(F.expr("count(*) AS n"), F.expr("every(doc_id = component_id) AS stays"))
+            fates = per_id.agg(
+                F.expr("count(*) AS n"), F.expr("every(doc_id = component_id) AS stays")
+            )
             surplus = keep(fates.where("n > 1 OR NOT stays").drop("n"))
         keyed = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
         kept = lookup_join(keyed, surplus, ["doc_id"], "anti")
         if not surplus.where("stays").isEmpty():
             repeated = lookup_join(keyed, surplus.where("stays"), ["doc_id"], "semi")
-            kept = kept.union(repeated.groupBy("doc_id").agg(F.expr("min_by(row, array(row.text))")))
+            once = repeated.groupBy("doc_id").agg(F.expr("min_by(row, array(row.text))"))
+            kept = kept.union(once)
         return kept.select("row.*")
 
     @property
@@ -143,3 +142,18 @@ def _equal_sets(rows: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
         )
     )
+
+
+def _outcomes(classes: DataFrame, tiling: Tiling, count_links: bool) -> DataFrame:
+    """Per ``digest``, the ``component`` of its set, and if asked the links of each row with it."""
+    counts = []
+    if count_links:
+        links = materialize(tiling.all_links())
+        components = connected_components(links.select("node", "root"))
+        classes = classes.join(links.groupBy("set_id").agg(*sums(["links"])), "set_id", "left")
+        counts.append("copies - 1 + coalesce(links, 0) AS n_links")
+    else:
+        components = tiling.components()
+    return lookup_join(classes, components, ["node"], "left").selectExpr(
+        "digest", "coalesce(component, node) AS component", *counts
+    )

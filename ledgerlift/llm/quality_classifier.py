@@ -8,7 +8,6 @@ fitted on, and a last logistic model combines them.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +19,7 @@ from ledgerlift.llm.calibration import calibrate, fit_logistic, linear, sigmoid
 from ledgerlift.llm.corpus import agreed_labels
 from ledgerlift.llm.quality_views import VIEW_WIDTHS, to_matrix, views
 from ledgerlift.operators.joins import lookup_join
+from ledgerlift.operators.reshape import union_all
 from ledgerlift.runtime import materialize, scratch_scope
 from ledgerlift.schema import SEED
 
@@ -138,14 +138,12 @@ def _confident_picks(
     picks = []
     for student, teacher in _OTHER_VIEW.items():
         for label, share in enumerate((1 - good_share, good_share)):
-            teacher_doubt, student_doubt = (
-                F.abs(F.col(f"{view}_score") - label) for view in (teacher, student)
-            )
-            sure = (teacher_doubt <= 1 - settings.confidence) & (student_doubt < settings.confidence)
-            candidates = scored.where(sure).withColumn("label", F.lit(label))
+            is_sure = F.abs(F.col(f"{teacher}_score") - label) <= 1 - settings.confidence
+            objects = F.abs(F.col(f"{student}_score") - label) >= settings.confidence
+            candidates = scored.where(is_sure & ~objects).withColumn("label", F.lit(label))
             drawn = _draw(candidates, round(share * settings.growth), settings.seed + len(picks))
             picks.append(drawn.withColumn("student", F.lit(student)))
-    return reduce(DataFrame.union, picks)
+    return union_all(picks)
 
 
 def _with_views(drawn: DataFrame, described: DataFrame) -> pa.Table:

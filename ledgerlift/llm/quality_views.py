@@ -61,8 +61,8 @@ def views(fields: Sequence[str]) -> Column:
 
     hashed = (f"pmod(xxhash64({literal(f)}, {quoted(f)}), {_FIELD_BUCKETS})" for f in fields)
     buckets = F.expr(array(hashed)).cast("array<int>")
-    describe = F.arrow_udf(describe, "struct<content: binary, metadata: binary>")
-    return describe(F.col("text").cast("string"), buckets)
+    both = F.arrow_udf(describe, "struct<content: binary, metadata: binary>")
+    return both(F.col("text").cast("string"), buckets)
 
 
 def to_matrix(stored: pa.Array, view: str) -> np.ndarray:
@@ -91,7 +91,7 @@ def _content(texts: pa.Array) -> np.ndarray:
 
     # Each pair of neighbouring words becomes one number, with the text's number in its top bits.
     spare_bits = 63 - len(texts).bit_length()
-    pairs = (words.codes[:-1].astype(np.int64) * len(words.vocabulary) + words.codes[1:])
+    pairs = words.codes[:-1].astype(np.int64) * len(words.vocabulary) + words.codes[1:]
     pairs = np.sort((owners[1:] << spare_bits | pairs % 2**spare_bits)[np.diff(owners) == 0])
     repeats = np.bincount(pairs[1:][np.diff(pairs) == 0] >> spare_bits, minlength=len(texts))
     return np.hstack([*features, _on_knots(repeats / np.maximum(np.diff(words.offsets), 1))])

@@ -66,7 +66,8 @@ def test_the_mix_weighs_sources_in_code_point_order(spark, small_dir):
 
 
 def test_packing_wastes_at_most_one_sequence(spark, small_dir):
-    filled = jobs.packed_sequences(spark, small_dir).toPandas().groupby("sequence_id")["length"].sum()
+    pieces = jobs.packed_sequences(spark, small_dir).toPandas()
+    filled = pieces.groupby("sequence_id")["length"].sum()
     assert filled.max() <= 4096 and len(filled) < filled.sum() / 4096 + 2
 
 
