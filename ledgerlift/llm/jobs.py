@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.corpus import HELD_OUT, read_corpus_table, texts_of, training_labels
+from ledgerlift.llm.fingerprints import Syncmers
 from ledgerlift.llm.jaccard_join import JaccardJoin
 from ledgerlift.llm.mixing import Mix, mix_sources, repeating_weights
 from ledgerlift.llm.packing import Capacity, pack_pieces
@@ -86,6 +87,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, so that versions of it can be compared without their texts."""
+    fingerprint = Syncmers().fingerprint(F.col("text"))
+    return read_corpus_table(spark, data_dir).select("doc_id", fingerprint.alias("fingerprint"))
+
+
 def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by four-word shingles that are 85% alike."""
     return JaccardJoin(width=4, threshold=0.85).components(read_corpus_table(spark, data_dir))

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from ledgerlift.llm import jobs, jobs_sql
+from ledgerlift.llm.__main__ import main
+from ledgerlift.sources.publishing import read_published
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import words_of
 
@@ -74,3 +76,10 @@ def test_packing_wastes_at_most_one_sequence(spark, small_dir):
 def test_every_document_has_tokens(spark, small_dir):
     rows = beside(jobs.unigram_token_counts(spark, small_dir), small_dir, "documents")
     assert (rows["n_tokens"] >= rows["text"].map(words_of).map(len)).all()
+
+
+def test_command_line_publishes_a_job(spark, small_dir, tmp_path):
+    job = "document_fingerprints"
+    main([job, "--data", small_dir, "--output", str(tmp_path)])
+    rows = beside(read_published(spark, f"{tmp_path}/{job}", job), small_dir, "documents")
+    assert rows["fingerprint"].nunique() == rows["text"].nunique() < len(rows)

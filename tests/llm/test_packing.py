@@ -17,6 +17,7 @@ from ledgerlift.llm.packing import Capacity, assemble_sequences, best_fit, pack_
 from ledgerlift.llm.tokenizing import Encoder, token_pieces, tokenizer_file
 from tests.llm.made_up import ODD_ROWS, with_clashing_columns
 
+CHARACTERS = st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ\u0301.")
 PIECE_COLUMNS = "doc_id bigint, piece int, length bigint"
 
 
@@ -46,7 +47,7 @@ def word_tokenizer():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ\u0301.")), min_size=1))
+@given(st.lists(st.text(CHARACTERS), min_size=1))
 def test_encoding_by_word_equals_encoding_the_text(word_tokenizer, texts):
     tokenizer, encoder = word_tokenizer
     ids, offsets = encoder.encode(pa.array(texts))

@@ -13,7 +13,8 @@ from tests.llm.made_up import ODD_ROWS, documents_table, prose, with_clashing_co
 from tests.llm.test_quality_classifier import junk
 from tests.llm.test_toxicity import INSULTS, sprinkled
 
-CLEAN, JUNK, TOXIC, COPIES = range(1000, 1300), range(2000, 2060), range(3000, 3060), range(4000, 4020)
+CLEAN, JUNK = range(1000, 1300), range(2000, 2060)
+TOXIC, COPIES = range(3000, 3060), range(4000, 4020)
 
 
 def write_corpus(folder, rows, labelled):

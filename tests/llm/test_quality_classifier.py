@@ -45,11 +45,12 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     def page(i):
         if i % 3:
             return i, prose(i), "en", f"paper {i % 2}"
-        return i, "buy now " + prose(i).replace("the ", "win "), "en", "ads" if i < 90 else "more ads"
+        advert = "buy now " + prose(i).replace("the ", "win ")
+        return i, advert, "en", "ads" if i < 90 else "more ads"
 
     described = describe(documents(spark, [page(i) for i in range(900)]))
     given = labels(spark, [(i, int(i % 3 > 0)) for i in range(90)])
-    unseen = describe(documents(spark, [(i, prose(i), "en", "more ads") for i in range(2000, 2050)]))
+    unseen = describe(documents(spark, [(i, prose(i), "en", "more ads") for i in range(900, 950)]))
     alone, together = (
         scores_of(co_train(described, given, CoTraining(exchanges=n)), unseen)["metadata_score"]
         for n in (0, 1)
@@ -61,7 +62,8 @@ def test_the_bounded_sample_does_not_depend_on_the_layout(spark, corpus):
     described, truth = corpus
     given = labels(spark, list(enumerate(truth[:600].tolist())))
     settings = CoTraining(max_labelled=60, exchanges=1, growth=20)
-    first, second = (co_train(rows, given, settings) for rows in (described, described.repartition(3)))
+    layouts = described, described.repartition(3)
+    first, second = (co_train(rows, given, settings) for rows in layouts)
     assert np.array_equal(first.per_view["content"], second.per_view["content"])
 
 
