@@ -1,6 +1,6 @@
 """Batch jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 Jobs that store their result also take ``output_dir``, and publish under ``<output_dir>/<job>``.
-Without it they use a new folder in shared storage. The ``*_sql`` module beside a job module states
-the jobs' results in plain DuckDB SQL, which the tests compare with the Spark output.
+Without it they use a temporary folder in shared storage. The ``*_sql`` module beside a job module
+states the jobs' results in plain DuckDB SQL, which the tests compare with the Spark output.
 """

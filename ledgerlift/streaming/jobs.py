@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder. Each takes in what has arrived, and returns its table.
 
 Run a job again with the same ``output_dir`` and it reads only the files that are new. Without an
-``output_dir`` it starts afresh in a new folder in shared storage.
+``output_dir`` it starts afresh in a temporary folder in shared storage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
