@@ -120,10 +120,11 @@ class JaccardJoin:
             min_overlap = f"({numerator} * size + {denominator - 1}) DIV {denominator}"
             return keep(
                 lookup_join(ordered, classes.drop("digest"), ["set_id"], "inner")
-                .withColumn("prefix", F.expr(f"int(size(shared) - {min_overlap} + 1)"))
+                .withColumn("n_shared", F.expr("bigint(size(shared))"))
+                .withColumn("prefix", F.expr(f"int(n_shared - {min_overlap} + 1)"))
                 .where("prefix > 0")
                 .selectExpr(
-                    *("set_id", "node", "size", "copies"),
+                    *("set_id", "node", "size", "n_shared", "copies"),
                     "shared.shingle AS shingles",
                     "shared.frequency AS frequencies",
                     "array_distinct(slice(shared.cell, 1, prefix)) AS cells",

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.batches import offsets_of
 from ledgerlift.llm.components import connected_components
-from ledgerlift.llm.prefix_tree import PrefixTree
+from ledgerlift.llm.prefix_tree import PrefixTree, overlap_needed
 from ledgerlift.operators.joins import lookup_join
 from ledgerlift.runtime import materialize
 
-# Where a cell has several blocks, one set in this many visits a second one, to tie them together.
+# The first look at a large cell uses blocks this many times smaller, as it needs few of the links.
+# One set in ``_BRIDGE_EVERY`` visits a second block, to tie the blocks together.
+_FIRST_LOOK_SPLIT = 6
 _BRIDGE_EVERY = 4
 
 
@@ -33,10 +35,16 @@ class Tiling:
         load = f"least(greatest(size / {block_shingles}D, 1D / {block_sets}), 0.5D) AS load"
         members = sets.selectExpr("*", load, "explode(cells) AS cell")
         totals = members.groupBy("cell").agg(
-            F.expr("count(*) AS members"), F.expr("int(ceil(sum(load))) AS blocks")
+            F.expr("count(*) AS members"),
+            F.expr("min(size) AS smallest"),
+            F.expr("int(ceil(sum(load))) AS blocks"),
         )
         self._cells = materialize(totals.where("members > 1").drop("members"))
-        self._members = lookup_join(members, self._cells, ["cell"], "inner")
+        # A set stays out if all its shared shingles would not link it even to the smallest one.
+        needed, out_of = overlap_needed(threshold)
+        self._members = lookup_join(members, self._cells, ["cell"], "inner").where(
+            f"n_shared * {out_of} >= {needed} * (size + smallest)"
+        )
 
     def all_links(self) -> DataFrame:
         """Run every pair of blocks: rows of ``set_id``, ``node``, a linked ``root`` and ``links``.
@@ -53,7 +61,8 @@ class Tiling:
         into one component. Then only the sets outside a cell's largest component are run against
         the whole cell. So a large group of near copies costs time in proportion to its size.
         """
-        home, away = (f"int(pmod(xxhash64({salt}, node, cell), blocks))" for salt in (1, 2))
+        blocks = f"IF(blocks > 1, blocks * {_FIRST_LOOK_SPLIT}, 1)"
+        home, away = (f"int(pmod(xxhash64({salt}, node, cell), {blocks}))" for salt in (1, 2))
         visits = f"IF(pmod(xxhash64(node), {_BRIDGE_EVERY}) = 0, {away}, {home})"
         alone = self._members.selectExpr(
             "*", f"explode(array_distinct(array({home}, {visits}))) AS block"

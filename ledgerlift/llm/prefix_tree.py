@@ -10,6 +10,11 @@ from dataclasses import dataclass, field
 from fractions import Fraction
 
 
+def overlap_needed(threshold: Fraction) -> tuple[int, int]:
+    """The fraction that two sets' overlap must be of the sum of their sizes, to be similar."""
+    return (threshold / (1 + threshold)).as_integer_ratio()
+
+
 @dataclass
 class _Node:
     label: int
@@ -27,8 +32,7 @@ class PrefixTree:
 
     def __init__(self, threshold: Fraction):
         self._root = _Node(0)
-        # Two sets are similar if overlap / (size + other size) reaches this.
-        self._needed, self._out_of = (threshold / (1 + threshold)).as_integer_ratio()
+        self._needed, self._out_of = overlap_needed(threshold)
 
     def insert(self, key: int, bits: int, size: int) -> None:
         """Store a set under ``key``."""
