@@ -7,6 +7,8 @@ block, and a request combines the one block of each size that it lies in: a segm
 grouping. It needs no subtraction, so a restated month can lower a maximum.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,22 +65,41 @@ def _per_level(count: str, value: str) -> str:
     return f"transform(sequence(0, length(bin({count})) - 1), k -> {value})"
 
 
-def _combine(totals: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def _over_earlier_rows(partition: Sequence[str], order: str) -> str:
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
+
+
+def _combine(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.groupBy(*by).agg(*sums(["loans"]), *combined_totals())
 
 
-def _spans(customers: DataFrame, ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """The totals of each loan's records that are known from ``since`` to just before ``until``."""
-    precedence, arrival = "struct(posted_at, update_id)", "since, posted_at, update_id"
-    next_since = f"lead(since) OVER (PARTITION BY {', '.join(LOAN_MONTH)} ORDER BY {arrival})"
-    versions = materialize(
+def _versions(updates: DataFrame) -> DataFrame:
+    """Each update holds from its arrival until that of the first one that beats it, if any.
+
+    They are compared within their minute of booking, and each minute with those after it, so that
+    a loan-month that is restated over and over is not sorted by one task.
+    """
+    minute = [*LOAN_MONTH, "minute"]
+    distinct = materialize(
         updates.where(HAS_LOAN_MONTH)
         .selectExpr(*LEDGER_COLUMNS, "posted_at", "update_id", f"{_micros('received_at')} AS since")
+        .withColumn("minute", F.expr(f"coalesce(floor({_micros('posted_at')} / 6e7), {_UNDATED})"))
         .distinct()
-        .withColumn("wins", F.expr(f"{precedence} = max({precedence}) {over(LOAN_MONTH, arrival)}"))
-        .where("wins")
-        .withColumn("until", F.expr(next_since))
     )
+    by_later_minutes = f"min(since) {_over_earlier_rows(LOAN_MONTH, 'minute DESC')} AS until"
+    minutes = distinct.groupBy(*minute).agg(F.expr("min(since) AS since"))
+    by_own_minute = f"min(since) {_over_earlier_rows(minute, 'posted_at DESC, update_id DESC')}"
+    return (
+        distinct.join(minutes.selectExpr(*minute, by_later_minutes), minute)
+        .withColumn("until", F.expr(f"least(until, {by_own_minute})"))
+        .where("until IS NULL OR since < until")
+    )
+
+
+def _spans(customers: DataFrame, ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """The totals of each loan's records that are known from ``since`` to just before ``until``."""
+    versions = materialize(_versions(updates))
     restated = materialize(versions.groupBy(*LOAN_MONTH).agg(F.expr("min(since) AS until")))
 
     def of_customers(records: DataFrame) -> DataFrame:
@@ -106,8 +127,7 @@ def _runs_of_requests(spans: DataFrame, timeline: DataFrame) -> DataFrame:
         ranks = timeline.selectExpr("sk_id_curr", f"time AS {bound}", f"rank AS {rank}")
         spans = lookup_join(spans, ranks, ["sk_id_curr", bound], "inner")
     # A loan counts once, so each of its runs adds it only where the earlier ones have ended.
-    earlier_runs = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    covered = f"max(last) OVER (PARTITION BY {', '.join(_LOAN)} ORDER BY first {earlier_runs})"
+    covered = f"max(last) {_over_earlier_rows(_LOAN, 'first')}"
     return (
         spans.where("first < last")
         .withColumn("starts", F.expr(f"array(first, greatest(first, {covered}))"))
