@@ -20,9 +20,11 @@ from ledgerlift.operators.reshape import aggregates
 
 BIN_LIMIT = 256
 
-# Each pass cuts a power of two, or a bucket of the pass before, into 2 ** _BUCKET_BITS parts.
+# The first pass cuts each power of two into 2 ** _BUCKET_BITS buckets. A later one shares
+# _FINE_BUCKETS among those of a feature that it opens, which are never more than there are bins.
 _BUCKET_BITS = 8
 _FRACTION_BITS = 52
+_FINE_BUCKETS = 2**16
 
 # One edge in this many goes where the classes part best; the others make bins of similar size.
 _EDGES_PER_PURITY_CUT = 8
@@ -128,7 +130,8 @@ def _bucket_numbers(values: np.ndarray, opened: Buckets | None) -> tuple[np.ndar
     inside = np.flatnonzero(values >= np.append(opened.low, np.inf)[parent])
     parent = parent[inside]
     place = (values[inside] - opened.low[parent]) / (opened.high - opened.low)[parent]
-    return inside, (parent << _BUCKET_BITS + 1) + (place * 2**_BUCKET_BITS).astype(np.int64)
+    parts = _FINE_BUCKETS // max(len(opened.low), 1)
+    return inside, parent * (parts + 1) + (place * parts).astype(np.int64)
 
 
 def _in_order(buckets: Buckets) -> Buckets:
