@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlift.models.scorer import SCORE_COLUMNS, Scorer
 from ledgerlift.operators.default_rates import MIN_GROUP_SIZE, default_rate_by
 from ledgerlift.operators.ledger_features import attach_features, loan_counts
+from ledgerlift.runtime import scratch_scope
 from ledgerlift.schema import REQUEST_COLUMNS
 from ledgerlift.sources.publishing import complete_runs, publish, read_published
 from ledgerlift.streaming.base import LiveTable, first_arrivals, measured
@@ -27,7 +28,8 @@ class LiveScores(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, fit: Callable[[], Scorer]):
         super().__init__(spark, folder)
         if not complete_runs(spark, f"{folder}/scorer"):
-            fit().save(f"{folder}/scorer")
+            with scratch_scope():
+                fit().save(f"{folder}/scorer")
         self.scorer = Scorer.load(spark, f"{folder}/scorer")
         self.scores = BatchTable(spark, f"{folder}/scores", SCORE_COLUMNS)
 
