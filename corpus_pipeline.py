@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
 which holds the ``labels`` that the two filters learn from. All but the last return the columns
 that they were given, extra ones included, and every stage turns an empty table into an empty one.
+Texts of any length are read in full. Equal texts get equal scores, and ties go to the smaller id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from ledgerlift.llm.mixing import repeat_documents
 from ledgerlift.llm.quality_classifier import METADATA_FIELDS, co_train, describe
 from ledgerlift.llm.quality_views import views
 from ledgerlift.llm.toxicity import fit_toxicity
-from ledgerlift.runtime import materialize, scratch_scope
+from ledgerlift.runtime import scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,22 +11,38 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are many times the size of their text, so a batch is worked off in slices.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
+_WORDS_PER_CALL = 512
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch between rows, so that a slice holds at most ``max_bytes`` plus one text."""
-    sizes = pc.binary_length(texts).to_numpy()
+
+def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch of texts or lists between rows; a slice holds at most ``max_bytes`` plus one row.
+
+    After the last slice, freed memory goes back to the system. A Python worker outlives its task,
+    and would otherwise keep the high-water marks of all the operators that it has run.
+    """
+    if pa.types.is_list(values.type):
+        sizes = values.value_lengths().to_numpy() * values.type.value_type.byte_width
+    else:
+        sizes = pc.binary_length(values).to_numpy()
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes)) + 1
-    return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
+    yield from map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(values)])
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
-def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
+def map_texts(
+    text: Column,
+    function: Callable[[pa.Array], pa.Array],
+    return_type: str,
+    max_bytes: int = SLICE_BYTES,
+) -> Column:
     """A column that ``function`` computes from slices of ``text``; a null text counts as empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, max_bytes)])
 
     return F.arrow_udf(apply, return_type)(text.cast("string"))
 
@@ -99,16 +115,17 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordCache:
-    """Remembers what ``compute`` gives for words, up to ``max_bytes``.
+    """Remembers a value per word, up to ``max_bytes``.
 
-    When full it starts afresh from the words at hand, which include the common ones.
+    When full it forgets the later half of its words; the common ones were among the first.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 * 2**20):
-        self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._values = pa.array([], pa.string()), compute([])
+    def __init__(self, value_type: pa.DataType, max_bytes: int = 32 * 2**20):
+        self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
+        self._max_bytes = max_bytes
 
-    def __getitem__(self, distinct_words: pa.Array) -> pa.Array:
+    def get(self, distinct_words: pa.Array, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
+        """The value of each word; ``compute`` is called on the unknown ones, a few at a time."""
         words = distinct_words.cast(pa.string())
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_at >= 0)
@@ -117,10 +134,14 @@ class WordCache:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        computed = self._compute(new_words.to_numpy(zero_copy_only=False).tolist())
+        computed = [
+            compute(new_words.slice(first, _WORDS_PER_CALL).to_numpy(False).tolist())
+            for first in range(0, len(new), _WORDS_PER_CALL)
+        ]
         self._words = pa.concat_arrays([self._words, new_words])
-        self._values = pa.concat_arrays([self._values, computed])
+        self._values = pa.concat_arrays([self._values, *computed])
         values = self._values.take(places)
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._words, self._values = words, values
+            half = len(self._words) // 2
+            self._words, self._values = self._words[:half], self._values[:half]
         return values

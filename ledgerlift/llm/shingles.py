@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.batches import hash_strings, map_texts, offsets_of, split_words
+from ledgerlift.llm.batches import hash_strings, map_texts, offsets_of, slices, split_words
 from ledgerlift.llm.bundles import bucket_count, bundle, reduce_buckets
 from ledgerlift.runtime import materialize, scratch_scope
 
@@ -92,15 +92,8 @@ def _shared_probes(rows: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            probes = batch["shingles"].flatten().to_numpy()
-            holders = np.repeat(batch["row"].to_numpy(), batch["shingles"].value_lengths())
-            # Two holders of a probe show it to be shared. Further ones need not meet them, and are
-            # scattered, so that a very common shingle does not fill its bucket.
-            order = np.argsort(probes)
-            surplus = order[2:][probes[order[2:]] == probes[order[:-2]]]
-            places, keys = probes >> 32, probes.astype(np.int32)
-            places[surplus], keys[surplus] = places[surplus] + holders[surplus], _SHARED
-            yield bundle(places % buckets, key=keys, holder=holders)
+            for some in slices(batch["shingles"]):
+                yield _bundle_probes(batch["shingles"][some], batch["row"][some], buckets)
 
     def find_shared(key: np.ndarray, holder: np.ndarray) -> pa.Table:
         _, places, counts = np.unique(key, return_inverse=True, return_counts=True)
@@ -110,3 +103,15 @@ def _shared_probes(rows: DataFrame) -> DataFrame:
     bundles = rows.select("row", "shingles").mapInArrow(send, columns)
     shared = reduce_buckets(bundles, find_shared, "row bigint")
     return shared.groupBy("row").agg(F.count("*").alias("shared"))
+
+
+def _bundle_probes(sets: pa.ListArray, rows: pa.Array, buckets: int) -> pa.RecordBatch:
+    probes = sets.flatten().to_numpy()
+    holders = np.repeat(rows.to_numpy(), sets.value_lengths())
+    # Two holders of a probe show it to be shared. Further ones need not meet them, and are
+    # scattered, so that a very common shingle does not fill its bucket.
+    order = np.argsort(probes)
+    surplus = order[2:][probes[order[2:]] == probes[order[:-2]]]
+    places, keys = probes >> 32, probes.astype(np.int32)
+    places[surplus], keys[surplus] = places[surplus] + holders[surplus], _SHARED
+    return bundle(places % buckets, key=keys, holder=holders)

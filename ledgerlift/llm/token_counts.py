@@ -83,14 +83,17 @@ class UnigramCounter:
         self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, False)
         self._has_bytes = self._model.is_byte(self._model.piece_to_id("<0x00>"))
         self._spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in scores)
-        self._cache = WordCache(lambda words: pa.array(list(map(self._count, words)), pa.int32()))
+        self._cache = WordCache(pa.int32())
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """The number of pieces in each text."""
         normalized = pa.array(list(map(self._model.normalize, texts.to_pylist())), pa.string())
         words = self._split(normalized)
-        totals = offsets_of(self._cache[words.vocabulary].to_numpy()[words.codes])
-        return pa.array(np.diff(totals[words.offsets]))
+        per_word = self._cache.get(words.vocabulary, self._count_words).to_numpy()
+        return pa.array(np.diff(offsets_of(per_word[words.codes])[words.offsets]))
+
+    def _count_words(self, words: list[str]) -> pa.Array:
+        return pa.array(list(map(self._count, words)), pa.int32())
 
     def _split(self, texts: pa.Array) -> Words:
         """Cut before each run of spaces, unless some piece reaches across such a place."""

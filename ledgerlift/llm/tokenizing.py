@@ -34,7 +34,6 @@ _WORD_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 )
-_WORDS_PER_CALL = 256
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -64,7 +63,7 @@ def token_pieces(
         for batch in batches:
             for rows in slices(batch["text"]):
                 ids, offsets = encoder().encode(batch["text"][rows])
-                ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+                ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, max_tokens)
 
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -75,30 +74,27 @@ class Encoder:
     """Gives the ids of a ``tokenizers`` file; where that is exact, it encodes a word only once."""
 
     def __init__(self, source: bytes):
+        self._by_word = _works_by_word(json.loads(source))
         self._tokenizer = Tokenizer.from_buffer(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if _works_by_word(json.loads(source)) else None
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._cache = WordCache(pa.list_(pa.from_numpy_dtype(self._id_type)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
-        if self._cache is None:
+        if not self._by_word:
             encode = self._tokenizer.encode
             ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain(*ids), np.uint32), offsets_of(list(map(len, ids)))
         words = split_words(texts)
-        per_word = self._cache[words.vocabulary].take(words.codes)
+        per_word = self._cache.get(words.vocabulary, self._encode_words).take(words.codes)
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.offsets]
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        ids, sizes = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            owners = np.array(encoded.word_ids, np.int64)
-            sizes[first : first + len(some)] = np.bincount(owners, minlength=len(some))
-        return pa.ListArray.from_arrays(offsets_of(sizes), np.array(ids, np.uint32))
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.array(encoded.ids, self._id_type))
 
 
 def _works_by_word(config: dict) -> bool:

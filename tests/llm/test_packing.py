@@ -56,10 +56,13 @@ def test_encoding_by_word_equals_encoding_the_text(word_tokenizer, texts):
 
 
 def test_a_full_word_cache_stays_right():
-    cache = WordCache(lambda words: pa.array(map(len, words), pa.int32()), max_bytes=60)
+    def lengths(words):
+        return pa.array(map(len, words), pa.int32())
+
+    cache = WordCache(pa.int32(), max_bytes=60)
     for start in range(20):
         words = ["x" * n for n in range(start, start + 4)]
-        assert cache[pa.array(words)].to_pylist() == list(map(len, words))
+        assert cache.get(pa.array(words), lengths) == lengths(words)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
