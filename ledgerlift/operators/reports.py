@@ -79,9 +79,9 @@ def top_importances(importances: DataFrame, k: int = 10) -> DataFrame:
     return importance_report(importances).where(f"importance_rank <= {k}")
 
 
-def default_curve_report(tallied: DataFrame, limit: int = 8) -> DataFrame:
+def default_curve_report(table: DataFrame, limit: int = 8, rows: str = "1") -> DataFrame:
     """The start of the default curve over loan counts, short enough to chart."""
-    return default_rates.default_rate_by_loan_count(tallied, limit=limit, rows="rows")
+    return default_rates.default_rate_by_loan_count(table, limit=limit, rows=rows)
 
 
 def confusion_report(
@@ -106,7 +106,7 @@ def study_tables(
     return {
         "auc_lift": lift_report(metrics),
         "importance": top_importances(importances),
-        "default_curve": default_curve_report(tallied),
+        "default_curve": default_curve_report(tallied, rows="rows"),
         "confusion": confusion_report(metrics),
     }
 
