@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.llm import jobs
+from ledgerlift.llm.batches import use_small_batches
 from ledgerlift.llm.corpus import read_corpus_table, training_labels
 from ledgerlift.llm.jaccard_join import JaccardJoin
 from ledgerlift.llm.mixing import repeat_documents
@@ -24,6 +25,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Each row is judged on its own, a null text as an empty one.
     """
+    use_small_batches(spark)
     with scratch_scope():
         classifier = co_train(describe(docs), training_labels(spark, sf_dir, "quality"))
     return docs.where(classifier.scores(views(METADATA_FIELDS))["score"] >= jobs.GOOD_FROM)
@@ -34,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each row is judged on its own, a null text as an empty one.
     """
+    use_small_batches(spark)
     model = fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
     return docs.where(model.score(model.margin(F.col("text"))) < jobs.TOXIC_FROM)
 
@@ -43,6 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once. Rows without words or without an id are in no group, and stay.
     """
+    use_small_batches(spark)
     return JaccardJoin(width=5, threshold=0.8).deduplicate(docs)
 
 
@@ -59,6 +63,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is one piece that holds the end-of-document token.
     """
+    use_small_batches(spark)
     return jobs.packing_manifest(docs)
 
 

@@ -15,6 +15,20 @@ SLICE_BYTES = 2 * 2**20
 
 _WORDS_PER_CALL = 512
 
+# Arrow's buffers double as they grow, so a batch should end a little below a power of two.
+_BATCH_BYTES = 7 * 2**19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless it has been chosen already.
+
+    A batch of text is held several times outside the heap, by the executor and by its Python
+    worker. The setting changes no result; it has to last, because results are computed lazily.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch of texts or lists between rows; a slice holds at most ``max_bytes`` plus one row.

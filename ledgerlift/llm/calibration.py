@@ -3,6 +3,7 @@
 import numpy as np
 
 _MAX_STEPS = 50
+_ROWS_PER_PRODUCT = 1024
 _TOLERANCE = 1e-4
 _CALIBRATION_RIDGE = 1e-2
 
@@ -41,8 +42,8 @@ def fit_logistic(
     for _ in range(_MAX_STEPS):
         chances = sigmoid(design @ coefficients)
         gradient = (totals * chances - positives) @ design + penalties * coefficients
-        scaled = design * np.sqrt(totals * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient)
+        curvature = _weighted_gram(design, totals * chances * (1 - chances))
+        step = np.linalg.solve(curvature + np.diag(penalties), gradient)
         if gradient @ step < _TOLERANCE:
             break
         current = loss(coefficients)
@@ -59,3 +60,13 @@ def calibrate(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray)
     """
     slipped = positives / (positives.sum() + 2) - negatives / (negatives.sum() + 2)
     return fit_logistic(margins, positives - slipped, negatives + slipped, _CALIBRATION_RIDGE)
+
+
+def _weighted_gram(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``design.T @ diag(weights) @ design``, without a second copy of the design."""
+    gram = np.zeros((design.shape[1],) * 2)
+    for first in range(0, len(design), _ROWS_PER_PRODUCT):
+        rows = slice(first, first + _ROWS_PER_PRODUCT)
+        scaled = design[rows] * np.sqrt(weights[rows, None])
+        gram += scaled.T @ scaled
+    return gram

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.batches import use_small_batches
 from ledgerlift.llm.corpus import HELD_OUT, read_corpus_table, texts_of, training_labels
 from ledgerlift.llm.fingerprints import Syncmers
 from ledgerlift.llm.jaccard_join import JaccardJoin
@@ -36,6 +37,12 @@ URL_RULES = (
 )
 
 
+def documents_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, in a session that is set up to pass their texts to Python workers."""
+    use_small_batches(spark)
+    return read_corpus_table(spark, data_dir)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by the default rules.
 
@@ -57,7 +64,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's chance of being good, learning from the labels not ``held_out``."""
-    described = describe(read_corpus_table(spark, data_dir))
+    described = describe(documents_for_python(spark, data_dir))
     classifier = co_train(described, training_labels(spark, data_dir, "quality"))
     return described.withColumn("scores", classifier.scores(F.col("views"))).selectExpr(
         "doc_id",
@@ -72,7 +79,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's chance of being toxic, learning from the labels not ``held_out``."""
-    documents = read_corpus_table(spark, data_dir)
+    documents = documents_for_python(spark, data_dir)
     model = fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
     return (
         documents.select("doc_id", model.margin(F.col("text")).alias("margin"))
@@ -89,20 +96,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document, so that versions of it can be compared without their texts."""
-    fingerprint = Syncmers().fingerprint(F.col("text"))
-    return read_corpus_table(spark, data_dir).select("doc_id", fingerprint.alias("fingerprint"))
+    fingerprint = Syncmers().fingerprint(F.col("text")).alias("fingerprint")
+    return documents_for_python(spark, data_dir).select("doc_id", fingerprint)
 
 
 def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by four-word shingles that are 85% alike."""
-    return JaccardJoin(width=4, threshold=0.85).components(read_corpus_table(spark, data_dir))
+    return JaccardJoin(width=4, threshold=0.85).components(documents_for_python(spark, data_dir))
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The ``packing_manifest`` of all documents."""
-    return packing_manifest(read_corpus_table(spark, data_dir), tokenizer_dir)
+    return packing_manifest(documents_for_python(spark, data_dir), tokenizer_dir)
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -117,7 +124,7 @@ def unigram_token_counts(
 ) -> DataFrame:
     """Count the tokens of every document."""
     vocabulary = tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)
-    return count_tokens(read_corpus_table(spark, data_dir), vocabulary)
+    return count_tokens(documents_for_python(spark, data_dir), vocabulary)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

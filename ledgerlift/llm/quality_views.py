@@ -67,7 +67,7 @@ def views(fields: Sequence[str]) -> Column:
 
 def to_matrix(stored: pa.Array, view: str) -> np.ndarray:
     """One row of features, each from 0 to 1, per stored view."""
-    return utf8_bytes(stored)[0].reshape(-1, VIEW_WIDTHS[view]) / 255
+    return utf8_bytes(stored)[0].reshape(-1, VIEW_WIDTHS[view]) / np.float32(255)
 
 
 def _to_bytes(features: np.ndarray) -> pa.Array:

@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlift.llm import jobs, jobs_sql
 from ledgerlift.llm.__main__ import main
+from ledgerlift.llm.batches import use_small_batches
 from ledgerlift.sources.publishing import read_published
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import words_of
@@ -83,3 +84,12 @@ def test_command_line_publishes_a_job(spark, small_dir, tmp_path):
     main([job, "--data", small_dir, "--output", str(tmp_path)])
     rows = beside(read_published(spark, f"{tmp_path}/{job}", job), small_dir, "documents")
     assert rows["fingerprint"].nunique() == rows["text"].nunique() < len(rows)
+
+
+def test_a_chosen_batch_size_is_left_alone(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    use_small_batches(session)
+    assert int(session.conf.get(setting)) < 2**22
+    session.conf.set(setting, "1g")
+    use_small_batches(session)
+    assert session.conf.get(setting) == "1g"
