@@ -3,8 +3,8 @@
 A sequence has three capacities: tokens, pieces, and attention cost, which under a per-document
 mask is the sum of the pieces' squared lengths. Longest first, each piece goes to the sequence
 that it fits in all three and leaves with the smallest weighted residual norm (Panigrahy et al.,
-2011). Pieces are dealt at random into pools that are packed side by side; each pool has the
-corpus's spread of lengths, so the split costs about one partly filled sequence per pool.
+2011). Pieces are dealt in order of length into pools that are packed side by side. Each pool has
+the corpus's spread of lengths, so the split costs about one partly filled sequence per pool.
 """
 
 import math
@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.ordering import with_row_numbers
 from ledgerlift.runtime import materialize
 
-_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-
 
 @dataclass(frozen=True)
 class Capacity:
@@ -42,7 +41,7 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
-    Offsets are gapless from 0, and the ids of sequences have gaps. ``pool_pieces`` is the average
+    Offsets are gapless from 0, and the ids of sequences have gaps. ``pool_pieces`` bounds the
     size of a pool. The result does not depend on the input's order or partitioning.
 
     Equal lengths are taken in id order, and equally good sequences in the order of opening. A
@@ -51,25 +50,29 @@ def pack_pieces(
     each placed. Other columns pass through, unless they bear one of the two new names, and an
     empty table gives an empty result.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    pools = max(math.ceil(pieces.count() / pool_pieces), 1)
-    pooled = pieces.select(
-        F.expr(f"pmod(xxhash64(doc_id, piece, length), {pools}) AS pool"),
-        F.expr("coalesce(bigint(length), 0) AS length"),
-        "doc_id",
-        "piece",
-        F.struct("*").alias("row"),
+    stored = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")
+        )
     )
+    keys = stored.selectExpr(
+        "-coalesce(bigint(row.length), 0) AS shortness", "row.doc_id", "row.piece", "row_id"
+    )
+    ranked, count = with_row_numbers(keys, keys.columns, "rank")
+    pools = max(math.ceil(count / pool_pieces), 1)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by(_LONGEST_FIRST)
-        sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
+        pool = pool.sort_by("rank")
+        sequences, offsets = best_fit(-pool["shortness"].to_numpy(), capacity)
         ids = sequences * pools + pool["pool"].to_numpy()
-        return pa.table({"row": pool["row"], "sequence_id": ids, "offset": offsets})
+        return pa.table({"row_id": pool["row_id"], "sequence_id": ids, "offset": offsets})
 
-    placed = pooled.selectExpr("row", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset")
-    packed = pooled.groupBy("pool").applyInArrow(pack_pool, placed.schema)
-    return packed.select("row.*", "sequence_id", "offset")
+    places = (
+        ranked.selectExpr("row_id", "shortness", "rank", f"rank % {pools} AS pool")
+        .groupBy("pool")
+        .applyInArrow(pack_pool, "row_id bigint, sequence_id bigint, offset bigint")
+    )
+    return stored.join(places, "row_id").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -112,6 +112,12 @@ def test_packing_is_tight_and_independent_of_the_layout(spark):
     assert len({row.sequence_id for row in first}) <= fewest + 3
 
 
+def test_a_row_repeated_many_times_is_spread_over_all_pools(spark):
+    copies = spark.range(300).selectExpr("7L AS doc_id", "0 AS piece", "1L AS length")
+    sequences = pack_pieces(copies, pool_pieces=100).groupBy("sequence_id").count()
+    assert [row["count"] for row in sequences.collect()] == [100] * 3
+
+
 def test_null_lengths_and_empty_tables(spark, no_documents):
     (placed,) = pack_pieces(spark.createDataFrame([(None, None, None)], PIECE_COLUMNS)).collect()
     assert placed.offset == 0
