@@ -20,6 +20,9 @@ from ledgerlift.llm.batches import hash_strings, map_texts, scramble, utf8_bytes
 _ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
 _SPAN = pa.struct(dict.fromkeys(("left_start", "right_start", "length"), pa.int64()))
 
+# Some thirty bytes of working arrays per byte of text should stay in the processor's cache.
+_SLICE_BYTES = 2**17
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -29,8 +32,8 @@ class Syncmers:
     other columns need no care.
     """
 
-    k: int = 24
-    s: int = 5
+    k: int = 48
+    s: int = 8
 
     def __post_init__(self):
         if not (1 <= self.s <= 8 <= self.k and 0 < self.k - self.s < 256):
@@ -41,7 +44,7 @@ class Syncmers:
 
         A null text counts as empty. A text of under ``2 * k - s`` bytes may have no anchor.
         """
-        return map_texts(text, self._fingerprints, "string")
+        return map_texts(text, self._fingerprints, "string", _SLICE_BYTES)
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of two fingerprints' anchors that lie in ``matching_spans``, from 0 to 1.

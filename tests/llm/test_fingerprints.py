@@ -27,7 +27,7 @@ def compare(spark, *pairs):
     ).collect()
 
 
-@pytest.mark.parametrize(("k", "s"), [(24, 5), (13, 8)])
+@pytest.mark.parametrize(("k", "s"), [(48, 8), (24, 5), (13, 8)])
 def test_anchors_are_exactly_the_closed_syncmers(odd_documents, k, s):
     rows = odd_documents.select("text", Syncmers(k, s).fingerprint(F.col("text"))).collect()
     assert len(rows) == len(ODD_ROWS)
@@ -70,7 +70,7 @@ def test_a_shared_passage_is_located_in_both_texts(spark):
     ((_, (span,)),) = compare(spark, (left, right))
     found = left[span.left_start :][: span.length]
     assert found == right[span.right_start :][: span.length]
-    assert len(found) >= len(passage) - 2 * (24 - 5)
+    assert len(found) >= len(passage) - 2 * (Syncmers.k - Syncmers.s)
 
 
 def test_null_fingerprints_and_empty_tables(spark, no_documents):
