@@ -58,7 +58,7 @@ def fit_toxicity(
     """
     with scratch_scope():
         known = materialize(agreed_labels(labels))
-        labelled = lookup_join(texts_of(documents), known, ["doc_id"], "inner")
+        labelled = materialize(lookup_join(texts_of(documents), known, ["doc_id"], "inner"))
         models = fit_class_models(labelled, smoothing)
         model = ToxicityModel(documents.sparkSession.sparkContext.broadcast(tuple(models)))
         bins = F.rint(_tempered(model.margin(F.col("text"))) * _BINS_PER_UNIT) / _BINS_PER_UNIT
