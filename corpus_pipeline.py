@@ -7,7 +7,6 @@ Texts of any length are read in full. Equal texts get equal scores, and ties go
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlift.llm import jobs
 from ledgerlift.llm.batches import use_small_batches
@@ -38,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     use_small_batches(spark)
     model = fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
-    return docs.where(model.score(model.margin(F.col("text"))) < jobs.TOXIC_FROM)
+    return model.keep_below(docs, jobs.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

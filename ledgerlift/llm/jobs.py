@@ -81,16 +81,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's chance of being toxic, learning from the labels not ``held_out``."""
     documents = documents_for_python(spark, data_dir)
     model = fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
-    return (
-        documents.select("doc_id", model.margin(F.col("text")).alias("margin"))
-        .withColumn("score", model.score(F.col("margin")))
-        .selectExpr(
-            "doc_id",
-            f"{HELD_OUT} AS held_out",
-            "score",
-            f"int(score >= {TOXIC_FROM}D) AS predicted",
-            "margin",
-        )
+    return model.scores(documents).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {TOXIC_FROM}D) AS predicted",
+        "margin",
     )
 
 

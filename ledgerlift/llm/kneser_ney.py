@@ -18,24 +18,20 @@ needs only the expressions that were kept, however large the vocabulary is.
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.literals import double
-from ledgerlift.llm.bigram_counts import count_bigrams, pair_keys, tokenize
-from ledgerlift.operators.joins import skew_safe_join
-from ledgerlift.operators.reshape import sums
+from ledgerlift.llm.bigram_counts import count_bigrams
+from ledgerlift.llm.likelihoods import CLASSES, TERM_KEYS, ClassTerms
+from ledgerlift.operators.joins import lookup_join, skew_safe_join
+from ledgerlift.operators.reshape import aggregates, sums, union_tagged
 from ledgerlift.runtime import concurrently, materialize, scratch_scope
 
 _CONTINUATIONS = ("continuations_0", "continuations_1")
 
-# Sorted keys, and for each one value per class.
-Table = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -43,44 +39,18 @@ class Smoothing:
 
     Its split between the classes must depart from the expected one by a G statistic of
     ``min_evidence`` and an odds ratio of ``min_odds_ratio``. A bigram must also be seen in
-    ``min_settings`` different surroundings. Should more than ``max_entries`` words, stems or
-    bigrams qualify, those with the least evidence are shared as well; that bounds the model.
+    ``min_settings`` different surroundings. Every expression that qualifies is kept.
     """
 
     discount: float = 0.75
     min_evidence: float = 16.0
     min_odds_ratio: float = 16.0
     min_settings: int = 8
-    max_entries: int = 1_000_000
-
-
-class ClassModels(NamedTuple):
-    """The terms of the formulas above, for both classes, divided by ``S(w)``."""
-
-    backoff: np.ndarray
-    words: Table
-    stems: Table
-    context_backoffs: Table
-    bigrams: Table
-
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per text and class, the mean of ``log(P / S)`` over its words and its end."""
-        tokens = tokenize(texts)
-        by_stem = _look_up(self.stems, tokens.stems, self.backoff)
-        unigrams = _look_up(self.words, tokens.words, by_stem)
-        backoffs = _look_up(self.context_backoffs, tokens.words, 1.0)
-        chances = unigrams[tokens.codes]
-        previous = np.roll(tokens.codes, 1)
-        at = np.flatnonzero((backoffs < 1).any(axis=1)[previous])
-        keys = pair_keys(tokens.words[previous[at]], tokens.words[tokens.codes[at]])
-        chances[at] = _look_up(self.bigrams, keys, 0.0) + backoffs[previous[at]] * chances[at]
-        totals = np.add.reduceat(np.log(chances), tokens.offsets[:-1])
-        return totals / np.diff(tokens.offsets)[:, None]
-
-
-def fit_class_models(labelled: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
+
+
+def fit_class_terms(labelled: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassTerms:
     """Fit both models on all rows of ``text`` and ``label``; lacking a class, they are equal."""
-    with scratch_scope():
+    with scratch_scope() as keep:
         counts = materialize(count_bigrams(labelled, smoothing.min_settings))
         words = counts.where("context IS NULL").drop("context")
         totals = np.array([max(n or 0, 1) for n in words.agg(*sums(_CONTINUATIONS)).first()])
@@ -89,41 +59,52 @@ def fit_class_models(labelled: DataFrame, smoothing: Smoothing = Smoothing()) ->
         evidence = f"IF({favoured}, {_evidence('continuations', odds, smoothing)}, NULL)"
         words = words.withColumn("evidence", F.expr(evidence))
         stems = words.where("evidence IS NULL").groupBy("stem").agg(*sums(_CONTINUATIONS))
-        kept_words, kept_stems, kept_bigrams = concurrently(
+        judged = {"words": words, "stems": stems.withColumn("evidence", F.expr(evidence))}
+        unigrams, bigrams = concurrently(
             labelled.sparkSession,
-            lambda: _strongest(words, smoothing),
-            lambda: _strongest(stems.withColumn("evidence", F.expr(evidence)), smoothing),
-            lambda: _strongest(_judged_bigrams(counts, words, odds, smoothing), smoothing),
+            lambda: _kept(_keyed(judged, "evidence", *_CONTINUATIONS)),
+            lambda: _kept(_judged_bigrams(counts, words, odds, smoothing)),
         )
-    unigrams = _unigram_terms(kept_words, kept_stems, totals, smoothing.discount)
-    return ClassModels(*unigrams, *_bigram_terms(kept_bigrams, totals, smoothing.discount))
+        backoff, unigram_terms = _unigram_terms(unigrams, totals, smoothing.discount)
+        bigram_terms = _bigram_terms(bigrams, totals, smoothing.discount)
+        return ClassTerms(backoff, keep(unigram_terms.unionByName(bigram_terms)))
 
 
 def _unigram_terms(
-    words: pa.Table, stems: pa.Table, totals: np.ndarray, discount: float
-) -> tuple[np.ndarray, Table, Table]:
-    """``Q / S`` for all shared words alike, for each kept word and for each kept stem."""
-    kept = np.vstack([_per_class(table, "continuations") for table in (words, stems)])
-    counts = np.vstack([np.maximum(totals - kept.sum(axis=0), 1), kept])
-    chances = np.maximum(counts - discount, 0) / totals + discount / totals.sum()
-    relative = chances / chances.sum(axis=0) / (counts.sum(axis=1, keepdims=True) / totals.sum())
-    shared, of_words, of_stems = np.split(relative, [1, 1 + len(words)])
-    return shared[0], _table(words["word"], of_words), _table(stems["stem"], of_stems)
-
-
-def _bigram_terms(bigrams: pa.Table, totals: np.ndarray, discount: float) -> tuple[Table, Table]:
+    kept: DataFrame, totals: np.ndarray, discount: float
+) -> tuple[np.ndarray, DataFrame]:
+    """``Q / S`` for all shared words alike, and for each kept word and stem."""
+    floor = discount / totals.sum()
+    chances = [
+        f"(greatest({name} - {double(discount)}, 0) / {double(total)} + {double(floor)})"
+        for name, total in zip(_CONTINUATIONS, totals)
+    ]
+    summed = kept.selectExpr(*(f"coalesce(sum({x}), 0)" for x in (*_CONTINUATIONS, *chances)))
+    kept_counts, kept_mass = np.reshape(summed.first(), (2, 2))
+    shared_counts = np.maximum(totals - kept_counts, 1)
+    shared_mass = np.maximum(shared_counts - discount, 0) / totals + floor
+    mass = kept_mass + shared_mass
+    terms = (f"{chances[k]} / {double(mass[k])} / {_shared(totals)} AS term_{k}" for k in CLASSES)
+    backoff = shared_mass / mass / (shared_counts.sum() / totals.sum())
+    return backoff, kept.selectExpr("kind", "key", *terms)
+
+
+def _bigram_terms(kept: DataFrame, totals: np.ndarray, discount: float) -> DataFrame:
     """The backoff weight of each context that has kept bigrams, and their own terms over ``S``."""
-    context, word = bigrams["context"].to_numpy(), bigrams["word"].to_numpy()
-    contexts, places = np.unique(context, return_inverse=True)
+    discounted = [f"greatest(count_{k} - {double(discount)}, 0)" for k in CLASSES]
+    uses = [f"greatest(max(context_count_{k}), sum(count_{k}), 1)" for k in CLASSES]
+    contexts = kept.groupBy("context").agg(
+        *aggregates({f"uses_{k}": uses[k] for k in CLASSES}),
+        *aggregates({f"term_{k}": f"1 - sum({discounted[k]}) / {uses[k]}" for k in CLASSES}),
+    )
+    bigrams = lookup_join(kept, contexts, ["context"], "inner").withColumns(
+        {f"term_{k}": F.expr(f"{discounted[k]} / uses_{k} / {_shared(totals)}") for k in CLASSES}
+    )
+    return _keyed({"context_backoffs": contexts, "bigrams": bigrams}, "term_0", "term_1")
 
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(places, column) for column in values.T])
 
-    counts = _per_class(bigrams, "count")
-    among = np.maximum(_per_class(bigrams, "context_count"), per_context(counts)[places]).clip(1)
-    chances = np.maximum(counts - discount, 0) / among
-    shared = _per_class(bigrams, "continuations").sum(axis=1, keepdims=True) / totals.sum()
-    return (contexts, 1 - per_context(chances)), _table(pair_keys(context, word), chances / shared)
+def _shared(totals: np.ndarray) -> str:
+    return f"((continuations_0 + continuations_1) / {double(totals.sum())})"
 
 
 def _evidence(measure: str, odds: str, smoothing: Smoothing) -> str:
@@ -161,25 +142,11 @@ def _judged_bigrams(
     return bigrams.withColumn("evidence", F.expr(f"nvl2({by_count}, {by_settings}, NULL)"))
 
 
-def _strongest(judged: DataFrame, smoothing: Smoothing) -> pa.Table:
-    ranked = judged.where("evidence IS NOT NULL").orderBy(F.desc("evidence"), *judged.columns)
-    return ranked.limit(smoothing.max_entries).toArrow()
-
-
-def _per_class(table: pa.Table, name: str) -> np.ndarray:
-    return np.column_stack([table[f"{name}_{label}"].to_numpy() for label in (0, 1)])
-
-
-def _table(keys: np.ndarray | pa.ChunkedArray, values: np.ndarray) -> Table:
-    order = np.argsort(np.asarray(keys))
-    return np.asarray(keys)[order], values[order]
+def _kept(judged: DataFrame) -> DataFrame:
+    return materialize(judged.where("evidence IS NOT NULL"))
 
 
-def _look_up(table: Table, keys: np.ndarray, default: float | np.ndarray) -> np.ndarray:
-    known, values = table
-    found = np.full((len(keys), 2), default)
-    if len(known):
-        places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        hits = known[places] == keys
-        found[hits] = values[places[hits]]
-    return found
+def _keyed(by_kind: dict[str, DataFrame], *columns: str) -> DataFrame:
+    """Expressions of several kinds in one table of ``kind``, ``key`` and the ``columns``."""
+    keyed = {k: df.selectExpr(f"{TERM_KEYS[k]} AS key", *columns) for k, df in by_kind.items()}
+    return union_tagged(keyed, "kind")

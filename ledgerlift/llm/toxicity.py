@@ -1,17 +1,15 @@
 """Toxicity scores from a toxic and an ordinary Kneser-Ney language model."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.batches import map_texts
 from ledgerlift.llm.calibration import calibrate
 from ledgerlift.llm.corpus import agreed_labels, texts_of
-from ledgerlift.llm.kneser_ney import ClassModels, Smoothing, fit_class_models
+from ledgerlift.llm.kneser_ney import Smoothing, fit_class_terms
+from ledgerlift.llm.likelihoods import MAX_BROADCAST_TERMS, ClassTerms, Margins
 from ledgerlift.operators.joins import lookup_join
 from ledgerlift.runtime import materialize, scratch_scope
 
@@ -23,53 +21,65 @@ _BINS_PER_UNIT = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Column functions that judge each row by its whole text alone, and shuffle nothing.
+    """Judges each row by its whole text alone, so null and repeated ids pass through.
 
-    Null and empty texts count as texts without any telling word, and equal texts tie.
+    Null and empty texts count as texts without any telling word, and equal texts tie. An empty
+    table gives an empty result.
     """
 
-    models: Broadcast
-    slope: float = 1.0
-    intercept: float = 0.0
+    terms: ClassTerms
+    margins: Margins
+    slope: float
+    intercept: float
 
-    def margin(self, text: Column) -> Column:
-        """The toxic minus the ordinary log-likelihood, per word."""
-        models = self.models
+    def scores(self, documents: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``margin`` and ``score``, the chance that its text is toxic.
 
-        def compare(texts: pa.Array) -> pa.Array:
-            ordinary, toxic = ClassModels(*models.value).log_likelihoods(texts).T
-            return pa.array(toxic - ordinary)
+        The margin is the toxic minus the ordinary log-likelihood, per word. Other columns are
+        ignored.
+        """
+        judged = self.margins(documents.select("doc_id", "text")).select("row.doc_id", "margin")
+        return judged.withColumn("score", self._score())
 
-        return map_texts(text, compare, "double")
+    def keep_below(self, documents: DataFrame, limit: float) -> DataFrame:
+        """The rows that score under ``limit``, with all their columns, whatever their names."""
+        return self.margins(documents).where(self._score() < limit).select("row.*")
 
-    def score(self, margin: Column) -> Column:
-        """The chance that a text with this ``margin`` is toxic."""
-        return 1 / (1 + F.exp(-self.slope * _tempered(margin) - self.intercept))
+    def _score(self) -> Column:
+        return 1 / (1 + F.exp(-self.slope * _tempered(F.col("margin")) - self.intercept))
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()
+    documents: DataFrame,
+    labels: DataFrame,
+    smoothing: Smoothing = Smoothing(),
+    max_broadcast: int = MAX_BROADCAST_TERMS,
 ) -> ToxicityModel:
     """Fit and calibrate the models on all documents that have a ``label``, where 1 is toxic.
 
     Documents with a null id, a null label or conflicting labels teach nothing, and repeated rows
     add no evidence. Other columns are ignored. If no expression tells the classes apart, as when
     one is missing, every text scores the smoothed share of toxic labels: 0.5 for empty tables.
+
+    Models of up to ``max_broadcast`` terms score without a shuffle; larger ones give the same
+    scores by joins.
     """
-    with scratch_scope():
+    with scratch_scope() as keep:
         known = materialize(agreed_labels(labels))
         labelled = materialize(lookup_join(texts_of(documents), known, ["doc_id"], "inner"))
-        models = fit_class_models(labelled, smoothing)
-        model = ToxicityModel(documents.sparkSession.sparkContext.broadcast(tuple(models)))
-        bins = F.rint(_tempered(model.margin(F.col("text"))) * _BINS_PER_UNIT) / _BINS_PER_UNIT
+        fitted = fit_class_terms(labelled, smoothing)
+        terms = ClassTerms(fitted.backoff, keep(fitted.table))
+        margins = terms.margins(max_broadcast)
+        bins = F.rint(_tempered(F.col("margin")) * _BINS_PER_UNIT) / _BINS_PER_UNIT
         histogram = (
-            labelled.select(bins.alias("bin"), "label")
+            margins(labelled)
+            .select(bins.alias("bin"), "row.label")
             .groupBy("bin")
             .agg(F.expr("sum(label)"), F.expr("sum(1 - label)"))
         )
-        margins, toxic, ordinary = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
-    slope, intercept = calibrate(margins[:, None], toxic, ordinary).tolist()
-    return replace(model, slope=slope, intercept=intercept)
+        centres, toxic, ordinary = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
+    slope, intercept = calibrate(centres[:, None], toxic, ordinary).tolist()
+    return ToxicityModel(terms, margins, slope, intercept)
 
 
 def _tempered(margin: Column) -> Column:

@@ -5,16 +5,24 @@ The insults are nonsense words that are made up for the tests.
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlift.llm.bigram_counts import count_bigrams, pair_keys, tokenize
-from ledgerlift.llm.kneser_ney import ClassModels
 from ledgerlift.llm.toxicity import fit_toxicity
-from tests.llm.made_up import ODD_ROWS, ODD_TEXTS, documents, labels, prose, words_of
+from tests.llm.made_up import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    documents,
+    labels,
+    plan_of,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 INSULTS = ("zorg", "Blurx!", "quux")
 PHRASE = ("pickled", "walrus")
@@ -53,8 +61,7 @@ def plain_counts(examples):
 
 
 def scores_of(model, rows):
-    scored = rows.select("doc_id", model.score(model.margin(F.col("text"))))
-    return [score for _, score in scored.sort("doc_id").collect()]
+    return [row.score for row in model.scores(rows).sort("doc_id").collect()]
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +90,7 @@ def test_counts_match_a_plain_count(spark):
 
 
 def test_both_models_are_distributions_and_score_by_the_chain_rule(model, training):
-    models = ClassModels(*model.models.value)
+    models = model.terms.collected()
     words, stems, backoffs, bigrams = (dict(zip(k.tolist(), v)) for k, v in models[1:])
     tokens = tokenize(pa.array([text for text, _ in training]))
     stem_of = dict(zip(tokens.words.tolist(), tokens.stems.tolist()))
@@ -120,6 +127,25 @@ def test_odd_rows_are_scored_as_harmless(model, odd_documents):
     assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.1 for score in scores)
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model):
+    held_out = [(number, example(number)[0]) for number in range(2000, 2040)]
+    rows = with_clashing_columns(documents(spark, ODD_ROWS + held_out + held_out[:3]))
+    joining = replace(model, margins=model.terms.margins(max_broadcast=1))
+    assert "Exchange" not in plan_of(model.scores(rows))
+
+    joined = joining.scores(rows)
+    assert "Join" in plan_of(joined)
+    found, expected = (scored.sort("doc_id").collect() for scored in (joined, model.scores(rows)))
+    assert [row.doc_id for row in found] == [row.doc_id for row in expected]
+    assert [row.margin for row in found] == pytest.approx([row.margin for row in expected])
+    assert len(set(found)) == len(set(expected))
+
+    kept = joining.keep_below(rows, 0.7)
+    assert kept.dtypes == rows.dtypes
+    toxic = {number for number, _ in held_out if example(number)[1]}
+    assert Counter(kept.collect()) == Counter(r for r in rows.collect() if r.doc_id not in toxic)
+
+
 def test_odd_labels_of_one_class_give_its_smoothed_share(spark, odd_documents):
     given = [(i, 0) for i in range(8)] + [(0, 0), (8, None), (None, 1), (9, 0), (9, 1), (10, 7)]
     fitted = fit_toxicity(odd_documents, labels(spark, given))
@@ -130,4 +156,5 @@ def test_odd_labels_of_one_class_give_its_smoothed_share(spark, odd_documents):
 def test_empty_tables(spark, no_documents):
     fitted = fit_toxicity(no_documents, labels(spark, []))
     assert scores_of(fitted, no_documents) == []
+    assert fitted.terms.margins(max_broadcast=-1)(no_documents).collect() == []
     assert scores_of(fitted, documents(spark, [(1, "anything")])) == [0.5]
