@@ -20,6 +20,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    storage, location = resolve(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def version(spark: SparkSession, path: str) -> str:
     """A stamp that changes when the file, or the set of files in the folder, is written again."""
     storage, location = resolve(spark, path)

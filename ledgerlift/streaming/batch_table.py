@@ -1,25 +1,29 @@
 """A table that a stream extends one micro-batch at a time, exactly once."""
 
-import re
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlift.sources.filesystem import glob
+from ledgerlift.operators.reshape import union_all
+from ledgerlift.sources import filesystem
 from ledgerlift.sources.publishing import complete_runs, publish
 
-_PART_NUMBER = re.compile(r"-(\d+)/run-[^/]+$")
-
 
 class BatchTable:
     """Each batch is published under its own number, so a replayed batch replaces itself.
 
-    Without ``fold`` the table is all its batches together. With it the batches are changes, each
-    already folded, and ``fold`` reduces several of them to the current rows. A batch then costs
-    only what it changes, and every ``snapshot_every`` batches the current rows are stored, so that
-    readers never list or fold more than that many batches.
+    A run of ``snapshot_every`` batches is an *era*. At its end a snapshot is stored, which readers
+    take in place of the batches that it covers.
+
+    With ``fold`` the batches are changes, each already folded, and ``fold`` reduces several of them
+    to the current rows. A batch then costs only what it changes, and a snapshot covers all so far.
+
+    Without ``fold`` the table is all its batches together. A snapshot then merges one era, and
+    every ``snapshot_every`` snapshots of one reach merge in turn. So the folders to read, and the
+    times that a row is rewritten, grow with the logarithm of the number of batches. Folders that
+    average over ``small_bytes`` are cheap to read as they are, and are not merged.
     """
 
     def __init__(
@@ -30,47 +34,79 @@ class BatchTable:
         fold: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_every: int = 20,
         partition_by: str | None = None,
+        small_bytes: int = 128 * 2**20,
     ):
+        if snapshot_every < 2:
+            raise ValueError("a snapshot must cover at least two batches")
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._fold = fold
         self._snapshot_every = snapshot_every
         self._partition_by = partition_by
+        self._small_bytes = small_bytes
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one batch, and return it as stored; readers see all of it or none of it."""
         era, place = divmod(batch_id, self._snapshot_every)
-        stored = self._publish(rows.to(self._schema), f"era-{era}/batch-{batch_id}")
-        if self._fold and place == self._snapshot_every - 1:
-            self._publish(self.read().to(self._schema), f"snapshot-{batch_id}")
+        stored = self._publish(rows, f"era-{era}/batch-{batch_id}")
+        if place == self._snapshot_every - 1:
+            folders = self._folders(self._first_covered(batch_id), snapshots_before=batch_id)
+            if self._fold or self._are_small(folders):
+                self._publish(self._rows_in(folders), f"snapshot-{batch_id}")
         return stored
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        folders = self._current_folders()
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        return self._fold(rows) if self._fold and len(folders) > 1 else rows
-
-    def read_partition(self, value: str) -> DataFrame:
-        """The rows with one value in the ``partition_by`` column; such a table is only read so."""
-        patterns = (f"{folder}/{self._partition_by}={value}" for folder in self._current_folders())
-        folders = [found for pattern in patterns for found in glob(self._spark, pattern)]
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        return rows.withColumn(self._partition_by, F.lit(value))
-
-    def _current_folders(self) -> list[str]:
-        snapshots = self._parts("snapshot-*")
-        covered = max(snapshots, default=-1)
-        era = (covered + 1) // self._snapshot_every if self._fold else "*"
-        batches = list(self._parts(f"era-{era}/batch-*").values())
-        return [*batches, snapshots[covered]] if snapshots else batches
+        """The current rows; a filter on the ``partition_by`` column reads only its own files."""
+        return self._rows_in(self._folders())
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        scan = self._spark.read.schema(self._schema).parquet
+        if len(folders) < 2:
+            return scan(*folders)
+        # Spark finds the values of a partition column only under a single folder.
+        rows = union_all(map(scan, folders)) if self._partition_by else scan(*folders)
+        return self._fold(rows) if self._fold else rows
+
+    def _folders(self, start: int = 0, snapshots_before: float = math.inf) -> list[str]:
+        """Folders that hold each batch from ``start`` on once, with the widest snapshots first."""
+        offers = [
+            (self._first_covered(last), last, f"snapshot-{last}")
+            for last in self._numbers("snapshot")
+            if last < snapshots_before
+        ]
+        for era in self._numbers("era"):
+            first = era * self._snapshot_every
+            offers.append((first, first + self._snapshot_every - 1, f"era-{era}/batch-*"))
+        folders = []
+        for first, last, pattern in sorted(offers, key=lambda offer: (offer[0], -offer[1])):
+            if first >= start and (complete := self._newest_runs(pattern)):
+                folders += complete
+                start = last + 1
+        return folders
+
+    def _first_covered(self, last: int) -> int:
+        """The first batch of the snapshot that is taken after batch ``last``."""
+        if self._fold:
+            return 0
+        reach = self._snapshot_every
+        while (last + 1) % (reach * self._snapshot_every) == 0:
+            reach *= self._snapshot_every
+        return last + 1 - reach
+
+    def _are_small(self, folders: list[str]) -> bool:
+        total = sum(filesystem.size(self._spark, folder) for folder in folders)
+        return total <= self._small_bytes * len(folders)
 
     def _publish(self, rows: DataFrame, part: str) -> DataFrame:
-        layout = {"rows": self._partition_by}
-        return publish({"rows": rows}, f"{self._path}/{part}", partition_by=layout)["rows"]
+        tables, layout = {"rows": rows.to(self._schema)}, {"rows": self._partition_by}
+        return publish(tables, f"{self._path}/{part}", partition_by=layout)["rows"]
+
+    def _numbers(self, kind: str) -> list[int]:
+        folders = filesystem.glob(self._spark, f"{self._path}/{kind}-*")
+        return [int(folder.rpartition("-")[2]) for folder in folders]
 
-    def _parts(self, pattern: str) -> dict[int, str]:
-        """The newest complete run of each batch or snapshot that matches, by its number."""
+    def _newest_runs(self, pattern: str) -> list[str]:
+        """The rows of the newest complete run of each batch or snapshot that matches."""
         runs = complete_runs(self._spark, f"{self._path}/{pattern}")
-        return {int(_PART_NUMBER.search(run)[1]): f"{run}/rows" for run in runs}
+        return list({run.rpartition("/")[0]: f"{run}/rows" for run in runs}.values())

@@ -49,11 +49,11 @@ class LiveLedgerIngest(LiveTable):
 
     def ledger(self) -> DataFrame:
         """The accepted lines of all files so far, as typed rows."""
-        return loaded_rows(self.lines.read_partition("loaded"), LEDGER_COLUMNS)
+        return loaded_rows(self.lines.read(), LEDGER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of all files so far."""
-        return rejected_lines(self.lines.read_partition("rejected"))
+        return rejected_lines(self.lines.read())
 
 
 def _accounts(lines: DataFrame) -> DataFrame:
