@@ -4,6 +4,10 @@ A window of ``k`` bytes is an *anchor* if the smallest hash among its substrings
 lies at its first or last position. That depends on the window alone, so a passage has the same
 anchors wherever it stands, and anchors are never more than ``k - s`` bytes apart. Two texts are
 compared by lining up the anchors that they share.
+
+Only a passage of ``2 * k - s`` bytes is sure to hold an anchor, so short texts also get anchors of
+shorter windows, and two texts are compared on the shortest window that both have. They thus share
+an anchor whenever a passage of three bytes or more covers a quarter of the longer one.
 """
 
 import base64
@@ -23,6 +27,9 @@ _SPAN = pa.struct(dict.fromkeys(("left_start", "right_start", "length"), pa.int6
 # Some thirty bytes of working arrays per byte of text should stay in the processor's cache.
 _SLICE_BYTES = 2**17
 
+# Further ``k`` and ``s``. A text gets the next pair if a quarter of it may have no anchor so far.
+_SHORT_WINDOWS = ((8, 4), (3, 2))
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -32,8 +39,8 @@ class Syncmers:
     other columns need no care.
     """
 
-    k: int = 48
-    s: int = 8
+    k: int = 24
+    s: int = 5
 
     def __post_init__(self):
         if not (1 <= self.s <= 8 <= self.k and 0 < self.k - self.s < 256):
@@ -42,7 +49,8 @@ class Syncmers:
     def fingerprint(self, text: Column) -> Column:
         """``<hash of the text>:<its anchors in base64>``, equal for equal texts.
 
-        A null text counts as empty. A text of under ``2 * k - s`` bytes may have no anchor.
+        A short text has one more ``:<anchors>`` per shorter window. A null text counts as empty,
+        and a text of under three bytes has no anchor.
         """
         return map_texts(text, self._fingerprints, "string", _SLICE_BYTES)
 
@@ -71,48 +79,64 @@ class Syncmers:
         spans = "array<struct<left_start: bigint, right_start: bigint, length: bigint>>"
         return F.arrow_udf(compare, spans)(left, right)
 
+    @property
+    def _windows(self) -> list[tuple[int, int]]:
+        return [(self.k, self.s), *((k, s) for k, s in _SHORT_WINDOWS if k < self.k)]
+
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
-        data, offsets = utf8_bytes(texts)
-        starts, hashes = self._anchors(data)
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        inside = starts + self.k <= offsets[owners + 1]
-        starts, owners = starts[inside], owners[inside]
-        anchors = np.empty(len(starts), _ANCHOR)
-        anchors["hash"] = hashes[inside]
-        anchors["gap"] = np.minimum(np.diff(starts, prepend=0), starts - offsets[owners])
-        per_text = np.split(anchors, np.searchsorted(starts, offsets[1:-1]))
-        encoded = [
-            f"{whole:016x}:{base64.b64encode(own.tobytes()).decode()}"
-            for whole, own in zip(hash_strings(texts).tolist(), per_text)
-        ]
+        encoded = [f"{whole:016x}" for whole in hash_strings(texts).tolist()]
+        rows = np.arange(len(texts))
+        for k, s in self._windows:
+            data, offsets = utf8_bytes(texts)
+            for row, own in zip(rows.tolist(), _anchors_per_text(data, offsets, k, s)):
+                encoded[row] += f":{base64.b64encode(own.tobytes()).decode()}"
+            short = np.flatnonzero(np.diff(offsets) < 4 * (2 * k - s))
+            if not len(short):
+                break
+            texts, rows = texts.take(short), rows[short]
         return pa.array(encoded, pa.string())
 
-    def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        padded = np.concatenate([data, np.zeros(self.k + 8, np.uint8)])
-        eight_bytes = np.ndarray(len(data) + self.k, "<u8", padded, strides=(1,))
-        inner = _inner_hashes(eight_bytes, self.s)
-        last = self.k - self.s
-        smallest = _sliding_minimum(inner, last + 1)[: len(data)]
-        at_edge = (smallest == inner[: len(data)]) | (smallest == inner[last:][: len(data)])
-        starts = np.flatnonzero(at_edge)
-        hashes = np.zeros(len(starts), np.uint64)
-        for step in range(0, self.k, 8):
-            hashes = scramble(hashes ^ eight_bytes[starts + min(step, self.k - 8)])
-        return starts, (hashes >> 32).astype(np.uint32)
-
     def _spans(self, left: pa.Scalar, right: pa.Scalar) -> list[tuple[int, int, int]] | None:
         if not (left.is_valid and right.is_valid):
             return None
-        left_starts, right_starts, reaches, _ = _aligned_runs(left.as_py(), right.as_py())
-        return list(zip(left_starts.tolist(), right_starts.tolist(), (reaches + self.k).tolist()))
+        pair = left.as_py(), right.as_py()
+        k, _ = self._windows[_common_level(*pair)]
+        left_starts, right_starts, reaches, _ = _aligned_runs(*pair)
+        return list(zip(left_starts.tolist(), right_starts.tolist(), (reaches + k).tolist()))
 
 
-def read_anchors(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
-    """The byte offsets and the hashes of a fingerprint's anchors."""
-    anchors = np.frombuffer(base64.b64decode(fingerprint.partition(":")[2]), _ANCHOR)
+def read_anchors(fingerprint: str, level: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets and hashes of a fingerprint's anchors; later levels have shorter windows."""
+    anchors = np.frombuffer(base64.b64decode(fingerprint.split(":")[level + 1]), _ANCHOR)
     return np.cumsum(anchors["gap"], dtype=np.int64), anchors["hash"]
 
 
+def _anchors_per_text(data: np.ndarray, offsets: np.ndarray, k: int, s: int) -> list[np.ndarray]:
+    starts, hashes = _anchors(data, k, s)
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    inside = starts + k <= offsets[owners + 1]
+    starts, owners = starts[inside], owners[inside]
+    anchors = np.empty(len(starts), _ANCHOR)
+    anchors["hash"] = hashes[inside]
+    anchors["gap"] = np.minimum(np.diff(starts, prepend=0), starts - offsets[owners])
+    return np.split(anchors, np.searchsorted(starts, offsets[1:-1]))
+
+
+def _anchors(data: np.ndarray, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
+    padded = np.concatenate([data, np.zeros(k + 8, np.uint8)])
+    eight_bytes = np.ndarray(len(data) + k, "<u8", padded, strides=(1,))
+    inner = _inner_hashes(eight_bytes, s)
+    last = k - s
+    smallest = _sliding_minimum(inner, last + 1)[: len(data)]
+    at_edge = (smallest == inner[: len(data)]) | (smallest == inner[last:][: len(data)])
+    starts = np.flatnonzero(at_edge)
+    hashes, width = np.zeros(len(starts), np.uint64), min(k, 8)
+    mask = np.uint64(2 ** (8 * width) - 1)
+    for step in range(0, k, 8):
+        hashes = scramble(hashes ^ (eight_bytes[starts + min(step, k - width)] & mask))
+    return starts, (hashes >> 32).astype(np.uint32)
+
+
 def _inner_hashes(eight_bytes: np.ndarray, s: int) -> np.ndarray:
     """Multiplicative hashes of the first ``s`` bytes, by the 64-bit golden ratio."""
     hashes = eight_bytes & np.uint64(2 ** (8 * s) - 1)
@@ -139,9 +163,16 @@ def _likeness(left: pa.Scalar, right: pa.Scalar) -> float | None:
     return min(float(shares.sum()), 1.0)
 
 
+def _common_level(left: str, right: str) -> int:
+    """The level of the shortest window that both fingerprints have."""
+    return min(left.count(":"), right.count(":")) - 1
+
+
 def _aligned_runs(left: str, right: str) -> tuple[np.ndarray, ...]:
     """Per run: its start in each text, the distance to its last anchor, its share of anchors."""
-    (left_at, left_hashes), (right_at, right_hashes) = read_anchors(left), read_anchors(right)
+    level = _common_level(left, right)
+    left_at, left_hashes = read_anchors(left, level)
+    right_at, right_hashes = read_anchors(right, level)
     keys = _numbered(left_hashes), _numbered(right_hashes)
     _, i, j = np.intersect1d(*keys, assume_unique=True, return_indices=True)
     if not len(i):

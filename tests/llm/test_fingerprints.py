@@ -59,6 +59,23 @@ def test_likeness_is_the_share_of_common_text(spark):
     assert edited == mirrored == pytest.approx(2 / 3, abs=0.04)
 
 
+def test_edited_short_texts_score_above_unrelated_ones(spark):
+    # The texts and their edits are made up for the test.
+    sizes = [words for words in range(5, 21) for _ in range(10)]
+    pairs = [(prose(seed, n), prose(1000 + seed, n)) for seed, n in enumerate(sizes)]
+    edits = [(a, a[: -(len(a) // 3)] + b[: len(a) // 3]) for a, b in pairs]
+    for edited, unrelated in zip(compare(spark, *edits), compare(spark, *pairs), strict=True):
+        assert edited.likeness > unrelated.likeness
+
+
+def test_a_quarter_of_a_text_is_located_at_every_length(spark):
+    texts = [prose(size)[:size] for size in range(12, 260)]
+    pairs = [(text, text[: -(-len(text) // 4)]) for text in texts]
+    for (_, start), (likeness, (span,)) in zip(pairs, compare(spark, *pairs), strict=True):
+        assert likeness > 0 and span.left_start == span.right_start
+        assert span.right_start + span.length <= len(start)
+
+
 def test_texts_without_anchors(spark):
     rows = compare(spark, (None, ""), ("hi", "hi"), ("hi", "ho"), ("", prose(1)))
     assert [(row.likeness, row.spans) for row in rows] == [(1, []), (1, []), (0, []), (0, [])]
@@ -70,7 +87,7 @@ def test_a_shared_passage_is_located_in_both_texts(spark):
     ((_, (span,)),) = compare(spark, (left, right))
     found = left[span.left_start :][: span.length]
     assert found == right[span.right_start :][: span.length]
-    assert len(found) >= len(passage) - 2 * (Syncmers.k - Syncmers.s)
+    assert len(found) >= len(passage) - 2 * (24 - 5)
 
 
 def test_null_fingerprints_and_empty_tables(spark, no_documents):
