@@ -60,10 +60,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, repeats included, in a sequence of 4096 tokens.
 
-    A null or empty text is one piece that holds the end-of-document token.
+    Each comes with its token ``ids``. A null or empty text is one end-of-document token.
     """
     use_small_batches(spark)
-    return jobs.packing_manifest(docs)
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.batches import use_small_batches
-from ledgerlift.llm.corpus import HELD_OUT, read_corpus_table, texts_of, training_labels
+from ledgerlift.llm.corpus import HELD_OUT, read_corpus_table, training_labels
 from ledgerlift.llm.fingerprints import Syncmers
 from ledgerlift.llm.jaccard_join import JaccardJoin
 from ledgerlift.llm.mixing import Mix, mix_sources, repeating_weights
-from ledgerlift.llm.packing import Capacity, pack_pieces
+from ledgerlift.llm.packing import Capacity, assemble_sequences, pack_pieces
 from ledgerlift.llm.quality_classifier import co_train, describe
 from ledgerlift.llm.quality_rules import RATIOS, apply_quality_rules
-from ledgerlift.llm.sharding import assign_shards
+from ledgerlift.llm.sharding import assign_shards, write_shards
 from ledgerlift.llm.token_counts import count_tokens
 from ledgerlift.llm.tokenizing import token_pieces, tokenizer_file
 from ledgerlift.llm.toxicity import fit_toxicity
 from ledgerlift.llm.url_filter import judge_urls
+from ledgerlift.operators.joins import lookup_join
+from ledgerlift.runtime import materialize, scratch_folder, scratch_scope
 from ledgerlift.sources.tables import small_table
 
 GOOD_FROM = 0.5
@@ -36,6 +38,8 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+_TEXT_DIGESTS = ("octet_length(text) + 1L AS size", "crc32(text) AS text_crc32")
+
 
 def documents_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, in a session that is set up to pass their texts to Python workers."""
@@ -104,15 +108,23 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The ``packing_manifest`` of all documents."""
-    return packing_manifest(documents_for_python(spark, data_dir), tokenizer_dir)
+    """The ``packed_pieces`` of all documents, with the CRC standing in for the ids."""
+    return packed_pieces(documents_for_python(spark, data_dir), tokenizer_dir).drop("ids")
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a CRC of its ids."""
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequences piece by piece: its place, the ``ids`` found there, and their CRC."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = token_pieces(documents, tokenizer, SEQUENCE.tokens, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+    sequences = assemble_sequences(pack_pieces(pieces, SEQUENCE), ("piece", "start", "offset"))
+    found = "zip_with(offset, lengths, (o, n) -> substring(ids, int(4 * o + 1), int(4 * n)))"
+    return sequences.selectExpr(
+        "sequence_id",
+        f"inline(arrays_zip(doc_ids, piece, start, lengths, offset, {found}))"
+        " AS (doc_id, piece, start, length, offset, ids)",
+    ).selectExpr(
+        *pieces.drop("ids").columns, "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 def unigram_token_counts(
@@ -131,16 +143,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of equal row count, with each text's size and CRC.
+    """Write the documents into shards, and give the size and CRC of each text as stored there.
 
     ``law`` names what is balanced. ``grown_shard`` is null, as one more shard deals all rows anew.
     """
-    digests = texts_of(read_corpus_table(spark, data_dir)).selectExpr(
-        "doc_id", "octet_length(text) + 1L AS size", "crc32(text) AS text_crc32"
+    stored = shard_documents(spark, data_dir, scratch_folder(spark))
+    return stored.selectExpr(
+        "doc_id", *_TEXT_DIGESTS, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
-    return assign_shards(digests, SHARDS, digests.columns).selectExpr(
-        *digests.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+
+
+def shard_documents(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Shuffle the texts into shards of equal row count in a new folder, and read them back."""
+    # Ids may be null or repeat, so a row finds its place by where it lies in the input files.
+    origin = ["file", "line"]
+    texts = read_corpus_table(spark, data_dir).selectExpr(
+        "bigint(doc_id) AS doc_id",
+        "coalesce(string(text), '') AS text",
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.row_index AS line",
     )
+    with scratch_scope():
+        keys = materialize(texts.selectExpr("doc_id", *_TEXT_DIGESTS, *origin))
+        places = assign_shards(keys, SHARDS, keys.columns).select(*origin, "slot", "shard")
+        sharded = lookup_join(texts, materialize(places), origin, "inner").drop(*origin)
+        write_shards(sharded, path)
+    return spark.read.schema(sharded.schema).parquet(path)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

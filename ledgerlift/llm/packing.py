@@ -8,6 +8,7 @@ the corpus's spread of lengths, so the split costs about one partly filled seque
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.joins import lookup_join
 from ledgerlift.operators.ordering import with_row_numbers
 from ledgerlift.runtime import materialize
 
@@ -72,20 +74,27 @@ def pack_pieces(
         .groupBy("pool")
         .applyInArrow(pack_pool, "row_id bigint, sequence_id bigint, offset bigint")
     )
-    return stored.join(places, "row_id").select("row.*", "sequence_id", "offset")
+    placed = lookup_join(stored, materialize(places), ["row_id"], "inner")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its pieces' ``doc_ids`` and ``lengths``, and all ``ids`` end to end."""
-    parts = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts")
+def assemble_sequences(packed: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """One row per sequence: its pieces' ``doc_ids`` and ``lengths``, and all ``ids`` end to end.
+
+    Each further column named in ``details`` becomes an array with one value per piece.
+    """
+    fields = dict.fromkeys(("offset", "doc_id", "length", "ids", *details))
+    # A sequence's pieces lie far apart, so gathering them before the shuffle would only spill.
     return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .selectExpr(
+        packed.repartition("sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("parts"))
+        .select(
             "sequence_id",
-            "parts.doc_id AS doc_ids",
-            "parts.length AS lengths",
-            "aggregate(parts.ids, X'', (head, tail) -> concat(head, tail)) AS ids",
+            F.expr("parts.doc_id AS doc_ids"),
+            F.expr("parts.length AS lengths"),
+            F.expr("aggregate(parts.ids, X'', (head, tail) -> concat(head, tail)) AS ids"),
+            *(F.col("parts")[name].alias(name) for name in details),
         )
     )
 

@@ -1,18 +1,21 @@
 """The corpus jobs on the sample tables: against SQL, held-out labels or their own laws."""
 
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlift.llm import jobs, jobs_sql
 from ledgerlift.llm.__main__ import main
 from ledgerlift.llm.batches import use_small_batches
+from ledgerlift.llm.tokenizing import token_pieces, tokenizer_file
 from ledgerlift.sources.publishing import read_published
 from tests.comparing import assert_same_rows
-from tests.llm.made_up import words_of
+from tests.llm.made_up import ODD_ROWS, documents_table, words_of
 
 SQL_OF_JOB = {
     jobs.quality_verdicts: jobs_sql.QUALITY_VERDICTS,
@@ -58,6 +61,27 @@ def test_shards_are_even_and_carry_each_text_s_digest(spark, small_dir):
     assert sorted(rows["slot"] * 8 + rows["shard"]) == list(range(len(rows)))
 
 
+def test_shard_digests_come_from_shard_files_that_hold_every_text(spark, tmp_path):
+    pq.write_table(documents_table(ODD_ROWS), tmp_path / "documents.parquet")
+    files = jobs.shard_assignments(spark, str(tmp_path)).inputFiles()
+    assert {Path(file).parent.name for file in files} == {f"shard={i}" for i in range(8)}
+    stored = spark.read.parquet(*files).select("doc_id", "text").collect()
+    assert Counter(map(tuple, stored)) == Counter((i, text or "") for i, text, *_ in ODD_ROWS)
+
+
+def test_no_documents_give_no_shards(spark, tmp_path):
+    pq.write_table(documents_table([]), tmp_path / "documents.parquet")
+    assert jobs.shard_assignments(spark, str(tmp_path)).collect() == []
+
+
+def test_the_sequences_hold_every_piece_s_ids_at_its_offset(odd_documents):
+    pieces = token_pieces(odd_documents, tokenizer_file(jobs.PACKING_TOKENIZER), 4096, 1)
+    packed = jobs.packed_pieces(odd_documents).collect()
+    found = Counter(tuple(row[name] for name in pieces.columns) for row in packed)
+    assert found == Counter(map(tuple, pieces.collect()))
+    assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in packed)
+
+
 def test_the_mix_weighs_sources_in_code_point_order(spark, small_dir):
     rows = beside(jobs.source_mix(spark, small_dir), small_dir, "documents")
     assert rows["size"].equals(rows["text"].map(words_of).map(len))
