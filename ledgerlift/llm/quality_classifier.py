@@ -1,11 +1,12 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, 1998).
 
 One logistic model reads a document's content and another its metadata. In each exchange Spark
-scores all unlabelled documents with both, and each model hands the other some documents that it
+scores all unlabelled documents with both, and each model hands the other all documents that it
 is sure of, with its labels for them. Both are calibrated on labelled rows that they were not
 fitted on, and a last logistic model combines them.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.calibration import calibrate, fit_logistic, linear, sigmoid
 from ledgerlift.llm.corpus import agreed_labels
 from ledgerlift.llm.quality_views import VIEW_WIDTHS, to_matrix, views
+from ledgerlift.llm.student_fit import Models, fit_students
 from ledgerlift.operators.joins import lookup_join
 from ledgerlift.operators.reshape import union_all
 from ledgerlift.runtime import materialize, scratch_scope
@@ -35,13 +37,14 @@ class CoTraining:
     """The size of the fit.
 
     The models are fitted on at most ``max_labelled`` labelled documents, drawn by a hash of their
-    id. Each of the ``exchanges`` gives each view up to ``growth`` more, in the classes' labelled
-    proportions, to which the other view gave a calibrated chance of at least ``confidence``.
+    id. Each of the ``exchanges`` gives each view all further documents to which the other view
+    gave a calibrated chance of at least ``confidence``. If ``growth`` is set, it gets only up to
+    that many, in the classes' labelled proportions.
     """
 
     max_labelled: int = 8000
     exchanges: int = 3
-    growth: int = 500
+    growth: int | None = None
     confidence: float = 0.9
     seed: int = SEED
 
@@ -76,8 +79,15 @@ class _Examples(NamedTuple):
     features: np.ndarray
     labels: np.ndarray
 
-    def plus(self, more: "_Examples") -> "_Examples":
-        return _Examples(*(np.concatenate(both) for both in zip(self, more)))
+    @property
+    def folds(self) -> np.ndarray:
+        return np.arange(len(self.labels)) % _FOLDS
+
+    def without(self, fold: int) -> "_Examples":
+        return _Examples(*(own[self.folds != fold] for own in self))
+
+    def as_bytes(self) -> "_Examples":
+        return _Examples(np.rint(self.features * 255).astype(np.uint8), self.labels)
 
 
 def describe(documents: DataFrame, fields: Sequence[str] = METADATA_FIELDS) -> DataFrame:
@@ -102,47 +112,52 @@ def co_train(
     with scratch_scope():
         known = materialize(agreed_labels(labels))
         rows = lookup_join(described.where("doc_id IS NOT NULL"), known, ["doc_id"], "left")
-        sample = _draw(rows.where("label IS NOT NULL"), settings.max_labelled, settings.seed)
+        ids = rows.where("label IS NOT NULL").select("doc_id", "label")
+        sample = _draw(ids, settings.max_labelled, settings.seed)
         fetched = _with_views(sample, described)
         labelled = {view: _examples(fetched, view) for view in VIEW_WIDTHS}
-        taught = {view: _examples(fetched[:0], view) for view in VIEW_WIDTHS}
-        classifier = _fit(labelled, taught)
+        models = {view: _fit_view(own) for view, own in labelled.items()}
+        counts = Counter(dict.fromkeys(VIEW_WIDTHS, 0))
+        classifier = _calibrated(labelled, models, counts)
 
         truth = labelled["content"].labels
-        unlabelled = rows.where("label IS NULL")
+        training = {
+            view: [own.without(fold).as_bytes() for fold in range(_FOLDS)]
+            for view, own in labelled.items()
+        }
+        unlabelled, taught = rows.where("label IS NULL"), []
         for _ in range(settings.exchanges if 0 < truth.sum() < len(truth) else 0):
-            picks = _confident_picks(unlabelled, classifier, float(truth.mean()), settings)
-            fetched = _with_views(picks, described)
-            if not len(fetched):
+            scores = classifier.scores(F.col("views")).alias("scores")
+            scored = materialize(unlabelled.select("doc_id", "views", scores))
+            picks = materialize(_confident_picks(scored, float(truth.mean()), settings))
+            added = dict(picks.groupBy("student").count().collect())
+            if not added:
                 break
-            for view in taught:
-                own = fetched.filter(np.asarray(fetched["student"]) == view)
-                taught[view] = taught[view].plus(_examples(own, view))
-            classifier = _fit(labelled, taught)
-            used = described.sparkSession.createDataFrame(fetched.select(["doc_id"]))
-            unlabelled = unlabelled.join(F.broadcast(used), "doc_id", "anti")
+            taught.append(picks)
+            counts.update(added)
+            models = fit_students(training, union_all(taught), _RIDGE, models)
+            classifier = _calibrated(labelled, models, counts)
+            unlabelled = scored.join(picks.select("doc_id"), "doc_id", "anti")
     return classifier
 
 
 def _draw(rows: DataFrame, count: int, seed: int) -> DataFrame:
-    ids = rows.select("doc_id", "label")
-    return ids.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(count)
+    return rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), *rows.columns).limit(count)
 
 
-def _confident_picks(
-    unlabelled: DataFrame, classifier: QualityClassifier, good_share: float, settings: CoTraining
-) -> DataFrame:
-    """Ids with a ``label`` that one view is sure of and the ``student`` view does not rule out."""
-    scores = classifier.scores(F.col("views")).alias("scores")
-    scored = materialize(unlabelled.select("doc_id", scores).select("doc_id", "scores.*"))
+def _confident_picks(scored: DataFrame, good_share: float, settings: CoTraining) -> DataFrame:
+    """Rows with a ``label`` that one view is sure of and the ``student`` view does not rule out."""
     picks = []
     for student, teacher in _OTHER_VIEW.items():
         for label, share in enumerate((1 - good_share, good_share)):
-            is_sure = F.abs(F.col(f"{teacher}_score") - label) <= 1 - settings.confidence
-            objects = F.abs(F.col(f"{student}_score") - label) >= settings.confidence
-            candidates = scored.where(is_sure & ~objects).withColumn("label", F.lit(label))
-            drawn = _draw(candidates, round(share * settings.growth), settings.seed + len(picks))
-            picks.append(drawn.withColumn("student", F.lit(student)))
+            is_sure = F.abs(F.col(f"scores.{teacher}_score") - label) <= 1 - settings.confidence
+            objects = F.abs(F.col(f"scores.{student}_score") - label) >= settings.confidence
+            own = scored.where(is_sure & ~objects).selectExpr(
+                "doc_id", f"{label} AS label", f"views.{student} AS features"
+            )
+            if settings.growth is not None:
+                own = _draw(own, round(share * settings.growth), settings.seed + len(picks))
+            picks.append(own.withColumn("student", F.lit(student)))
     return union_all(picks)
 
 
@@ -158,25 +173,28 @@ def _examples(fetched: pa.Table, view: str) -> _Examples:
     return _Examples(to_matrix(stored, view), fetched["label"].to_numpy().astype(float))
 
 
-def _fit(labelled: dict[str, _Examples], taught: dict[str, _Examples]) -> QualityClassifier:
+def _calibrated(
+    labelled: dict[str, _Examples], models: Models, pseudo_labels: dict[str, int]
+) -> QualityClassifier:
+    """The mean of each view's models, calibrated on each row's margin from the model without it."""
     truth = labelled["content"].labels
     per_view, log_odds = {}, []
-    for view in labelled:
-        coefficients, margins = _fit_view(labelled[view], taught[view])
+    for view, own in labelled.items():
+        coefficients, margins = models[view].mean(axis=0), np.zeros(len(truth))
+        for fold, model in enumerate(models[view]):
+            margins[own.folds == fold] = linear(model, own.features[own.folds == fold])
         slope, shift = calibrate(margins[:, None], truth, 1 - truth)
         per_view[view] = np.append(slope * coefficients[:-1], slope * coefficients[-1] + shift)
         log_odds.append(slope * margins + shift)
     combination = calibrate(np.column_stack(log_odds), truth, 1 - truth)
-    return QualityClassifier(per_view, combination, {v: len(e.labels) for v, e in taught.items()})
+    return QualityClassifier(per_view, combination, dict(pseudo_labels))
 
 
-def _fit_view(labelled: _Examples, taught: _Examples) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of one model per fold, and each labelled row's margin from the model without it."""
-    folds = np.arange(len(labelled.labels)) % _FOLDS
-    models, margins = [], np.zeros(len(folds))
+def _fit_view(labelled: _Examples) -> np.ndarray:
+    """One model per fold, fitted on the labelled rows outside it."""
+    models = []
     for fold in range(_FOLDS):
-        features, labels = _Examples(*(own[folds != fold] for own in labelled)).plus(taught)
+        features, labels = labelled.without(fold)
         start = models[-1] if models else None
         models.append(fit_logistic(features, labels, 1 - labels, _RIDGE, start))
-        margins[folds == fold] = linear(models[-1], labelled.features[folds == fold])
-    return np.mean(models, axis=0), margins
+    return np.array(models)

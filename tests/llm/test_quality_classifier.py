@@ -40,6 +40,14 @@ def test_few_labels_are_enough_for_the_unlabelled_rest(spark, corpus):
         assert ((scores[view] >= 0.5) == truth).mean() > 0.99
 
 
+def test_every_confident_pseudo_label_is_learned_from(spark):
+    rows = [(i, prose(i) if i % 4 else junk(i, "repeats"), "en") for i in range(2000)]
+    described, truth = describe(documents(spark, rows)), np.arange(2000) % 4 > 0
+    classifier = co_train(described, labels(spark, [(i, int(truth[i])) for i in range(200)]))
+    assert classifier.pseudo_labels == {"content": 1800, "metadata": 1800}
+    assert ((scores_of(classifier, described)["score"] >= 0.5) == truth).all()
+
+
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
     # Labelled adverts all come from one source; a second source has only unlabelled ones.
     def page(i):
