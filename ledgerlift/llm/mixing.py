@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.literals import literal
+from ledgerlift.functions.literals import array, literal
 from ledgerlift.llm.batches import offsets_of
 from ledgerlift.llm.corpus import WORD
-from ledgerlift.operators.joins import lookup_join
+from ledgerlift.operators.joins import lookup_join, skew_safe_join
 from ledgerlift.operators.ordering import with_preceding_total, with_row_numbers
 from ledgerlift.runtime import materialize
 from ledgerlift.schema import SEED
 
-# The plan of a mix has one row per source, and is collected and broadcast.
-MAX_SOURCES = 200_000
+# The plan of a mix has one row per source. Up to this many, it is made in memory and broadcast.
+MAX_COLLECTED_SOURCES = 200_000
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -45,6 +45,14 @@ class Mix:
     usage: DataFrame
 
 
+@dataclass(frozen=True)
+class _RepeatingWeights:
+    pattern: tuple[float, ...]
+
+    def __call__(self, sources: Sequence[Source]) -> dict[Source, float]:
+        return dict(zip(sources, cycle(self.pattern)))
+
+
 def mix_sources(
     documents: DataFrame,
     weights: Weights,
@@ -61,8 +69,9 @@ def mix_sources(
 
     The null source is a source, and sorts last. Null and empty texts have size 0 and are never
     taken, and a long text spans blocks. Rows with null or repeated ids count as documents of
-    their own. Other columns are ignored, and an empty table gives an empty mix. More than
-    ``MAX_SOURCES`` sources are an error.
+    their own. Other columns are ignored, and an empty table gives an empty mix. Beyond
+    ``MAX_COLLECTED_SOURCES`` Spark makes the same plan, and the sources' names are collected only
+    for a function other than ``repeating_weights``, which has to be handed them all.
     """
     sizes = materialize(
         documents.selectExpr(
@@ -72,14 +81,22 @@ def mix_sources(
             "monotonically_increasing_id() AS row",
         )
     )
-    source_sizes = _source_sizes(sizes)
-    chosen = weights(list(source_sizes)) if callable(weights) else weights
-    targets = source_targets(source_sizes, chosen, volume, max_epochs)
-    table = _plan(source_sizes, targets, block_words)
-    plan = documents.sparkSession.createDataFrame(table)
-    planned = sizes.join(F.broadcast(plan), F.expr("source <=> name"))
-
-    slots = _ranked_slots(plan, sum(table["blocks"].to_pylist()), len(table))
+    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sources = totals.count()
+    if sources <= MAX_COLLECTED_SOURCES:
+        source_sizes = dict(totals.orderBy(F.asc_nulls_last("source")).collect())
+        chosen = weights(list(source_sizes)) if callable(weights) else weights
+        targets = source_targets(source_sizes, chosen, volume, max_epochs)
+        table = _plan(source_sizes, targets, block_words)
+        plan = documents.sparkSession.createDataFrame(table)
+        blocks = sum(table["blocks"].to_pylist())
+        planned = sizes.join(F.broadcast(plan), F.expr("source <=> name"))
+    else:
+        plan = _stored_plan(_weighted(totals, weights), volume, max_epochs, block_words)
+        (blocks,) = plan.agg(F.sum("blocks")).first()
+        planned = _join_by_source(sizes, plan, "inner")
+
+    slots = _ranked_slots(plan, blocks, sources)
     schedule = _block_spans(planned, block_words, seed).join(slots, ["source_no", "block"])
     taken = schedule.groupBy("row").agg(F.sum("length").alias("taken"))
     return Mix(
@@ -105,7 +122,7 @@ def repeat_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 
 def repeating_weights(*pattern: float) -> Weights:
     """Weights that deal ``pattern`` out over the sources in order, again and again."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+    return _RepeatingWeights(pattern)
 
 
 def source_targets(
@@ -128,12 +145,67 @@ def source_targets(
     return targets
 
 
-def _source_sizes(sizes: DataFrame) -> dict[Source, int]:
-    totals = sizes.groupBy("source").sum("size").orderBy(F.asc_nulls_last("source"))
-    rows = totals.limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"a mix can have at most {MAX_SOURCES} sources; group them first")
-    return dict(rows)
+def _join_by_source(rows: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """Join ``source`` with ``name``; wrapped in an array, the null source matches too."""
+    sides = rows.withColumn("key", F.array("source")), named.withColumn("key", F.array("name"))
+    return skew_safe_join(*sides, ["key"], how).drop("key")
+
+
+def _weighted(totals: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``source_no``, and its ``weight`` as the text of an exact fraction."""
+    marked = totals.withColumn("unnamed", F.isnull("source"))
+    numbered, _ = with_row_numbers(marked, ["unnamed", "source"], "source_no")
+    if isinstance(weights, _RepeatingWeights):
+        pattern = [literal(str(Fraction(weight))) for weight in weights.pattern or [0]]
+        return numbered.selectExpr("*", f"{array(pattern)}[source_no % {len(pattern)}] AS weight")
+    if callable(weights):
+        weights = weights(numbered.sort("source_no").select("source").toArrow()[0].to_pylist())
+    texts = pa.array([str(Fraction(weight)) for weight in weights.values()], pa.string())
+    table = pa.table({"name": pa.array(list(weights), pa.string()), "weight": texts})
+    joined = _join_by_source(numbered, totals.sparkSession.createDataFrame(table), "left")
+    return materialize(joined.drop("name").fillna("0", ["weight"]))
+
+
+def _words_per_weight(weighted: DataFrame, volume: float, max_epochs: int) -> Fraction:
+    """The share of ``source_targets`` per unit of weight, raised until no more sources run out."""
+    words, negative = weighted.selectExpr("sum(source_size)", "any(weight LIKE '-%')").first()
+    if volume < 0 or negative:
+        raise ValueError("the volume and the weights of a mix cannot be negative")
+    alike = materialize(weighted.groupBy("source_size", "weight").count()).rdd
+    level = Fraction(0)
+
+    def spent_or_open(row: tuple[int, str, int]) -> tuple[int, Fraction]:
+        supply, weight, count = max_epochs * row[0], Fraction(row[1]), row[2]
+        return (count * supply, Fraction(0)) if supply <= level * weight else (0, count * weight)
+
+    while True:
+        spent, weight = alike.map(spent_or_open).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+        if not weight or (raised := (Fraction(volume) * words - spent) / weight) == level:
+            return level
+        level = raised
+
+
+def _stored_plan(
+    weighted: DataFrame, volume: float, max_epochs: int, block_words: int
+) -> DataFrame:
+    """The rows of ``_plan``, for any number of sources."""
+    level = _words_per_weight(weighted, volume, max_epochs)
+
+    def share(sizes: pa.Array, weights: pa.Array) -> pa.Array:
+        pairs = zip(sizes.to_pylist(), weights.to_pylist())
+        targets = [min(level * Fraction(weight), max_epochs * size) for size, weight in pairs]
+        columns = np.array(targets, np.float64), np.array(list(map(round, targets)), np.int64)
+        return pa.StructArray.from_arrays(columns, ["target", "quota"])
+
+    shares = F.arrow_udf(share, "struct<target: double, quota: bigint>")("source_size", "weight")
+    plan = materialize(
+        weighted.withColumn("share", shares)
+        .selectExpr("source AS name", "source_no", "source_size", "share.*")
+        .withColumn("epochs", F.expr("int(IF(quota = 0, 0, (quota - 1) DIV source_size + 1))"))
+        .withColumn("blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
+    )
+    plan = with_preceding_total(plan, ["source_no"], "source_size * epochs", "words_before")
+    return materialize(with_preceding_total(plan, ["source_no"], "blocks", "blocks_before"))
 
 
 def _plan(
@@ -173,7 +245,8 @@ def _ranked_slots(plan: DataFrame, blocks: int, sources: int) -> DataFrame:
     )
     cells = ranges.selectExpr("*", f"explode(sequence(low DIV {width}, high DIV {width})) AS cell")
     falls_to = F.expr(f"point DIV {width} = cell AND point BETWEEN low AND high")
-    slots = steps.join(F.broadcast(cells), falls_to).select("source_no", "step", "low")
+    cells = F.broadcast(cells) if sources <= MAX_COLLECTED_SOURCES else cells
+    slots = steps.join(cells, falls_to).select("source_no", "step", "low")
     ranked, _ = with_row_numbers(slots, ["source_no", "step"], "rank")
     return ranked.selectExpr("source_no", "rank - low AS block", "step")
 

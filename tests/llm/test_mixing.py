@@ -92,7 +92,12 @@ def test_no_words_at_all(spark, rows):
     assert [(row.target, row.taken) for row in mixed.usage.collect()] == [(0, 0)] * len(rows)
 
 
-def test_too_many_sources_are_refused(corpus, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="at most 2 sources"):
-        mix_sources(corpus, WEIGHTS)
+@pytest.mark.parametrize(
+    "weights", [repeating_weights(1, 2, 3), lambda names: {names[1]: 0.1, names[2]: 0.7, None: 2}]
+)
+def test_too_many_sources_to_collect_give_the_same_mix(odd_documents, monkeypatch, weights):
+    expected = mix_sources(odd_documents, weights)
+    monkeypatch.setattr(mixing, "MAX_COLLECTED_SOURCES", 2)
+    found = mix_sources(odd_documents, weights)
+    assert Counter(found.usage.collect()) == Counter(expected.usage.collect())
+    assert Counter(found.schedule.collect()) == Counter(expected.schedule.collect())
