@@ -14,11 +14,15 @@ from ledgerlift.functions.literals import array, quoted
 from ledgerlift.functions.numeric import ratio_or_zero
 from ledgerlift.functions.records import DISTINCT_MONTHS, IS_LATE, MONTH_BLOCK
 from ledgerlift.operators.joins import skew_safe_join
+from ledgerlift.runtime import tasks_for
 from ledgerlift.schema import LEDGER_FEATURES
 
 # Added to the years of history, so that a customer without dated records has a finite intensity.
 _YEARS_EPSILON = 0.001
 
+# The key by which ``_records_by_loan`` deals out the records.
+_LOAN_GROUP = ("sk_id_curr", "sk_id_prev", "portion")
+
 # Each total: its value for one record, and the aggregate that combines such values.
 _TOTALS = {
     "records": ("1", "sum"),
@@ -67,6 +71,20 @@ def features_from_totals(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.selectExpr(*keys, *(f"{FEATURE_FORMULAS[n]} AS {n}" for n in LEDGER_FEATURES))
 
 
+def _records_by_loan(ledger: DataFrame) -> DataFrame:
+    """The records that have a customer, in tasks of bounded size that each hold whole loans.
+
+    A ledger lies in month order, so the larger it is, the fewer records of one loan share a file
+    split: combining them before they move would take memory for nearly every record. Records
+    without a loan id need not meet, and keep the split that they came from as their ``portion``.
+    """
+    return (
+        ledger.where("sk_id_curr IS NOT NULL")
+        .withColumn("portion", F.expr("IF(sk_id_prev IS NULL, spark_partition_id(), 0)"))
+        .repartition(tasks_for(ledger), *_LOAN_GROUP)
+    )
+
+
 def loan_totals(ledger: DataFrame) -> DataFrame:
     """The totals per customer and loan; a customer's records without a loan id form one row."""
     keys = ("sk_id_curr", "sk_id_prev")
@@ -95,26 +113,25 @@ def customer_features_as_of(
     """The features as they stood some months ago, seeing only strictly earlier records.
 
     Records are first combined per loan and span between two cutoffs; only those totals, not the
-    records, are repeated for each cutoff that sees them, and only once they are with their loan.
+    records, are repeated for each cutoff that sees them. A cutoff that sees any span of a loan
+    sees its oldest, so that span alone keeps the loan's id and makes it count.
     """
     cutoffs = sorted(set(months_back))
     cutoffs_seeing = " + ".join(f"int(months_balance < {-cutoff})" for cutoff in cutoffs)
     records = record_totals(
-        ledger.where(f"sk_id_curr IS NOT NULL AND months_balance < {-cutoffs[0]}"),
-        "sk_id_curr",
-        "sk_id_prev",
+        _records_by_loan(ledger.where(f"months_balance < {-cutoffs[0]}")),
+        *_LOAN_GROUP,
         f"{cutoffs_seeing} AS span",
     )
-    loans = (
-        records.groupBy("sk_id_curr", "sk_id_prev", "span")
+    is_oldest = f"row_number() OVER (PARTITION BY {', '.join(_LOAN_GROUP)} ORDER BY span DESC) = 1"
+    spans = (
+        records.groupBy(*_LOAN_GROUP, "span")
         .agg(*combined_totals())
-        .repartition("sk_id_curr", "sk_id_prev")
+        .withColumn("sk_id_prev", F.expr(f"IF({is_oldest}, sk_id_prev, NULL)"))
         .selectExpr("*", f"explode(slice({array(map(str, cutoffs))}, 1, span)) AS months_back")
         .withColumns({m: F.expr(f"{m} + months_back") for m in ("first_month", "last_month")})
-        .groupBy("months_back", "sk_id_curr", "sk_id_prev")
-        .agg(*combined_totals())
     )
-    return features_from_loans(loans, ["months_back", "sk_id_curr"])
+    return features_from_loans(spans, ["months_back", "sk_id_curr"])
 
 
 def loan_summary(ledger: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Sessions, shared scratch space and side-by-side Spark actions."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,10 @@ from ledgerlift.sources import filesystem
 
 _APPLICATION_FOLDER = f"ledgerlift-{uuid.uuid4().hex}"
 
+# About a million ledger records in Parquet.
+_STORED_BYTES_PER_TASK = 8 * 2**20
+_MAX_FILES_MEASURED = 256
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,6 +38,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(df: DataFrame) -> int:
+    """A number of tasks that grows with the files behind ``df``, so each gets a bounded share.
+
+    Left to itself, Spark sizes a task by its compressed shuffle bytes, which for narrow rows of
+    small numbers are a tiny part of what it then holds in memory. The size of very many files is
+    estimated from some of them. Rows that come from no file get the session's usual number.
+    """
+    spark, files = df.sparkSession, sorted(df.inputFiles())
+    if not files:
+        return shuffle_partitions(spark)
+    measured = files[:: math.ceil(len(files) / _MAX_FILES_MEASURED)]
+    size = sum(filesystem.size(spark, unquote(uri)) for uri in measured)
+    tasks = math.ceil(size * len(files) / len(measured) / _STORED_BYTES_PER_TASK)
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, or else the warehouse."""
     context = spark.sparkContext
