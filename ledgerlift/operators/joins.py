@@ -20,34 +20,42 @@ _ESTIMATE_FRACTION = 0.01
 _MIN_SIGHTINGS = 20
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, tasks: int | None = None
+) -> DataFrame:
     """Join ``rows`` with a stored ``lookup`` of a few fixed-width columns.
 
     The lookup is counted first. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, so that ``rows``
-    stay where they are; beyond that this is a ``skew_safe_join``.
+    stay where they are; beyond that this is a ``skew_safe_join``, which is given the ``tasks``.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return skew_safe_join(rows, lookup, on, how)
+    return skew_safe_join(rows, lookup, on, how, tasks)
 
 
-def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def skew_safe_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, tasks: int | None = None
+) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` with a ``lookup`` that has one row per key.
 
     Rows of hot keys, the null key included, are not shuffled: their lookup rows, at most
     ``MAX_HOT_KEYS``, are broadcast to them. All other rows take an ordinary join. Which keys
     count as hot decides only the route that a row takes, never the result.
+
+    With ``tasks``, the ordinary join runs in at least that many. Each holds its share of the
+    lookup, which must fit in memory, and the rows stream past it unsorted.
     """
     on = list(on)
     if rows.select(on).dtypes != lookup.select(on).dtypes:
         raise TypeError(f"join keys {on} must have the same types on both sides")
+    shares = lookup.repartition(tasks, *on).hint("shuffle_hash") if tasks else lookup
     key_hash = f"xxhash64({', '.join(on)})"
     hot_hashes = _hot_hashes(rows, key_hash)
     if not hot_hashes:
-        return rows.join(lookup, on, how)
+        return rows.join(shares, on, how)
     is_hot = F.expr(one_of(key_hash, hot_hashes))
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
-    return rows.where(~is_hot).join(lookup, on, how).unionByName(hot)
+    return rows.where(~is_hot).join(shares, on, how).unionByName(hot)
 
 
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:

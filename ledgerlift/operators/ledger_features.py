@@ -86,10 +86,9 @@ def _records_by_loan(ledger: DataFrame) -> DataFrame:
 
 
 def loan_totals(ledger: DataFrame) -> DataFrame:
-    """The totals per customer and loan; a customer's records without a loan id form one row."""
-    keys = ("sk_id_curr", "sk_id_prev")
-    records = record_totals(ledger.where("sk_id_curr IS NOT NULL"), *keys)
-    return records.groupBy(*keys).agg(*combined_totals())
+    """The totals per customer and loan; a customer's records without a loan id form a few rows."""
+    records = record_totals(_records_by_loan(ledger), *_LOAN_GROUP)
+    return records.groupBy(*_LOAN_GROUP).agg(*combined_totals()).drop("portion")
 
 
 def features_from_loans(loans: DataFrame, by: Sequence[str] = ("sk_id_curr",)) -> DataFrame:

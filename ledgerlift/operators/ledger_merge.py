@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.records import HAS_LOAN_MONTH
-from ledgerlift.operators.joins import skew_safe_join
+from ledgerlift.operators.joins import lookup_join
 from ledgerlift.operators.reshape import union_all
+from ledgerlift.runtime import tasks_for
 from ledgerlift.schema import LEDGER_RECORD
 
 LOAN_MONTH = ("sk_id_prev", "months_balance")
@@ -36,7 +37,9 @@ def merge_ledger(ledger: DataFrame, winners: DataFrame) -> DataFrame:
     """The ledger in which each of the ``latest_updates`` is the only row of its loan-month.
 
     All other rows stay, repeats and null keys included. ``update_id`` tells which update a row
-    came from.
+    came from. ``winners`` should be a stored table. A task holds a bounded share of its keys, and
+    none of the ledger.
     """
-    untouched = skew_safe_join(ledger, winners.select(*LOAN_MONTH), LOAN_MONTH, "left_anti")
+    tasks = max(tasks_for(ledger), tasks_for(winners))
+    untouched = lookup_join(ledger, winners.select(*LOAN_MONTH), LOAN_MONTH, "left_anti", tasks)
     return union_all([untouched, winners.drop("posted_at")])

@@ -3,7 +3,8 @@
 import pytest
 
 from ledgerlift import runtime
-from ledgerlift.operators import ledger_features
+from ledgerlift.operators import joins, ledger_features
+from ledgerlift.operators.ledger_merge import LOAN_MONTH, merge_ledger
 from tests.comparing import assert_same_rows
 
 BYTES_PER_TASK = 2000
@@ -68,3 +69,33 @@ def test_a_backfill_counts_a_loan_once_however_many_cutoffs_it_spans(ledger):
             backfill.where(f"months_back = {back}").drop("months_back"),
             ledger_features.customer_features(shifted.where("months_balance < 0")),
         )
+
+
+def test_loans_are_rolled_up_only_in_bounded_tasks(ledger, steps_of):
+    first, *_ = steps_of(ledger_features.customer_features(ledger))
+    assert f", {runtime.tasks_for(ledger)}), REPARTITION_BY_NUM" in first
+
+
+def test_a_customer_s_records_without_a_loan_are_not_sent_to_one_task(ledger):
+    loans = ledger_features.loan_totals(ledger).selectExpr("*", "spark_partition_id() AS task")
+    portions = [row for row in loans.collect() if row.sk_id_prev is None]
+    assert sum(row.records for row in portions) == ledger.where("sk_id_prev IS NULL").count()
+    assert len({row.task for row in portions}) > 1
+
+
+@pytest.mark.parametrize("hot_keys", [[], [(3, -49), (None, -49)]])
+def test_a_large_feed_is_merged_without_sorting_the_ledger(
+    spark, ledger, steps_of, monkeypatch, hot_keys
+):
+    hot = spark.createDataFrame(hot_keys, "loan bigint, month bigint").selectExpr("xxhash64(*)")
+    monkeypatch.setattr(joins, "_hot_hashes", lambda *_: [key for (key,) in hot.collect()])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    winners = spark.range(2000).selectExpr(
+        "id % 500 AS sk_id_prev", "id DIV 500 - 49 AS months_balance", "id AS update_id"
+    )
+    merged = merge_ledger(ledger, winners)
+    steps = "".join(steps_of(merged))
+    assert "ShuffledHashJoin" in steps and "Sort" not in steps
+    assert steps.count("hashpartitioning") == steps.count(f", {runtime.tasks_for(ledger)}), ") == 2
+    untouched = ledger.join(winners, list(LOAN_MONTH), "left_anti")
+    assert_same_rows(merged, untouched.unionByName(winners, allowMissingColumns=True))
