@@ -1,6 +1,6 @@
 """What all classifiers have in common."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -39,6 +39,25 @@ def as_matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring batches joined until they hold ``rows`` rows; the last chunk may hold fewer."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.concat_batches(waiting)
+
+
+def runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal keys."""
+    starts = np.flatnonzero(np.diff(sorted_keys, prepend=sorted_keys[:1] - 1))
+    return starts, np.diff(starts, append=len(sorted_keys))
+
+
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add ``prediction``: 1 if the score makes a default the likelier class."""
     return scored.selectExpr("*", f"int({predicts_default('score')}) AS prediction")

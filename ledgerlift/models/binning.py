@@ -4,7 +4,7 @@ The bin edges come from all rows. Spark tallies each feature in narrow *buckets*
 and tallies again, more finely, within any bucket that is too coarse for a bin. Only those tallies
 are shuffled and collected; their number depends on the values' range, not on the number of rows.
 
-Both steps take rows with ``features`` (an array of finite numbers) and ``target``.
+Both steps take rows with ``features`` (an array of finite numbers) and ``target`` (0 or 1).
 """
 
 import heapq
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlift.models.base import as_matrix
+from ledgerlift.models.base import as_matrix, in_chunks, runs
 from ledgerlift.operators.reshape import aggregates
 
 BIN_LIMIT = 256
@@ -26,6 +26,10 @@ _BUCKET_BITS = 8
 _FRACTION_BITS = 52
 _FINE_BUCKETS = 2**16
 
+# A task tallies this many rows at a time, and Spark adds up the tallies.
+_TALLY_ROWS = 100_000
+_TALLIES = "feature_no long, bucket long, low double, high double, repaid long, defaults long"
+
 # One edge in this many goes where the classes part best; the others make bins of similar size.
 _EDGES_PER_PURITY_CUT = 8
 
@@ -95,23 +99,18 @@ def to_bins(rows: DataFrame, edges: np.ndarray) -> DataFrame:
 def _tally(rows: DataFrame, opened: Sequence[Buckets] | None) -> list[Buckets]:
     """One pass: each feature's buckets, over its whole range or within those ``opened``."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
-            for number, values in enumerate(as_matrix(batch["features"]).T + 0.0):
-                inside, bucket = _bucket_numbers(values, opened[number] if opened else None)
-                yield pa.record_batch(
-                    {
-                        "feature_no": np.full(len(inside), number),
-                        "bucket": bucket,
-                        "value": values[inside],
-                        "target": batch["target"].take(inside),
-                    }
-                )
-
-    measures = ("min(value)", "max(value)", "count_if(target = 0)", "count_if(target = 1)")
+    def tally_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, _TALLY_ROWS):
+            defaulted = np.flatnonzero(chunk["target"].to_numpy())
+            for number, values in enumerate(as_matrix(chunk["features"]).T):
+                # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
+                bucket, found = _fill(values + 0.0, defaulted, opened[number] if opened else None)
+                keys = {"feature_no": np.full(len(bucket), number), "bucket": bucket}
+                yield pa.record_batch(keys | found._asdict())
+
+    measures = ("min(low)", "max(high)", "sum(repaid)", "sum(defaults)")
     table = (
-        rows.mapInArrow(place, "feature_no bigint, bucket bigint, value double, target int")
+        rows.mapInArrow(tally_chunks, _TALLIES)
         .groupBy("feature_no", "bucket")
         .agg(*aggregates(dict(zip(Buckets._fields, measures))))
         .toArrow()
@@ -122,6 +121,18 @@ def _tally(rows: DataFrame, opened: Sequence[Buckets] | None) -> list[Buckets]:
     return [_in_order(found.only(numbers == number)) for number in features]
 
 
+def _fill(
+    values: np.ndarray, defaulted: np.ndarray, opened: Buckets | None
+) -> tuple[np.ndarray, Buckets]:
+    """The numbers and contents of the buckets of ``values``; ``defaulted`` are places in them."""
+    ordered, of_defaults = np.sort(values), np.sort(values[defaulted])
+    inside, bucket = _bucket_numbers(ordered, opened)
+    starts, sizes = runs(bucket)
+    low, high = ordered[inside[starts]], ordered[inside[starts + sizes - 1]]
+    defaults = np.searchsorted(of_defaults, high, "right") - np.searchsorted(of_defaults, low)
+    return bucket[starts], Buckets(low, high, sizes - defaults, defaults)
+
+
 def _bucket_numbers(values: np.ndarray, opened: Buckets | None) -> tuple[np.ndarray, np.ndarray]:
     """Which values take part in the pass, and the bucket of each."""
     if opened is None:

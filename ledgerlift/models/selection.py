@@ -11,14 +11,19 @@ from ledgerlift.models.logistic import LogisticSpec, fit_logistic
 from ledgerlift.models.tree_training import TREE_MODELS, fit_trees
 from ledgerlift.operators.metrics import roc_auc
 from ledgerlift.operators.reshape import union_all
-from ledgerlift.operators.splitting import IS_TEST, IS_TRAIN, count_classes, stratified_folds
-from ledgerlift.runtime import concurrently
+from ledgerlift.operators.splitting import (
+    CUSTOMER_ID,
+    IS_TEST,
+    IS_TRAIN,
+    count_classes,
+    stratified_folds,
+)
+from ledgerlift.runtime import concurrently, materialize
 from ledgerlift.sources.tables import small_table
 
 PENALTIES = (1, 100, 10_000)
 DEPTHS = (4, 7, 10)
 
-_KEY = ("model", "setting", "fold")
 _REPORT_COLUMNS = """model string, setting int, train_rows bigint, train_defaults bigint,
                      fold_aucs array<double>, mean_auc double, selected boolean, test_auc double"""
 
@@ -44,7 +49,9 @@ def select_model(
             f"but {repaid} train rows have target 0 and {defaults} have target 1"
         )
     folded = stratified_folds(train, folds=folds).apply(train)
-    aucs = _fold_aucs(folded, features, penalties, depths, folds)
+    # Stored, so that the many passes below do not each clean, split and fold the rows again.
+    train = materialize(folded.select(*dict.fromkeys([*CUSTOMER_ID, "target", "fold", *features])))
+    aucs = _fold_aucs(train, features, penalties, depths, folds)
     candidates = [("Logistic", penalty) for penalty in penalties]
     candidates += [(model, depth) for model in TREE_MODELS for depth in depths]
     per_fold = {key: [aucs[*key, fold + 1] for fold in range(folds)] for key in candidates}
@@ -90,10 +97,13 @@ def _fold_aucs(
         lambda: fit_logistic(train, logistic_specs),
         *(partial(fit_without, fold) for fold in numbers),
     )
+    fitted = {key: model for fit in fits for key, model in fit.items()}
+    # Every score is grouped and sorted with its key, so a number stands in for that.
+    keys = list(fitted)
 
     def held_out_scores(fold: int) -> DataFrame:
-        models = {key: model for fit in fits for key, model in fit.items() if key[-1] == fold}
-        return score_with_each(train.where(f"fold = {fold}"), models, _KEY, ["target"])
+        models = {(number,): fitted[key] for number, key in enumerate(keys) if key[-1] == fold}
+        return score_with_each(train.where(f"fold = {fold}"), models, ["fit_no"], ["target"])
 
-    measured = roc_auc(union_all(map(held_out_scores, numbers)), _KEY)
-    return {row[: len(_KEY)]: row.auc for row in measured.collect()}
+    measured = roc_auc(union_all(map(held_out_scores, numbers)), ["fit_no"])
+    return {keys[row.fit_no]: row.auc for row in measured.collect()}

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
+from ledgerlift.models.base import in_chunks, runs
 from ledgerlift.models.binning import BIN_LIMIT, gini_mass
 from ledgerlift.models.trees import descend, pick
 
@@ -35,6 +36,7 @@ _HISTOGRAM = pa.struct(
 _SPLITS = """node bigint, repaid bigint, defaults bigint, is_split boolean, candidate bigint,
              last_left_bin bigint, left_repaid bigint, left_defaults bigint"""
 
+_CHUNK_ROWS = 50_000
 _NODES_PER_HISTOGRAM = 128
 _CODEC = "zstd"
 
@@ -100,7 +102,7 @@ class SplitSearch:
         first_nodes = np.cumsum([0, *(len(frontier.open_nodes) for frontier in frontiers)])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = [_Rows.of(batch) for batch in batches]
+            block = [_Rows.of(chunk) for chunk in in_chunks(batches, _CHUNK_ROWS)]
             for tree in range(block[0].team, len(frontiers), teams) if block else ():
                 yield _pack(*_histograms(block, frontiers[tree], depth), first_nodes[tree])
 
@@ -129,7 +131,7 @@ def _per_tree(found: pa.Table, first_nodes: np.ndarray) -> list[Splits]:
 
 
 class _Rows(NamedTuple):
-    """One Arrow batch of binned rows, which is small enough to stay in the processor's cache."""
+    """A chunk of rows that fits in the processor's cache, with one run of ``bins`` per feature."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -140,7 +142,8 @@ class _Rows(NamedTuple):
     def of(cls, batch: pa.RecordBatch) -> "_Rows":
         bins = np.frombuffer(b"".join(batch["bins"].to_numpy(zero_copy_only=False)), np.uint8)
         draws, team = batch["draw"].to_numpy().view(np.uint64), batch["team"][0].as_py()
-        return cls(bins.reshape(len(batch), -1), batch["target"].to_numpy(), draws, team)
+        columns = np.ascontiguousarray(bins.reshape(len(batch), -1).T)
+        return cls(columns, batch["target"].to_numpy(), draws, team)
 
 
 def _copies(draws: np.ndarray, bootstrap_no: int | None) -> np.ndarray:
@@ -149,33 +152,38 @@ def _copies(draws: np.ndarray, bootstrap_no: int | None) -> np.ndarray:
         return np.ones(len(draws), np.uint8)
     mixed = draws + np.uint64(bootstrap_no * _GOLDEN_GAMMA % 2**64)
     for _ in range(2):
-        mixed = (mixed ^ (mixed >> 31)) * np.uint64(_MIXER)
-    return pick(_POISSON_COUNTS, (mixed >> 48).view(np.int64))
+        mixed ^= mixed >> 31
+        mixed *= np.uint64(_MIXER)
+    mixed >>= 48
+    return pick(_POISSON_COUNTS, mixed.view(np.int64))
 
 
 def _histograms(block: Sequence[_Rows], frontier: Frontier, depth: int) -> tuple[np.ndarray, ...]:
     """Counts per class, open node and ``candidate * BIN_LIMIT + bin``; distinct rows per node."""
     nodes, width = frontier.candidates.shape
     node_cells = width * BIN_LIMIT
-    slot_of_node = np.full(2 ** (depth + 1), -1)
+    # Rows outside the open nodes are counted in a spare slot, which costs less than removing them.
+    slot_count = nodes + 1
+    slot_of_node = np.full(2 ** (depth + 1), nodes)
     slot_of_node[frontier.open_nodes] = np.arange(nodes)
-    feature = frontier.feature.astype(np.intp)
-    candidates = np.ascontiguousarray(frontier.candidates.T, np.intp)
-    node_rows = np.zeros(nodes, np.int64)
-    counts = np.zeros(2 * nodes * node_cells, np.int32)
+    cell_of_node = slot_of_node * node_cells
+    candidates = frontier.candidates.T.astype(np.intp).take(slot_of_node, axis=1, mode="clip")
+    node_rows = np.zeros(len(slot_of_node), np.int64)
+    counts = np.zeros(2 * slot_count * node_cells, np.int32)
     for bins, labels, draws, _ in block:
         copies = _copies(draws, frontier.bootstrap_no)
         rows = np.flatnonzero(copies > 0)
-        slots = pick(slot_of_node, descend(bins, rows, feature, frontier.last_left_bin, depth))
-        in_open_node = np.flatnonzero(slots >= 0)
-        rows, slots = pick(rows, in_open_node), pick(slots, in_open_node)
-        node_rows += np.bincount(slots, minlength=nodes)
-        row_starts, copies = rows * bins.shape[1], pick(copies, rows).astype(np.int32)
-        first_cell = (pick(labels, rows) * nodes + slots) * node_cells
-        for candidate, feature_of_slot in enumerate(candidates):
-            cells = first_cell + pick(bins, row_starts + pick(feature_of_slot, slots))
+        node = descend(bins, rows, frontier.feature, frontier.last_left_bin, depth)
+        node_rows += np.bincount(node, minlength=len(node_rows))
+        copies = pick(copies, rows).astype(np.int32)
+        first_cell = pick(cell_of_node, node)
+        first_cell += pick(labels, rows) * np.intp(slot_count * node_cells)
+        for candidate, column_starts in enumerate(candidates * len(labels)):
+            cells = pick(column_starts, node)
+            cells += rows
+            np.add(first_cell, pick(bins, cells), out=cells)
             np.add.at(counts[candidate * BIN_LIMIT :], cells, copies)
-    return counts.reshape(2, nodes, node_cells), node_rows
+    return counts.reshape(2, slot_count, node_cells)[:, :nodes], node_rows[frontier.open_nodes]
 
 
 def _pack(counts: np.ndarray, node_rows: np.ndarray, first_node: int) -> pa.RecordBatch:
@@ -199,19 +207,13 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return counts.reshape(2, len(node_rows), -1), node_rows
 
 
-def _runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of each run of equal keys."""
-    starts = np.flatnonzero(np.diff(sorted_keys, prepend=-1))
-    return starts, np.diff(starts, append=len(sorted_keys))
-
-
 def _best_cuts(histograms: np.ndarray, is_large: np.ndarray, class_weights: np.ndarray) -> Splits:
     """Try a cut after every filled bin. Ties go to the earlier of a node's shuffled candidates."""
     keys = np.flatnonzero((histograms[0] | histograms[1]) > 0)
     counts = histograms.reshape(2, -1).take(keys, axis=1)
 
     # Per node and candidate: the counts left of each cut. No rows lie right of the last one.
-    starts, lengths = _runs(keys // BIN_LIMIT)
+    starts, lengths = runs(keys // BIN_LIMIT)
     running = counts.cumsum(axis=1)
     left = running - np.repeat((running - counts)[:, starts], lengths, axis=1)
     whole = np.repeat(np.add.reduceat(counts, starts, axis=1), lengths, axis=1)
@@ -220,7 +222,7 @@ def _best_cuts(histograms: np.ndarray, is_large: np.ndarray, class_weights: np.n
 
     # Per node: the first of its cuts that leaves the least impurity.
     nodes, cells = np.divmod(keys, histograms.shape[2])
-    starts, lengths = _runs(nodes)
+    starts, lengths = runs(nodes)
     least = np.flatnonzero(impurity == np.repeat(np.minimum.reduceat(impurity, starts), lengths))
     best = least[np.searchsorted(least, starts)]
     # Where empty bins follow, the cut goes halfway to the next filled one.

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from ledgerlift.models.base import as_matrix, feature_array
 from ledgerlift.sources.tables import small_table
 
+# A level is swept if it has at most this many nodes, and at least this many rows for each.
+_SWEPT_NODES, _ROWS_PER_SWEPT_NODE = 16, 512
+
 
 def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The flattened ``values`` at valid ``positions``; twice as fast as checked indexing."""
@@ -18,18 +21,32 @@ def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def descend(
-    values: np.ndarray, rows: np.ndarray, feature: np.ndarray, threshold: np.ndarray, steps: int
+    columns: np.ndarray, rows: np.ndarray, feature: np.ndarray, threshold: np.ndarray, steps: int
 ) -> np.ndarray:
-    """The node that each of the ``rows`` of ``values`` reaches from the root in ``steps`` steps.
+    """The node that each of the ``rows`` reaches from the root in ``steps`` steps.
+
+    ``columns`` holds one contiguous run of values per feature. ``feature`` and ``threshold`` are
+    indexed by node. A leaf has the largest possible threshold, so its rows pass on to its leftmost
+    descendant and need no special case.
 
-    ``feature`` and ``threshold`` are indexed by node. A leaf has the largest possible threshold,
-    so its rows pass on to its leftmost descendant and need no special case.
+    Near the root it is much cheaper to *sweep*, comparing a whole column per node, than to look
+    up a rule and a value per row.
     """
-    row_starts = rows * values.shape[1]
-    node = np.ones(len(rows), np.intp)
-    for _ in range(steps):
-        goes_right = pick(values, row_starts + pick(feature, node)) > pick(threshold, node)
-        node += node + goes_right
+    size = columns.shape[1]
+    swept = min(steps, min(_SWEPT_NODES, size // _ROWS_PER_SWEPT_NODE).bit_length())
+    node = np.ones(size, np.uint8)
+    for depth in range(swept):
+        goes_right = np.zeros(size, bool)
+        for parent in range(2**depth, 2 ** (depth + 1)):
+            goes_right |= (node == parent) & (columns[feature[parent]] > threshold[parent])
+        node += node + goes_right.view(np.uint8)
+    node, column_starts = pick(node, rows).astype(np.intp), feature.astype(np.intp) * size
+    for _ in range(swept, steps):
+        positions = pick(column_starts, node)
+        positions += rows
+        goes_right = pick(columns, positions) > pick(threshold, node)
+        node += node
+        node += goes_right
     return node
 
 
@@ -57,9 +74,10 @@ class TreeEnsemble:
 
         @F.arrow_udf("double")
         def mean_leaf_score(batch: pa.Array) -> pa.Array:
-            values, rows, total = as_matrix(batch), np.arange(len(batch)), np.zeros(len(batch))
+            columns = np.ascontiguousarray(as_matrix(batch).T)
+            rows, total = np.arange(len(batch)), np.zeros(len(batch))
             for *rules, node_scores in zip(feature, threshold, scores):
-                total += pick(node_scores, descend(values, rows, *rules, steps))
+                total += pick(node_scores, descend(columns, rows, *rules, steps))
             return pa.array(total / len(scores))
 
         return mean_leaf_score(F.expr(feature_array(self.features)))
@@ -76,9 +94,9 @@ class TreeEnsemble:
         @F.arrow_udf("array<double>")
         def mean_credits(batch: pa.Array) -> pa.Array:
             values, rows = as_matrix(batch), np.arange(len(batch))
-            credit = np.zeros(values.shape)
+            columns, credit = np.ascontiguousarray(values.T), np.zeros(values.shape)
             for tested, limits, node_scores in zip(feature, threshold, scores):
-                node = descend(values, rows, tested, limits, steps)
+                node = descend(columns, rows, tested, limits, steps)
                 for _ in range(steps):
                     credit[rows, tested[node >> 1]] += node_scores[node] - node_scores[node >> 1]
                     node >>= 1

@@ -64,7 +64,8 @@ def evaluate(
     counting half; it is null if a class is absent. No pair is formed: a default beats the repaid
     loans below it in its own score band, and all those of lower bands.
     """
-    band = [*by, "band"]
+    # The band leads, because a sort is fastest when its first column tells most rows apart.
+    band = ["band", *by]
     flagged = predicts_default("score", cutoff)
     totals = sums([*CLASS_COUNTS, "tp", "fp", "wins"])
     per_band = (
