customer_features_refresh: read the ledger once on a first run

Symptom: A first refresh read 26.8 million rows for 8.3 million rows of input.
Evidence: The ledger was scanned and rolled up once as it was and again for the touched loans, and the same lookups were counted for every join: 16 exchanges and 10 broadcasts on 0.08 GB.
Fix: One roll-up stores each loan's totals before and after the feed side by side, in twice the tasks. Only customers whose totals changed are recomputed, and a lookup is counted once. Later runs still roll up only the touched loans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 875 -> 646 s, shuffle 4.59 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 612 -> 168 MB; at 6 GB of input CPU 3383 -> 2491 s, shuffle 31.95 -> 22.40 GB, spill 2.97 -> 0.00 GB, read 27.44 -> 15.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 889 -> 772 MB; with hot keys, at 1 GB of input CPU 1037 -> 649 s, shuffle 4.81 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.09 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 612 -> 178 MB.

@@ -4,74 +4,123 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.joins import lookup_join
-from ledgerlift.operators.ledger_features import features_from_loans, ledger_customers, loan_totals
+from ledgerlift.operators.ledger_features import (
+    TOTAL_COLUMNS,
+    features_from_loans,
+    ledger_customers,
+    loan_totals,
+    loans_in_view,
+)
 from ledgerlift.operators.ledger_merge import LOAN_MONTH, latest_updates
 from ledgerlift.operators.reshape import union_all
-from ledgerlift.runtime import materialize, scratch_scope
+from ledgerlift.runtime import materialize, scratch_scope, tasks_for
 from ledgerlift.sources.publishing import complete_runs, publish, read_published
 from ledgerlift.sources.tables import small_table
 
+_UPDATED = "updated_"
+
 
 class FeatureStore:
     """Each run in ``folder`` holds the features, the loan totals and the updates applied so far.
 
     All of it rests on one ``version`` of the ledger. Its features and totals before any update are
-    kept in a subfolder ``before-<version>``, and are made when a version is first seen.
+    kept in a subfolder ``before-<version>``. The version's first refresh makes them, and writes
+    each loan's totals under that first feed beside them, in columns named ``updated_...``.
     """
 
     def __init__(self, folder: str, ledger: DataFrame, version: str):
         self._spark = ledger.sparkSession
         self._folder, self._ledger, self._version = folder, ledger, version
-        self._first_loans = self._of_version("loan_totals", loan_totals(ledger))
-        self._first_features = self._of_version("features", features_from_loans(self._first_loans))
 
     @scratch_scope()
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply a feed, which may repeat or follow earlier ones; return the features as stored.
 
-        A restated month can lower a maximum, so totals cannot be patched. They are recomputed,
-        but only for the loans with a newly winning update: the ledger is filtered once, and one
-        update does not bring back all of a huge customer's records. A customer who is left without
-        records disappears, and ``is_new`` marks those who have none in the ledger itself.
+        A restated month can lower a maximum, so totals cannot be patched. The first refresh takes
+        them from the same pass that rolls up the ledger as it was. Later ones recompute only the
+        loans with a newly winning update: the ledger is filtered once, and one update does not
+        bring back all of a huge customer's records. A customer who is left without records
+        disappears, and ``is_new`` marks those who have none in the ledger itself.
         """
         stored = self._last_run()
         applied = stored.get("applied_updates", latest_updates(updates).limit(0))
         winners = materialize(latest_updates(union_all([applied, updates])))
-        news = winners.join(applied, [*LOAN_MONTH, "update_id"], "left_anti")
-        touched = materialize(news.select("sk_id_prev").distinct())
-        if stored and touched.isEmpty():
-            return stored["customer_features"]
-
-        def by_touch(rows: DataFrame, how: str) -> DataFrame:
-            return lookup_join(rows, touched, ["sk_id_prev"], how)
+        if complete_runs(self._spark, self._first_path("loan_totals")):
+            news = winners.join(applied, [*LOAN_MONTH, "update_id"], "left_anti")
+            touched = materialize(news.select("sk_id_prev").distinct())
+            if stored and touched.isEmpty():
+                return stored["customer_features"]
+            first = read_published(self._spark, self._first_path("loan_totals"), "loan_totals")
+            old_loans = stored.get("loan_totals", loans_in_view(first))
+            loans, changed = self._roll_up_touched(old_loans, touched, winners)
+        else:
+            first = self._roll_up_all(winners)
+            loans, changed = loans_in_view(first, _UPDATED), first.where("changed")
+            # These are changes to the ledger itself, so they apply to its features, not a run's.
+            stored = {}
 
-        records = by_touch(self._ledger, "left_semi")
-        standing = lookup_join(records, winners.select(*LOAN_MONTH), LOAN_MONTH, "left_anti")
-        new_loans = materialize(loan_totals(union_all([standing, by_touch(winners, "left_semi")])))
-        old_loans = stored.get("loan_totals", self._first_loans)
-        loans = by_touch(old_loans, "left_anti").unionByName(new_loans)
-        affected = ledger_customers(by_touch(old_loans, "left_semi").unionByName(new_loans))
-        before = self._first_features.withColumn("is_new", F.lit(False))
+        first_features = self._of_version("features", features_from_loans(loans_in_view(first)))
+        before = first_features.withColumn("is_new", F.lit(False))
         features = stored.get("customer_features", before)
+        affected = materialize(ledger_customers(changed))
         tables = {
-            "customer_features": self._recomputed(features, loans, materialize(affected)),
+            "customer_features": self._recomputed(features, before, loans, affected),
             "loan_totals": loans,
             "applied_updates": winners,
             "ledger_version": small_table(self._spark, [[self._version]], "version string"),
         }
         return publish(tables, self._folder)["customer_features"]
 
-    def _recomputed(self, features: DataFrame, loans: DataFrame, customers: DataFrame) -> DataFrame:
-        known = self._first_features.selectExpr("sk_id_curr", "false AS is_new")
+    def _roll_up_all(self, winners: DataFrame) -> DataFrame:
+        """Store each loan's totals before and after the updates, and whether they ``changed``."""
+        replaced = winners.selectExpr(*LOAN_MONTH, "true AS replaced")
+        tasks = max(tasks_for(self._ledger), tasks_for(winners))
+        ledger = lookup_join(self._ledger, replaced, LOAN_MONTH, "left", tasks)
+        records = [
+            ledger.withColumns({"in_ledger": F.lit(True), "stands": F.isnull("replaced")}),
+            winners.withColumns({"in_ledger": F.lit(False), "stands": F.lit(True)}),
+        ]
+        loans = loan_totals(union_all(records), {"": "in_ledger", _UPDATED: "stands"})
+        same = " AND ".join(f"{name} <=> {_UPDATED}{name}" for name in TOTAL_COLUMNS)
+        tables = {"loan_totals": loans.withColumn("changed", ~F.expr(same))}
+        return publish(tables, self._first_path("loan_totals"))["loan_totals"]
+
+    def _roll_up_touched(
+        self, old_loans: DataFrame, touched: DataFrame, winners: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """All loan totals after the updates, and the old and new totals of the touched loans."""
+        count = touched.count()
+
+        def by_touch(rows: DataFrame, how: str) -> DataFrame:
+            return lookup_join(rows, touched, ["sk_id_prev"], how, count=count)
+
+        records = by_touch(self._ledger, "left_semi")
+        standing = lookup_join(records, winners.select(*LOAN_MONTH), LOAN_MONTH, "left_anti")
+        new_loans = materialize(loan_totals(union_all([standing, by_touch(winners, "left_semi")])))
+        loans = by_touch(old_loans, "left_anti").unionByName(new_loans)
+        return loans, by_touch(old_loans, "left_semi").unionByName(new_loans)
+
+    def _recomputed(
+        self, features: DataFrame, before: DataFrame, loans: DataFrame, customers: DataFrame
+    ) -> DataFrame:
+        count = customers.count()
+
+        def by_customer(rows: DataFrame, how: str) -> DataFrame:
+            return lookup_join(rows, customers, ["sk_id_curr"], how, count=count)
+
+        known = by_customer(before.select("sk_id_curr", "is_new"), "left_semi")
         changed = (
-            features_from_loans(lookup_join(loans, customers, ["sk_id_curr"], "left_semi"))
-            .join(lookup_join(known, customers, ["sk_id_curr"], "left_semi"), "sk_id_curr", "left")
+            features_from_loans(by_customer(loans, "left_semi"))
+            .join(known, "sk_id_curr", "left")
             .fillna(True, ["is_new"])
         )
-        return lookup_join(features, customers, ["sk_id_curr"], "left_anti").unionByName(changed)
+        return by_customer(features, "left_anti").unionByName(changed)
+
+    def _first_path(self, name: str) -> str:
+        return f"{self._folder}/before-{self._version}/{name}"
 
     def _of_version(self, name: str, rows: DataFrame) -> DataFrame:
-        path = f"{self._folder}/before-{self._version}/{name}"
+        path = self._first_path(name)
         if complete_runs(self._spark, path):
             return read_published(self._spark, path, name)
         return publish({name: rows}, path)[name]

@@ -21,14 +21,20 @@ _MIN_SIGHTINGS = 20
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, tasks: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    tasks: int | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a stored ``lookup`` of a few fixed-width columns.
 
-    The lookup is counted first. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, so that ``rows``
-    stay where they are; beyond that this is a ``skew_safe_join``, which is given the ``tasks``.
+    The lookup is counted first, unless its ``count`` is given. Up to ``MAX_BROADCAST_ROWS`` it is
+    broadcast, so that ``rows`` stay where they are; beyond that this is a ``skew_safe_join``,
+    which is given the ``tasks``.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if (lookup.count() if count is None else count) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
     return skew_safe_join(rows, lookup, on, how, tasks)
 

@@ -5,7 +5,7 @@ Records combine into loans and loans into customers. A customer with a large sha
 is therefore spread over tasks by loan, and reaches the last step as one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def features_from_totals(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.selectExpr(*keys, *(f"{FEATURE_FORMULAS[n]} AS {n}" for n in LEDGER_FEATURES))
 
 
-def _records_by_loan(ledger: DataFrame) -> DataFrame:
+def _records_by_loan(ledger: DataFrame, totals_per_loan: int = 1) -> DataFrame:
     """The records that have a customer, in tasks of bounded size that each hold whole loans.
 
     A ledger lies in month order, so the larger it is, the fewer records of one loan share a file
@@ -81,14 +81,32 @@ def _records_by_loan(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where("sk_id_curr IS NOT NULL")
         .withColumn("portion", F.expr("IF(sk_id_prev IS NULL, spark_partition_id(), 0)"))
-        .repartition(tasks_for(ledger), *_LOAN_GROUP)
+        .repartition(totals_per_loan * tasks_for(ledger), *_LOAN_GROUP)
     )
 
 
-def loan_totals(ledger: DataFrame) -> DataFrame:
-    """The totals per customer and loan; a customer's records without a loan id form a few rows."""
-    records = record_totals(_records_by_loan(ledger), *_LOAN_GROUP)
-    return records.groupBy(*_LOAN_GROUP).agg(*combined_totals()).drop("portion")
+def loan_totals(ledger: DataFrame, views: Mapping[str, str] | None = None) -> DataFrame:
+    """The totals per customer and loan; a customer's records without a loan id form a few rows.
+
+    ``views`` maps name prefixes to boolean columns that each pick some of the records. A row then
+    holds every view's totals under its prefix, from one scan; ``loans_in_view`` takes them apart.
+    """
+    views = views or {}
+    dealt = _records_by_loan(ledger, totals_per_loan=len(views) or 1)
+    records = record_totals(dealt, *_LOAN_GROUP, *views.values())
+    by_view = [
+        F.expr(f"{combine}({name}) FILTER (WHERE {picked}) AS {prefix}{name}")
+        for prefix, picked in views.items()
+        for name, (_, combine) in _TOTALS.items()
+    ]
+    return records.groupBy(*_LOAN_GROUP).agg(*(by_view or combined_totals())).drop("portion")
+
+
+def loans_in_view(loans: DataFrame, prefix: str = "") -> DataFrame:
+    """The plain ``loan_totals`` of the view with this ``prefix``."""
+    return loans.where(f"{prefix}records > 0").selectExpr(
+        "sk_id_curr", "sk_id_prev", *(f"{prefix}{name} AS {name}" for name in _TOTALS)
+    )
 
 
 def features_from_loans(loans: DataFrame, by: Sequence[str] = ("sk_id_curr",)) -> DataFrame:

@@ -76,6 +76,17 @@ def test_loans_are_rolled_up_only_in_bounded_tasks(ledger, steps_of):
     assert f", {runtime.tasks_for(ledger)}), REPARTITION_BY_NUM" in first
 
 
+def test_two_views_of_the_loans_share_one_shuffle_into_twice_the_tasks(ledger, steps_of):
+    flagged = ledger.selectExpr("*", "sk_dpd > 800 AS overdue", "months_balance < -9 AS early")
+    loans = ledger_features.loan_totals(flagged, {"overdue_": "overdue", "early_": "early"})
+    (shuffle,) = [step for step in steps_of(loans) if "Exchange" in step]
+    assert f", {2 * runtime.tasks_for(ledger)}), REPARTITION_BY_NUM" in shuffle
+    assert_same_rows(
+        ledger_features.features_from_loans(ledger_features.loans_in_view(loans, "overdue_")),
+        ledger_features.customer_features(flagged.where("overdue")),
+    )
+
+
 def test_a_customer_s_records_without_a_loan_are_not_sent_to_one_task(ledger):
     loans = ledger_features.loan_totals(ledger).selectExpr("*", "spark_partition_id() AS task")
     portions = [row for row in loans.collect() if row.sk_id_prev is None]

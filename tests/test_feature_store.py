@@ -1,8 +1,13 @@
 """A refresh starts from what is stored, and equals a recomputation."""
 
-from ledgerlift.operators import feature_store
-from ledgerlift.plans import updates, updates_sql
-from ledgerlift.sources.publishing import complete_runs
+import shutil
+
+import pytest
+
+from ledgerlift.operators import feature_store, joins
+from ledgerlift.operators.ledger_features import features_from_loans, loans_in_view
+from ledgerlift.plans import features_sql, updates, updates_sql
+from ledgerlift.sources.publishing import complete_runs, publish, read_published
 from ledgerlift.sources.tables import read_tables
 from tests.awkward_data import write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -38,3 +43,92 @@ def test_a_rewritten_ledger_is_rolled_up_again(spark, tmp_path):
         data_dir = write_tables(tmp_path, pos_ledger=[{"sk_id_curr": c} for c in customers])
         refreshed = updates.customer_features_refresh(spark, data_dir, f"{tmp_path}/output")
         assert sorted(row.sk_id_curr for row in refreshed.collect()) == customers
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    """Made-up records with null keys and repeats; updates that move, orphan and restore some."""
+    columns = ("sk_id_prev", "sk_id_curr", "months_balance", "sk_dpd")
+    ledger = [
+        *[(1, 10, -1, 5), (1, 10, -2, 9), (None, 10, -1, 3)] * 2,
+        (1, 10, None, 7),
+        (1, 11, -1, 8),
+        (2, None, -1, 4),
+        (3, 30, -1, None),
+        (4, 40, -1, 6),
+        (None, None, None, None),
+    ]
+    feed = [
+        (4, 40, -1, 60),
+        (1, 10, -1, None),
+        (2, 20, -1, 4),
+        (3, None, -1, 2),
+        (None, 10, -1, 99),
+        (1, 10, None, 99),
+        (4, 40, -1, 6),
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("odd"),
+        pos_ledger=[dict(zip(columns, row)) for row in ledger],
+        ledger_updates=[dict(zip(columns, row), update_id=i) for i, row in enumerate(feed)] * 2,
+    )
+
+
+def test_the_first_refresh_reads_the_ledger_once(spark, awkward_dir, tmp_path):
+    ledger, feed = read_tables(spark, awkward_dir, "pos_ledger", "ledger_updates")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    watched = ledger.mapInArrow(counted, ledger.schema)
+    feature_store.FeatureStore(str(tmp_path), watched, "v1").refresh(feed)
+    assert rows_read.value == ledger.count()
+
+
+@pytest.mark.parametrize("max_broadcast", [joins.MAX_BROADCAST_ROWS, 0])
+def test_odd_rows_are_stored_rightly_before_and_after_the_feed(
+    spark, odd_dir, tmp_path, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    ledger, feed = read_tables(spark, odd_dir, "pos_ledger", "ledger_updates")
+    refreshed = feature_store.FeatureStore(str(tmp_path), ledger, "v1").refresh(feed)
+    assert_same_rows(refreshed, run_sql(updates_sql.REFRESHED_CUSTOMER_FEATURES, odd_dir))
+    loans = read_published(spark, str(tmp_path), "loan_totals")
+    assert_same_rows(features_from_loans(loans), refreshed.drop("is_new"))
+
+    first_features, first_loans = (
+        read_published(spark, f"{tmp_path}/before-v1/{name}", name)
+        for name in ("features", "loan_totals")
+    )
+    assert_same_rows(first_features, run_sql(features_sql.CUSTOMER_FEATURES, odd_dir))
+    assert_same_rows(features_from_loans(loans_in_view(first_loans)), first_features)
+
+
+@pytest.mark.parametrize("stop_at", ["features", "customer_features"])
+def test_a_rerun_after_a_stop_gives_the_same_table(spark, odd_dir, tmp_path, monkeypatch, stop_at):
+    def stopping(tables, path):
+        if stop_at in tables:
+            raise InterruptedError
+        return publish(tables, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feature_store, "publish", stopping)
+        updates.customer_features_refresh(spark, odd_dir, str(tmp_path))
+    assert_same_rows(
+        updates.customer_features_refresh(spark, odd_dir, str(tmp_path)),
+        run_sql(updates_sql.REFRESHED_CUSTOMER_FEATURES, odd_dir),
+    )
+
+
+def test_a_loan_is_restored_after_the_first_tables_have_expired(spark, odd_dir, tmp_path):
+    ledger, feed = read_tables(spark, odd_dir, "pos_ledger", "ledger_updates")
+    feature_store.FeatureStore(f"{tmp_path}/all", ledger, "v1").refresh(feed.where("update_id < 2"))
+    shutil.copytree(tmp_path / "all", tmp_path / "left", ignore=shutil.ignore_patterns("before-*"))
+    store = feature_store.FeatureStore(f"{tmp_path}/left", ledger, "v1")
+    assert_same_rows(
+        store.refresh(feed.where("update_id >= 2")),
+        run_sql(updates_sql.REFRESHED_CUSTOMER_FEATURES, odd_dir),
+    )
