@@ -116,7 +116,9 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     """The training sequences piece by piece: its place, the ``ids`` found there, and their CRC."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = token_pieces(documents, tokenizer, SEQUENCE.tokens, END_OF_DOCUMENT)
-    sequences = assemble_sequences(pack_pieces(pieces, SEQUENCE), ("piece", "start", "offset"))
+    sequences = assemble_sequences(
+        pack_pieces(pieces, SEQUENCE), ("piece", "start", "offset"), full_length=SEQUENCE.tokens
+    )
     found = "zip_with(offset, lengths, (o, n) -> substring(ids, int(4 * o + 1), int(4 * n)))"
     return sequences.selectExpr(
         "sequence_id",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.operators.joins import lookup_join
 from ledgerlift.operators.ordering import with_row_numbers
-from ledgerlift.runtime import materialize
+from ledgerlift.runtime import materialize, materialize_apart
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,11 @@ def pack_pieces(
     each placed. Other columns pass through, unless they bear one of the two new names, and an
     empty table gives an empty result.
     """
-    stored = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")
-        )
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")
     )
+    # Assembly reads the full pieces and the shorter ones separately.
+    stored = materialize_apart(numbered, F.col("row.length") == capacity.tokens)
     keys = stored.selectExpr(
         "-coalesce(bigint(row.length), 0) AS shortness", "row.doc_id", "row.piece", "row_id"
     )
@@ -78,24 +78,32 @@ def pack_pieces(
     return placed.select("row.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, details: Sequence[str] = (), full_length: int | None = None
+) -> DataFrame:
     """One row per sequence: its pieces' ``doc_ids`` and ``lengths``, and all ``ids`` end to end.
 
     Each further column named in ``details`` becomes an array with one value per piece.
+
+    If no piece is empty, pass the token capacity as ``full_length``. A piece of that length then
+    has its sequence to itself, and is assembled where it lies instead of being shuffled.
     """
-    fields = dict.fromkeys(("offset", "doc_id", "length", "ids", *details))
+    part = F.struct(*dict.fromkeys(("offset", "doc_id", "length", "ids", *details)))
+    is_full = F.col("length").eqNullSafe(full_length) if full_length else F.lit(False)
+    alone = packed.where(is_full).select("sequence_id", F.array(part).alias("parts"))
     # A sequence's pieces lie far apart, so gathering them before the shuffle would only spill.
-    return (
-        packed.repartition("sequence_id")
+    gathered = (
+        packed.where(~is_full)
+        .repartition("sequence_id")
         .groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("parts"))
-        .select(
-            "sequence_id",
-            F.expr("parts.doc_id AS doc_ids"),
-            F.expr("parts.length AS lengths"),
-            F.expr("aggregate(parts.ids, X'', (head, tail) -> concat(head, tail)) AS ids"),
-            *(F.col("parts")[name].alias(name) for name in details),
-        )
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    )
+    return gathered.unionByName(alone).select(
+        "sequence_id",
+        F.expr("parts.doc_id AS doc_ids"),
+        F.expr("parts.length AS lengths"),
+        F.expr("aggregate(parts.ids, X'', (head, tail) -> concat(head, tail)) AS ids"),
+        *(F.col("parts")[name].alias(name) for name in details),
     )
 
 

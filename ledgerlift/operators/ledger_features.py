@@ -109,12 +109,39 @@ def loans_in_view(loans: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def features_from_loans(loans: DataFrame, by: Sequence[str] = ("sk_id_curr",)) -> DataFrame:
-    """The twelve features per customer, from ``loan_totals``."""
+def features_from_loans(
+    loans: DataFrame, by: Sequence[str] = ("sk_id_curr",), cutoffs: Sequence[int] = ()
+) -> DataFrame:
+    """The twelve features per customer, from ``loan_totals``.
+
+    With ``cutoffs``, they are given as of each of these ``months_back``, from the totals that end
+    before it. No row of ``loans`` may then reach across a cutoff.
+    """
+    if cutoffs:
+        return features_from_totals(_totals_as_of(loans, by, cutoffs), "months_back", *by)
     totals = loans.groupBy(*by).agg(F.expr("count(sk_id_prev) AS loans"), *combined_totals())
     return features_from_totals(totals, *by)
 
 
+def _totals_as_of(loans: DataFrame, by: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
+    """A row of totals per group and cutoff; a group crosses the shuffle as one row for them all."""
+    totals = {"loans": "count(sk_id_prev)"}
+    totals |= {name: f"{combine}({name})" for name, (_, combine) in _TOTALS.items()}
+
+    def as_of(cutoff: int) -> str:
+        seen = f"FILTER (WHERE last_month < {-cutoff})"
+        columns = ", ".join(f"{total} {seen} AS {name}" for name, total in totals.items())
+        return f"struct({cutoff} AS months_back, {columns})"
+
+    return (
+        loans.groupBy(*by)
+        .agg(F.expr(array(map(as_of, cutoffs))).alias("cutoffs"))
+        .selectExpr(*by, "inline(cutoffs)")
+        .where("records > 0")
+        .withColumns({m: F.expr(f"{m} + months_back") for m in ("first_month", "last_month")})
+    )
+
+
 def customer_features(ledger: DataFrame) -> DataFrame:
     """The twelve features of every customer in the ledger, from one scan.
 
@@ -129,9 +156,9 @@ def customer_features_as_of(
 ) -> DataFrame:
     """The features as they stood some months ago, seeing only strictly earlier records.
 
-    Records are first combined per loan and span between two cutoffs; only those totals, not the
-    records, are repeated for each cutoff that sees them. A cutoff that sees any span of a loan
-    sees its oldest, so that span alone keeps the loan's id and makes it count.
+    Records are first combined per loan and span between two cutoffs, and then per customer; only
+    after that does each cutoff get a row of its own. A cutoff that sees any span of a loan sees
+    its oldest, so that span alone keeps the loan's id and makes it count.
     """
     cutoffs = sorted(set(months_back))
     cutoffs_seeing = " + ".join(f"int(months_balance < {-cutoff})" for cutoff in cutoffs)
@@ -145,10 +172,8 @@ def customer_features_as_of(
         records.groupBy(*_LOAN_GROUP, "span")
         .agg(*combined_totals())
         .withColumn("sk_id_prev", F.expr(f"IF({is_oldest}, sk_id_prev, NULL)"))
-        .selectExpr("*", f"explode(slice({array(map(str, cutoffs))}, 1, span)) AS months_back")
-        .withColumns({m: F.expr(f"{m} + months_back") for m in ("first_month", "last_month")})
     )
-    return features_from_loans(spans, ["months_back", "sk_id_curr"])
+    return features_from_loans(spans, cutoffs=cutoffs)
 
 
 def loan_summary(ledger: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerlift.sources import filesystem
 
@@ -20,6 +20,8 @@ _APPLICATION_FOLDER = f"ledgerlift-{uuid.uuid4().hex}"
 _STORED_BYTES_PER_TASK = 8 * 2**20
 _MAX_FILES_MEASURED = 256
 
+_OPEN_FILES_LIMIT = "spark.sql.maxConcurrentOutputFileWriters"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -95,6 +97,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def materialize_apart(df: DataFrame, condition: Column) -> DataFrame:
+    """Like ``materialize``, with the rows that meet ``condition`` in files of their own.
+
+    Where Parquet's statistics tell the two kinds apart, a filter for one skips the other's files.
+    """
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession)
+    marked = df.withColumn("stored_apart", condition.eqNullSafe(True))
+    # A task that reaches this limit sorts its rows by kind; below it, they stream to both files.
+    limit = spark.conf.get(_OPEN_FILES_LIMIT)
+    spark.conf.set(_OPEN_FILES_LIMIT, max(int(limit), 3))
+    try:
+        marked.write.parquet(folder, partitionBy="stored_apart")
+    finally:
+        spark.conf.set(_OPEN_FILES_LIMIT, limit)
+    return spark.read.schema(df.schema).parquet(folder, recursiveFileLookup=True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch tables made in this block on leaving it.

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -12,9 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ledgerlift.llm import jobs
 from ledgerlift.llm.batches import WordCache
 from ledgerlift.llm.packing import Capacity, assemble_sequences, best_fit, pack_pieces
 from ledgerlift.llm.tokenizing import Encoder, token_pieces, tokenizer_file
+from ledgerlift.operators import joins
 from tests.llm.made_up import ODD_ROWS, with_clashing_columns
 
 CHARACTERS = st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ\u0301.")
@@ -125,6 +128,45 @@ def test_null_lengths_and_empty_tables(spark, no_documents):
     assert assemble_sequences(pack_pieces(nothing)).isEmpty()
 
 
+def test_the_ids_of_full_pieces_are_not_shuffled(odd_documents, capsys):
+    jobs.packed_pieces(odd_documents).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    shuffled = plan.partition("Exchange hashpartitioning")[2].partition("FileScan")[0]
+    assert re.search(rf"Filter .*NOT \(row#\d+\.length <=> {jobs.SEQUENCE.tokens}\)", shuffled)
+
+
+def test_full_pieces_are_stored_in_files_of_their_own(spark):
+    pieces = spark.range(0, 30, numPartitions=1).selectExpr(
+        "id AS doc_id", "0 AS piece", "array(8L, 3L, NULL)[id % 3] AS length"
+    )
+    limit = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    files = map(spark.read.parquet, pack_pieces(pieces, Capacity(tokens=8)).inputFiles())
+    lengths = [{r.row.length for r in file.collect()} for file in files if "row" in file.columns]
+    assert sorted(lengths, key=len) == [{8}, {3, None}]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
+
+
+@pytest.mark.parametrize("max_broadcast", [joins.MAX_BROADCAST_ROWS, 0])
+def test_leaving_full_pieces_in_place_changes_no_sequence(
+    odd_documents, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    twice = odd_documents.union(odd_documents)
+    pieces = token_pieces(twice, tokenizer_file("word_bpe_49k.json"), 512, end_id=1)
+    packed = pack_pieces(pieces, Capacity(tokens=512), pool_pieces=40)
+    in_place = sorted(assemble_sequences(packed, ["start"], full_length=512).collect())
+    assert in_place == sorted(assemble_sequences(packed, ["start"]).collect())
+    assert {row.lengths == [512] for row in in_place} == {True, False}
+
+
+def test_an_empty_piece_still_shares_the_sequence_of_a_full_one(spark):
+    rows = [(1, 0, 2, bytes(8)), (2, 0, 0, b""), (None, None, None, b"")]
+    pieces = spark.createDataFrame(rows, f"{PIECE_COLUMNS}, ids binary")
+    (sequence,) = assemble_sequences(pack_pieces(pieces, Capacity(tokens=2))).collect()
+    assert sequence.lengths == [2, None, 0]
+
+
 def test_an_overlong_piece_is_refused():
     with pytest.raises(ValueError, match="cut them first"):
         best_fit(np.array([4097]), Capacity())

@@ -61,6 +61,34 @@ def test_a_backfill_holds_totals_only_in_bounded_tasks_and_none_per_loan_and_dat
     assert not any("months_back" in key and "sk_id_prev" in key for key in keys)
 
 
+def test_a_backfill_shuffles_a_customer_once_for_all_cutoffs(ledger, steps_of):
+    steps = steps_of(ledger_features.customer_features_as_of(ledger))
+    _, by_customer = [step for step in steps if "Exchange" in step]
+    assert "sk_id_curr" in by_customer and "months_back" not in by_customer
+
+
+def test_a_backfill_of_null_keys_repeats_and_records_on_a_cutoff(spark, ledger):
+    records = [
+        *[(1, 10, -13, 4, None)] * 2,
+        (1, 10, -12, None, None),
+        (1, 10, None, 99, 99),
+        (1, 20, -7, None, None),
+        (None, 10, -25, 0, None),
+        (2, None, -40, 99, 99),
+        (3, 30, -6, 99, 99),
+    ]
+    odd = spark.createDataFrame(records, ledger.schema)
+    backfill = ledger_features.customer_features_as_of(odd, [24, 6, 12, 36, 6])
+    shown = ("pos_loan_count", "pos_total_months", "sk_dpd_sum", "pos_months_since_last")
+    assert sorted(backfill.select("months_back", "sk_id_curr", *shown).collect()) == [
+        (6, 10, 1, 4, 8, 6),
+        (6, 20, 1, 1, 0, 1),
+        (12, 10, 1, 3, 8, 1),
+        (24, 10, 0, 1, 0, 1),
+    ]
+    assert ledger_features.customer_features_as_of(odd.limit(0)).isEmpty()
+
+
 def test_a_backfill_counts_a_loan_once_however_many_cutoffs_it_spans(ledger):
     backfill = ledger_features.customer_features_as_of(ledger)
     for back in (6, 24):
